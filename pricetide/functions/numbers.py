@@ -20,8 +20,11 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
 
 
 def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum of the non-null values, 0 if there is none."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    """Aggregate: the sum of the non-null values, 0 if there is none.
+
+    A total beyond 64 bits is null, so that one absurd value can't stop a job or block a stream for good.
+    """
+    return F.when(F.count(value) > 0, F.try_sum(value)).otherwise(0)
 
 
 def guarded_ratio(dividend: Column, divisor: Column) -> Column:

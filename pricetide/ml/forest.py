@@ -30,15 +30,15 @@ _QUANTILES_PER_BIN = 8
 
 def default_bins() -> dict[str, int]:
     """A forecast can be no finer than the bins of `close`, so it gets most of them."""
-    return {**dict.fromkeys(FEATURES, 5), "close": 256}
+    return {**dict.fromkeys(FEATURES, 4), "close": 256}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     trees: int = 100
-    depth: int = 10
+    depth: int = 9
     seed: int = SEED
-    min_leaf_cells: int = 4
+    min_leaf_cells: int = 2
     bins: Mapping[str, int] = field(default_factory=default_bins)
 
 
@@ -87,7 +87,10 @@ class BinnedForest(Estimator):
         # The bucketizer wants at least two bins, even for a constant feature.
         splits = [[-inf, *(inner or [0.0]), inf] for inner in edges.values()]
         bucketizer = Bucketizer(inputCols=list(edges), outputCols=bins, splitsArray=splits)
-        assembler = VectorAssembler(inputCols=bins, outputCol="bins")
+        # The bucketizer marks its output as unordered categories; a cast sheds that mark.
+        ranks = ", ".join(f"int(`{name}`) AS `{name}_rank`" for name in bins)
+        ordinal = SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__")
+        assembler = VectorAssembler(inputCols=[f"{name}_rank" for name in bins], outputCol="bins")
 
         # Single precision hides the order of summation, which would otherwise decide between equally good splits.
         cells, found = materialize_measured(
@@ -117,12 +120,12 @@ class BinnedForest(Estimator):
             featureSubsetStrategy="all",
             seed=settings.seed,
             maxMemoryInMB=64,
-        ).fit(assembler.transform(laid_out))
+        ).fit(assembler.transform(ordinal.transform(laid_out)))
 
         # A mean of leaf means can leave the targets' range only by rounding.
         in_range = f"least(greatest(tree_mean, double('{found['lowest']!r}')), double('{found['highest']!r}'))"
         clamp = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
-        return PipelineModel([bucketizer, assembler, forest, clamp])
+        return PipelineModel([bucketizer, ordinal, assembler, forest, clamp])
 
 
 def trees_of(model: PipelineModel) -> RandomForestRegressionModel:

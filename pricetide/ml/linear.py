@@ -14,9 +14,10 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.ml.moments import Moments, measure, moment_aggregates
+from pricetide.ml.moments import Moments, measure, moment_table
 from pricetide.ml.scaler import Z_FEATURES
 from pricetide.ml.solver import least_squares, symmetric
+from pricetide.operators.skew import lookup
 from pricetide.schemas import FEATURES
 
 
@@ -63,14 +64,16 @@ def fit_linear_per_key(rows: DataFrame, key: str, features: Sequence[str] = FEAT
 
     A key's rows are reduced to moments where they lie, so neither a long series nor many keys burden one task.
     """
-    size = len(features) + 1
+    columns = [*features, "target"]
+    size = len(columns)
 
     @F.pandas_udf("array<double>")
     def solve(means: pd.Series, covariances: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
         varies = np.stack(lows) < np.stack(highs)
         return pd.Series(list(least_squares(np.stack(means), symmetric(np.stack(covariances), size), varies)))
 
-    moments = rows.groupBy(key).agg(*moment_aggregates([*features, "target"]))
+    centres = rows.groupBy(key).agg(*(F.avg(name).alias(f"_mean_{name}") for name in columns))
+    moments = moment_table(lookup(rows, centres, key), [key], {name: F.col(f"_mean_{name}") for name in columns})
     coefficients = solve("means", "covariances", "lows", "highs")
     return moments.select(key, F.col("rows").alias("train_rows"), coefficients.alias("coefficients"))
 

@@ -4,7 +4,7 @@ One partial aggregation yields them for any number of groups, and the moments of
 overlapping row sets or feature sets cost one pass over the data together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -15,20 +15,32 @@ from pyspark.sql import functions as F
 from pricetide.ml.solver import symmetric
 
 
-def moment_aggregates(columns: Sequence[str]) -> list[Column]:
-    """The aggregates `rows`, `means`, `lows`, `highs` and `covariances` (upper triangle) of non-null columns.
+def moment_table(rows: DataFrame, groups: Sequence[str], origins: Mapping[str, Column]) -> DataFrame:
+    """Per group, the `rows`, `means`, `lows`, `highs` and `covariances` (upper triangle) of some non-null columns.
 
-    Spark centres covariances as it goes, which keeps the digits that sums of raw products would cancel.
+    Each column is measured from its origin, a typical value that is the same throughout a group. Products of raw
+    values would cancel each other's digits, and Spark's own covariance is several times slower than a sum.
     """
-    values = [f"double(`{name}`)" for name in columns]
+    shifted = rows.select(
+        *groups,
+        *(F.col(name).cast("double").alias(f"x{at}") for at, name in enumerate(origins)),
+        *(origin.alias(f"origin{at}") for at, origin in enumerate(origins.values())),
+    )
+    places = range(len(origins))
     lists = {
-        "means": [f"avg({value})" for value in values],
-        "lows": [f"min({value})" for value in values],
-        "highs": [f"max({value})" for value in values],
-        "covariances": [f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(values, 2)],
+        "means": [f"max(origin{at}) + sum(d{at}) / count(*)" for at in places],
+        "lows": [f"min(x{at})" for at in places],
+        "highs": [f"max(x{at})" for at in places],
+        "covariances": [
+            f"(sum(d{a} * d{b}) - sum(d{a}) * sum(d{b}) / count(*)) / count(*)"
+            for a, b in combinations_with_replacement(places, 2)
+        ],
     }
-    arrays = [F.expr(f"array({', '.join(items)})").alias(name) for name, items in lists.items()]
-    return [F.count("*").alias("rows"), *arrays]
+    return (
+        shifted.selectExpr("*", *(f"x{at} - origin{at} AS d{at}" for at in places))
+        .groupBy(*groups)
+        .agg(F.count("*").alias("rows"), *(F.expr(f"array({', '.join(sql)})").alias(name) for name, sql in lists.items()))
+    )
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,7 +66,7 @@ class Moments:
 
     @property
     def deviations(self) -> np.ndarray:
-        return np.where(self.varies, np.sqrt(np.diag(self.covariances)), 0.0)
+        return np.where(self.varies, np.sqrt(np.diag(self.covariances).clip(min=0)), 0.0)
 
     def correlation(self, a: str, b: str) -> float | None:
         """Pearson's correlation, or None if either column is constant."""
@@ -79,12 +91,18 @@ class Moments:
         return Moments(self.columns, rows, self.means + share * shift, lows, highs, within + between)
 
 
+def _collect_moments(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> list[Row]:
+    any_row = rows.select(*columns).first() or [0] * len(columns)
+    origins = {name: F.lit(float(value)) for name, value in zip(columns, any_row, strict=True)}
+    return moment_table(rows, groups, origins).collect()
+
+
 def measure(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of all rows."""
-    return Moments.from_row(columns, rows.agg(*moment_aggregates(columns)).collect()[0])
+    """The moments of all rows. One row is fetched beforehand, so store a costly input first."""
+    return Moments.from_row(columns, _collect_moments(rows, [], columns)[0])
 
 
-def measure_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[object, Moments]:
-    """The moments per value of `group`, which must have few values, like a year or a fold."""
-    groups = rows.groupBy(group).agg(*moment_aggregates(columns)).collect()
-    return {row[group]: Moments.from_row(columns, row) for row in sorted(groups, key=lambda row: row[group])}
+def measure_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[int, Moments]:
+    """The moments per value of `group`, ascending. It must have few values, like a year or a fold."""
+    groups = sorted(_collect_moments(rows, [group], columns), key=lambda row: row[group])
+    return {row[group]: Moments.from_row(columns, row) for row in groups}

@@ -22,7 +22,7 @@ def symmetric(upper: np.ndarray, size: int) -> np.ndarray:
 
 def solve_symmetric(matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
     """A solution of a positive semi-definite system, which is first scaled to a unit diagonal."""
-    scale = np.sqrt(np.diagonal(matrix, axis1=-2, axis2=-1))
+    scale = np.sqrt(np.diagonal(matrix, axis1=-2, axis2=-1).clip(min=0))
     inverse_scale = np.divide(1.0, scale, out=np.zeros_like(scale), where=scale > 0)
     scaled = np.nan_to_num(matrix * inverse_scale[..., :, None] * inverse_scale[..., None, :])
     inverse = np.linalg.pinv(scaled, rcond=_RANK_CUTOFF, hermitian=True)

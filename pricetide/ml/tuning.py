@@ -80,7 +80,7 @@ def _grid_errors(
 def tune_forest(
     rows: DataFrame,
     tree_counts: Sequence[int] = (1, 5, 10, 25, 50, 100),
-    depths: Sequence[int] = (4, 6, 7, 8, 9, 10),
+    depths: Sequence[int] = (3, 5, 6, 7, 8, 9),
     tolerance: float = 0.02,
 ) -> DataFrame:
     """The validation error of every forest size. `is_chosen` marks the fewest nodes within `tolerance` of the largest.

@@ -1,20 +1,25 @@
-"""Cut points that divide ordered rows into segments of about equal length.
+"""Cut points that divide ordered rows into overlapping segments of about equal length.
 
-The cut points come from a sample, as those of a distributed sort do. They decide only which task gets a row: every
-row is still processed, and any choice of cut points gives the same results.
+The cut points come from a sample, as those of a distributed sort do. They decide only which tasks get a row: every
+row is still processed, and any sample gives the same results. A segment that must see n rows beyond a cut reaches
+out to the n-th *sampled* row there. Those rows exist, so the overlap is always long enough.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENT = "_segment"
-LAST_SEGMENT = "_last_segment"
+IS_CUT = "_is_cut"
+BORROWED = "_borrowed"
 
-_SAMPLES_PER_SEGMENT = 24
+_MIN_SAMPLES_PER_SEGMENT = 64
+# A segment has this many sampled rows for each one that it borrows, so overlaps add about 6% to a long series.
+_SAMPLES_PER_BORROWED = 16
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -24,62 +29,136 @@ def ascending(order: Sequence[str]) -> list[Column]:
 
 def place(order: Sequence[str]) -> Column:
     """A row's place as one value that compares the way `ascending` sorts."""
-    parts = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
-    return F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+    parts = (f"`{name}` IS NULL AS missing_{number}, `{name}` AS value_{number}" for number, name in enumerate(order))
+    return F.expr(f"struct({', '.join(parts)})")
+
+
+class Reach(NamedTuple):
+    """How many rows a window needs on one side. With `where`, only such rows count, and only they are borrowed."""
+
+    rows: int = 0
+    where: Column | None = None
+
+    def counts(self) -> Column:
+        return F.lit(True) if self.where is None else self.where
+
+
+NO_REACH = Reach()
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """The sorted cut points of every long series, or of the whole table if `key` is None.
+    """The segments of every long series, or of the whole table if `key` is None.
 
     Attributes:
-        most: the number of cut points in the longest series.
+        table: per key, the sorted `_zones`. All rows from a zone's `start` to the next one's have the same `own`
+            segment, and are needed by the same segments `first` to `last`.
+        most_zones, most_segments: their numbers in the longest series.
         has_pile: some place holds more rows than a segment should, and no cut can part them.
     """
 
     key: str | None
     order: tuple[str, ...]
+    before: Reach
+    after: Reach
     table: DataFrame
-    most: int
+    most_zones: int
+    most_segments: int
     has_pile: bool
 
     def assign(self, frame: DataFrame) -> DataFrame:
-        """Add each row's `SEGMENT`, from 0, and its series' `LAST_SEGMENT`, which is null if the series is uncut."""
+        """Give each row its `SEGMENT`, and repeat it as `BORROWED` in the others that need it.
+
+        A series that is not `IS_CUT` is all segment 0.
+        """
         if self.key is None:
-            rows = frame.withColumn("_cuts", self.table.select("_cuts").scalar())
+            rows = frame.withColumn("_zones", self.table.select("_zones").scalar())
         else:
-            table = F.broadcast(self.table.select(F.col(self.key).alias("_cut_key"), "_cuts"))
+            table = F.broadcast(self.table.select(F.col(self.key).alias("_cut_key"), "_zones"))
             rows = frame.join(table, F.col(self.key).eqNullSafe(F.col("_cut_key")), "left")
-        rows = rows.withColumns({"_place": place(self.order), SEGMENT: F.lit(0), LAST_SEGMENT: F.array_size("_cuts")})
+        is_cut = F.col("_zones").isNotNull()
+        rows = rows.withColumns({"_place": F.when(is_cut, place(self.order)), "_at": F.lit(0)})
         # A binary search, unrolled into one projection per step so that it stays in generated code.
-        for bit in reversed(range(self.most.bit_length())):
-            further = F.col(SEGMENT) + 2**bit
-            is_past_cut = F.get("_cuts", further - 1) <= F.col("_place")
-            rows = rows.withColumn(SEGMENT, F.when(is_past_cut, further).otherwise(F.col(SEGMENT)))
-        return rows.drop("_cut_key", "_cuts", "_place")
-
-
-def find_cuts(frame: DataFrame, key: str | None, order: Sequence[str], segment_rows: int) -> Cuts:
+        for bit in reversed(range((self.most_zones - 1).bit_length())):
+            rows = rows.withColumn("_at", F.expr(f"_at + if(get(_zones, _at + {2**bit}).start <= _place, {2**bit}, 0)"))
+
+        own, first, last = (F.expr(f"coalesce(get(_zones, _at).{name}, 0)") for name in ("own", "first", "last"))
+        if not (self.before.rows or self.after.rows):
+            return rows.select(*frame.columns, is_cut.alias(IS_CUT), own.alias(SEGMENT), F.lit(False).alias(BORROWED))
+        needed_by = F.sequence(
+            F.when(self.after.counts(), first).otherwise(own), F.when(self.before.counts(), last).otherwise(own)
+        )
+        return (
+            rows.select(*frame.columns, is_cut.alias(IS_CUT), own.alias("_own"), needed_by.alias("_needed_by"))
+            .withColumn(SEGMENT, F.explode_outer("_needed_by"))
+            .withColumn(BORROWED, F.col(SEGMENT) != F.col("_own"))
+            .drop("_own", "_needed_by")
+        )
+
+
+def find_cuts(
+    frame: DataFrame,
+    key: str | None,
+    order: Sequence[str],
+    segment_rows: int,
+    before: Reach = NO_REACH,
+    after: Reach = NO_REACH,
+) -> Cuts:
     """Cut about every `segment_rows` rows.
 
-    Callers derive `segment_rows` from `segment_budget`, so the sample and the cut points have a fixed maximum size.
-    The points are fetched once, which gives every later stage and every retried task the same ones.
+    Callers derive `segment_rows` from `partition_budget`, so the sample and the zones, three per segment, have a fixed
+    maximum size. The zones are fetched once, which gives every later stage and every retried task the same ones.
     """
+    step = min(segment_rows, max(_MIN_SAMPLES_PER_SEGMENT, _SAMPLES_PER_BORROWED * (before.rows + after.rows)))
     keys = [key] if key else []
-    sample = frame.select(*keys, *order).sample(min(1.0, _SAMPLES_PER_SEGMENT / segment_rows), seed=0)
-    step = min(_SAMPLES_PER_SEGMENT, segment_rows)
-    points = F.filter(F.sort_array(F.collect_list(place(order))), lambda _, index: (index + 1) % step == 0)
-    found = (
-        sample.groupBy(*keys)
-        .agg(points.alias("_cuts"))
-        .where(F.array_size("_cuts") > 0)
-        .withColumn("_pile", F.array_contains(F.transform("_cuts", lambda cut, i: cut == F.get("_cuts", i + 1)), True))
-    )
+    sample = frame.select(
+        *keys, place(order).alias("start"), before.counts().alias("_before"), after.counts().alias("_after")
+    ).sample(step / segment_rows, seed=0)
+    found = _zones(sample, keys, step, before, after)
     fetched = found.toArrow()
     return Cuts(
         key=key,
         order=tuple(order),
+        before=before,
+        after=after,
         table=frame.sparkSession.createDataFrame(fetched, found.schema),
-        most=pc.max(pc.list_value_length(fetched["_cuts"])).as_py() or 0,
+        most_zones=pc.max(pc.list_value_length(fetched["_zones"])).as_py() or 1,
+        most_segments=pc.max(fetched["_segments"]).as_py() or 1,
         has_pile=bool(pc.any(fetched["_pile"]).as_py()),
     )
+
+
+def _zones(sample: DataFrame, keys: Sequence[str], step: int, before: Reach, after: Reach) -> DataFrame:
+    """Start a segment at every `step`-th sampled row, and a zone wherever the segments that need a row change."""
+
+    def along(*within: str):
+        return Window.partitionBy(*keys, *within).orderBy("start")
+
+    places = sample.groupBy(*keys, "start").agg(
+        F.count("*").alias("_weight"), F.max("_before").alias("_before"), F.max("_after").alias("_after")
+    )
+    places = places.withColumn("own", ((F.sum("_weight").over(along()) - F.col("_weight")) / step).cast("int"))
+
+    # A row is needed up to the segment of the n-th counting place beyond it, or to the end if there is none.
+    # A place that doesn't count takes that limit from its counting neighbour.
+    first = last = F.col("own")
+    if after.rows:
+        places = places.withColumn("_back", F.when(F.col("_after"), F.lag("own", after.rows).over(along("_after"))))
+        first = F.coalesce(F.max("_back").over(along()), F.lit(0))
+    if before.rows:
+        places = places.withColumn("_on", F.when(F.col("_before"), F.lead("own", before.rows).over(along("_before"))))
+        backwards = Window.partitionBy(*keys).orderBy(F.desc("start"))
+        last = F.coalesce(F.min("_on").over(backwards), F.max("own").over(backwards))
+
+    segments = F.struct("first", "own", "last")
+    return (
+        places.withColumns({"first": first, "last": last})
+        .withColumn("_opens_zone", ~segments.eqNullSafe(F.lag(segments).over(along())))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(F.expr("if(_opens_zone, struct(start, first, own, last), NULL)"))).alias("_zones"),
+            (F.max("own") + 1).alias("_segments"),
+            (F.max("_weight") > step).alias("_pile"),
+        )
+        .where("_segments > 1 OR _pile")
+    )

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import null_non_finite
 from pricetide.functions.signals import RSI_PERIOD, SMA_PERIOD, gain, is_complete, loss, relative_strength
+from pricetide.operators.cuts import Reach
+from pricetide.operators.rolling import with_trailing_sums
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
 
@@ -21,7 +23,7 @@ def lookback(sma_period: int = SMA_PERIOD, rsi_period: int = RSI_PERIOD) -> int:
 
 
 def trailing_mean(value: Column | str, window: WindowSpec, period: int) -> Column:
-    """The mean non-null value of the last `period` rows."""
+    """The mean non-null value of the last `period` rows. For long periods `with_trailing_sums` is faster."""
     if period < 1:
         raise ValueError(f"A period must be at least 1 row, not {period}.")
     return F.avg(value).over(window.rowsBetween(1 - period, 0))
@@ -69,11 +71,19 @@ def with_changes(frame: DataFrame, series: Series = DAILY) -> DataFrame:
     return segments.finish(changes_over(segments.rows, segments.window(), series.value))
 
 
+def _with_period_sums(rows: DataFrame, window: WindowSpec, columns: Sequence[str], periods: Sequence[int]) -> DataFrame:
+    sums = {f"{column}_{period}": (column, period) for column in columns for period in periods}
+    return with_trailing_sums(rows, window, sums)
+
+
 def with_moving_averages(frame: DataFrame, periods: Sequence[int], series: Series = DAILY) -> DataFrame:
     """Every series row with one column `sma_<period>` per period."""
     segments = split_series(series.rows_of(frame), series, before=max(periods) - 1)
-    means = {f"sma_{period}": trailing_mean(series.value, segments.window(), period) for period in periods}
-    return segments.finish(segments.rows.withColumns(means))
+    value = F.col(series.value)
+    parts = {"_total": F.coalesce(value, F.lit(0.0)), "_known": value.isNotNull().cast("int")}
+    rows = _with_period_sums(segments.rows.withColumns(parts), segments.window(), list(parts), periods)
+    means = [F.try_divide(f"_total_{period}", f"_known_{period}").alias(f"sma_{period}") for period in periods]
+    return segments.finish(rows).select(*frame.columns, *means)
 
 
 def rsi_by_period(frame: DataFrame, periods: Sequence[int], series: Series = DAILY) -> DataFrame:
@@ -83,18 +93,17 @@ def rsi_by_period(frame: DataFrame, periods: Sequence[int], series: Series = DAI
     """
     segments = split_series(series.rows_of(frame), series, before=max(periods))
     window = segments.window()
-    means = [
-        F.struct(
-            F.lit(period).alias("period"),
-            trailing_mean("gain", window, period).alias("avg_gain"),
-            trailing_mean("loss", window, period).alias("avg_loss"),
-        )
-        for period in periods
-    ]
-    rows = changes_over(segments.rows, window, series.value).withColumn("_means", F.array(*means))
+    changes = changes_over(segments.rows.withColumn("_seen", F.row_number().over(window)), window, series.value)
+    rows = _with_period_sums(changes, window, ["gain", "loss"], periods)
+
+    def means(period: int) -> Column:
+        length = F.least("_seen", F.lit(period))
+        sides = [(F.col(f"{side}_{period}") / length).alias(f"avg_{side}") for side in ("gain", "loss")]
+        return F.struct(F.lit(period).alias("period"), *sides)
+
     return (
         segments.finish(rows)
-        .select(*frame.columns, F.inline("_means"))
+        .select(*frame.columns, F.inline(F.array(*map(means, periods))))
         .withColumn("rsi", relative_strength(F.col("avg_gain"), F.col("avg_loss")))
     )
 
@@ -109,7 +118,7 @@ def with_next_close(prices: DataFrame, series: Series = DAILY) -> DataFrame:
 
 def enrich_with_target(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     """`enrich` and label in one shuffle. `target` is the next complete row's close; null on each series' last."""
-    segments = split_series(series.rows_of(prices), series, before=lookback(), after=1, after_where=is_complete())
+    segments = split_series(series.rows_of(prices), series, before=lookback(), after=Reach(1, is_complete()))
     window = segments.window()
     complete = indicators_over(segments.rows, window, series.value).where(is_complete())
     return segments.finish(complete.withColumn("target", F.lead(series.value).over(window)))

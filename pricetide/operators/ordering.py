@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import LAST_SEGMENT, SEGMENT, ascending, find_cuts
-from pricetide.operators.skew import segment_budget
+from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, ascending, find_cuts
+from pricetide.operators.skew import partition_budget
 
 
 def sort_with_position(frame: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
@@ -16,15 +16,15 @@ def sort_with_position(frame: DataFrame, order: Sequence[str], name: str = "posi
     Each partition gets one range of the order and numbers it from the count of all earlier ranges. The table is
     shuffled once, but its order columns are read three times before that, so store a costly input first.
     """
-    range_rows = frame.count() // segment_budget(frame.sparkSession, per_partition=1) + 1
+    range_rows = frame.count() // partition_budget(frame.sparkSession) + 1
     cuts = find_cuts(frame, None, order, range_rows)
-    rows = cuts.assign(frame).drop(LAST_SEGMENT)
+    rows = cuts.assign(frame).drop(IS_CUT, BORROWED)
 
     sizes = dict(rows.groupBy(SEGMENT).count().collect())
-    starts = accumulate((sizes.get(segment, 0) for segment in range(cuts.most)), initial=0)
+    starts = accumulate((sizes.get(segment, 0) for segment in range(cuts.most_segments)), initial=0)
     start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})")[F.col(SEGMENT)]
     within_range = F.row_number().over(Window.partitionBy(SEGMENT).orderBy(*ascending(order)))
-    return rows.repartitionById(cuts.most + 1, SEGMENT).withColumn(name, start + within_range).drop(SEGMENT)
+    return rows.repartitionById(cuts.most_segments, SEGMENT).withColumn(name, start + within_range).drop(SEGMENT)
 
 
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:

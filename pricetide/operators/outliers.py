@@ -6,6 +6,7 @@ never gathered: each of its passes is a distributed aggregation.
 """
 
 from itertools import count
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pricetide.functions.signals import simple_return
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
-from pricetide.operators.skew import lookup, measure_load
-from pricetide.sources.scratch import materialize, materialize_measured
+from pricetide.operators.skew import lookup, measure_load, stage_for_join
+from pricetide.sources.scratch import materialize
 
 # Keeps rounding noise from flagging returns that are all equal.
 _SLACK = 1e-12
@@ -33,6 +34,8 @@ def with_returns(prices: DataFrame, series: Series = DAILY) -> DataFrame:
 
 def extreme_returns(prices: DataFrame, deviations: float = 4.0, series: Series = DAILY) -> DataFrame:
     """The flagged rows' key and order columns, their `daily_return`, and the pass that found them, from 1."""
+    if deviations < 1:
+        raise ValueError("Within less than one deviation, a pass could flag every return.")
     key = series.key
     returns = with_returns(prices, series).select(key, *series.order, "daily_return")
     load = measure_load(prices.where(series.contains()), key)
@@ -41,9 +44,9 @@ def extreme_returns(prices: DataFrame, deviations: float = 4.0, series: Series =
         return _clip_within_tasks(returns, key, deviations)
 
     returns = materialize(returns)
-    long_keys = returns.groupBy(key).count().where(F.col("count") > longest_for_a_task)
-    sized = lookup(returns, long_keys, key, "left")
-    short, long = (sized.where(side).drop("count") for side in ("count IS NULL", "count IS NOT NULL"))
+    sized = lookup(returns, returns.groupBy(key).count().where(F.col("count") > longest_for_a_task), key, "left")
+    is_long = F.col("count").isNotNull()
+    short, long = sized.where(~is_long).drop("count"), materialize(sized.where(is_long).drop("count"))
     return _clip_within_tasks(short, key, deviations).unionByName(_clip_across_tasks(long, key, deviations))
 
 
@@ -53,8 +56,6 @@ def _clip_within_tasks(returns: DataFrame, key: str, deviations: float) -> DataF
         found_in = np.zeros(len(values), dtype=np.int32)
         for number in count(1):
             standing = np.flatnonzero(found_in == 0)
-            if not standing.size:
-                break
             rest = values[standing]
             flagged = standing[np.abs(rest - rest.mean()) > deviations * rest.std() + _SLACK]
             if not flagged.size:
@@ -67,35 +68,26 @@ def _clip_within_tasks(returns: DataFrame, key: str, deviations: float) -> DataF
 
 
 def _clip_across_tasks(returns: DataFrame, key: str, deviations: float) -> DataFrame:
-    """Each ticker collects one fence per pass. Rows are never rewritten: the first fence a row breaks flags it."""
+    """Each pass adds a pair of limits to a ticker's `_lows` and `_highs`. The first pair that a row breaks flags it."""
     value = F.col("daily_return")
-    standing = returns.withColumn("_fences", F.array().cast("array<struct<low:double,high:double>>"))
-    settled = None
-    while True:
-        reach = deviations * F.stddev_pop(value) + _SLACK
-        low, high = F.avg(value) - reach, F.avg(value) + reach
-        fenced, progress = materialize_measured(
-            standing.groupBy(key, "_fences")
-            .agg(
-                F.struct(low.alias("low"), high.alias("high")).alias("_fence"),
-                (~F.isnan(reach) & ((F.min(value) < low) | (F.max(value) > high))).alias("_flags"),
-            )
-            .withColumn("_fences", F.when(F.col("_flags"), F.array_append("_fences", F.col("_fence"))).otherwise(F.col("_fences")))
-            .select(key, "_fences", "_flags")
-            .transform(lambda active: active if settled is None else active.unionByName(settled)),
-            active=F.count_if("_flags"),
-        )
-        if not progress["active"]:
-            break
-        settled = fenced.where(~F.col("_flags"))
-        tightest = fenced.where("_flags").withColumns(
-            {"_low": F.array_max("_fences.low"), "_high": F.array_min("_fences.high")}
-        )
-        standing = lookup(returns, tightest, key).where(value.between(F.col("_low"), F.col("_high")))
-
-    broken = F.transform("_fences", lambda fence: ~value.between(fence["low"], fence["high"]))
-    return (
-        lookup(returns, fenced, key)
-        .where(~value.between(F.array_max("_fences.low"), F.array_min("_fences.high")))
-        .select(*returns.columns, F.array_position(broken, True).cast("int").alias("found_in_round"))
-    )
+    is_standing = value.between(F.array_max("_lows"), F.array_min("_highs"))
+    reach = deviations * F.stddev_pop(value) + _SLACK
+    low, high = F.avg(value) - reach, F.avg(value) + reach
+    next_pass = [
+        F.array_append("_lows", F.nanvl(low, F.lit(-inf))).alias("_next_lows"),
+        F.array_append("_highs", F.nanvl(high, F.lit(inf))).alias("_next_highs"),
+        (~F.isnan(low) & ((F.min(value) < low) | (F.max(value) > high))).alias("_flags"),
+    ]
+
+    def after_pass(standing: DataFrame) -> DataFrame:
+        per_ticker = standing.groupBy(key, "_lows", "_highs").agg(*next_pass)
+        return per_ticker.selectExpr(key, "_next_lows AS _lows", "_next_highs AS _highs", "_flags")
+
+    limits = after_pass(returns.withColumns(dict.fromkeys(["_lows", "_highs"], F.array().cast("array<double>"))))
+    while (staged := stage_for_join(limits, unfinished=F.count_if("_flags"))).measured["unfinished"]:
+        standing = lookup(returns, staged, key).where(F.col("_flags") & is_standing)
+        limits = after_pass(standing).unionByName(staged.rows.where(~F.col("_flags")))
+
+    breaks = F.zip_with("_lows", "_highs", lambda lowest, highest: ~value.between(lowest, highest))
+    found_in = F.array_position(breaks, True).cast("int").alias("found_in_round")
+    return lookup(returns, staged, key).where(~is_standing).select(*returns.columns, found_in)

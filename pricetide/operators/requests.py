@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.signals import is_complete
+from pricetide.operators.cuts import Reach
 from pricetide.operators.indicators import indicators_over, lookback
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, INTRADAY, Series
@@ -49,7 +50,7 @@ def indicators_as_of(requests: DataFrame, bars: DataFrame) -> DataFrame:
     )
     is_bar = ~F.col("is_request")
     # A request may open a segment, so the last bar before it is borrowed along with that bar's own history.
-    segments = split_series(timeline, _TIMELINE, before=lookback() + 1, before_where=is_bar)
+    segments = split_series(timeline, _TIMELINE, before=Reach(lookback() + 1, is_bar))
     rows = indicators_over(segments.rows, segments.window("is_request"))
     bar = F.when(is_bar, F.struct(F.col("id").alias("bar_id"), "ts", "close", "sma", "rsi"))
     latest_bar = F.last(bar, ignorenulls=True).over(segments.so_far())

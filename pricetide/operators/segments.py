@@ -7,7 +7,7 @@
 * A frame that reaches back to the start (a rank, a running maximum, the last known value) is computed within the
   segment and combined with one summary of the earlier segments.
 
-Either way the table is shuffled once. If no series is long, the plan is the plain window and nothing else.
+If no series is long, the plan is the plain window and nothing else.
 """
 
 from collections.abc import Callable
@@ -16,12 +16,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import LAST_SEGMENT, SEGMENT, ascending, find_cuts, place
+from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, Reach, ascending, find_cuts, place
 from pricetide.operators.series import Series
 from pricetide.operators.skew import measure_load
 from pricetide.sources.scratch import materialize
 
-_BORROWED = "_borrowed"
 _COPY = "_copy"
 
 
@@ -35,7 +34,7 @@ class Segments:
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window over one segment, optionally over each of its groups `within`."""
-        segment = [LAST_SEGMENT, SEGMENT] if self.is_cut else []
+        segment = [SEGMENT, IS_CUT] if self.is_cut else []
         return Window.partitionBy(self.series.key, *segment, *within).orderBy(*ascending(self.series.order))
 
     def so_far(self) -> WindowSpec:
@@ -44,7 +43,7 @@ class Segments:
 
     def finish(self, rows: DataFrame) -> DataFrame:
         """Drop the borrowed rows and the helper columns."""
-        return self._own(rows).drop(SEGMENT, LAST_SEGMENT, _BORROWED, _COPY)
+        return self._own(rows).drop(SEGMENT, IS_CUT, BORROWED, _COPY)
 
     def with_position(self, rows: DataFrame, name: str = "position") -> DataFrame:
         """Add each row's rank, from 1, among the given rows of its series."""
@@ -61,7 +60,7 @@ class Segments:
         return self._with_earlier(rows, name, F.col(column), _last_known, latest, F.coalesce)
 
     def _own(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(_BORROWED)) if self.is_cut else rows
+        return rows.where(~F.col(BORROWED)) if self.is_cut else rows
 
     def _with_earlier(
         self,
@@ -78,9 +77,9 @@ class Segments:
         if not self.is_cut:
             return folded
         key = self.series.key
-        # One row per segment of a long series, so `segment_budget` bounds the broadcast.
+        # One row per segment of a long series, so `partition_budget` bounds the broadcast.
         carried = (
-            rows.where(F.col(LAST_SEGMENT).isNotNull())
+            rows.where(IS_CUT)
             .groupBy(key, SEGMENT)
             .agg(summary.alias("_summary"))
             .select(
@@ -109,28 +108,17 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def split_series(
-    frame: DataFrame,
-    series: Series,
-    *,
-    before: int = 0,
-    after: int = 0,
-    before_where: Column | None = None,
-    after_where: Column | None = None,
-) -> Segments:
-    """Lay the frame out so that no task gets much more than its share, whatever the length of a series.
+def split_series(frame: DataFrame, series: Series, before: int | Reach = 0, after: int | Reach = 0) -> Segments:
+    """Lay the frame out for windows that reach so many rows back and ahead, with no task far above its share.
 
     This runs a job that counts the rows per key, and another that places the cuts if some series is long.
-
-    Args:
-        before, after: how many rows the windows reach back and ahead.
-        before_where, after_where: count only the rows that satisfy the condition, for windows that skip the others.
     """
     load = None if series.one_row_per_day else measure_load(frame, series.key)
     if load is None or not load.is_skewed:
         return _without_copies(Segments(frame, series, is_cut=False))
 
-    cuts = find_cuts(frame, series.key, series.order, load.segment_rows)
+    reach = [side if isinstance(side, Reach) else Reach(side) for side in (before, after)]
+    cuts = find_cuts(frame, series.key, series.order, load.segment_rows, *reach)
     if cuts.has_pile and series.drop_copies:
         # Partial aggregation collapses the copies where they are read.
         frame = frame.distinct()
@@ -138,44 +126,8 @@ def split_series(
         # Tied rows are interchangeable, so any numbering may part them, as long as it is fixed.
         frame = materialize(frame.withColumn(_COPY, F.monotonically_increasing_id()))
         series = replace(series, ties=(*series.ties, _COPY))
-        cuts = find_cuts(frame, series.key, series.order, load.segment_rows)
-
-    own = cuts.assign(frame)
-    rows = own.withColumn(_BORROWED, F.lit(False))
-    for count, condition, forward in ((before, before_where, True), (after, after_where, False)):
-        if count:
-            lenders = own if condition is None else own.where(condition)
-            rows = rows.unionByName(_lent_rows(lenders, series, count, forward))
-    return _without_copies(Segments(rows, series, is_cut=True))
-
-
-def _lent_rows(rows: DataFrame, series: Series, count: int, forward: bool) -> DataFrame:
-    """Copies of the `count` rows just before (`forward`) or just after each segment, addressed to that segment."""
-    along, against = ascending(series.order), [F.desc_nulls_first(name) for name in series.order]
-    if not forward:
-        along, against = against, along
-
-    # Spark applies a limit on a rank before the shuffle too, so only the rows at a segment's edge move.
-    rank = F.dense_rank() if series.drop_copies else F.row_number()
-    edge = (
-        rows.where(F.col(LAST_SEGMENT).isNotNull())
-        .withColumn("_rank", rank.over(Window.partitionBy(series.key, SEGMENT).orderBy(*against)))
-        .where(F.col("_rank") <= count)
-        .drop("_rank")
-    )
-    if series.drop_copies:
-        edge = edge.dropDuplicates([series.key, SEGMENT, *series.order])
-
-    # A neighbour may have fewer than `count` rows, so a row is lent onward until `count` nearer ones have been passed.
-    step, end = (1, F.col(LAST_SEGMENT)) if forward else (-1, F.lit(0))
-    reach = F.coalesce(F.lead(SEGMENT, count).over(Window.partitionBy(series.key).orderBy(*along)), end)
-    return (
-        edge.withColumn("_reach", reach)
-        .where(F.col("_reach") != F.col(SEGMENT))
-        .withColumn(SEGMENT, F.explode(F.sequence(F.col(SEGMENT) + step, F.col("_reach"))))
-        .withColumn(_BORROWED, F.lit(True))
-        .drop("_reach")
-    )
+        cuts = find_cuts(frame, series.key, series.order, load.segment_rows, *reach)
+    return _without_copies(Segments(cuts.assign(frame), series, is_cut=True))
 
 
 def _without_copies(segments: Segments) -> Segments:

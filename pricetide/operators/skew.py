@@ -1,42 +1,46 @@
 """Finding the keys that are too frequent for one task, and joining around them."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.sources.scratch import materialize_measured
+from pricetide.sources.scratch import materialize, materialize_measured
 
-MIN_SEGMENT_ROWS_SETTING = "spark.pricetide.minSegmentRows"
+MIN_HOT_ROWS_SETTING = "spark.pricetide.minHotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.pricetide.maxBroadcastBytes"
 
-_DEFAULT_MIN_SEGMENT_ROWS = 25_000
+_DEFAULT_MIN_HOT_ROWS = 50_000
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_SEGMENTS_PER_PARTITION = 4
-_MAX_SEGMENTS = 65_536
+_MAX_PARTITIONS = 8_192
+_SEGMENTS_PER_HOT_SHARE = 8
 
 
-def segment_budget(spark: SparkSession, per_partition: int = _SEGMENTS_PER_PARTITION) -> int:
-    """How many pieces a table is cut into at most. This bounds every list of hot keys and of cut points."""
-    return min(per_partition * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SEGMENTS)
+def partition_budget(spark: SparkSession) -> int:
+    """The number of tasks to balance the rows over.
+
+    A table has at most twice as many hot keys, and 16 times as many segments, however large it is.
+    """
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
 
 
 @dataclass(frozen=True)
 class KeyLoad:
-    """How evenly a table's rows are spread over its keys."""
+    """How evenly a table's rows are spread over its keys. A key is hot above half a task's fair share of the rows."""
 
-    segment_rows: int
+    hot_above: int
     largest_key_rows: int
 
-    @property
-    def hot_above(self) -> int:
-        """A key with more rows than this, half a shuffle partition's fair share, is hot."""
-        return 2 * self.segment_rows
-
     @property
     def is_skewed(self) -> bool:
         return self.largest_key_rows > self.hot_above
 
+    @property
+    def segment_rows(self) -> int:
+        """Segments are hashed to tasks, so they must be well below a fair share for the loads to even out."""
+        return self.hot_above // _SEGMENTS_PER_HOT_SHARE + 1
+
 
 def _key_counts(frame: DataFrame, key: str) -> DataFrame:
     return frame.groupBy(key).agg(F.count("*").alias("_rows"))
@@ -46,39 +50,43 @@ def measure_load(frame: DataFrame, key: str) -> KeyLoad:
     """Count the rows per key. Only the key column is read, and two numbers come back."""
     spark = frame.sparkSession
     total, largest = _key_counts(frame, key).agg(F.sum("_rows"), F.max("_rows")).collect()[0]
-    floor = int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(_DEFAULT_MIN_SEGMENT_ROWS)))
-    return KeyLoad(max(floor, (total or 0) // segment_budget(spark) + 1), largest or 0)
+    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+    return KeyLoad(max(floor, (total or 0) // (2 * partition_budget(spark))), largest or 0)
 
 
 def _row_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
-def stage_for_join(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Store a derived table, and tell whether its measured size allows a broadcast. If so, it carries the hint."""
+class JoinSide(NamedTuple):
+    """A stored table. `rows` carries a broadcast hint if, and only if, its measured size `is_small`."""
+
+    rows: DataFrame
+    is_small: bool
+    measured: dict
+
+
+def stage_for_join(table: DataFrame, **measures: Column) -> JoinSide:
+    """Store a derived table, taking its size and any other aggregates `measures` on the way."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    stored, measured = materialize_measured(table, size=_row_bytes())
-    fits = measured["size"] <= limit
-    return (F.broadcast(stored) if fits else stored), fits
+    stored, measured = materialize_measured(table, bytes=_row_bytes(), **measures)
+    is_small = measured["bytes"] <= limit
+    return JoinSide(F.broadcast(stored) if is_small else stored, is_small, measured)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame | JoinSide, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per key, without sending a hot key's rows to one task.
 
-    A table that measures small is broadcast. Otherwise only its rows for the hot keys are, which `segment_budget`
+    A table that measures small is broadcast. Otherwise only its rows for the hot keys are, which `partition_budget`
     bounds, and the remaining keys meet in a shuffle. `how` is 'inner', 'left' or 'left_semi'.
     """
-    table, is_broadcast = stage_for_join(table)
-    if is_broadcast:
-        return rows.join(table, key, how)
-    load = measure_load(rows, key)
-    if not load.is_skewed:
-        return rows.join(table, key, how)
-
-    hot_keys, _ = stage_for_join(
-        _key_counts(rows, key).where(F.col("_rows") > load.hot_above).select(F.col(key).alias("_hot_key"))
-    )
+    side = table if isinstance(table, JoinSide) else stage_for_join(table)
+    if side.is_small or not (load := measure_load(rows, key)).is_skewed:
+        return rows.join(side.rows, key, how)
+
+    hot_counts = _key_counts(rows, key).where(F.col("_rows") > load.hot_above)
+    hot_keys = F.broadcast(materialize(hot_counts.select(F.col(key).alias("_hot_key"))))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    hot_table = F.broadcast(table.join(hot_keys, is_hot, "left_semi"))
+    hot_table = F.broadcast(side.rows.join(hot_keys, is_hot, "left_semi"))
     hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_table, key, how)
-    return rows.join(hot_keys, is_hot, "left_anti").join(table, key, how).unionByName(hot)
+    return rows.join(hot_keys, is_hot, "left_anti").join(side.rows, key, how).unionByName(hot)

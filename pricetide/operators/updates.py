@@ -4,7 +4,7 @@ A merged table has one row per ticker and day. Each row remembers the `version`
 for an original row. Updates can therefore arrive in any order, in any batches, or twice.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.indicators import indicators_over, lookback
@@ -37,7 +37,7 @@ def price_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     The status compares with the original prices, so a day that an earlier batch inserted stays 'inserted'.
     """
-    latest, _ = stage_for_join(latest_versions(updates))
+    latest = stage_for_join(latest_versions(updates)).rows
     present = stored.join(latest, DAY_KEY, "left_semi").select(*DAY_KEY, F.struct("version", "status").alias("stored"))
     is_new_day = F.col("stored").isNull() | (F.col("stored.status") == "inserted")
     return (
@@ -50,7 +50,7 @@ def price_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _history_for(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Of each updated ticker, the stored rows from its first updated day on, and just enough before that."""
-    first_days, _ = stage_for_join(latest.groupBy("name").agg(F.min("date").alias("first_day")))
+    first_days = stage_for_join(latest.groupBy("name").agg(F.min("date").alias("first_day"))).rows
     touched = stored.select(*latest.columns).join(first_days, "name")
     is_earlier = F.col("date") < F.col("first_day")
     lead_in = top_per_group(touched.where(is_earlier), ["name"], [F.desc("date")], lookback())
@@ -71,7 +71,7 @@ def indicator_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     both = candidates(_history_for(stored, latest), False).union(candidates(latest, True))
     # Of a day's stored row and update, the one that sorts last wins.
     contest = Window.partitionBy("name").orderBy("date", F.asc_nulls_first("version"), "is_update")
-    wins: Column = ~F.lead("date").over(contest).eqNullSafe(F.col("date"))
+    wins = ~F.lead("date").over(contest).eqNullSafe(F.col("date"))
     merged = both.withColumn("_wins", wins).where("_wins").drop("_wins")
 
     window = Window.partitionBy(MERGED.key).orderBy(MERGED.time)

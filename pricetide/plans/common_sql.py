@@ -41,7 +41,7 @@ BAR_INDICATORS = indicators_sql(BAR_SERIES, "ts, bar_id")
 BAR_ROLLUP = """
     first(open ORDER BY ts, bar_id) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
     last(close ORDER BY ts, bar_id) FILTER (close IS NOT NULL) AS close,
-    coalesce(sum(volume), 0)::BIGINT AS volume, count(*) AS bar_count"""
+    try_cast(coalesce(sum(volume), 0) AS BIGINT) AS volume, count(*) AS bar_count"""
 
 MERGED_PRICES = f"""(
     SELECT name, date, open, high, low, close, volume, update_id IS NOT NULL AS is_update,

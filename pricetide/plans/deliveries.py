@@ -99,7 +99,8 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_TO_PARQUET_SQL = f"""
     SELECT file_name, count(line_id) AS row_count, count(DISTINCT name) AS ticker_count, min(date) AS date_min,
-           max(date) AS date_max, avg(close) AS mean_close, coalesce(sum(volume), 0)::BIGINT AS total_volume
+           max(date) AS date_max, avg(close) AS mean_close,
+           try_cast(coalesce(sum(volume), 0) AS BIGINT) AS total_volume
     FROM (SELECT DISTINCT file_name FROM price_csv_lines)
     LEFT JOIN (FROM {JUDGED_LINES} WHERE reason IS NULL) USING (file_name)
     GROUP BY file_name"""

@@ -119,7 +119,7 @@ def intraday_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among the features and the label, which shows the near repeats."""
-    return studies.correlations(_labelled(spark, data_dir))
+    return studies.correlations(materialize(_labelled(spark, data_dir).select(*FEATURES, "target")))
 
 
 FEATURE_CORRELATION_SQL = f"WITH labelled AS MATERIALIZED {DAILY_LABELLED} " + " UNION ALL ".join(

@@ -62,7 +62,8 @@ def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TICKER_SUMMARY_SQL = f"""
-    SELECT name, count(*) AS row_count, avg(close) AS mean_close, coalesce(sum(volume), 0)::BIGINT AS total_volume,
+    SELECT name, count(*) AS row_count, avg(close) AS mean_close,
+           try_cast(coalesce(sum(volume), 0) AS BIGINT) AS total_volume,
            min(date) AS date_min, max(date) AS date_max
     FROM {DAILY_ROWS} WHERE name IS NOT NULL GROUP BY name"""
 

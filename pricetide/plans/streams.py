@@ -44,7 +44,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CSV_INGEST_SQL = f"""
     SELECT file_name, count(*) - count(reason) AS accepted_rows, count(reason) AS rejected_rows,
-           coalesce(sum(volume) FILTER (reason IS NULL), 0)::BIGINT AS total_volume,
+           try_cast(coalesce(sum(volume) FILTER (reason IS NULL), 0) AS BIGINT) AS total_volume,
            max(date) FILTER (reason IS NULL) AS date_max
     FROM {JUDGED_LINES} GROUP BY file_name"""
 
@@ -56,7 +56,8 @@ def stream_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_TICKER_SUMMARY_SQL = f"""
-    SELECT name, count(*) AS bar_count, avg(close) AS mean_close, coalesce(sum(volume), 0)::BIGINT AS total_volume,
+    SELECT name, count(*) AS bar_count, avg(close) AS mean_close,
+           try_cast(coalesce(sum(volume), 0) AS BIGINT) AS total_volume,
            max(ts) AS last_ts
     FROM {BARS} WHERE name IS NOT NULL GROUP BY name"""
 

@@ -19,9 +19,9 @@ def _resolve(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
+    """Whether there is a file or folder at the location, which may be a pattern."""
     file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+    return bool(file_system.globStatus(path))
 
 
 def mark_finished(spark: SparkSession, folder: str, note: str = "") -> None:

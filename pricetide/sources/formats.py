@@ -6,12 +6,12 @@ Files from outside, which may hold anything, go through `pricetide.sources.deliv
 import logging
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.functions.numbers import null_non_finite, sum_or_zero
+from pricetide.sources.files import exists
 
 log = logging.getLogger(__name__)
 
@@ -82,11 +82,8 @@ class OptionalTable(NamedTuple):
 
 def read_optional(spark: SparkSession, location: str, schema: StructType) -> OptionalTable:
     """A stored table, or an empty one with the same schema if nothing is there. Any other failure is raised."""
-    try:
+    if exists(spark, location):
         return OptionalTable(read_stored(spark, location, schema), found=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
     nothing = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
     return OptionalTable(nothing, found=False)
 

@@ -53,7 +53,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         .agg(F.min("scan_id").alias("first_scan_id"), F.count("*").alias("lines"))
         .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
     )
-    splits, _ = stage_for_join(sort_with_position(splits, _SPLIT, "split_no"))
+    splits = stage_for_join(sort_with_position(splits, _SPLIT, "split_no")).rows
     place_in_split = F.col("scan_id") - F.col("first_scan_id") + 1
     return scanned.join(splits, list(_SPLIT)).select(
         ((F.col("split_no") - 1) * _IDS_PER_SPLIT + place_in_split).alias("line_id"),

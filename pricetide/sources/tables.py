@@ -21,16 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """A table's present and future files as a stream, oldest file first.
+def stream_parquet(
+    spark: SparkSession, location: str, schema: StructType, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """A folder's present and future Parquet files as a stream, oldest file first.
 
     Without `max_batch_bytes`, a micro-batch takes every file that has arrived since the one before.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(location)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """A table as a stream with its declared schema."""
     # The file source wants a folder or a pattern; a pattern with one alternative admits a single file too.
-    return reader.parquet(child(data_dir, f"{{{name}.parquet}}"))
+    return stream_parquet(spark, child(data_dir, f"{{{name}.parquet}}"), TABLES[name], max_batch_bytes)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -59,6 +59,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is now."""
 
+    def flush(self) -> None:
+        """Emit whatever waits for later input, once the feed has ended and the query has stopped."""
+        return None
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch at an interval such as '1 minute', or, without one, until the present input is used up."""
         prepared = self.with_state(stream)

@@ -44,7 +44,7 @@ class LiveForecasts(EnrichedUpsert):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
-        updated, _ = stage_for_join(rows.where(MERGED.contains()).select("name").distinct())
+        updated = stage_for_join(rows.where(MERGED.contains()).select("name").distinct()).rows
         complete = self.store.enriched().join(updated, "name", "left_semi")
         scored = self.forecaster.predict(last_rows(complete, ["name"], ["date", *FEATURES], MERGED))
         forecasts = scored.select("name", "date", "close", F.col(prediction_column(self.model)).alias("prediction"))

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from pricetide.operators.skew import BROADCAST_BYTES_SETTING, MIN_SEGMENT_ROWS_SETTING
+from pricetide.operators.skew import BROADCAST_BYTES_SETTING, MIN_HOT_ROWS_SETTING
 from pricetide.session import build_session
+from tests import awkward_market
 from tests.support import settings
 
 
@@ -23,9 +24,19 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_records() -> dict[str, list[dict]]:
+    return awkward_market.build()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_records, tmp_path_factory) -> str:
+    return str(awkward_market.write(awkward_records, tmp_path_factory.mktemp("awkward")))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make small tables take the paths meant for huge ones: series are cut, and no lookup table counts as small."""
-    huge = {MIN_SEGMENT_ROWS_SETTING: "1", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    huge = {MIN_HOT_ROWS_SETTING: "1", BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, huge):
         yield

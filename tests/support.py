@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pricetide.schemas import TABLES
+from pricetide.sources.files import mark_finished
 
 
 @contextmanager
@@ -78,3 +80,20 @@ def assert_matches_sql(frame: DataFrame, folder: Path, sql: str) -> None:
     assert actual.column_names == expected.column_names, f"{actual.column_names} instead of {expected.column_names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} instead of {expected.schema.types}"
     assert_same_rows(actual, expected)
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stop_before_marking(folder_part: str, module: str = "pricetide.sources.batched") -> Iterator[None]:
+    """Stop at the worst moment: the files of a matching folder are written, but it isn't marked finished yet."""
+
+    def mark_or_stop(spark: SparkSession, folder: str, note: str = "") -> None:
+        if folder_part in folder:
+            raise Stopped(folder)
+        mark_finished(spark, folder, note)
+
+    with patch(f"{module}.mark_finished", mark_or_stop):
+        yield
