@@ -15,6 +15,7 @@ from pricetide.jobs.storage_benchmark import SCALES, benchmark_storage
 from pricetide.plans.catalog import all_queries
 from pricetide.schemas import TABLES
 from pricetide.session import build_session
+from pricetide.sources.files import child
 from pricetide.sources.formats import publish, read_stored
 from pricetide.sources.lines import stream_text
 from pricetide.sources.tables import stream_parquet
@@ -39,11 +40,11 @@ _DELIVERY = "a CSV file, folder or pattern; or a *.parquet table of their lines"
 _OUTPUT = "the folder to write into"
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None, file_format: str) -> None:
     """Run a named query on a folder of Parquet tables, and store its result or show the first rows."""
     result = all_queries()[name].run(spark, data_dir)
     if output:
-        publish(result, output)
+        publish(result, child(output, f"{name}.{file_format}"))
     else:
         result.show()
 
@@ -119,7 +120,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command("query", run_query, "run a named query", data_dir="the folder of <table>.parquet inputs")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="store the result here, as Parquet if the name ends in .parquet, else as CSV")
+    query.add_argument("--output", help="store the result in this folder, under the name of the query")
+    query.add_argument("--format", dest="file_format", choices=["parquet", "csv"], default="parquet")
     command("queries", None, "list the named queries")
     return parser
 

@@ -19,6 +19,11 @@ def null_non_finite(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: finite(name) for name in floating})
 
 
+def double_sql(value: float) -> str:
+    """A SQL literal that keeps every digit of the value."""
+    return f"double('{float(value)!r}')"
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 if there is none.
 
@@ -36,11 +41,6 @@ def guarded_ratio(dividend: Column, divisor: Column) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column, digits: int) -> Column:
     """An integer divided by a positive integer, rounded to `digits` decimals with exact halves going to even.
 
-    The remainder decides the rounding: a floating-point quotient could land on either side of a half.
+    The division is decimal, to 18 places: a floating-point quotient could land on either side of a half.
     """
-    scaled = dividend.cast("decimal(30,0)") * 10**digits
-    divisor = F.nullif(divisor, F.lit(0))
-    remainder = F.pmod(scaled, divisor)
-    floor = F.call_function("div", scaled - remainder, divisor)
-    goes_up = (remainder * 2 > divisor) | ((remainder * 2 == divisor) & (F.pmod(floor, F.lit(2)) == 1))
-    return (floor + goes_up.cast("int")) / 10**digits
+    return F.bround(F.try_divide(dividend.cast("decimal(20,0)"), divisor.cast("decimal(18,0)")), digits).cast("double")

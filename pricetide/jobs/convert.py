@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators.quality import price_totals, time_range
+from pricetide.functions.totals import price_totals, time_range
 from pricetide.sources.deliveries import accepted_rows, judge_lines, rejected_lines
 from pricetide.sources.files import child
 from pricetide.sources.formats import publish

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.holdout import is_test_row
 from pricetide.functions.labels import prediction_column, slug
 from pricetide.functions.metrics import FIT_NOISE, mae, regression_scores
-from pricetide.ml.forest import BinnedForest
+from pricetide.ml.forest import BinnedForest, ForestModel
 from pricetide.ml.linear import LeastSquares
 from pricetide.ml.scaler import Z_FEATURES, Scaler
 from pricetide.operators.indicators import labelled_rows
@@ -131,11 +131,16 @@ class Forecaster:
         train_rows = entries[names[0]]["train_rows"]
         return cls(
             Scaler.load(spark, child(folder, "scaler")),
-            {name: PipelineModel.load(_model_location(folder, name)) if train_rows else None for name in names},
+            {name: _load_model(_model_location(folder, name)) if train_rows else None for name in names},
             {name: entries[name]["fit_seconds"] for name in names},
             train_rows,
         )
 
 
+def _load_model(location: str) -> PipelineModel:
+    model = PipelineModel.load(location)
+    return ForestModel(model.stages) if ForestModel.describes(model) else model
+
+
 def _model_location(folder: str, name: str) -> str:
     return child(folder, f"model_{slug(name)}")

@@ -6,9 +6,9 @@ all their bins become one *cell*, weighted by their number. No tree could part t
 only on counts and sums, so every row still counts. The trees bootstrap cells, whose number levels off as rows grow.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from math import ceil, inf, sqrt
+from math import ceil, inf, prod, sqrt
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import SEED
+from pricetide.functions.numbers import double_sql
 from pricetide.schemas import FEATURES
 from pricetide.sources.scratch import materialize_measured
 
@@ -27,6 +28,12 @@ _LEVELS_PER_E_FOLD = 512
 _LINEAR_BELOW = 1e-3
 _QUANTILES_PER_BIN = 8
 
+_BIN_VECTOR = "bin_numbers"
+_HISTOGRAM_MB_PER_TASK = 64
+# The product of the bin counts bounds the cells. Up to this many, about 16 MB, their predictions are broadcast.
+_MAX_BROADCAST_CELLS = 2**20
+_SCORING_TASKS = 4
+
 
 def default_bins() -> dict[str, int]:
     """A forecast can be no finer than the bins of `close`, so it gets most of them."""
@@ -42,11 +49,6 @@ class ForestSettings:
     bins: Mapping[str, int] = field(default_factory=default_bins)
 
 
-def bin_column(feature: str) -> str:
-    """The column that holds a feature's bin number."""
-    return f"{feature}_bin"
-
-
 def bin_edges(rows: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
     """Inner bin edges per feature, from an exact histogram, so that they don't depend on the partitioning."""
     levels = [F.rint(F.asinh(F.col(name) / _LINEAR_BELOW) * _LEVELS_PER_E_FOLD) for name in bins]
@@ -70,6 +72,43 @@ def _spread_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> list[flo
     return np.unique(edges[np.isfinite(edges)]).tolist()
 
 
+class ForestModel(PipelineModel):
+    """The fitted stages: binning, assembling, the trees, and a clamp to the training targets' range."""
+
+    @staticmethod
+    def describes(model: PipelineModel) -> bool:
+        """Whether a loaded model was saved from this class, which MLlib stores as a plain list of stages."""
+        return any(
+            isinstance(stage, RandomForestRegressionModel) and stage.getFeaturesCol() == _BIN_VECTOR
+            for stage in model.stages
+        )
+
+    @property
+    def bucketizer(self) -> Bucketizer:
+        return self.stages[0]
+
+    @property
+    def forest(self) -> RandomForestRegressionModel:
+        return self.stages[-2]
+
+    def feature_importances(self) -> dict[str, float]:
+        """Each feature's share of the variance that the trees' splits remove. Finer bins give a feature an edge."""
+        shares = self.forest.featureImportances.toArray().tolist()
+        return dict(zip(self.bucketizer.getInputCols(), shares, strict=True))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        """Walk the trees once per cell that occurs, which is several times cheaper than once per row."""
+        bins = self.bucketizer.getOutputCols()
+        sizes = [len(splits) - 1 for splits in self.bucketizer.getSplitsArray()]
+        if dataset.isStreaming or prod(sizes) > _MAX_BROADCAST_CELLS:
+            return super()._transform(dataset)
+        cell = " + ".join(f"int(`{name}`) * {prod(sizes[:at])}" for at, name in enumerate(bins))
+        binned = self.bucketizer.transform(dataset).withColumn("_cell", F.expr(cell))
+        cells = binned.select("_cell", *bins).distinct().repartition(_SCORING_TASKS, "_cell")
+        scored = PipelineModel(self.stages[1:]).transform(cells).select("_cell", "prediction")
+        return binned.join(F.broadcast(scored), "_cell", "left").select(*dataset.columns, "prediction")
+
+
 class BinnedForest(Estimator):
     """Fits bootstrapped trees with every feature eligible at each split.
 
@@ -80,60 +119,54 @@ class BinnedForest(Estimator):
         super().__init__()
         self.settings = settings or ForestSettings()
 
-    def _fit(self, dataset: DataFrame) -> PipelineModel:
-        settings = self.settings
-        edges = bin_edges(dataset, settings.bins)
-        bins = [bin_column(name) for name in edges]
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        edges = bin_edges(dataset, self.settings.bins)
+        bins = [f"{name}_bin" for name in edges]
         # The bucketizer wants at least two bins, even for a constant feature.
         splits = [[-inf, *(inner or [0.0]), inf] for inner in edges.values()]
         bucketizer = Bucketizer(inputCols=list(edges), outputCols=bins, splitsArray=splits)
         # The bucketizer marks its output as unordered categories; a cast sheds that mark.
         ranks = ", ".join(f"int(`{name}`) AS `{name}_rank`" for name in bins)
         ordinal = SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__")
-        assembler = VectorAssembler(inputCols=[f"{name}_rank" for name in bins], outputCol="bins")
-
-        # Single precision hides the order of summation, which would otherwise decide between equally good splits.
-        cells, found = materialize_measured(
-            bucketizer.transform(dataset)
-            .groupBy(*bins)
-            .agg(
-                F.count("*").alias("weight"),
-                F.avg("target").cast("float").alias("label"),
-                F.min("target").alias("lowest"),
-                F.max("target").alias("highest"),
-            ),
-            cells=F.count("*"),
-            lowest=F.min("lowest"),
-            highest=F.max("highest"),
-        )
-        # MLlib seeds its bootstrap per partition; a layout that follows from the cells alone makes a seed repeatable.
-        partitions = ceil(sqrt(found["cells"]) / 25)
-        laid_out = cells.repartition(partitions, *bins).sortWithinPartitions(*bins)
-        forest = RandomForestRegressor(
-            featuresCol="bins",
-            weightCol="weight",
-            predictionCol="tree_mean",
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=max(settings.bins.values()) + 1,
-            minInstancesPerNode=settings.min_leaf_cells,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-            maxMemoryInMB=64,
-        ).fit(assembler.transform(ordinal.transform(laid_out)))
+        assembler = VectorAssembler(inputCols=[f"{name}_rank" for name in bins], outputCol=_BIN_VECTOR)
 
+        cells, lowest, highest = _weighted_cells(bucketizer.transform(dataset), bins)
+        forest = self._regressor().fit(assembler.transform(ordinal.transform(cells)))
         # A mean of leaf means can leave the targets' range only by rounding.
-        in_range = f"least(greatest(tree_mean, double('{found['lowest']!r}')), double('{found['highest']!r}'))"
+        in_range = f"least(greatest(tree_mean, {double_sql(lowest)}), {double_sql(highest)})"
         clamp = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
-        return PipelineModel([bucketizer, ordinal, assembler, forest, clamp])
+        return ForestModel([bucketizer, ordinal, assembler, forest, clamp])
 
-
-def trees_of(model: PipelineModel) -> RandomForestRegressionModel:
-    """The MLlib forest inside a model that `BinnedForest` fitted."""
-    return next(stage for stage in model.stages if isinstance(stage, RandomForestRegressionModel))
+    def _regressor(self) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            featuresCol=_BIN_VECTOR,
+            weightCol="weight",
+            predictionCol="tree_mean",
+            numTrees=self.settings.trees,
+            maxDepth=self.settings.depth,
+            maxBins=max(self.settings.bins.values()) + 1,
+            minInstancesPerNode=self.settings.min_leaf_cells,
+            featureSubsetStrategy="all",
+            seed=self.settings.seed,
+            maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
+        )
 
 
-def feature_importances(model: PipelineModel) -> dict[str, float]:
-    """Each feature's share of the variance that the trees' splits remove."""
-    features = model.stages[0].getInputCols()
-    return dict(zip(features, trees_of(model).featureImportances.toArray().tolist(), strict=True))
+def _weighted_cells(binned: DataFrame, bins: Sequence[str]) -> tuple[DataFrame, float, float]:
+    """The stored cells with their `weight` and `label`, and the least and the greatest target."""
+    cells, found = materialize_measured(
+        binned.groupBy(*bins).agg(
+            F.count("*").alias("weight"),
+            # Single precision hides the order of summation, which would otherwise decide between equally good splits.
+            F.avg("target").cast("float").alias("label"),
+            F.min("target").alias("lowest"),
+            F.max("target").alias("highest"),
+        ),
+        cells=F.count("*"),
+        lowest=F.min("lowest"),
+        highest=F.max("highest"),
+    )
+    # MLlib seeds its bootstrap per partition, so a layout that follows from the cells alone makes a seed repeatable.
+    # Every partition ships a histogram per node, which is why their number grows only with the root of the cells.
+    laid_out = cells.repartition(ceil(sqrt(found["cells"]) / 25), *bins).sortWithinPartitions(*bins)
+    return laid_out, found["lowest"], found["highest"]

@@ -14,6 +14,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import double_sql
 from pricetide.ml.moments import Moments, measure, moment_table
 from pricetide.ml.scaler import Z_FEATURES
 from pricetide.ml.solver import least_squares, symmetric
@@ -43,8 +44,8 @@ class LinearFit:
         return [self.intercept, *self.weights.values()]
 
     def as_sql(self) -> str:
-        terms = [f"double('{weight!r}') * `{name}`" for name, weight in self.weights.items()]
-        return " + ".join([f"double('{self.intercept!r}')", *terms])
+        terms = [f"{double_sql(weight)} * `{name}`" for name, weight in self.weights.items()]
+        return " + ".join([double_sql(self.intercept), *terms])
 
     def prediction(self) -> Column:
         return F.expr(self.as_sql())

@@ -36,11 +36,9 @@ def moment_table(rows: DataFrame, groups: Sequence[str], origins: Mapping[str, C
             for a, b in combinations_with_replacement(places, 2)
         ],
     }
-    return (
-        shifted.selectExpr("*", *(f"x{at} - origin{at} AS d{at}" for at in places))
-        .groupBy(*groups)
-        .agg(F.count("*").alias("rows"), *(F.expr(f"array({', '.join(sql)})").alias(name) for name, sql in lists.items()))
-    )
+    arrays = [F.expr(f"array({', '.join(items)})").alias(name) for name, items in lists.items()]
+    offsets = shifted.selectExpr("*", *(f"x{at} - origin{at} AS d{at}" for at in places))
+    return offsets.groupBy(*groups).agg(F.count("*").alias("rows"), *arrays)
 
 
 @dataclass(frozen=True, eq=False)

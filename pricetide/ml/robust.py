@@ -13,10 +13,11 @@ from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.metrics import FIT_NOISE, mae
+from pricetide.functions.numbers import double_sql
 from pricetide.ml.linear import LinearFit
 from pricetide.ml.moments import measure
 from pricetide.ml.solver import solve_symmetric, symmetric
@@ -37,17 +38,22 @@ class RobustFit(NamedTuple):
     lower_bound: float
 
 
-def _double(value: float) -> str:
-    return f"double('{float(value)!r}')"
+class _Step(NamedTuple):
+    """The best step length and the error after it, with mean(u * r) and max |u| of the step's weights u."""
+
+    length: float
+    mae: float
+    weighted_error: float
+    largest_weight: float
 
 
-def _means(rows: DataFrame, terms: Sequence[str], *more: str) -> np.ndarray:
-    return np.array(rows.selectExpr(*(f"avg({term})" for term in terms), *more).collect()[0], float)
+def _means(rows: DataFrame, terms: Sequence[str], *more: str) -> list[float]:
+    return list(rows.selectExpr(*(f"avg({term})" for term in terms), *more).collect()[0])
 
 
 def _with_residuals(rows: DataFrame, model: LinearFit, smoothing: float) -> DataFrame:
     """Add the residual `r`, and the `slope` and the `curvature` of the smoothed loss there."""
-    squared = _double(smoothing**2)
+    squared = double_sql(smoothing**2)
     return (
         rows.withColumn("r", F.col("target") - model.prediction())
         .selectExpr("*", f"sqrt(r * r + {squared}) AS loss")
@@ -57,15 +63,29 @@ def _with_residuals(rows: DataFrame, model: LinearFit, smoothing: float) -> Data
 
 def _newton_direction(residuals: DataFrame, centres: dict[str, float]) -> np.ndarray:
     """The change of intercept and weights. Features are centred for the solve, which keeps it well conditioned."""
-    terms = ["1", *(f"(`{name}` - {_double(centre)})" for name, centre in centres.items())]
+    terms = ["1", *(f"(`{name}` - {double_sql(centre)})" for name, centre in centres.items())]
     hessian = [f"curvature * {a} * {b}" for a, b in combinations_with_replacement(terms, 2)]
-    sums = _means(residuals, [*(f"slope * {term}" for term in terms), *hessian])
+    sums = np.array(_means(residuals, [*(f"slope * {term}" for term in terms), *hessian]))
     direction = solve_symmetric(symmetric(sums[len(terms) :], len(terms)), sums[: len(terms)])
     direction[0] -= direction[1:] @ np.array(list(centres.values()))
     return direction
 
 
-def fit_least_absolute(rows: DataFrame, features: Sequence[str] = FEATURES, tolerance: float = 1e-3) -> RobustFit | None:
+def _choose_step(residuals: DataFrame, move: Column, smoothing: float) -> _Step:
+    """Try all step lengths in one pass. `move` is how a full step would change a row's prediction."""
+    moved = [f"(r - {double_sql(length)} * move)" for length in _STEP_LENGTHS]
+    losses = [f"sqrt({r} * {r} + {double_sql(smoothing**2)})" for r in moved]
+    weighted = residuals.withColumn("move", move).selectExpr("*", "slope - curvature * move AS u")
+    *tried, weighted_error, largest_weight = _means(
+        weighted, [*losses, *(f"abs({r})" for r in moved), "u * r"], "max(abs(u))"
+    )
+    choice = int(np.argmin(tried[: len(losses)]))
+    return _Step(_STEP_LENGTHS[choice], tried[len(losses) + choice], weighted_error, largest_weight)
+
+
+def fit_least_absolute(
+    rows: DataFrame, features: Sequence[str] = FEATURES, tolerance: float = 1e-3
+) -> RobustFit | None:
     """Fit `target` until the error is provably within `tolerance` of the least possible. None without rows."""
     moments = measure(rows, [*features, "target"])
     if not moments.rows:
@@ -80,31 +100,19 @@ def fit_least_absolute(rows: DataFrame, features: Sequence[str] = FEATURES, tole
     model = LinearFit.from_moments(moments, features)
     best = RobustFit(model, rows.agg(mae(model.prediction())).collect()[0][0], 0.0)
     smoothing = best.mae / _SMOOTHING_DECAY
-    for step in range(_MAX_STEPS):
-        log.info("After %d steps the MAE is %.8g, and can't go below %.8g.", step, best.mae, best.lower_bound)
+    for taken in range(_MAX_STEPS):
+        log.info("After %d steps the MAE is %.8g, and can't go below %.8g.", taken, best.mae, best.lower_bound)
         if best.mae <= (1 + tolerance) * best.lower_bound + noise:
             return best
 
         residuals = _with_residuals(rows, model, smoothing)
         direction = _newton_direction(residuals, centres)
-        moved = [f"(r - {_double(length)} * move)" for length in _STEP_LENGTHS]
-        *tried, bound, largest_weight = _means(
-            residuals.withColumn("move", as_model(direction).prediction()),
-            [
-                *(f"sqrt({r} * {r} + {_double(smoothing**2)})" for r in moved),
-                *(f"abs({r})" for r in moved),
-                "(slope - curvature * move) * r",
-            ],
-            "max(abs(slope - curvature * move))",
-        )
-        losses, errors = np.split(np.array(tried), 2)
-        choice = int(np.argmin(losses))
-        model = as_model(np.array(model.coefficients) + _STEP_LENGTHS[choice] * direction)
-
-        if errors[choice] < best.mae:
-            best = best._replace(model=model, mae=float(errors[choice]))
-        best = best._replace(lower_bound=max(best.lower_bound, float(bound / max(1.0, largest_weight))))
+        step = _choose_step(residuals, as_model(direction).prediction(), smoothing)
+        model = as_model(np.array(model.coefficients) + step.length * direction)
+        if step.mae < best.mae:
+            best = best._replace(model=model, mae=step.mae)
+        best = best._replace(lower_bound=max(best.lower_bound, step.weighted_error / max(1.0, step.largest_weight)))
         # Sharpen the loss once full steps work and the smoothing, not the distance to its optimum, is in the way.
-        if _STEP_LENGTHS[choice] >= 1 and errors[choice] - bound > tolerance / 2 * errors[choice]:
+        if step.length >= 1 and step.mae - step.weighted_error > tolerance / 2 * step.mae:
             smoothing /= _SMOOTHING_DECAY
     raise RuntimeError(f"The fit reached an MAE of {best.mae}, but can only prove a least MAE of {best.lower_bound}.")

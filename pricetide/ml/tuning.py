@@ -8,13 +8,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import fold_number
 from pricetide.ml.forecaster import training_side
-from pricetide.ml.forest import BinnedForest, ForestSettings, trees_of
+from pricetide.ml.forest import BinnedForest, ForestModel, ForestSettings
 from pricetide.sources.files import child
 from pricetide.sources.scratch import scratch_folder
 from pricetide.sources.tables import small_table
@@ -23,10 +22,10 @@ _VALIDATION_FOLD = 1
 _RESULT = "trees int, depth int, node_count long, validation_rows long, mae double, mae_ratio double, is_chosen boolean"
 
 
-def _node_arrays(spark: SparkSession, model: PipelineModel) -> dict[str, np.ndarray]:
+def _node_arrays(spark: SparkSession, model: ForestModel) -> dict[str, np.ndarray]:
     """The saved forest's nodes as flat arrays, at most 2^(depth + 1) per tree. A leaf is its own child."""
     location = child(scratch_folder(spark, "forest"), "trees")
-    trees_of(model).save(location)
+    model.forest.save(location)
     nodes = spark.read.parquet(child(location, "data")).selectExpr(
         "treeID AS tree",
         "nodeData.id AS id",
@@ -96,8 +95,7 @@ def tune_forest(
     largest = (max(tree_counts), max(depths))
     model = BinnedForest(ForestSettings(*largest)).fit(training)
     nodes = _node_arrays(spark, model)
-    bucketizer = model.stages[0]
-    binned = bucketizer.transform(validation).select(*bucketizer.getOutputCols(), "target")
+    binned = model.bucketizer.transform(validation).select(*model.bucketizer.getOutputCols(), "target")
     scores = {(row["trees"], row["depth"]): row for row in _grid_errors(binned, nodes, tree_counts, depths).collect()}
 
     node_depths = _node_depths(nodes)

@@ -151,12 +151,13 @@ def _zones(sample: DataFrame, keys: Sequence[str], step: int, before: Reach, aft
         last = F.coalesce(F.min("_on").over(backwards), F.max("own").over(backwards))
 
     segments = F.struct("first", "own", "last")
+    zone = F.when(F.col("_opens_zone"), F.struct("start", "first", "own", "last"))
     return (
         places.withColumns({"first": first, "last": last})
         .withColumn("_opens_zone", ~segments.eqNullSafe(F.lag(segments).over(along())))
         .groupBy(*keys)
         .agg(
-            F.sort_array(F.collect_list(F.expr("if(_opens_zone, struct(start, first, own, last), NULL)"))).alias("_zones"),
+            F.sort_array(F.collect_list(zone)).alias("_zones"),
             (F.max("own") + 1).alias("_segments"),
             (F.max("_weight") > step).alias("_pile"),
         )

@@ -1,4 +1,4 @@
-"""Ranks: positions in a total order, and the first few rows of every group."""
+"""Ranks: positions in a total order, and the first or last rows of every group."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,7 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, ascending, find_cuts
+from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, ascending, find_cuts, place
+from pricetide.operators.series import Series
 from pricetide.operators.skew import partition_budget
 
 
@@ -15,6 +16,7 @@ def sort_with_position(frame: DataFrame, order: Sequence[str], name: str = "posi
 
     Each partition gets one range of the order and numbers it from the count of all earlier ranges. The table is
     shuffled once, but its order columns are read three times before that, so store a costly input first.
+    Rows that tie share a partition, so end the order with a unique column.
     """
     range_rows = frame.count() // partition_budget(frame.sparkSession) + 1
     cuts = find_cuts(frame, None, order, range_rows)
@@ -27,6 +29,17 @@ def sort_with_position(frame: DataFrame, order: Sequence[str], name: str = "posi
     return rows.repartitionById(cuts.most_segments, SEGMENT).withColumn(name, start + within_range).drop(SEGMENT)
 
 
+def last_rows(frame: DataFrame, groups: Sequence[str], columns: Sequence[str], series: Series) -> DataFrame:
+    """The `columns` of each group's last row in series order. It aggregates partially, so a group can be any size."""
+    last = F.max_by(F.struct(*columns), place(series.order))
+    return frame.groupBy(*groups).agg(last.alias("_last")).select(*groups, "_last.*")
+
+
+def largest_first(measure: Column) -> Column:
+    """Descending by the measure at 9 decimals, so that noise in the last bits breaks no tie."""
+    return F.round(measure, 9).desc()
+
+
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of every group, with their `position` from 1.
 

@@ -6,11 +6,10 @@ never gathered: each of its passes is a distributed aggregation.
 """
 
 from itertools import count
-from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -68,26 +67,29 @@ def _clip_within_tasks(returns: DataFrame, key: str, deviations: float) -> DataF
 
 
 def _clip_across_tasks(returns: DataFrame, key: str, deviations: float) -> DataFrame:
-    """Each pass adds a pair of limits to a ticker's `_lows` and `_highs`. The first pair that a row breaks flags it."""
+    """Each pass narrows a ticker's `_limits`. Their `_history` tells afterwards in which pass a row fell outside."""
     value = F.col("daily_return")
-    is_standing = value.between(F.array_max("_lows"), F.array_min("_highs"))
-    reach = deviations * F.stddev_pop(value) + _SLACK
-    low, high = F.avg(value) - reach, F.avg(value) + reach
-    next_pass = [
-        F.array_append("_lows", F.nanvl(low, F.lit(-inf))).alias("_next_lows"),
-        F.array_append("_highs", F.nanvl(high, F.lit(inf))).alias("_next_highs"),
-        (~F.isnan(low) & ((F.min(value) < low) | (F.max(value) > high))).alias("_flags"),
-    ]
-
-    def after_pass(standing: DataFrame) -> DataFrame:
-        per_ticker = standing.groupBy(key, "_lows", "_highs").agg(*next_pass)
-        return per_ticker.selectExpr(key, "_next_lows AS _lows", "_next_highs AS _highs", "_flags")
-
-    limits = after_pass(returns.withColumns(dict.fromkeys(["_lows", "_highs"], F.array().cast("array<double>"))))
-    while (staged := stage_for_join(limits, unfinished=F.count_if("_flags"))).measured["unfinished"]:
-        standing = lookup(returns, staged, key).where(F.col("_flags") & is_standing)
-        limits = after_pass(standing).unionByName(staged.rows.where(~F.col("_flags")))
-
-    breaks = F.zip_with("_lows", "_highs", lambda lowest, highest: ~value.between(lowest, highest))
-    found_in = F.array_position(breaks, True).cast("int").alias("found_in_round")
-    return lookup(returns, staged, key).where(~is_standing).select(*returns.columns, found_in)
+
+    def within(limits: Column) -> Column:
+        return value.between(limits["low"], limits["high"])
+
+    def next_limits(standing: DataFrame) -> DataFrame:
+        """Only for the tickers in which this pass flags something."""
+        reach = deviations * F.stddev_pop(value) + _SLACK
+        low, high = F.greatest(F.avg(value) - reach, F.min(value)), F.least(F.avg(value) + reach, F.max(value))
+        flags = ~F.isnan(reach) & ((low > F.min(value)) | (high < F.max(value)))
+        limits = F.when(flags, F.struct(low.alias("low"), high.alias("high")))
+        return standing.groupBy(key).agg(limits.alias("_limits")).dropna()
+
+    tickers = next_limits(returns).withColumn("_history", F.array("_limits"))
+    while (staged := stage_for_join(tickers, unfinished=F.count("_limits"))).measured["unfinished"]:
+        narrowed = next_limits(lookup(returns, staged, key).where(within(F.col("_limits"))))
+        tickers = (
+            staged.stored.drop("_limits")
+            .join(narrowed, key, "left")
+            .withColumn("_history", F.array_compact(F.array_append("_history", F.col("_limits"))))
+        )
+
+    found_in = F.array_position(F.transform("_history", within), False).cast("int")
+    flagged = lookup(returns, staged, key).where(~within(F.element_at("_history", -1)))
+    return flagged.select(*returns.columns, found_in.alias("found_in_round"))

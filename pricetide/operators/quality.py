@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import finite, null_non_finite, sum_or_zero
+from pricetide.functions.numbers import null_non_finite, sum_or_zero
 from pricetide.functions.signals import is_complete
+from pricetide.functions.totals import price_totals, time_range
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
 from pricetide.schemas import BAR_COLUMNS, PRICE_COLUMNS
@@ -15,16 +16,6 @@ from pricetide.schemas import BAR_COLUMNS, PRICE_COLUMNS
 _AS_DELIVERED = Series(time="row_id")
 
 
-def price_totals() -> list[Column]:
-    """The aggregates `mean_close`, over finite closes, and `total_volume`."""
-    return [F.avg(finite("close")).alias("mean_close"), sum_or_zero("volume").alias("total_volume")]
-
-
-def time_range(time: str = "date") -> list[Column]:
-    """The aggregates `<time>_min` and `<time>_max`."""
-    return [F.min(time).alias(f"{time}_min"), F.max(time).alias(f"{time}_max")]
-
-
 def summarize_tickers(prices: DataFrame) -> DataFrame:
     """Each ticker's `row_count`, `mean_close`, `total_volume`, `date_min` and `date_max`, over all its rows."""
     named = prices.where(F.col("name").isNotNull())

@@ -9,11 +9,10 @@ from pricetide.functions.labels import count_label, date_range_label, dollar_lab
 from pricetide.functions.metrics import absolute_error, mae, regression_scores
 from pricetide.functions.numbers import null_non_finite
 from pricetide.functions.signals import all_present
-from pricetide.operators.ordering import sort_with_position, top_per_group
-from pricetide.operators.quality import time_range
+from pricetide.functions.totals import time_range
+from pricetide.operators.ordering import largest_first, sort_with_position, top_per_group
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
-from pricetide.operators.signals import RANKING_DECIMALS
 from pricetide.schemas import MODEL_NAMES
 from pricetide.sources.scratch import materialize, materialize_measured
 
@@ -130,10 +129,31 @@ def error_by_month(predictions: DataFrame, models: Sequence[str] = MODEL_NAMES)
     return months.withColumn("mae_change", F.col("mae") - previous)
 
 
+def error_by_price_band(
+    predictions: DataFrame, floors: Sequence[float] = (0, 5, 20, 100, 500), models: Sequence[str] = MODEL_NAMES
+) -> DataFrame:
+    """Each model's test error by the band that the close lies in, beside that of 'no change'.
+
+    `close_above` is the band's floor. `relative_error` is the total error over the total of the closes.
+    """
+    band = F.coalesce(*(F.when(F.col("close") > floor, float(floor)) for floor in sorted(floors, reverse=True)))
+    return (
+        by_model(predictions.where("is_test"), models)
+        .where(band.isNotNull())
+        .groupBy("model", band.alias("close_above"))
+        .agg(
+            F.count("*").alias("row_count"),
+            mae("prediction").alias("mae"),
+            mae("close").alias("naive_mae"),
+            (mae("prediction") / F.avg("close")).alias("relative_error"),
+        )
+    )
+
+
 def largest_misses(
     predictions: DataFrame, count: int = 5, models: Sequence[str] = MODEL_NAMES, series: Series = DAILY
 ) -> DataFrame:
     """The `count` forecasts with the greatest `abs_error` per ticker and model."""
     errors = by_model(_named(predictions), models).withColumn("abs_error", absolute_error("prediction"))
-    worst_first = [F.round("abs_error", RANKING_DECIMALS).desc(), *map(F.asc, series.ties)]
+    worst_first = [largest_first(F.col("abs_error")), *map(F.asc, series.ties)]
     return top_per_group(errors, ["name", "model"], worst_first, count)

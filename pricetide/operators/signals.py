@@ -6,22 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.signals import SMA_PERIOD, in_uptrend, rsi_zone, simple_return
-from pricetide.operators.cuts import place
 from pricetide.operators.indicators import enrich, indicators_over, labelled_rows, lookback, with_indicators
-from pricetide.operators.ordering import top_per_group
+from pricetide.operators.ordering import largest_first, last_rows, top_per_group
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
 from pricetide.sources.scratch import materialize_measured
 
-# Measures are rounded to this many decimals for ranking, so that noise in the last bits breaks no tie.
-RANKING_DECIMALS = 9
-
-
-def last_rows(frame: DataFrame, groups: Sequence[str], columns: Sequence[str], series: Series) -> DataFrame:
-    """The `columns` of each group's last row in series order. It aggregates partially, so a group can be any size."""
-    last = F.max_by(F.struct(*columns), place(series.order))
-    return frame.groupBy(*groups).agg(last.alias("_last")).select(*groups, "_last.*")
-
 
 def above_average(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     """The rows that close above their moving average, with both indicators."""
@@ -75,10 +65,11 @@ def _runs(prices: DataFrame, series: Series, state: Column, *measures: Column) -
     rows = rows.withColumns(
         {"_start": F.when(starts, F.struct(*series.order)), "_is_last": F.lead(series.time).over(window).isNull()}
     ).where(F.col("state").isNotNull())
+    extent = [F.max(series.time).alias("end"), F.count("*").alias("length"), F.max("_is_last").alias("is_open")]
     return (
         segments.finish(segments.with_latest_before(rows, "_earlier_start", "_start"))
         .groupBy(series.key, "state", F.coalesce("_start", "_earlier_start").alias("start"))
-        .agg(F.max(series.time).alias("end"), F.count("*").alias("length"), F.max("_is_last").alias("is_open"), *measures)
+        .agg(*extent, *measures)
     )
 
 
@@ -135,6 +126,23 @@ def returns_after_signals(prices: DataFrame, series: Series = DAILY) -> DataFram
     )
 
 
+def trend_following(prices: DataFrame, series: Series = DAILY) -> DataFrame:
+    """Per ticker, the log return of holding only after closes in an uptrend, and that of holding throughout."""
+    close, target = F.col(series.value), F.col("target")
+    step, invested = F.log(target / close), in_uptrend(series.value)
+    return (
+        labelled_rows(prices, series)
+        .where((close > 0) & (target > 0))
+        .groupBy(series.key)
+        .agg(
+            F.count("*").alias("steps"),
+            F.count_if(invested).alias("invested_steps"),
+            F.sum(F.when(invested, step).otherwise(0.0)).alias("trend_log_return"),
+            F.sum(step).alias("hold_log_return"),
+        )
+    )
+
+
 def top_movers(prices: DataFrame, count: int = 10, series: Series = DAILY) -> DataFrame:
     """Each day's biggest gainers (`side` 'gain') and losers ('loss') by `daily_return`, ties going by name."""
     close, change = F.col(series.value), F.col("daily_return")
@@ -146,8 +154,7 @@ def top_movers(prices: DataFrame, count: int = 10, series: Series = DAILY) -> Da
         .where(change != 0)
         .withColumn("side", F.when(change > 0, "gain").otherwise("loss"))
     )
-    biggest_first = [F.abs(F.round(change, RANKING_DECIMALS)).desc(), F.asc(series.key)]
-    return top_per_group(moves, [series.time, "side"], biggest_first, count)
+    return top_per_group(moves, [series.time, "side"], [largest_first(F.abs(change)), F.asc(series.key)], count)
 
 
 def autocorrelation(prices: DataFrame, lags: Sequence[int] = (1, 5, 20), series: Series = DAILY) -> DataFrame:
@@ -168,4 +175,5 @@ def autocorrelation(prices: DataFrame, lags: Sequence[int] = (1, 5, 20), series:
             F.lit(lag).alias("lag"), F.count(now).alias("pair_count"), F.when(defined, pearson).alias("correlation")
         )
 
-    return rows.groupBy(series.key).agg(F.array(*map(summary, lags)).alias("_lags")).select(series.key, F.inline("_lags"))
+    per_ticker = rows.groupBy(series.key).agg(F.array(*map(summary, lags)).alias("_lags"))
+    return per_ticker.select(series.key, F.inline("_lags"))

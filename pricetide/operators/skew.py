@@ -59,19 +59,23 @@ def _row_bytes() -> Column:
 
 
 class JoinSide(NamedTuple):
-    """A stored table. `rows` carries a broadcast hint if, and only if, its measured size `is_small`."""
+    """A stored table whose size has been measured."""
 
-    rows: DataFrame
+    stored: DataFrame
     is_small: bool
     measured: dict
 
+    @property
+    def rows(self) -> DataFrame:
+        """The table to join with: broadcast if, and only if, it is small."""
+        return F.broadcast(self.stored) if self.is_small else self.stored
+
 
 def stage_for_join(table: DataFrame, **measures: Column) -> JoinSide:
     """Store a derived table, taking its size and any other aggregates `measures` on the way."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     stored, measured = materialize_measured(table, bytes=_row_bytes(), **measures)
-    is_small = measured["bytes"] <= limit
-    return JoinSide(F.broadcast(stored) if is_small else stored, is_small, measured)
+    return JoinSide(stored, measured["bytes"] <= limit, measured)
 
 
 def lookup(rows: DataFrame, table: DataFrame | JoinSide, key: str, how: str = "inner") -> DataFrame:

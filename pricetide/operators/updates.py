@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.indicators import indicators_over, lookback
-from pricetide.operators.ordering import top_per_group
+from pricetide.operators.ordering import last_rows, top_per_group
 from pricetide.operators.series import DAILY, MERGED, Series
-from pricetide.operators.signals import last_rows
 from pricetide.operators.skew import stage_for_join
 from pricetide.schemas import BAR_COLUMNS
 

@@ -8,7 +8,7 @@ from pricetide.jobs.end_to_end import prices_to_report
 from pricetide.jobs.forecast import score_delivery, train_on_delivery
 from pricetide.ml import studies
 from pricetide.ml.forecaster import Forecaster, examples, store_split, training_side
-from pricetide.ml.forest import BinnedForest, feature_importances
+from pricetide.ml.forest import BinnedForest
 from pricetide.ml.linear import fit_linear
 from pricetide.ml.robust import fit_least_absolute
 from pricetide.ml.scaler import Z_FEATURES, Scaler
@@ -171,7 +171,7 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by their share of the variance that the forest's splits remove."""
     training = training_side(_examples(spark, data_dir))
-    shares = {} if training.isEmpty() else feature_importances(BinnedForest().fit(training))
+    shares = {} if training.isEmpty() else BinnedForest().fit(training).feature_importances()
     ranked = enumerate(sorted(shares, key=shares.get, reverse=True), start=1)
     records = [(name, position, shares[name]) for position, name in ranked]
     return small_table(spark, records, "feature string, position int, importance double")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.jobs.stores import IndicatorStore
 from pricetide.operators.indicators import (
+    enrich,
     rsi_by_period,
     with_changes,
     with_indicators,
@@ -15,6 +16,7 @@ from pricetide.operators.series import INTRADAY, Series
 from pricetide.plans.common_sql import (
     BAR_INDICATORS,
     BAR_SERIES,
+    DAILY_ENRICHED,
     DAILY_INDICATORS,
     DAILY_ROWS,
     DAILY_SERIES,
@@ -37,6 +39,14 @@ INDICATORS_SQL = f"""
     SELECT row_id, p.name, p.date, p.close, sma, rsi FROM {DAILY_ROWS} p LEFT JOIN {DAILY_INDICATORS} USING (row_id)"""
 
 
+def enriched_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete daily rows with both indicators: the table that the models and the dashboard start from."""
+    return enrich(read_table(spark, data_dir, "daily_prices"))
+
+
+ENRICHED_PRICES_SQL = f"SELECT row_id, date, open, high, low, close, volume, name, sma, rsi FROM {DAILY_ENRICHED}"
+
+
 def intraday_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both indicators over the intraday series, where one ticker can hold a large share of all bars."""
     bars = read_table(spark, data_dir, "intraday_prices").where(INTRADAY.contains())

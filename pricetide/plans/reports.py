@@ -132,6 +132,18 @@ MONTHLY_ERROR_DRIFT_SQL = f"""
         FROM {MODEL_ERRORS} WHERE is_test AND date IS NOT NULL GROUP BY 1, 2)"""
 
 
+def price_band_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test error for cheap and for expensive tickers, since the latter dominate an error in dollars."""
+    return reports.error_by_price_band(read_table(spark, data_dir, "past_predictions"))
+
+
+PRICE_BAND_ERRORS_SQL = f"""
+    SELECT model, list_max([x FOR x IN [0, 5, 20, 100, 500] IF x < close])::DOUBLE AS close_above,
+           count(*) AS row_count, avg(abs(miss)) AS mae, avg(abs(target - close)) AS naive_mae,
+           sum(abs(miss)) / sum(close) AS relative_error
+    FROM {MODEL_ERRORS} WHERE is_test AND close > 0 GROUP BY 1, 2"""
+
+
 def worst_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest misses of each model for every ticker."""
     misses = reports.largest_misses(read_table(spark, data_dir, "past_predictions"))

@@ -117,6 +117,18 @@ SIGNAL_NEXT_DAY_RETURNS_SQL = f"""
     FROM {DAILY_LABELLED} WHERE close > 0 GROUP BY uptrend, zone"""
 
 
+def trend_following_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether acting on the uptrend signal would have beaten simply holding each ticker."""
+    return signals.trend_following(read_table(spark, data_dir, "daily_prices"))
+
+
+TREND_FOLLOWING_RETURNS_SQL = f"""
+    SELECT name, count(*) AS steps, count(*) FILTER (uptrend) AS invested_steps,
+           coalesce(sum(ln(target / close)) FILTER (uptrend), 0) AS trend_log_return,
+           sum(ln(target / close)) AS hold_log_return
+    FROM {DAILY_LABELLED} WHERE close > 0 AND target > 0 GROUP BY name"""
+
+
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten biggest gainers and losers of each trading day."""
     movers = signals.top_movers(read_table(spark, data_dir, "daily_prices"))

@@ -1,9 +1,4 @@
-"""Queries that run a streaming job until it has caught up with a table, and return what it has stored.
-
-The tables are streamed where they lie. Jobs that accept any order take them in micro-batches of bounded size. The
-files of a stored table say nothing about publication order or about where a CSV file ends, so the jobs that rely on
-those take all present files as one micro-batch.
-"""
+"""Queries that run a streaming job over a whole table, and return what the job has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,24 +17,20 @@ from pricetide.plans.common_sql import (
 from pricetide.plans.deliveries import JUDGED_LINES
 from pricetide.schemas import LINEAR_REGRESSION
 from pricetide.sources.scratch import scratch_folder
-from pricetide.sources.tables import read_table, stream_table
+from pricetide.sources.tables import read_table
+from pricetide.streaming.backfill import as_whole_files, backfill, in_publication_order
 from pricetide.streaming.feed import HourlyBars, LatestIndicators, RsiAlerts, TickerSummary
 from pricetide.streaming.ingest import CsvIngest
 from pricetide.streaming.monitoring import ForecastErrors
 from pricetide.streaming.updates import EnrichedUpsert, LiveForecasts
 
-_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
-
 _BARS_IN_TIME = f"(FROM {BAR_SERIES} WHERE published_at <= ts + INTERVAL 10 MINUTE)"
 
 
-def _in_batches(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, data_dir, name, spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
-
-
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrived CSV file, what went into the price table and what into the quarantine."""
-    return CsvIngest(spark, scratch_folder(spark, "ingest")).catch_up(stream_table(spark, data_dir, "price_csv_lines"))
+    job = CsvIngest(spark, scratch_folder(spark, "ingest"))
+    return backfill(job, data_dir, "price_csv_lines", as_whole_files)
 
 
 STREAM_CSV_INGEST_SQL = f"""
@@ -52,7 +43,7 @@ STREAM_CSV_INGEST_SQL = f"""
 def stream_ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's running totals over a feed that delivers some bars twice."""
     job = TickerSummary(spark, scratch_folder(spark, "summary"))
-    return job.catch_up(_in_batches(spark, data_dir, "intraday_prices"))
+    return backfill(job, data_dir, "intraday_prices")
 
 
 STREAM_TICKER_SUMMARY_SQL = f"""
@@ -64,7 +55,8 @@ STREAM_TICKER_SUMMARY_SQL = f"""
 
 def stream_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars by event time, without the bars that were published late."""
-    return HourlyBars(spark, scratch_folder(spark, "hours")).catch_up(stream_table(spark, data_dir, "intraday_prices"))
+    job = HourlyBars(spark, scratch_folder(spark, "hours"))
+    return backfill(job, data_dir, "intraday_prices", in_publication_order)
 
 
 STREAM_HOURLY_BARS_SQL = f"""
@@ -74,7 +66,7 @@ STREAM_HOURLY_BARS_SQL = f"""
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's current moving average and relative strength over an unordered feed."""
     job = LatestIndicators(spark, scratch_folder(spark, "latest"))
-    return job.catch_up(_in_batches(spark, data_dir, "intraday_prices"))
+    return backfill(job, data_dir, "intraday_prices")
 
 
 STREAM_LATEST_INDICATORS_SQL = f"""
@@ -85,9 +77,7 @@ STREAM_LATEST_INDICATORS_SQL = f"""
 def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every bar on which a ticker became overbought or oversold, up to the end of the feed."""
     job = RsiAlerts(spark, scratch_folder(spark, "alerts"))
-    job.catch_up(stream_table(spark, data_dir, "intraday_prices"))
-    job.flush()
-    return job.result()
+    return backfill(job, data_dir, "intraday_prices", in_publication_order)
 
 
 STREAM_RSI_ALERTS_SQL = f"""
@@ -98,7 +88,7 @@ STREAM_RSI_ALERTS_SQL = f"""
 def stream_enriched_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched table after all new days and corrections have streamed in."""
     job = EnrichedUpsert(spark, scratch_folder(spark, "enriched"), read_table(spark, data_dir, "daily_prices"))
-    return job.catch_up(_in_batches(spark, data_dir, "price_updates"))
+    return backfill(job, data_dir, "price_updates")
 
 
 STREAM_ENRICHED_UPSERT_SQL = f"""
@@ -111,13 +101,13 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     models = scratch_folder(spark, "models")
     Forecaster.train(examples(prices), {LINEAR_REGRESSION: LeastSquares()}).save(spark, models)
     job = LiveForecasts(spark, scratch_folder(spark, "forecasts"), prices, models)
-    return job.catch_up(_in_batches(spark, data_dir, "price_updates"))
+    return backfill(job, data_dir, "price_updates")
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error over sliding four-week windows."""
     job = ForecastErrors(spark, scratch_folder(spark, "errors"))
-    return job.catch_up(_in_batches(spark, data_dir, "past_predictions"))
+    return backfill(job, data_dir, "past_predictions")
 
 
 STREAM_FORECAST_ERRORS_SQL = f"""

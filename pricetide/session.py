@@ -13,6 +13,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             # Recording a Python call site for every column expression makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Windows cost much time per shuffled byte, so even small shuffles should keep every core busy.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # A stream runs the same plans for every batch; the default cache is too small to keep their code.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

@@ -5,12 +5,14 @@ midway is invisible, writing it again gives no doubles, and the cost of a write
 A table has one writer at a time, whose batch numbers rise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.sources.files import child, finished_children, mark_finished
+from pricetide.sources.files import child, finished_children, finished_note, mark_finished
 from pricetide.sources.formats import write_parquet
 
 _REMOVED = "_removed"
@@ -24,20 +26,25 @@ class AppendTable:
         self.spark = spark
         self.location = location
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        return sorted(int(name.removeprefix("batch_")) for name in finished_children(self.spark, self.location))
+    def batches(self, after: float = -1, before: float = inf) -> Iterator[int]:
+        """The numbers of the finished batches between two others, latest first."""
+        numbers = (int(name.removeprefix("batch_")) for name in finished_children(self.spark, self.location))
+        return (number for number in takewhile(lambda number: number > after, numbers) if number < before)
+
+    def last_batch(self, before: float = inf) -> int:
+        """The number of the latest finished batch, or -1 if there is none."""
+        return next(self.batches(before=before), -1)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows as batch number `batch`, unless that batch is already there."""
-        if batch not in self.batches():
+        if finished_note(self.spark, self._folder(batch)) is None:
             write_parquet(rows, self._folder(batch))
             mark_finished(self.spark, self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
-        batches = self.batches() if batches is None else batches
-        if not batches:
+        batches = list(self.batches()) if batches is None else batches
+        if min(batches, default=-1) < 0:
             raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
         return self.spark.read.parquet(*map(self._folder, batches))
 
@@ -60,7 +67,7 @@ class KeyedTable:
 
     def next_batch(self) -> int:
         """The number after that of the latest batch; 0 for a table that has never been written."""
-        return max(self._snapshots.batches() + self._changes.batches(), default=-1) + 1
+        return max(self._snapshots.last_batch(), self._changes.last_batch()) + 1
 
     def upsert(self, rows: DataFrame, batch: int, remove_where: Column | None = None) -> None:
         """Insert or replace rows, which have one non-null key each; those matching `remove_where` delete their key.
@@ -73,7 +80,7 @@ class KeyedTable:
             self._snapshots.append(rows.where(~removed), batch)
         elif batch >= expected:
             self._changes.append(rows.withColumns({_REMOVED: removed, _BATCH: F.lit(batch).cast("long")}), batch)
-            if len(self._layers()[1]) >= self.compact_after:
+            if batch - self._snapshots.last_batch() >= self.compact_after:
                 self.compact()
 
     def compact(self) -> None:
@@ -84,11 +91,12 @@ class KeyedTable:
         """The rows that a batch after the first inserted or replaced."""
         return self._changes.read([batch]).where(~F.col(_REMOVED)).drop(_REMOVED, _BATCH)
 
-    def read(self, before: float = float("inf"), where_key: Column | None = None) -> DataFrame:
+    def read(self, before: float = inf, where_key: Column | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch. `where_key` may test key columns only."""
-        snapshot, changes = self._layers(before)
+        snapshot = self._snapshots.last_batch(before)
+        changes = list(self._changes.batches(after=snapshot, before=before))
         wanted = F.lit(True) if where_key is None else where_key
-        rows = self._snapshots.read(snapshot).where(wanted)
+        rows = self._snapshots.read([snapshot]).where(wanted)
         if not changes:
             return rows
         changed = self._changes.read(changes).where(wanted)
@@ -97,7 +105,3 @@ class KeyedTable:
             latest = changed.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _BATCH).alias("row")).select("row.*")
         kept = rows.join(changed, self.keys, "left_anti")
         return kept.select(*rows.columns).union(latest.where(~F.col(_REMOVED)).select(*rows.columns))
-
-    def _layers(self, before: float = float("inf")) -> tuple[list[int], list[int]]:
-        snapshot = [number for number in self._snapshots.batches() if number < before][-1:]
-        return snapshot, [number for number in self._changes.batches() if snapshot and snapshot[0] < number < before]

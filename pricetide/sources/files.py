@@ -1,6 +1,7 @@
 """Folder listings and completion markers, through the Hadoop file system that Spark itself writes with."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a new location on the same file system."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
 def mark_finished(spark: SparkSession, folder: str, note: str = "") -> None:
     """Record that the folder is completely written. Overwriting the folder removes the record again."""
     file_system, path = _resolve(spark, child(folder, _MARKER))
@@ -46,10 +54,20 @@ def finished_note(spark: SparkSession, folder: str) -> str | None:
         stream.close()
 
 
-def finished_children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the completely written folders directly inside `folder`."""
+def finished_children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the completely written folders directly inside `folder`, in descending order."""
     file_system, pattern = _resolve(spark, child(folder, "*", _MARKER))
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    return (marker.getPath().getParent().getName() for marker in reversed(file_system.globStatus(pattern)))
+
+
+def check_replaceable(spark: SparkSession, location: str) -> None:
+    """Refuse to overwrite anything but an earlier Spark output, which is a folder of part files."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return
+    _, own = _resolve(spark, child(location, "{part-,_,.}*"))
+    if file_system.isFile(path) or len(file_system.listStatus(path)) > len(file_system.globStatus(own)):
+        raise FileExistsError(f"{location} holds something other than an earlier output, so it is not replaced.")
 
 
 class TemporaryFolder:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricetide.functions.numbers import null_non_finite, sum_or_zero
-from pricetide.sources.files import exists
+from pricetide.sources.files import check_replaceable, exists
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,8 @@ def is_parquet(location: str) -> bool:
 
 
 def write_csv(frame: DataFrame, location: str) -> None:
-    """Replace the location with CSV files that have a header. Non-finite numbers are written as missing."""
+    """Write CSV files with a header, replacing an earlier output. Non-finite numbers are written as missing."""
+    check_replaceable(frame.sparkSession, location)
     null_non_finite(frame).write.mode("overwrite").options(**_CSV_DIALECT).csv(location)
 
 
@@ -51,7 +52,8 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multi_line:
 
 
 def write_parquet(frame: DataFrame, location: str, compression: str = "snappy") -> None:
-    """Replace the location with Parquet files."""
+    """Write Parquet files, replacing an earlier output."""
+    check_replaceable(frame.sparkSession, location)
     frame.write.mode("overwrite").parquet(location, compression=compression)
 
 
@@ -67,7 +69,7 @@ def read_stored(spark: SparkSession, location: str, schema: StructType) -> DataF
 
 
 def publish(frame: DataFrame, location: str, what: str = "rows") -> DataFrame:
-    """Replace the location with the frame, in the format that its name implies, and return the table as stored."""
+    """Write the frame in the format that the location's name implies, and return the table as stored."""
     written = Observation()
     write = write_parquet if is_parquet(location) else write_csv
     write(frame.observe(written, F.count("*").alias("rows")), location)

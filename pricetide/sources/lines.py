@@ -1,7 +1,7 @@
 """Text files as a table of numbered lines: `line_id`, `file_name`, `line_no` and `line_text`.
 
 Large files are read in splits by many tasks. A line's number is its place in its split plus the lines in the file's
-earlier splits, so no file passes through one task and no line is shuffled.
+earlier splits, so no file passes through one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,9 +44,9 @@ def stream_text(spark: SparkSession, location: str, max_batch_bytes: int | None
 def number_lines(text: DataFrame) -> DataFrame:
     """Number lines that come straight from a file scan. `line_id` rises by file name and then by line.
 
-    A scan gives the same rows in the same order each time, so both passes over it, and any retry, agree on the ids.
+    The scan is stored first: Spark sizes splits by the executors at hand, so a second scan might cut them elsewhere.
     """
-    scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
+    scanned = materialize(text.withColumn("scan_id", F.monotonically_increasing_id()))
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = materialize(
         scanned.groupBy(*_SPLIT)

@@ -5,14 +5,18 @@ State is either an aggregate that combines partially, or a few bars per ticker i
 and go through the same operators as in a batch job.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.signals import RSI_PERIOD
+from pricetide.functions.totals import price_totals
 from pricetide.operators.bars import BAR_MEASURES, as_partial_bars, merge_bars
 from pricetide.operators.indicators import indicators_over, lookback
 from pricetide.operators.ordering import top_per_group
-from pricetide.operators.quality import price_totals
 from pricetide.operators.series import INTRADAY
 from pricetide.operators.signals import zone_entries
 from pricetide.sources.batched import AppendTable, KeyedTable
@@ -35,6 +39,19 @@ def _micros(wall_clock: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), wall_clock)
 
 
+def _without_nearby_copies(bars: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, where they are read.
+
+    A stream's `dropDuplicates` has no such partial step, so a flood of copies of one bar would all go to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["bar_id"].to_numpy(), return_index=True)[1])
+
+    return bars.mapInArrow(first_of_each, bars.schema)
+
+
 def _last_bars(bars: DataFrame, count: int) -> DataFrame:
     return top_per_group(bars, ["name"], [F.desc(name) for name in INTRADAY.order], count)
 
@@ -53,7 +70,7 @@ class TickerSummary(StreamJob):
 
     def with_state(self, stream: DataFrame) -> DataFrame:
         named = stream.where(F.col("name").isNotNull()).select("bar_id", "name", "ts", "close", "volume")
-        per_ticker = named.dropDuplicates(["bar_id"]).groupBy("name")
+        per_ticker = _without_nearby_copies(named).dropDuplicates(["bar_id"]).groupBy("name")
         return per_ticker.agg(F.count("*").alias("bar_count"), *price_totals(), F.max("ts").alias("last_ts"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -77,7 +94,7 @@ class HourlyBars(StreamJob):
     def with_state(self, stream: DataFrame) -> DataFrame:
         # Copies share their publication time, so the watermark follows that. A bar with a wild `ts` can't move it.
         return (
-            stream.where(INTRADAY.contains())
+            _without_nearby_copies(stream.where(INTRADAY.contains()))
             .withColumn("_published", F.timestamp_micros(_micros(F.col("published_at"))))
             .withWatermark("_published", ALLOWED_DELAY)
             .dropDuplicates(["bar_id", "_published"])
@@ -152,14 +169,13 @@ class RsiAlerts(StreamJob):
 
     def flush(self) -> None:
         """Raise the alerts of all bars that are still waiting. The query must have stopped."""
-        for last in self.held.batches()[-1:]:
-            if last % 2 == 0:
-                self._advance(self.held.read([last]).limit(0), is_due=F.lit(True), step=last + 1)
+        last = self.held.last_batch()
+        if last % 2 == 0:
+            self._advance(self.held.read([last]).limit(0), is_due=F.lit(True), step=last + 1)
 
     def _advance(self, bars: DataFrame, is_due: Column, step: int) -> None:
-        earlier = [number for number in self.held.batches() if number < step]
-        if earlier:
-            bars = bars.unionByName(self.held.read(earlier[-1:]))
+        if (previous := self.held.last_batch(before=step)) >= 0:
+            bars = bars.unionByName(self.held.read([previous]))
         settled = F.col("settled")
         self.alerts.append(zone_entries(bars, INTRADAY).where(is_due & ~settled).drop("close", "sma", "settled"), step)
 

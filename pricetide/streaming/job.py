@@ -20,6 +20,7 @@ _QUERY_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for a watermark to emit rows, so a batch without data has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -61,7 +62,6 @@ class StreamJob(ABC):
 
     def flush(self) -> None:
         """Emit whatever waits for later input, once the feed has ended and the query has stopped."""
-        return None
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch at an interval such as '1 minute', or, without one, until the present input is used up."""
@@ -77,7 +77,6 @@ class StreamJob(ABC):
         with _defaults(self.spark, _QUERY_DEFAULTS):
             return writer.option("checkpointLocation", child(self.output, "checkpoint")).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process what has arrived since the last run, then stop and return the `result`."""
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process what has arrived since the last run, and stop."""
         self.start(stream).awaitTermination()
-        return self.result()

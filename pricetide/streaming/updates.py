@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pricetide.functions.labels import prediction_column
 from pricetide.jobs.stores import IndicatorStore
 from pricetide.ml.forecaster import Forecaster
+from pricetide.operators.ordering import last_rows
 from pricetide.operators.series import MERGED
-from pricetide.operators.signals import last_rows
 from pricetide.operators.skew import stage_for_join
 from pricetide.schemas import FEATURES, LINEAR_REGRESSION
 from pricetide.sources.batched import KeyedTable

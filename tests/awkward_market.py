@@ -35,7 +35,7 @@ def _walk(rng: random.Random, name: str | None, length: int) -> list[dict]:
             "low": min(level, opening) * rng.uniform(0.98, 1),
             "close": level,
         }
-        bar = {column: _dirty(rng, round(value, 2), nan, inf, -inf, -0.0, 0.0, -1.0) for column, value in prices.items()}
+        bar = {side: _dirty(rng, round(price, 2), nan, inf, -inf, -0.0, 0.0, -1.0) for side, price in prices.items()}
         bars.append({**bar, "volume": _dirty(rng, rng.randrange(2**33), -1, 0), "name": name})
     return bars
 
@@ -155,7 +155,8 @@ def past_predictions(rng: random.Random, prices: list[dict]) -> list[dict]:
 
 
 def storage_trials(rng: random.Random) -> list[dict]:
-    variants = [("csv", "none"), ("CSV", "none"), *(("parquet", c) for c in ("zstd", "lz4", "brotli", "gzip", "snappy"))]
+    variants = [("csv", "none"), ("CSV", "none")]
+    variants += [("parquet", codec) for codec in ("zstd", "lz4", "brotli", "gzip", "snappy")]
     trials = [
         {
             "run_id": run,

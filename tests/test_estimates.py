@@ -54,7 +54,8 @@ def test_price_quantiles(spark, folder):
 
 def test_few_tickers_are_counted_exactly(spark, awkward_dir):
     exact = """
-        WITH days AS (SELECT DISTINCT ts::DATE AS date, name FROM intraday_prices WHERE name IS NOT NULL AND ts IS NOT NULL)
+        WITH days AS (
+            SELECT DISTINCT ts::DATE AS date, name FROM intraday_prices WHERE name IS NOT NULL AND ts IS NOT NULL)
         SELECT date, count(*) AS day_tickers,
                (SELECT count(DISTINCT name) FROM days w WHERE d.date - w.date BETWEEN 0 AND 6) AS week_tickers
         FROM days d GROUP BY date"""

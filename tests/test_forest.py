@@ -1,13 +1,14 @@
 """The random forest, judged by held-out accuracy and by repeatability."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import fold_number
 from pricetide.functions.metrics import mae
 from pricetide.ml.forecaster import Forecaster, examples, mllib_regressor, training_side
-from pricetide.ml.forest import BinnedForest, ForestSettings, feature_importances, trees_of
+from pricetide.ml.forest import BinnedForest, ForestSettings
 from pricetide.ml.linear import LeastSquares
 from pricetide.ml.tuning import tune_forest
 from pricetide.schemas import FEATURES
@@ -29,14 +30,14 @@ def test_the_default_forest_is_about_as_good_as_predicting_no_change(spark, data
     scored = model.transform(rows).select("is_test", "close", "target", "prediction").toPandas()
     train, test = scored[~scored["is_test"]], scored[scored["is_test"]]
 
-    assert trees_of(model).getNumTrees == 100
+    assert model.forest.getNumTrees == 100
     assert scored["prediction"].between(train["target"].min(), train["target"].max()).all()
     error, naive_error = ((test["target"] - test[column]).abs() for column in ("prediction", "close"))
     assert error.median() < 1.5 * naive_error.median()
     assert error.mean() < 1.3 * naive_error.mean()
     assert brute_force.r2(test, test["prediction"]) > 0.995
 
-    importances = feature_importances(model)
+    importances = model.feature_importances()
     assert sum(importances.values()) == pytest.approx(1)
     assert max(importances, key=importances.get) == "close"
 
@@ -48,6 +49,12 @@ def test_the_same_rows_give_the_same_forest_in_any_layout(spark, awkward_rows):
     assert_same_rows(*(model.transform(awkward_rows).select("row_id", "prediction") for model in (first, second)))
 
 
+def test_scoring_by_cell_equals_scoring_row_by_row(awkward_rows):
+    model = BinnedForest(SMALL).fit(training_side(awkward_rows))
+    by_cell, by_row = (scorer.transform(awkward_rows) for scorer in (model, PipelineModel(model.stages)))
+    assert_same_rows(by_cell, by_row.select(*by_cell.columns), tolerance=0)
+
+
 def test_a_single_training_row_is_enough(spark, awkward_rows):
     one = spark.createDataFrame(awkward_rows.limit(1).toArrow())
     predictions = BinnedForest(SMALL).fit(one).transform(awkward_rows).select("prediction").distinct()
@@ -58,9 +65,10 @@ def test_a_pruned_forest_scores_like_one_that_was_grown_that_small(awkward_rows)
     grid = {(row.trees, row.depth): row for row in tune_forest(awkward_rows, (1, 4), (3, 6), tolerance=0.1).collect()}
     training, is_validation = training_side(awkward_rows), fold_number() == 1
     shallow = BinnedForest(ForestSettings(trees=4, depth=3)).fit(training.where(~is_validation))
+    validated = shallow.transform(training.where(is_validation))
 
-    assert grid[4, 3].mae == pytest.approx(shallow.transform(training.where(is_validation)).agg(mae("prediction")).first()[0])
-    assert grid[4, 3].node_count == trees_of(shallow).totalNumNodes
+    assert grid[4, 3].mae == pytest.approx(validated.agg(mae("prediction")).first()[0])
+    assert grid[4, 3].node_count == shallow.forest.totalNumNodes
     good_enough = [row for row in grid.values() if row.mae <= 1.1 * grid[4, 6].mae]
     assert [row for row in grid.values() if row.is_chosen] == [min(good_enough, key=lambda row: row.node_count)]
 

@@ -117,8 +117,8 @@ def test_the_command_line_runs_jobs_and_queries(awkward_dir, delivery, tmp_path,
     main(["queries"])
     assert "ticker_summary: " in capsys.readouterr().out
 
-    main(["query", "ticker_summary", "--data-dir", awkward_dir, "--output", str(tmp_path / "summary.parquet")])
-    assert_same_rows(pq.read_table(tmp_path / "summary.parquet"), run_sql(awkward_dir, TICKER_SUMMARY_SQL))
+    main(["query", "ticker_summary", "--data-dir", awkward_dir, "--output", str(tmp_path)])
+    assert_same_rows(pq.read_table(tmp_path / "ticker_summary.parquet"), run_sql(awkward_dir, TICKER_SUMMARY_SQL))
 
     main(["quarantine", "--source", delivery, "--output", str(tmp_path)])
     reasons = pq.read_table(tmp_path / "quarantine.parquet")["reason"].to_pylist()

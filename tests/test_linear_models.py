@@ -34,7 +34,8 @@ def test_forecast(spark, awkward_dir, data_root, tables):
 
 
 def test_next_day_forecast(spark, awkward_dir, rows):
-    latest = brute_force.table(awkward_dir, f"FROM {DAILY_ENRICHED} QUALIFY place = max(place) OVER (PARTITION BY name)")
+    last_rows = f"FROM {DAILY_ENRICHED} QUALIFY place = max(place) OVER (PARTITION BY name)"
+    latest = brute_force.table(awkward_dir, last_rows)
     predictions = least_squares(rows[~rows["is_test"]], latest)
     expected = zip(latest["name"], latest["date"], latest["close"], predictions, strict=True)
     assert_same_rows(forecasts.next_day_forecast(spark, awkward_dir), expected, TOLERANCE)
@@ -47,7 +48,8 @@ def test_walk_forward(spark, awkward_dir, rows):
         train, test = rows[years < year], rows[years == year]
         if len(train) >= 100:
             fitted = least_squares(train, test)
-            expected.append((year, len(train), len(test), mae(test, fitted), rmse(test, fitted), mae(test, test["close"])))
+            errors = (mae(test, fitted), rmse(test, fitted), mae(test, test["close"]))
+            expected.append((year, len(train), len(test), *errors))
     assert len(expected) > 2
     assert_same_rows(forecasts.walk_forward_backtest(spark, awkward_dir), expected, TOLERANCE)
 
@@ -66,7 +68,8 @@ def test_ablation(spark, awkward_dir, rows):
     expected = []
     for name, features in FEATURE_SETS.items():
         fitted = least_squares(train, test, features)
-        expected.append((name, rmse(train, least_squares(train, train, features)), mae(test, fitted), rmse(test, fitted)))
+        train_rmse = rmse(train, least_squares(train, train, features))
+        expected.append((name, train_rmse, mae(test, fitted), rmse(test, fitted)))
     assert_same_rows(forecasts.indicator_ablation(spark, awkward_dir), expected, TOLERANCE)
 
 

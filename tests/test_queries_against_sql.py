@@ -3,6 +3,7 @@
 import pytest
 
 from pricetide.plans.catalog import all_queries
+from pricetide.streaming.backfill import BATCH_BYTES_SETTING
 from tests.support import assert_matches_sql, settings
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
@@ -17,5 +18,5 @@ def test_on_the_sample_tables(spark, data_root, name):
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_awkward_rows_with_the_plans_for_huge_tables(spark, awkward_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York", BATCH_BYTES_SETTING: "50000"}):
         assert_matches_sql(QUERIES[name].run(spark, awkward_dir), awkward_dir, QUERIES[name].sql)

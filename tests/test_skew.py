@@ -32,9 +32,13 @@ def largest(frame, *groups):
     return frame.groupBy(*groups).count().agg(F.max("count")).first()[0]
 
 
-def plan_of(frame, capsys):
-    frame.explain()
-    return capsys.readouterr().out
+@pytest.fixture
+def plan_of(spark, data_root, capsys):
+    def explain(name: str) -> str:
+        all_queries()[name].run(spark, str(data_root / "sf0.01")).explain()
+        return capsys.readouterr().out
+
+    return explain
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -52,7 +56,8 @@ def test_overlaps_are_long_enough_when_the_rows_that_count_are_rare(spark):
     counts = (F.col("value") < 2) | (F.col("time") > ROWS / 2)
 
     def neighbours(frame, window):
-        return frame.where(counts).withColumns({"back": F.lag("id", 3).over(window), "on": F.lead("id", 2).over(window)})
+        back, ahead = F.lag("id", 3).over(window), F.lead("id", 2).over(window)
+        return frame.where(counts).withColumns({"back": back, "ahead": ahead})
 
     segments = split_series(rows, SERIES, before=Reach(3, counts), after=Reach(2, counts))
     assert segments.is_cut
@@ -81,24 +86,24 @@ def test_a_total_order_is_delivered_in_order_by_many_tasks(spark):
 
 @pytest.mark.parametrize("cut", [False, True])
 @pytest.mark.parametrize("name", ["indicators", "intraday_indicators", "training_table", "indicators_at_request"])
-def test_indicators_take_one_shuffle_and_stay_in_the_jvm(spark, data_root, capsys, request, name, cut):
+def test_indicators_take_one_shuffle_and_stay_in_the_jvm(plan_of, request, name, cut):
     if cut:
         request.getfixturevalue("as_if_huge")
-    plan = plan_of(all_queries()[name].run(spark, str(data_root / "sf0.01")), capsys)
+    plan = plan_of(name)
     assert plan.count("Exchange hashpartitioning") == 1
     assert (SEGMENT in plan) == cut
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan)
 
 
-def test_a_ticker_filter_reaches_the_scan(spark, data_root, capsys):
-    assert "EqualTo(name,QUZOXA)" in plan_of(all_queries()["ticker_history"].run(spark, str(data_root / "sf0.01")), capsys)
+def test_a_ticker_filter_reaches_the_scan(plan_of):
+    assert "EqualTo(name,QUZOXA)" in plan_of("ticker_history")
 
 
-def test_unused_columns_are_not_read(spark, data_root, capsys):
-    plan = plan_of(all_queries()["close_above_sma"].run(spark, str(data_root / "sf0.01")), capsys)
+def test_unused_columns_are_not_read(plan_of):
+    plan = plan_of("close_above_sma")
     assert "ReadSchema: struct<row_id:bigint,date:date,close:double,name:string>" in plan
 
 
 @pytest.mark.parametrize("name", ["worst_forecasts", "daily_top_movers"])
-def test_top_rows_are_trimmed_before_the_shuffle(spark, data_root, capsys, name):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(all_queries()[name].run(spark, str(data_root / "sf0.01")), capsys))
+def test_top_rows_are_trimmed_before_the_shuffle(plan_of, name):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(name))

@@ -37,7 +37,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         "2024-01-02,1,2,3,4,9223372036854775808,A": "bad_number",
     }
     texts = ["", " \r", "\N{BYTE ORDER MARK}" + HEADER, "  ", *reasons]
-    lines = [{"line_id": at, "file_name": "a.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1)]
+    lines = [{"line_id": n, "file_name": "a.csv", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     judged = judge_lines(spark.createDataFrame(as_arrow("price_csv_lines", lines))).orderBy("line_no")
     assert dict(rows_of(judged.select("line_text", "reason"))) == reasons
     assert rows_of(judged.where("reason IS NULL").select(*PRICES.names)) == [
@@ -84,6 +84,15 @@ def test_a_published_table_comes_back_unchanged_and_replaces_the_earlier_one(spa
     assert stored_bytes(spark, str(tmp_path / name)) == sum(f.stat().st_size for f in (tmp_path / name).glob("part-*"))
 
 
+def test_only_an_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "folder.parquet").mkdir()
+    for kept in (tmp_path / "file.csv", tmp_path / "folder.parquet" / "notes.txt"):
+        kept.write_text("mine")
+        with pytest.raises(FileExistsError):
+            publish(spark.range(1), str(tmp_path / kept.relative_to(tmp_path).parts[0]))
+        assert kept.read_text() == "mine"
+
+
 def test_only_a_missing_table_loads_as_empty(spark, tmp_path):
     rows, found = read_optional(spark, str(tmp_path / "missing.csv"), PRICES)
     assert (found, rows.schema, rows.count()) == (False, PRICES, 0)

@@ -132,7 +132,9 @@ def test_csv_ingest_of_real_files(spark, awkward_records, awkward_dir, tmp_path)
     landing.mkdir()
 
     def catch_up():
-        return CsvIngest(spark, str(tmp_path / "out")).catch_up(stream_text(spark, str(landing)))
+        job = CsvIngest(spark, str(tmp_path / "out"))
+        job.catch_up(stream_text(spark, str(landing)))
+        return job.result()
 
     lines = awkward_records["price_csv_lines"]
     write_csv_files([line for line in lines if line["file_name"] > "prices_2"], landing)
