@@ -17,11 +17,10 @@ def convert_delivery(spark: SparkSession, source: str, output: str) -> DataFrame
     """Write the accepted rows as snappy Parquet. Returns per source file what the store now holds of it."""
     lines = read_lines(spark, source)
     prices = publish(accepted_rows(judge_lines(lines), "file_name", "line_id"), child(output, PRICES), "price rows")
-    stored = prices.groupBy("file_name").agg(
-        F.count("*").alias("row_count"), F.count_distinct("name").alias("ticker_count"), *time_range(), *price_totals()
-    )
-    files = lines.select("file_name").distinct()
-    return files.join(stored, "file_name", "left").fillna(0, subset=["row_count", "ticker_count", "total_volume"])
+    # An empty row per file keeps the files that contributed nothing in the report.
+    rows = prices.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
+    counts = [F.count("line_id").alias("row_count"), F.count_distinct("name").alias("ticker_count")]
+    return rows.groupBy("file_name").agg(*counts, *time_range(), *price_totals())
 
 
 def quarantine_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Least squares with an intercept and no penalty, solved exactly from one pass of moments.
+"""Least squares with an intercept and no penalty, solved exactly from the moments of the rows.
 
 The four prices and their average nearly repeat each other. On exactly dependent features MLlib's solver falls back
 to an iterative approximation; a pseudo-inverse of the correlation matrix stays exact.
@@ -56,8 +56,22 @@ class LinearFit:
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str] = FEATURES) -> LinearFit:
-    """One model of `target` for all rows."""
-    return LinearFit.from_moments(measure(rows, [*features, "target"]), features)
+    """One model of `target` for all rows, which are read twice.
+
+    Rounding in the sums grows with the rows, and nearly equal features magnify it. Fitting the residuals of a first
+    solution and adding that correction removes it.
+    """
+    moments = measure(rows, [*features, "target"])
+    rough = LinearFit.from_moments(moments, features)
+    if not moments.rows:
+        return rough
+    centres = zip(features, moments.means[:-1], strict=True)
+    products = [f"avg(r * (`{name}` - {double_sql(centre)}))" for name, centre in centres]
+    residuals = rows.withColumn("r", F.col("target") - rough.prediction())
+    mean, *covariances = residuals.selectExpr("avg(r)", *products).collect()[0]
+    correction = LinearFit.from_moments(moments.with_last_column(mean, covariances), features)
+    weights = {name: weight + correction.weights[name] for name, weight in rough.weights.items()}
+    return LinearFit(rough.intercept + correction.intercept, weights, moments.rows)
 
 
 def fit_linear_per_key(rows: DataFrame, key: str, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -5,7 +5,7 @@ overlapping row sets or feature sets cost one pass over the data together.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -78,6 +78,12 @@ class Moments:
         covariances = self.covariances[np.ix_(at, at)]
         return Moments(tuple(columns), self.rows, self.means[at], self.lows[at], self.highs[at], covariances)
 
+    def with_last_column(self, mean: float, covariances: Sequence[float]) -> "Moments":
+        """The same moments with another mean of the last column, and other covariances between it and the rest."""
+        matrix = self.covariances.copy()
+        matrix[-1, :-1] = matrix[:-1, -1] = covariances
+        return replace(self, means=np.append(self.means[:-1], mean), covariances=matrix)
+
     def __add__(self, other: "Moments") -> "Moments":
         if not (self.rows and other.rows):
             return self if self.rows else other

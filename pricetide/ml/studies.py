@@ -1,7 +1,7 @@
 """How far the linear forecast can be trusted: backtests, cross-validation, ablation and per-ticker fits.
 
-Each study reads its labelled rows twice, however many models it fits: once for moments and once for errors. Pass
-rows that are stored.
+A study takes the moments for all its models together, and then their errors together, so more models cost no more
+passes. Pass labelled rows that are stored.
 """
 
 import operator

@@ -3,6 +3,8 @@
 The cut points come from a sample, as those of a distributed sort do. They decide only which tasks get a row: every
 row is still processed, and any sample gives the same results. A segment that must see n rows beyond a cut reaches
 out to the n-th *sampled* row there. Those rows exist, so the overlap is always long enough.
+
+The cut points are fetched once, which gives every later stage and every retried task the same ones.
 """
 
 from collections.abc import Sequence
@@ -10,9 +12,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricetide.operators.series import Series
+
 SEGMENT = "_segment"
 IS_CUT = "_is_cut"
 BORROWED = "_borrowed"
@@ -33,37 +37,56 @@ def place(order: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(parts)})")
 
 
+def _with_zone(rows: DataFrame, order: Sequence[str], most_zones: int) -> DataFrame:
+    """Add `_at`, the index of the last of the row's sorted `_zones` that starts at or before it, or 0.
+
+    This is a binary search, unrolled into one projection per step so that it stays in generated code.
+    """
+    rows = rows.withColumns({"_place": F.when(F.col("_zones").isNotNull(), place(order)), "_at": F.lit(0)})
+    for bit in reversed(range((most_zones - 1).bit_length())):
+        rows = rows.withColumn("_at", F.expr(f"_at + if(get(_zones, _at + {2**bit}).start <= _place, {2**bit}, 0)"))
+    return rows
+
+
+def with_range_number(frame: DataFrame, order: Sequence[str], ranges: int, name: str) -> DataFrame:
+    """Cut the whole table's order into about equally long `ranges`, and add each row's range, from 0."""
+    samples = ranges * _MIN_SAMPLES_PER_SEGMENT
+    starts = (
+        frame.select(place(order).alias("start"))
+        .sample(samples / max(frame.count(), samples), seed=0)
+        .agg(F.sort_array(F.collect_list(F.struct("start"))).alias("seen"))
+        .selectExpr(f"transform(sequence(0, {ranges - 1}), n -> get(seen, int(n / {ranges} * size(seen)))) AS zones")
+    )
+    zones = frame.sparkSession.createDataFrame(starts.toArrow(), starts.schema).scalar()
+    return _with_zone(frame.withColumn("_zones", zones), order, ranges).select(*frame.columns, F.col("_at").alias(name))
+
+
 class Reach(NamedTuple):
     """How many rows a window needs on one side. With `where`, only such rows count, and only they are borrowed."""
 
-    rows: int = 0
+    rows: int
     where: Column | None = None
 
     def counts(self) -> Column:
         return F.lit(True) if self.where is None else self.where
 
 
-NO_REACH = Reach()
-
-
 @dataclass(frozen=True)
 class Cuts:
-    """The segments of every long series, or of the whole table if `key` is None.
+    """The segments of every long series.
 
     Attributes:
         table: per key, the sorted `_zones`. All rows from a zone's `start` to the next one's have the same `own`
             segment, and are needed by the same segments `first` to `last`.
-        most_zones, most_segments: their numbers in the longest series.
+        most_zones: their number in the longest series.
         has_pile: some place holds more rows than a segment should, and no cut can part them.
     """
 
-    key: str | None
-    order: tuple[str, ...]
+    series: Series
     before: Reach
     after: Reach
     table: DataFrame
     most_zones: int
-    most_segments: int
     has_pile: bool
 
     def assign(self, frame: DataFrame) -> DataFrame:
@@ -71,70 +94,55 @@ class Cuts:
 
         A series that is not `IS_CUT` is all segment 0.
         """
-        if self.key is None:
-            rows = frame.withColumn("_zones", self.table.select("_zones").scalar())
-        else:
-            table = F.broadcast(self.table.select(F.col(self.key).alias("_cut_key"), "_zones"))
-            rows = frame.join(table, F.col(self.key).eqNullSafe(F.col("_cut_key")), "left")
-        is_cut = F.col("_zones").isNotNull()
-        rows = rows.withColumns({"_place": F.when(is_cut, place(self.order)), "_at": F.lit(0)})
-        # A binary search, unrolled into one projection per step so that it stays in generated code.
-        for bit in reversed(range((self.most_zones - 1).bit_length())):
-            rows = rows.withColumn("_at", F.expr(f"_at + if(get(_zones, _at + {2**bit}).start <= _place, {2**bit}, 0)"))
+        key = F.col(self.series.key)
+        table = F.broadcast(self.table.select(key.alias("_cut_key"), "_zones"))
+        rows = frame.join(table, key.eqNullSafe(F.col("_cut_key")), "left")
+        rows = _with_zone(rows, self.series.order, self.most_zones)
 
+        kept = [*frame.columns, F.col("_zones").isNotNull().alias(IS_CUT)]
         own, first, last = (F.expr(f"coalesce(get(_zones, _at).{name}, 0)") for name in ("own", "first", "last"))
         if not (self.before.rows or self.after.rows):
-            return rows.select(*frame.columns, is_cut.alias(IS_CUT), own.alias(SEGMENT), F.lit(False).alias(BORROWED))
+            return rows.select(*kept, own.alias(SEGMENT), F.lit(False).alias(BORROWED))
         needed_by = F.sequence(
             F.when(self.after.counts(), first).otherwise(own), F.when(self.before.counts(), last).otherwise(own)
         )
         return (
-            rows.select(*frame.columns, is_cut.alias(IS_CUT), own.alias("_own"), needed_by.alias("_needed_by"))
+            rows.select(*kept, own.alias("_own"), needed_by.alias("_needed_by"))
             .withColumn(SEGMENT, F.explode_outer("_needed_by"))
             .withColumn(BORROWED, F.col(SEGMENT) != F.col("_own"))
             .drop("_own", "_needed_by")
         )
 
 
-def find_cuts(
-    frame: DataFrame,
-    key: str | None,
-    order: Sequence[str],
-    segment_rows: int,
-    before: Reach = NO_REACH,
-    after: Reach = NO_REACH,
-) -> Cuts:
-    """Cut about every `segment_rows` rows.
+def find_cuts(frame: DataFrame, series: Series, segment_rows: int, before: Reach, after: Reach) -> Cuts:
+    """Cut every series about every `segment_rows` rows.
 
-    Callers derive `segment_rows` from `partition_budget`, so the sample and the zones, three per segment, have a fixed
-    maximum size. The zones are fetched once, which gives every later stage and every retried task the same ones.
+    `segment_rows` grows with the table (see `partition_budget`), so the sample and the zones, three per segment, have
+    a fixed maximum size.
     """
     step = min(segment_rows, max(_MIN_SAMPLES_PER_SEGMENT, _SAMPLES_PER_BORROWED * (before.rows + after.rows)))
-    keys = [key] if key else []
     sample = frame.select(
-        *keys, place(order).alias("start"), before.counts().alias("_before"), after.counts().alias("_after")
+        series.key, place(series.order).alias("start"), before.counts().alias("_before"), after.counts().alias("_after")
     ).sample(step / segment_rows, seed=0)
-    found = _zones(sample, keys, step, before, after)
+    found = _zones(sample, series.key, step, before, after)
     fetched = found.toArrow()
     return Cuts(
-        key=key,
-        order=tuple(order),
-        before=before,
-        after=after,
+        series,
+        before,
+        after,
         table=frame.sparkSession.createDataFrame(fetched, found.schema),
         most_zones=pc.max(pc.list_value_length(fetched["_zones"])).as_py() or 1,
-        most_segments=pc.max(fetched["_segments"]).as_py() or 1,
         has_pile=bool(pc.any(fetched["_pile"]).as_py()),
     )
 
 
-def _zones(sample: DataFrame, keys: Sequence[str], step: int, before: Reach, after: Reach) -> DataFrame:
+def _zones(sample: DataFrame, key: str, step: int, before: Reach, after: Reach) -> DataFrame:
     """Start a segment at every `step`-th sampled row, and a zone wherever the segments that need a row change."""
 
-    def along(*within: str):
-        return Window.partitionBy(*keys, *within).orderBy("start")
+    def along(*within: str) -> WindowSpec:
+        return Window.partitionBy(key, *within).orderBy("start")
 
-    places = sample.groupBy(*keys, "start").agg(
+    places = sample.groupBy(key, "start").agg(
         F.count("*").alias("_weight"), F.max("_before").alias("_before"), F.max("_after").alias("_after")
     )
     places = places.withColumn("own", ((F.sum("_weight").over(along()) - F.col("_weight")) / step).cast("int"))
@@ -147,7 +155,7 @@ def _zones(sample: DataFrame, keys: Sequence[str], step: int, before: Reach, aft
         first = F.coalesce(F.max("_back").over(along()), F.lit(0))
     if before.rows:
         places = places.withColumn("_on", F.when(F.col("_before"), F.lead("own", before.rows).over(along("_before"))))
-        backwards = Window.partitionBy(*keys).orderBy(F.desc("start"))
+        backwards = Window.partitionBy(key).orderBy(F.desc("start"))
         last = F.coalesce(F.min("_on").over(backwards), F.max("own").over(backwards))
 
     segments = F.struct("first", "own", "last")
@@ -155,11 +163,11 @@ def _zones(sample: DataFrame, keys: Sequence[str], step: int, before: Reach, aft
     return (
         places.withColumns({"first": first, "last": last})
         .withColumn("_opens_zone", ~segments.eqNullSafe(F.lag(segments).over(along())))
-        .groupBy(*keys)
+        .groupBy(key)
         .agg(
             F.sort_array(F.collect_list(zone)).alias("_zones"),
-            (F.max("own") + 1).alias("_segments"),
+            (F.max("own") > 0).alias("_is_long"),
             (F.max("_weight") > step).alias("_pile"),
         )
-        .where("_segments > 1 OR _pile")
+        .where("_is_long OR _pile")
     )

@@ -5,6 +5,7 @@ in them. Indicators always see every row of a series; incomplete rows are droppe
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.numbers import null_non_finite
 from pricetide.functions.signals import RSI_PERIOD, SMA_PERIOD, gain, is_complete, loss, relative_strength
 from pricetide.operators.cuts import Reach
-from pricetide.operators.rolling import with_trailing_sums
+from pricetide.operators.rolling import Term, sum_column, with_trailing_sums
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
 
@@ -22,17 +23,21 @@ def lookback(sma_period: int = SMA_PERIOD, rsi_period: int = RSI_PERIOD) -> int:
     return max(sma_period - 1, rsi_period)
 
 
-def trailing_mean(value: Column | str, window: WindowSpec, period: int) -> Column:
-    """The mean non-null value of the last `period` rows. For long periods `with_trailing_sums` is faster."""
-    if period < 1:
-        raise ValueError(f"A period must be at least 1 row, not {period}.")
-    return F.avg(value).over(window.rowsBetween(1 - period, 0))
+def _with_sums(
+    rows: DataFrame, window: WindowSpec, value: str, sma_periods: Sequence[int] = (), rsi_periods: Sequence[int] = ()
+) -> DataFrame:
+    """Add the helper columns that `_moving_average` and `_mean_change` read."""
+    sums = [*product((Term.TOTAL, Term.KNOWN), sma_periods), *product((Term.GAIN, Term.LOSS), rsi_periods)]
+    return with_trailing_sums(rows.withColumn("_seen", F.row_number().over(window)), window, value, sums)
 
 
-def changes_over(rows: DataFrame, window: WindowSpec, value: str = "close") -> DataFrame:
-    """Add `delta`, the change since the previous row of the window, and its parts `gain` and `loss`."""
-    rows = rows.withColumn("delta", F.col(value) - F.lag(value).over(window))
-    return rows.withColumns({"gain": gain(F.col("delta")), "loss": loss(F.col("delta"))})
+def _moving_average(period: int) -> Column:
+    return F.try_divide(sum_column(Term.TOTAL, period), sum_column(Term.KNOWN, period))
+
+
+def _mean_change(side: Term, period: int) -> Column:
+    """An unknown change counts as 0 and stays in the divisor, even that of the first row."""
+    return F.col(sum_column(side, period)) / F.least("_seen", F.lit(period))
 
 
 def indicators_over(
@@ -43,11 +48,10 @@ def indicators_over(
     rsi_period: int = RSI_PERIOD,
 ) -> DataFrame:
     """Add `sma` and `rsi` over a given window, for operators that do more in the same shuffle."""
-    rsi = relative_strength(trailing_mean("gain", window, rsi_period), trailing_mean("loss", window, rsi_period))
+    rsi = relative_strength(_mean_change(Term.GAIN, rsi_period), _mean_change(Term.LOSS, rsi_period))
     kept = [name for name in rows.columns if name not in ("sma", "rsi")]
-    return changes_over(rows, window, value).select(
-        *kept, trailing_mean(value, window, sma_period).alias("sma"), rsi.alias("rsi")
-    )
+    summed = _with_sums(rows, window, value, [sma_period], [rsi_period])
+    return summed.select(*kept, _moving_average(sma_period).alias("sma"), rsi.alias("rsi"))
 
 
 def with_indicators(
@@ -66,24 +70,18 @@ def enrich(prices: DataFrame, series: Series = DAILY) -> DataFrame:
 
 
 def with_changes(frame: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Every series row with its `delta`, `gain` and `loss`."""
+    """Every series row with its `delta` since the previous row, and that change's parts `gain` and `loss`."""
     segments = split_series(series.rows_of(frame), series, before=1)
-    return segments.finish(changes_over(segments.rows, segments.window(), series.value))
-
-
-def _with_period_sums(rows: DataFrame, window: WindowSpec, columns: Sequence[str], periods: Sequence[int]) -> DataFrame:
-    sums = {f"{column}_{period}": (column, period) for column in columns for period in periods}
-    return with_trailing_sums(rows, window, sums)
+    delta = F.col(series.value) - F.lag(series.value).over(segments.window())
+    rows = segments.finish(segments.rows.withColumn("delta", delta))
+    return rows.withColumns({"gain": gain(F.col("delta")), "loss": loss(F.col("delta"))})
 
 
 def with_moving_averages(frame: DataFrame, periods: Sequence[int], series: Series = DAILY) -> DataFrame:
     """Every series row with one column `sma_<period>` per period."""
     segments = split_series(series.rows_of(frame), series, before=max(periods) - 1)
-    value = F.col(series.value)
-    parts = {"_total": F.coalesce(value, F.lit(0.0)), "_known": value.isNotNull().cast("int")}
-    rows = _with_period_sums(segments.rows.withColumns(parts), segments.window(), list(parts), periods)
-    means = [F.try_divide(f"_total_{period}", f"_known_{period}").alias(f"sma_{period}") for period in periods]
-    return segments.finish(rows).select(*frame.columns, *means)
+    rows = segments.finish(_with_sums(segments.rows, segments.window(), series.value, sma_periods=periods))
+    return rows.select(*frame.columns, *(_moving_average(period).alias(f"sma_{period}") for period in periods))
 
 
 def rsi_by_period(frame: DataFrame, periods: Sequence[int], series: Series = DAILY) -> DataFrame:
@@ -91,18 +89,17 @@ def rsi_by_period(frame: DataFrame, periods: Sequence[int], series: Series = DAI
 
     All periods are computed side by side and become rows only afterwards, so the shuffle carries each row once.
     """
-    segments = split_series(series.rows_of(frame), series, before=max(periods))
-    window = segments.window()
-    changes = changes_over(segments.rows.withColumn("_seen", F.row_number().over(window)), window, series.value)
-    rows = _with_period_sums(changes, window, ["gain", "loss"], periods)
 
     def means(period: int) -> Column:
-        length = F.least("_seen", F.lit(period))
-        sides = [(F.col(f"{side}_{period}") / length).alias(f"avg_{side}") for side in ("gain", "loss")]
-        return F.struct(F.lit(period).alias("period"), *sides)
+        return F.struct(
+            F.lit(period).alias("period"),
+            _mean_change(Term.GAIN, period).alias("avg_gain"),
+            _mean_change(Term.LOSS, period).alias("avg_loss"),
+        )
 
+    segments = split_series(series.rows_of(frame), series, before=max(periods))
     return (
-        segments.finish(rows)
+        segments.finish(_with_sums(segments.rows, segments.window(), series.value, rsi_periods=periods))
         .select(*frame.columns, F.inline(F.array(*map(means, periods))))
         .withColumn("rsi", relative_strength(F.col("avg_gain"), F.col("avg_loss")))
     )

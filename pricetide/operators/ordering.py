@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, ascending, find_cuts, place
+from pricetide.operators.cuts import ascending, place, with_range_number
 from pricetide.operators.series import Series
 from pricetide.operators.skew import partition_budget
 
@@ -18,15 +18,13 @@ def sort_with_position(frame: DataFrame, order: Sequence[str], name: str = "posi
     shuffled once, but its order columns are read three times before that, so store a costly input first.
     Rows that tie share a partition, so end the order with a unique column.
     """
-    range_rows = frame.count() // partition_budget(frame.sparkSession) + 1
-    cuts = find_cuts(frame, None, order, range_rows)
-    rows = cuts.assign(frame).drop(IS_CUT, BORROWED)
-
-    sizes = dict(rows.groupBy(SEGMENT).count().collect())
-    starts = accumulate((sizes.get(segment, 0) for segment in range(cuts.most_segments)), initial=0)
-    start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})")[F.col(SEGMENT)]
-    within_range = F.row_number().over(Window.partitionBy(SEGMENT).orderBy(*ascending(order)))
-    return rows.repartitionById(cuts.most_segments, SEGMENT).withColumn(name, start + within_range).drop(SEGMENT)
+    ranges = partition_budget(frame.sparkSession)
+    rows = with_range_number(frame, order, ranges, "_range")
+    sizes = dict(rows.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(ranges)), initial=0)
+    start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})[_range]")
+    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*ascending(order)))
+    return rows.repartitionById(ranges, "_range").withColumn(name, start + within_range).drop("_range")
 
 
 def last_rows(frame: DataFrame, groups: Sequence[str], columns: Sequence[str], series: Series) -> DataFrame:

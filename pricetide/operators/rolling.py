@@ -2,12 +2,15 @@
 
 Spark adds a sliding frame up anew for every row, so a 200-row mean costs 200 steps per row. Here five rows are added
 into a block, five blocks into a larger one, and so on, and a period is put together from blocks as a number is from
-its base-5 digits. Unlike a difference of running totals, this leaves no residue of rows outside the window: a flat
-stretch has a gain of exactly 0, and a row's result doesn't depend on where its segment starts.
+its base-5 digits: 14 rows are two blocks and four rows. That is twice as fast at 20 rows and five times at 200.
+
+Unlike a difference of running totals, this leaves no residue of rows outside the window. A flat stretch has a gain
+of exactly 0, and a row's result doesn't depend on where its segment starts.
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Collection
+from enum import Enum
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -16,26 +19,53 @@ from pyspark.sql import functions as F
 _BASE = 5
 
 
-def with_trailing_sums(rows: DataFrame, window: WindowSpec, sums: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """For each `name: (column, period)`, add the sum of the non-null column over the last `period` rows."""
-    if any(period < 1 for _, period in sums.values()):
+class Term(Enum):
+    """What a row contributes to a sum, as SQL over its value and the previous row's. It is never null."""
+
+    TOTAL = "coalesce({value}, 0D)"
+    KNOWN = "int({value} IS NOT NULL)"
+    GAIN = "greatest(0D, {value} - {previous})"
+    LOSS = "greatest(0D, {previous} - {value})"
+
+
+Sums = Collection[tuple[Term, int]]
+
+
+def sum_column(term: Term, rows: int) -> str:
+    """The column that holds the sum of a term over the last so many rows."""
+    return f"_{term.name.lower()}_{rows}"
+
+
+def with_trailing_sums(rows: DataFrame, window: WindowSpec, value: str, sums: Sums) -> DataFrame:
+    """Add the `sum_column` of each term and period, and helper columns, all starting with an underscore."""
+    if any(period < 1 for _, period in sums):
         raise ValueError("A period must be at least 1 row.")
+    block = 1
+    while any(period > block * _BASE for _, period in sums):
+        block *= _BASE
+    return _from_rows(rows, window, value, sums) if block == 1 else _from_blocks(rows, window, value, sums, block)
+
+
+def _from_rows(rows: DataFrame, window: WindowSpec, value: str, sums: Sums) -> DataFrame:
+    def add_up(term: Term, period: int) -> Column:
+        parts = (term.value.format(value=f"_back_{n}", previous=f"_back_{n + 1}") for n in range(period))
+        return F.expr(" + ".join(parts))
+
+    earlier = {f"_back_{n}": F.lag(value, n).over(window) for n in range(1, _BASE + 1)}
+    rows = rows.withColumns({"_back_0": F.col(value), **earlier})
+    return rows.withColumns({sum_column(term, period): add_up(term, period) for term, period in sums})
+
+
+def _from_blocks(rows: DataFrame, window: WindowSpec, value: str, sums: Sums, block: int) -> DataFrame:
+    """Put each sum together from shorter ones: whole blocks, and one for the rest."""
+
+    def pieces(period: int) -> list[tuple[int, int]]:
+        return [(back, min(block, period - back)) for back in range(0, period, block)]
+
+    def add_up(term: Term, period: int) -> Column:
+        earlier = (F.lag(sum_column(term, length), back, 0).over(window) for back, length in pieces(period)[1:])
+        return reduce(operator.add, earlier, F.col(sum_column(term, block)))
 
-    def back(column: str, distance: int) -> Column:
-        return F.lag(column, distance, 0).over(window) if distance else F.col(column)
-
-    def blocks(column: str, size: int, count: int) -> list[Column]:
-        return [back(column if size == 1 else f"_block_{column}", number * size) for number in range(count)]
-
-    size = 1
-    while unfinished := {name: wanted for name, wanted in sums.items() if wanted[1] >= size}:
-        level = {}
-        for name, (column, period) in unfinished.items():
-            # So far `name` covers the last `period % size` rows. Whole blocks go in front, and it moves behind them.
-            if digit := period // size % _BASE:
-                level[name] = blocks(column, size, digit) + ([back(name, digit * size)] if period % size else [])
-            if period >= size * _BASE:
-                level[f"_block_{column}"] = blocks(column, size, _BASE)
-        rows = rows.withColumns({name: reduce(operator.add, parts) for name, parts in level.items()})
-        size *= _BASE
-    return rows.drop(*(f"_block_{column}" for column, _ in sums.values()))
+    shorter = dict.fromkeys((term, length) for term, period in sums for _, length in pieces(period))
+    longer = {sum_column(term, period): add_up(term, period) for term, period in sums if period > block}
+    return with_trailing_sums(rows, window, value, shorter).withColumns(longer)

@@ -118,7 +118,7 @@ def split_series(frame: DataFrame, series: Series, before: int | Reach = 0, afte
         return _without_copies(Segments(frame, series, is_cut=False))
 
     reach = [side if isinstance(side, Reach) else Reach(side) for side in (before, after)]
-    cuts = find_cuts(frame, series.key, series.order, load.segment_rows, *reach)
+    cuts = find_cuts(frame, series, load.segment_rows, *reach)
     if cuts.has_pile and series.drop_copies:
         # Partial aggregation collapses the copies where they are read.
         frame = frame.distinct()
@@ -126,7 +126,7 @@ def split_series(frame: DataFrame, series: Series, before: int | Reach = 0, afte
         # Tied rows are interchangeable, so any numbering may part them, as long as it is fixed.
         frame = materialize(frame.withColumn(_COPY, F.monotonically_increasing_id()))
         series = replace(series, ties=(*series.ties, _COPY))
-        cuts = find_cuts(frame, series.key, series.order, load.segment_rows, *reach)
+        cuts = find_cuts(frame, series, load.segment_rows, *reach)
     return _without_copies(Segments(cuts.assign(frame), series, is_cut=True))
 
 

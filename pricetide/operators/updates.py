@@ -36,11 +36,13 @@ def price_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     The status compares with the original prices, so a day that an earlier batch inserted stays 'inserted'.
     """
-    latest = stage_for_join(latest_versions(updates)).rows
-    present = stored.join(latest, DAY_KEY, "left_semi").select(*DAY_KEY, F.struct("version", "status").alias("stored"))
+    latest = stage_for_join(latest_versions(updates))
+    # An outer join can't broadcast its kept side, so the stored table is first cut down to the updated days.
+    states = stored.select(*DAY_KEY, F.struct("version", "status").alias("stored"))
+    present = states.join(latest.rows, DAY_KEY, "left_semi")
     is_new_day = F.col("stored").isNull() | (F.col("stored.status") == "inserted")
     return (
-        present.join(latest, DAY_KEY, "right")
+        present.join(latest.stored, DAY_KEY, "right")
         .where(F.col("stored.version").isNull() | (F.col("version") > F.col("stored.version")))
         .withColumn("status", F.when(is_new_day, "inserted").otherwise("updated"))
         .drop("stored")

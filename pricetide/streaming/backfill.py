@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import SEGMENT, find_cuts
+from pricetide.operators.cuts import with_range_number
 from pricetide.schemas import TABLES
 from pricetide.sources.files import child, exists, move
 from pricetide.sources.formats import stored_bytes
@@ -28,8 +28,7 @@ Slicing = Callable[[DataFrame, int], DataFrame]
 
 
 def in_publication_order(rows: DataFrame, slices: int) -> DataFrame:
-    cuts = find_cuts(rows, None, ["published_at"], rows.count() // slices + 1)
-    return cuts.assign(rows).select(*rows.columns, F.least(SEGMENT, F.lit(slices - 1)).alias("slice"))
+    return with_range_number(rows, ["published_at"], slices, "slice")
 
 
 def as_whole_files(lines: DataFrame, slices: int) -> DataFrame:

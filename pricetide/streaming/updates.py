@@ -44,12 +44,13 @@ class LiveForecasts(EnrichedUpsert):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
-        updated = stage_for_join(rows.where(MERGED.contains()).select("name").distinct()).rows
-        complete = self.store.enriched().join(updated, "name", "left_semi")
+        updated = stage_for_join(rows.where(MERGED.contains()).select("name").distinct())
+        complete = self.store.enriched().join(updated.rows, "name", "left_semi")
         scored = self.forecaster.predict(last_rows(complete, ["name"], ["date", *FEATURES], MERGED))
         forecasts = scored.select("name", "date", "close", F.col(prediction_column(self.model)).alias("prediction"))
         # A correction can take away a ticker's only complete row, and with it the forecast.
-        self.forecasts.upsert(forecasts.join(updated, "name", "right"), batch, remove_where=F.col("date").isNull())
+        forecasts = forecasts.join(updated.stored, "name", "right")
+        self.forecasts.upsert(forecasts, batch, remove_where=F.col("date").isNull())
 
     def result(self) -> DataFrame:
         return self.forecasts.read()

@@ -119,6 +119,12 @@ def test_dependent_constant_and_far_off_features_still_give_an_exact_fit(spark):
         assert_same_rows(fit.score(table).select("prediction"), table.select("target"), 1e-6)
 
 
+def test_nearly_equal_features_cost_no_precision(spark):
+    table = spark.range(200_000, numPartitions=1).selectExpr("id", "pmod(hash(id), 500000) / 100 AS a")
+    table = table.selectExpr("a", "a + hash(id, 1) % 9 / 100 AS b").selectExpr("*", "3 * a - 2 * b + 1 AS target")
+    assert fit_linear(table, ["a", "b"]).coefficients == pytest.approx([1, 3, -2], abs=1e-7)
+
+
 @pytest.mark.parametrize("query", ["linear_regression_forecast", "next_day_forecast", "least_absolute_error_fit"])
 def test_without_training_rows_there_is_no_forecast(spark, tmp_path, awkward_records, query):
     write_table(tmp_path, "daily_prices", [row for row in awkward_records["daily_prices"] if row["name"] == "UP"][:1])
