@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import SEED
@@ -26,7 +26,7 @@ from pricetide.sources.scratch import materialize_measured
 # double then has under a million levels, and real prices a few thousand.
 _LEVELS_PER_E_FOLD = 512
 _LINEAR_BELOW = 1e-3
-_QUANTILES_PER_BIN = 8
+_LARGEST_VALUE = 1e300
 
 _BIN_VECTOR = "bin_numbers"
 _HISTOGRAM_MB_PER_TASK = 64
@@ -37,7 +37,7 @@ _SCORING_TASKS = 4
 
 def default_bins() -> dict[str, int]:
     """A forecast can be no finer than the bins of `close`, so it gets most of them."""
-    return {**dict.fromkeys(FEATURES, 4), "close": 256}
+    return {**dict.fromkeys(FEATURES, 3), "close": 384}
 
 
 @dataclass(frozen=True)
@@ -51,25 +51,32 @@ class ForestSettings:
 
 def bin_edges(rows: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
     """Inner bin edges per feature, from an exact histogram, so that they don't depend on the partitioning."""
-    levels = [F.rint(F.asinh(F.col(name) / _LINEAR_BELOW) * _LEVELS_PER_E_FOLD) for name in bins]
-    counts = rows.select(F.posexplode(F.array(*levels)).alias("feature", "level")).groupBy("feature", "level").count()
+
+    def level(name: str) -> Column:
+        size = F.least(F.abs(F.col(name).cast("double")), F.lit(_LARGEST_VALUE))
+        return F.rint(F.signum(name) * F.log1p(size / _LINEAR_BELOW) * _LEVELS_PER_E_FOLD)
+
+    levels = rows.select(F.posexplode(F.array(*map(level, bins))).alias("feature", "level"))
+    counts = levels.groupBy("feature", "level").count()
     histograms = counts.toArrow().to_pandas().sort_values("level").groupby("feature")
-    edges = {}
-    for (name, wanted), (_, histogram) in zip(bins.items(), histograms, strict=True):
-        upper_ends = np.sinh((histogram["level"].to_numpy() + 0.5) / _LEVELS_PER_E_FOLD) * _LINEAR_BELOW
-        edges[name] = _spread_edges(upper_ends, histogram["count"].to_numpy(), wanted)
-    return edges
+    return {
+        name: _spread_edges(histogram["level"].to_numpy(), histogram["count"].to_numpy(), wanted)
+        for (name, wanted), (_, histogram) in zip(bins.items(), histograms, strict=True)
+    }
 
 
-def _spread_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> list[float]:
+def _spread_edges(levels: np.ndarray, counts: np.ndarray, bins: int) -> list[float]:
     """Edges as dense as the square root of the values' density, which minimizes the mean distance within a bin."""
-    if len(values) <= bins:
-        return values[:-1].tolist()
-    shares = np.linspace(0, 1, bins * _QUANTILES_PER_BIN + 1)[1:-1]
-    quantiles = values[np.searchsorted(np.cumsum(counts) / counts.sum(), shares)]
-    progress = np.concatenate([[0], np.cumsum(np.sqrt(np.diff(quantiles)))])
-    edges = np.interp(np.linspace(0, progress[-1], bins + 1)[1:-1], progress, quantiles)
-    return np.unique(edges[np.isfinite(edges)]).tolist()
+    values = np.sign(levels) * np.expm1(np.abs(levels) / _LEVELS_PER_E_FOLD) * _LINEAR_BELOW
+    boundaries = (values[:-1] + values[1:]) / 2
+    if len(levels) <= bins:
+        return boundaries.tolist()
+    shares = np.sqrt(counts) * np.sqrt(np.gradient(values))
+    # A level can't be split, so a wild value far from all others must not claim more than one bin.
+    while shares.max() > 1.01 * shares.sum() / bins:
+        shares = np.minimum(shares, shares.sum() / bins)
+    last_levels = np.searchsorted(np.cumsum(shares), np.linspace(0, shares.sum(), bins + 1)[1:-1])
+    return np.unique(boundaries.take(last_levels, mode="clip")).tolist()
 
 
 class ForestModel(PipelineModel):

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.cuts import ascending, place, with_range_number
+from pricetide.operators.segments import split_series
 from pricetide.operators.series import Series
 from pricetide.operators.skew import partition_budget
 
@@ -33,6 +34,12 @@ def last_rows(frame: DataFrame, groups: Sequence[str], columns: Sequence[str], s
     return frame.groupBy(*groups).agg(last.alias("_last")).select(*groups, "_last.*")
 
 
+def last_per_day(frame: DataFrame, series: Series) -> DataFrame:
+    """The last row of every key and day. Unless a series had to be cut, a window by key then needs no new shuffle."""
+    segments = split_series(frame, series, after=1)
+    return segments.finish(segments.last_per_time(segments.rows))
+
+
 def largest_first(measure: Column) -> Column:
     """Descending by the measure at 9 decimals, so that noise in the last bits breaks no tie."""
     return F.round(measure, 9).desc()

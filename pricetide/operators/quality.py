@@ -81,10 +81,13 @@ def quality_by_ticker(prices: DataFrame) -> DataFrame:
 
 def history_gaps(prices: DataFrame, longer_than_days: int = 5) -> DataFrame:
     """The holes between a ticker's days with a complete bar: `date`, `next_date` and `gap_days`."""
-    days = DAILY.rows_of(prices).where(is_complete()).select("name", "date").distinct()
-    # With one row per day, the calendar bounds a ticker's window.
+    # No gap fits inside a span this short, so its first and last day stand for all its rows. With one row per span,
+    # the calendar bounds a ticker's window.
+    span = F.floor(F.unix_date("date") / (longer_than_days + 1))
+    spans = DAILY.rows_of(prices).where(is_complete()).groupBy("name", span).agg(*time_range())
+    next_date = F.lead("date_min").over(Window.partitionBy("name").orderBy("date_min"))
     return (
-        days.withColumn("next_date", F.lead("date").over(Window.partitionBy("name").orderBy("date")))
+        spans.select("name", F.col("date_max").alias("date"), next_date.alias("next_date"))
         .withColumn("gap_days", F.datediff("next_date", "date"))
         .where(F.col("gap_days") > longer_than_days)
     )

@@ -45,6 +45,12 @@ class Segments:
         """Drop the borrowed rows and the helper columns."""
         return self._own(rows).drop(SEGMENT, IS_CUT, BORROWED, _COPY)
 
+    def last_per_time(self, rows: DataFrame) -> DataFrame:
+        """Of the given rows that share a key and a time, keep the last. This reaches one such row ahead."""
+        time = F.col(self.series.time)
+        is_last = ~F.lead(time).over(self.window()).eqNullSafe(time)
+        return rows.withColumn("_is_last", is_last).where("_is_last").drop("_is_last")
+
     def with_position(self, rows: DataFrame, name: str = "position") -> DataFrame:
         """Add each row's rank, from 1, among the given rows of its series."""
         counted = self._with_earlier(rows, name, F.lit(1), F.sum, F.count("*"), _add)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.signals import SMA_PERIOD, in_uptrend, rsi_zone, simple_return
+from pricetide.functions.signals import SMA_PERIOD, in_uptrend, is_complete, rsi_zone, simple_return
+from pricetide.operators.cuts import Reach
 from pricetide.operators.indicators import enrich, indicators_over, labelled_rows, lookback, with_indicators
-from pricetide.operators.ordering import largest_first, last_rows, top_per_group
+from pricetide.operators.ordering import largest_first, last_per_day, last_rows, top_per_group
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
 from pricetide.sources.scratch import materialize_measured
@@ -88,7 +89,9 @@ def zone_runs(prices: DataFrame, series: Series = DAILY) -> DataFrame:
 
 def breadth_by_day(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     """For each day, how many tickers are in an uptrend, overbought or oversold, by their last complete row."""
-    closing = last_rows(enrich(prices, series), [series.key, series.time], [series.value, "sma", "rsi"], series)
+    segments = split_series(series.rows_of(prices), series, before=lookback(), after=Reach(1, is_complete()))
+    complete = indicators_over(segments.rows, segments.window(), series.value).where(is_complete())
+    closing = segments.finish(segments.last_per_time(complete))
     uptrends = F.count_if(in_uptrend(series.value))
     return (
         with_zone(closing)
@@ -146,7 +149,7 @@ def trend_following(prices: DataFrame, series: Series = DAILY) -> DataFrame:
 def top_movers(prices: DataFrame, count: int = 10, series: Series = DAILY) -> DataFrame:
     """Each day's biggest gainers (`side` 'gain') and losers ('loss') by `daily_return`, ties going by name."""
     close, change = F.col(series.value), F.col("daily_return")
-    closes = last_rows(series.rows_of(prices).where(close > 0), [series.key, series.time], [series.value], series)
+    closes = last_per_day(series.rows_of(prices).where(close > 0), series)
     # With one row per day, the calendar bounds a ticker's window.
     previous = F.lag(close).over(Window.partitionBy(series.key).orderBy(series.time))
     moves = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.indicators import indicators_over, lookback
-from pricetide.operators.ordering import last_rows, top_per_group
+from pricetide.operators.ordering import last_per_day, last_rows, top_per_group
 from pricetide.operators.series import DAILY, MERGED, Series
 from pricetide.operators.skew import stage_for_join
 from pricetide.schemas import BAR_COLUMNS
@@ -21,7 +21,7 @@ _VERSION_TYPE = "struct<published_at:timestamp_ntz,update_id:bigint>"
 
 def original_days(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     """The merged table before any update: the last delivered row of every ticker and day."""
-    days = last_rows(series.rows_of(prices), DAY_KEY, BAR_COLUMNS, series)
+    days = last_per_day(series.rows_of(prices), series).select(*DAY_KEY, *BAR_COLUMNS)
     return days.withColumn("version", F.lit(None).cast(_VERSION_TYPE))
 
 

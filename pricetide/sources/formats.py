@@ -6,7 +6,7 @@ Files from outside, which may hold anything, go through `pricetide.sources.deliv
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with the spaces around a value kept. Spark's defaults escape with a backslash and trim on write.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Python's spellings of the non-finite numbers. Java's are understood in any case.
+_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
 def is_parquet(location: str) -> bool:
@@ -37,8 +39,9 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multi_line:
     can't hold line breaks, and in return one large file is read by many tasks.
     """
 
-    def reader():
-        return spark.read.options(**_CSV_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    def reader() -> DataFrameReader:
+        strict = spark.read.options(enforceSchema=False, mode="FAILFAST")
+        return strict.options(**_CSV_DIALECT, **_NON_FINITE, multiLine=multi_line)
 
     header = reader().csv(location).columns
     missing = [name for name in schema.names if name not in header]

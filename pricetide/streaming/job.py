@@ -4,6 +4,7 @@ After a stop, Spark replays the unfinished micro-batch under the same number. Th
 `pricetide.sources.batched` skip a number that they already hold, so no row is lost or doubled.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricetide.sources.files import child
 from pricetide.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 _QUERY_DEFAULTS = {
     # State grows with the feed, so it belongs on the executors' disks rather than on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -71,6 +74,7 @@ class StreamJob(ABC):
             with scratch_scope():
                 # A stateful plan must run exactly once and in full, whatever `apply` does with the rows.
                 self.apply(rows if prepared is stream else materialize(rows), batch)
+            log.info("Stored micro-batch %d in %s.", batch, self.output)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(handle).trigger(**trigger)

@@ -95,6 +95,11 @@ def test_indicators_take_one_shuffle_and_stay_in_the_jvm(plan_of, request, name,
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["market_breadth", "daily_top_movers"])
+def test_a_market_wide_view_shuffles_once_by_ticker_and_once_by_day(plan_of, name):
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(name)) == ["date", "name"]
+
+
 def test_a_ticker_filter_reaches_the_scan(plan_of):
     assert "EqualTo(name,QUZOXA)" in plan_of("ticker_history")
 

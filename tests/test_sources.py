@@ -67,8 +67,8 @@ def test_every_file_of_a_delivery_binds_by_its_own_header(spark, tmp_path):
 
 def test_the_plain_reader_binds_by_header_name(spark, tmp_path):
     path = tmp_path / "prices.csv"
-    path.write_text("name,volume,note,close,low,high,open,date\nB,5,x,NaN,3,2,1,2024-01-02\n")
-    assert rows_of(read_csv(spark, str(path), PRICES, multi_line=False)) == [(DAY, 1, 2, 3, None, 5, "B")]
+    path.write_text("name,volume,note,close,low,high,open,date\nB,5,x,NaN,-inf,nan,1,2024-01-02\n")
+    assert rows_of(read_csv(spark, str(path), PRICES, multi_line=False)) == [(DAY, 1, None, None, None, 5, "B")]
     path.write_text("date,name\n2024-01-02,B\n")
     with pytest.raises(ValueError, match="lacks the columns open"):
         read_csv(spark, str(path), PRICES)
