@@ -12,6 +12,7 @@ from pricetide.jobs.end_to_end import prices_to_report
 from pricetide.jobs.enrich import enrich_delivery
 from pricetide.jobs.forecast import score_delivery, train_on_delivery
 from pricetide.jobs.storage_benchmark import SCALES, benchmark_storage
+from pricetide.jobs.stores import apply_updates
 from pricetide.plans.catalog import all_queries
 from pricetide.schemas import TABLES
 from pricetide.session import build_session
@@ -102,6 +103,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("forecast", train_on_delivery, "train, save and apply the next-close models", **delivery)
     command("score", score_delivery, "apply saved models to a delivery", models="the saved models", **delivery)
     command("run-all", prices_to_report, "enrich, train, score and report", source="daily prices", output=_OUTPUT)
+    merged = {"prices": "the daily prices to start from", "updates": "new days and corrections", "output": _OUTPUT}
+    command("update", apply_updates, "merge updates into stored prices and indicators", **merged)
 
     storage = command("storage-benchmark", benchmark_storage, "compare CSV with the Parquet codecs", **delivery)
     storage.add_argument("--scales", type=int, nargs="+", default=SCALES, help="sizes, in copies of the delivery")

@@ -1,5 +1,7 @@
 """Stored daily tables that take new days and corrections without being rewritten."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,12 @@ from pricetide.functions.signals import is_complete
 from pricetide.operators.indicators import with_indicators
 from pricetide.operators.series import MERGED
 from pricetide.operators.updates import DAY_KEY, indicator_changes, original_days, price_changes
-from pricetide.schemas import BAR_COLUMNS, FEATURES
+from pricetide.schemas import BAR_COLUMNS, FEATURES, TABLES
 from pricetide.sources.batched import KeyedTable
+from pricetide.sources.files import child
+from pricetide.sources.formats import read_stored
+
+log = logging.getLogger(__name__)
 
 
 class PriceStore:
@@ -51,3 +57,17 @@ class IndicatorStore:
     def enriched(self) -> DataFrame:
         """The complete rows."""
         return self.read().where(is_complete())
+
+
+def apply_updates(spark: SparkSession, prices: str, updates: str, output: str) -> None:
+    """Merge a table of updates into the stores `prices` and `indicators`, which the first run creates."""
+    original = read_stored(spark, prices, TABLES["daily_prices"])
+    changes = read_stored(spark, updates, TABLES["price_updates"])
+
+    price_store = PriceStore(spark, child(output, "prices"))
+    price_store.create(original)
+    price_store.merge(changes)
+
+    indicator_store = IndicatorStore(spark, child(output, "indicators"))
+    indicator_store.create(original)
+    log.info("The updates reached %d rows of indicators.", indicator_store.refresh(changes).count())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.signals import SMA_PERIOD, in_uptrend, is_complete, rsi_zone, simple_return
@@ -43,13 +43,10 @@ def crossovers(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     )
 
 
-def zone_entries(prices: DataFrame, series: Series = DAILY) -> DataFrame:
-    """The rows on which a ticker becomes overbought or oversold. A series' first row has no zone to come from."""
-    segments = split_series(series.rows_of(prices), series, before=lookback() + 1)
-    window = segments.window()
-    zoned = with_zone(indicators_over(segments.rows, window, series.value))
+def zone_entries_over(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Add the indicators, the `zone`, and whether the row `enters` an extreme one. A series' first row never does."""
     enters = (F.col("zone") != "neutral") & (F.col("zone") != F.lag("zone").over(window))
-    return segments.finish(zoned.withColumn("_enters", enters)).where("_enters").drop("_enters")
+    return with_zone(indicators_over(rows, window)).withColumn("enters", F.coalesce(enters, F.lit(False)))
 
 
 def _runs(prices: DataFrame, series: Series, state: Column, *measures: Column) -> DataFrame:

@@ -169,9 +169,13 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features, ranked by their share of the variance that the forest's splits remove."""
+    """The features, ranked by their share of the variance that the forest's splits remove.
+
+    Each comes with its number of bins, since the forest can rely on a feature only as finely as it sees it.
+    """
+    forest = BinnedForest()
     training = training_side(_examples(spark, data_dir))
-    shares = {} if training.isEmpty() else BinnedForest().fit(training).feature_importances()
+    shares = {} if training.isEmpty() else forest.fit(training).feature_importances()
     ranked = enumerate(sorted(shares, key=shares.get, reverse=True), start=1)
-    records = [(name, position, shares[name]) for position, name in ranked]
-    return small_table(spark, records, "feature string, position int, importance double")
+    records = [(name, position, shares[name], forest.settings.bins[name]) for position, name in ranked]
+    return small_table(spark, records, "feature string, position int, importance double, bins int")

@@ -17,8 +17,9 @@ from pricetide.functions.totals import price_totals
 from pricetide.operators.bars import BAR_MEASURES, as_partial_bars, merge_bars
 from pricetide.operators.indicators import indicators_over, lookback
 from pricetide.operators.ordering import top_per_group
+from pricetide.operators.segments import split_series
 from pricetide.operators.series import INTRADAY
-from pricetide.operators.signals import zone_entries
+from pricetide.operators.signals import zone_entries_over
 from pricetide.sources.batched import AppendTable, KeyedTable
 from pricetide.sources.files import child
 from pricetide.sources.scratch import materialize, materialize_measured
@@ -176,13 +177,19 @@ class RsiAlerts(StreamJob):
     def _advance(self, bars: DataFrame, is_due: Column, step: int) -> None:
         if (previous := self.held.last_batch(before=step)) >= 0:
             bars = bars.unionByName(self.held.read([previous]))
-        settled = F.col("settled")
-        self.alerts.append(zone_entries(bars, INTRADAY).where(is_due & ~settled).drop("close", "sma", "settled"), step)
-
-        # The next bar is compared with the last settled one, whose RSI takes one more close than it has changes.
-        bars = bars.withColumn("settled", settled | is_due).distinct()
-        history = _last_bars(bars.where(settled), RSI_PERIOD + 1).drop("position")
-        self.held.append(bars.where(~settled).unionByName(history), step)
+        # A bar is compared with the one before it, whose RSI takes one more close than it has changes.
+        history = RSI_PERIOD + 1
+        segments = split_series(bars, INTRADAY, before=history, after=history)
+        settles = F.col("settled") | is_due
+        verdicts = {
+            "alerts": F.col("enters") & is_due & ~F.col("settled"),
+            "is_held": ~(settles & F.lead(settles, history, False).over(segments.window())),
+            "settles": settles,
+        }
+        judged = segments.finish(zone_entries_over(segments.rows, segments.window()).withColumns(verdicts))
+        kept = materialize(judged.where("alerts OR is_held").select(*_CLOSES, "rsi", "zone", *verdicts))
+        self.alerts.append(kept.where("alerts").select("bar_id", "name", "ts", "rsi", "zone"), step)
+        self.held.append(kept.where("is_held").select(*_CLOSES, F.col("settles").alias("settled")), step)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select("bar_id", "name", "ts", "rsi", "zone")
+        return self.alerts.read()

@@ -10,10 +10,11 @@ from pricetide.cli import main
 from pricetide.jobs.dashboard import MissingPredictionsError, publish_dashboard
 from pricetide.jobs.end_to_end import prices_to_report
 from pricetide.jobs.forecast import score_delivery, train_on_delivery
+from pricetide.jobs.stores import IndicatorStore, PriceStore
 from pricetide.ml.forest import BinnedForest, ForestSettings
 from pricetide.ml.linear import LeastSquares
 from pricetide.plans.deliveries import ENRICH_PRICES_JOB_SQL
-from pricetide.plans.prices import TICKER_SUMMARY_SQL
+from pricetide.plans.prices import PRICE_UPSERT_SQL, TICKER_SUMMARY_SQL
 from tests import brute_force
 from tests.awkward_market import HOT, write_csv_files
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_marking, write_table
@@ -127,3 +128,15 @@ def test_the_command_line_runs_jobs_and_queries(awkward_dir, delivery, tmp_path,
     nowhere = str(tmp_path / "nowhere.csv")
     with pytest.raises(SystemExit, match="no predictions"):
         main(["dashboard", "--predictions", nowhere, "--enriched", nowhere, "--output", str(tmp_path)])
+
+
+def test_the_command_line_merges_updates_and_runs_streams(spark, awkward_dir, tmp_path):
+    prices, updates = (f"{awkward_dir}/{name}.parquet" for name in ("daily_prices", "price_updates"))
+    main(["update", "--prices", prices, "--updates", updates, "--output", str(tmp_path / "batch")])
+    assert_same_rows(PriceStore(spark, str(tmp_path / "batch/prices")).read(), run_sql(awkward_dir, PRICE_UPSERT_SQL))
+
+    stream = ["stream", "enriched-upsert", "--source", f"{updates}*", "--output", str(tmp_path / "stream")]
+    with pytest.raises(SystemExit, match="needs --prices"):
+        main(stream)
+    main([*stream, "--prices", prices, "--flush"])
+    assert_same_rows(*(IndicatorStore(spark, str(tmp_path / run / "indicators")).read() for run in ("batch", "stream")))

@@ -1,12 +1,16 @@
 """CSV files from outside, hand-overs between jobs, and scratch space."""
 
+import re
 from datetime import date
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from pricetide.functions.csv_fields import parse_decimal, parse_integer
 from pricetide.schemas import PRICES
 from pricetide.sources.deliveries import judge_lines, read_delivery
 from pricetide.sources.formats import publish, read_csv, read_optional, stored_bytes
@@ -47,6 +51,18 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     ]
 
 
+def test_numbers_follow_the_plain_grammar_for_every_short_text(spark):
+    texts = ["".join(characters) for length in range(6) for characters in product("01+-.e d", repeat=length)]
+    integer, decimal = re.compile(r" *[+-]?\d+ *"), re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    expected = [
+        (text, int(text) if integer.fullmatch(text) else None, float(text) if decimal.fullmatch(text) else None)
+        for text in texts
+    ]
+    text = F.col("text")
+    parsed = small_table(spark, zip(texts), "text string").select(text, parse_integer(text), parse_decimal(text))
+    assert rows_of(parsed) == expected
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {"a.csv": [f"a{number}\r" if number % 7 else "" for number in range(3000)], "b.csv": ["b1", "b2"]}
     for name, texts in files.items():
