@@ -50,7 +50,8 @@ def publish_dashboard(
 
     def chart(rows: DataFrame, *lines: str) -> DataFrame:
         columns = ["name", "date", *lines]
-        return null_non_finite(rows.where(shown).select(*columns)).orderBy(*ascending(columns))
+        # The last sort key lets even a mass of equal points spread over several tasks.
+        return null_non_finite(rows.where(shown).select(*columns)).orderBy(*ascending(columns), F.spark_partition_id())
 
     cards = publish(headline_cards(forecasts, indicators.where(shown)).where(shown), child(output, CARDS), "tickers")
     charted = lookup(indicators, cards.select("name"), "name", "left_semi")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from pricetide.ml.solver import symmetric
 
+# The origin only protects digits and changes no result, so the median of any few rows will do.
+_ROWS_FOR_ORIGIN = 49
+
 
 def moment_table(rows: DataFrame, groups: Sequence[str], origins: Mapping[str, Column]) -> DataFrame:
     """Per group, the `rows`, `means`, `lows`, `highs` and `covariances` (upper triangle) of some non-null columns.
@@ -96,13 +99,13 @@ class Moments:
 
 
 def _collect_moments(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> list[Row]:
-    any_row = rows.select(*columns).first() or [0] * len(columns)
-    origins = {name: F.lit(float(value)) for name, value in zip(columns, any_row, strict=True)}
+    typical = np.median(np.array(rows.select(*columns).take(_ROWS_FOR_ORIGIN) or [[0] * len(columns)], float), axis=0)
+    origins = {name: F.lit(value) for name, value in zip(columns, typical.tolist(), strict=True)}
     return moment_table(rows, groups, origins).collect()
 
 
 def measure(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of all rows. One row is fetched beforehand, so store a costly input first."""
+    """The moments of all rows. A few are fetched beforehand, so store a costly input first."""
     return Moments.from_row(columns, _collect_moments(rows, [], columns)[0])
 
 

@@ -15,8 +15,15 @@ from pricetide.sources.files import check_replaceable, exists
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 quoting, with the spaces around a value kept. Spark's defaults escape with a backslash and trim on write.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting that keeps every character. Spark's defaults escape with a backslash, trim spaces on write, and
+# drop NUL characters inside quotes.
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # Python's spellings of the non-finite numbers. Java's are understood in any case.
 _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 

@@ -37,7 +37,8 @@ def _deadline() -> Column:
 
 def _micros(wall_clock: Column) -> Column:
     """A zoneless timestamp as a number, untouched by the session's time zone and its daylight-saving gaps."""
-    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), wall_clock)
+    seconds = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def _without_nearby_copies(bars: DataFrame) -> DataFrame:

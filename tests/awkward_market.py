@@ -170,7 +170,7 @@ def storage_trials(rng: random.Random) -> list[dict]:
             "elapsed_us": _dirty(rng, rng.randrange(-1, 7) * 500, share=0.3),
         }
         for run in range(12)
-        for scale in ("1x", "10x")
+        for scale in ("1x", "10x", "")
         for file_format, codec in rng.sample(variants, 5)
         for phase in ("write", "read", "read")
     ]

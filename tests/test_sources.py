@@ -93,6 +93,7 @@ def test_the_plain_reader_binds_by_header_name(spark, tmp_path):
 @pytest.mark.parametrize("name", ["prices.csv", "prices.parquet"])
 def test_a_published_table_comes_back_unchanged_and_replaces_the_earlier_one(spark, tmp_path, name):
     names = [" a ", " ", "NA", "null", '"', '""', 'a\\"b\\', "a,b", "#a", "a\nb", "a\r\nb", "a\rb", "\ta\t", "x" * 9000]
+    names += map("".join, product('a", \\\n\r\0', repeat=3))
     rows = [(date(1, 1, 1), 0.1 + 0.2, 5e-324, -1.7976931348623157e308, None, -(2**63), text) for text in names]
     rows += [(date(9999, 12, 31), 1.0, 1.0, 1.0, 1.0, 1, "name"), (None,) * 7]
     publish(small_table(spark, rows[:1], PRICES.toDDL()), str(tmp_path / name))

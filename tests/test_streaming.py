@@ -1,7 +1,7 @@
 """Each streaming job gives the batch result, over several micro-batches, restarts and a stop in mid-batch."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +21,15 @@ from pricetide.streaming.monitoring import ForecastErrors
 from pricetide.streaming.updates import EnrichedUpsert, LiveForecasts
 from tests import brute_force
 from tests.awkward_market import FIRST_BAR, write_csv_files
-from tests.support import as_arrow, assert_matches_sql, assert_same_rows, rows_of, run_sql, stop_before_marking
+from tests.support import (
+    as_arrow,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    settings,
+    stop_before_marking,
+)
 
 
 def thirds(records: list[dict], shuffle: bool = False) -> list[list[dict]]:
@@ -75,6 +83,14 @@ def test_hourly_bars(deliver, feed_in_order, awkward_dir):
     assert_matches_sql(job.late.read().select("bar_id"), awkward_dir, late)
 
 
+def test_no_bar_is_lost_in_an_hour_that_the_session_time_zone_skips(spark, deliver):
+    moments = [datetime(2024, 3, 10, hour, minute) for hour, minute in ((2, 55), (3, 0), (3, 5))]
+    parts = [[{"bar_id": at, "name": "A", "ts": ts, "published_at": ts}] for at, ts in enumerate(moments)]
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        hours = deliver(HourlyBars, "intraday_prices", parts, None).result().select("hour_start", "bar_count")
+        assert_same_rows(hours, [(datetime(2024, 3, 10, 2), 1), (datetime(2024, 3, 10, 3), 2)])
+
+
 def test_rsi_alerts(deliver, feed_in_order, awkward_dir):
     job = deliver(RsiAlerts, "intraday_prices", feed_in_order, "held")
     job.flush()
