@@ -53,6 +53,10 @@ def words_in(text: Column, separators: str = WHITE_SPACE) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{separators}]+"), "")
 
 
+def has_words(text: Column) -> Column:
+    return F.coalesce(text.rlike(f"[^{WHITE_SPACE}]"), F.lit(False))
+
+
 def positions(count: Column) -> Column:
     """The numbers from 0 to `count - 1`, or none."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))

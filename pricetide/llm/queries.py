@@ -8,10 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm import bpe
+from pricetide.llm.bottom_k import Similarity
+from pricetide.llm.columns import words_in
+from pricetide.llm.cotraining import with_quality_scores
 from pricetide.llm.decontamination import contamination
 from pricetide.llm.html_text import extract_main_text
+from pricetide.llm.language_model import LanguageModel
+from pricetide.llm.near_duplicates import near_duplicate_groups
 from pricetide.llm.pieces import tokenizer_file
+from pricetide.llm.quality_rules import with_quality_verdict
+from pricetide.llm.substrings import with_repeats_cut
 from pricetide.llm.token_counts import with_token_counts
+from pricetide.operators.skew import stage_for_join
 from pricetide.sources.tables import table_path
 
 BYTE_LEVEL_VOCABULARY = "byte_bpe_50k.json"
@@ -59,3 +67,40 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     return extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's repetition measures, and whether it reads like those labelled good and not toxic."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    good = read(spark, data_dir, "labels").where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
+    return with_quality_verdict(docs, docs.join(stage_for_join(good.select("doc_id")).rows, "doc_id", "left_semi")).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by 80% of their four-word shingles."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=80))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words or more, with a digest of those that stay."""
+    cleaned = with_repeats_cut(read(spark, data_dir, "documents").select("doc_id", "text"), min_words=35)
+    return cleaned.withColumn("kept", words_in(F.col("text"))).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        _digest(F.col("kept"), " ").alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chances of being good and of being toxic, by both co-trained views and by each."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang", "n_chars")
+    return with_quality_scores(docs, read(spark, data_dir, "labels")).drop(*docs.columns[1:])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of four fifths of the corpus."""
+    docs = read(spark, data_dir, "documents")
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    scores = LanguageModel.train(docs.where(~is_held_out)).score(docs)
+    return scores.select("doc_id", is_held_out.alias("held_out"), *scores.columns[1:])

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from pricetide.llm.arrays import chain_hashes, list_sums, offsets_of, ranges
+from pricetide.llm.arrays import chain_hashes, list_sums, offsets_of, ranges, string_bytes
 
 
 def fingerprints(strings: pa.Array) -> np.ndarray:
@@ -16,6 +16,15 @@ def fingerprints(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(strings))
 
 
+def affix_hashes(strings: pa.Array, size: int, at_end: bool) -> np.ndarray:
+    """A hash of the first, or last, few bytes of each string."""
+    data, offsets = string_bytes(strings)
+    data, lengths = np.pad(data, (0, size)), np.minimum(np.diff(offsets), size)
+    starts = offsets[1:] - lengths if at_end else offsets[:-1]
+    packed = sum((data[starts + at] * (at < lengths)).astype(np.uint64) << 8 * at for at in range(size))
+    return chain_hashes(packed, np.uint64(1 + at_end))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of the `size` elements from each position on, for as many positions as have that many."""
     covered = 1
