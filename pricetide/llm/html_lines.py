@@ -161,6 +161,6 @@ class _LineParser(HTMLParser):
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The lines that have text, and the block elements, both in page order. Broken markup is read as far as it goes."""
     parser = _LineParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     return parser.lines, parser.blocks

@@ -81,19 +81,28 @@ class MaxEntModel:
                 result[some] += np.log(chances.take(truth) / sums)
         return result
 
+    def _step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        """Move each of one feature's weight rows along the sum of its tokens' gradients."""
+        within_table = rows & (1 << self.shape.row_bits) - 1
+        order = np.argsort(within_table.astype(np.min_scalar_type(within_table.max())), kind="stable")
+        last = np.flatnonzero(np.diff(rows.take(order), append=-1))
+        touched, hits = rows.take(order.take(last)), np.diff(last, prepend=-1)
+        # Read as complex numbers, the running sums advance two columns at a time.
+        running = gradients.take(order, axis=0).view(np.complex64)
+        change = np.cumsum(running, axis=0, out=running).take(last, axis=0).view(np.float32)
+        change[1:] -= change[:-1].copy()
+        self.examples[touched] += hits
+        # A row's rate falls with its examples, and one batch can't move it further than one example could.
+        change /= (np.sqrt(self.examples.take(touched) + _WARM_UP_EXAMPLES) + hits).astype(np.float32)[:, None]
+        change += self.weights.take(touched, axis=0)
+        self.weights[touched] = change
+
     def learn(self, slots: np.ndarray, counts: np.ndarray) -> None:
-        """One pass of mini-batch gradient descent over all the tokens."""
+        """One pass of mini-batch gradient ascent on the log-likelihood of all the tokens."""
         rows, steps = self._rows(slots, counts), -(-len(slots) // _STEP_TOKENS)
-        # Two weights at a time, which halves the cost of the scattered additions.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(self.shape.width // 2)
         for step in range(steps):
-            for own_rows, chances, sums, truth in self._softmaxes(rows[:, :, step::steps], slots[step::steps]):
+            for own_rows, chances, sums, truth in self._softmaxes(rows[:, :, step::steps].copy(), slots[step::steps]):
                 chances /= -sums[:, None]
                 chances.ravel()[truth] += 1
-                hits = np.bincount(own_rows.ravel(), minlength=self.shape.rows)
-                self.examples += hits
-                for some in own_rows:
-                    # A row's rate falls with its examples, and one batch can't move it further than one example could.
-                    rates = 1 / (np.sqrt(self.examples[some] + _WARM_UP_EXAMPLES, dtype=np.float32) + hits[some])
-                    change = chances * rates.astype(np.float32)[:, None]
-                    np.add.at(pairs, (some[:, None] * len(columns) + columns).ravel(), change.view(np.complex64).ravel())
+                for feature_rows in own_rows:
+                    self._step(feature_rows, chances)

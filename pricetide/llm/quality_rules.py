@@ -14,7 +14,6 @@ from pricetide.llm.columns import has_words, let, positions, words_in
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-REPEAT_WINDOW = 5
 
 _SYMBOLS = "#*$%&|<>"
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -32,28 +31,32 @@ class RatioSettings:
     threshold: float = -0.25
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that the text has more than once."""
+def _joined(items: Column, distance: int) -> Column:
+    """The hash of each item together with the one `distance` places on, as far as there is one."""
+    count = F.greatest(F.size(items) - distance, F.lit(0))
+    return F.zip_with(F.slice(items, 1, count), F.slice(items, 1 + distance, count), lambda a, b: F.xxhash64(a, b))
+
 
-    def window(at: Column) -> Column:
-        return F.concat_ws(" ", *(words[at + step] for step in range(REPEAT_WINDOW)))
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a five-word window that the text has more than once."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (entry["words"] == F.get(ordered, at - 1)["words"]) | (entry["words"] == F.get(ordered, at + 1)["words"])
+    def repeated_starts(windows: Column, starts: Column) -> Column:
+        def has_twin(_: Column, at: Column) -> Column:
+            return (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.sort_array(F.filter(starts, has_twin))
 
     def covered(starts: Column) -> Column:
-        reach = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
+        reach = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(5)))
         return F.aggregate(reach, F.lit(0), lambda total, more: total + more)
 
     def count(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: F.struct(text.alias("words"), at.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+        ordered = F.sort_array(F.arrays_zip(windows.alias("hash"), positions(F.size(windows)).alias("start")))
+        starts = let(ordered, lambda pairs: let(pairs["hash"], lambda hashes: repeated_starts(hashes, pairs["start"])))
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(starts, covered)).otherwise(0)
 
-    return let(F.transform(positions(F.size(words) - REPEAT_WINDOW + 1), window), count)
+    four_words = let(_joined(words, 1), lambda two_words: _joined(two_words, 2))
+    return let(let(four_words, lambda hashes: _joined(hashes, 1)), count)
 
 
 def text_measures(text: Column) -> Column:
@@ -74,12 +77,17 @@ def text_measures(text: Column) -> Column:
     return let(words_in(text), measures)
 
 
-def _ngram_hashes(text: Column) -> Column:
-    def with_pairs(single: Column) -> Column:
-        return F.concat(single, F.transform(F.slice(single, 2, F.size(single)), lambda last, at: F.hash(single[at], last)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+
 
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), with_pairs)
+def _followers(tokens: Column) -> Column:
+    """The token after each one. That after the last is empty."""
+    return F.slice(F.array_append(tokens, ""), 2, F.size(tokens))
+
+
+def _buckets(token: Column, follower: Column, buckets: int) -> list[Column]:
+    return [F.pmod(F.hash(*ngram), F.lit(buckets)) for ngram in ([token], [token, follower])]
 
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, settings: RatioSettings = RatioSettings()) -> list[float]:
@@ -89,9 +97,11 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, settings: RatioSettings =
     same share of smoothing, so a bucket without evidence has the ratio 1. So have all if either side has no n-grams.
     """
     texts = trusted.select("text", F.lit(1).alias("is_trusted")).union(raw.select("text", F.lit(0)))
-    # An outer explode, because Spark would compute the hashes a second time to filter for an inner one.
-    ngrams = texts.select("is_trusted", F.explode_outer(_ngram_hashes(F.col("text"))).alias("hash"))
-    seen = ngrams.groupBy(F.pmod("hash", F.lit(settings.buckets)).alias("bucket")).agg(
+    split = texts.select("is_trusted", _tokens(F.col("text")).alias("token"))
+    # An outer explode, because Spark would compute the tokens a second time to filter for an inner one.
+    pairs = split.select("is_trusted", F.inline_outer(F.arrays_zip("token", _followers(F.col("token")).alias("next"))))
+    buckets = F.explode_outer(F.array(*_buckets(F.col("token"), F.col("next"), settings.buckets))).alias("bucket")
+    seen = pairs.where(F.col("token").isNotNull()).select("is_trusted", buckets).groupBy("bucket").agg(
         F.sum("is_trusted").alias("trusted"), F.sum(1 - F.col("is_trusted")).alias("raw")
     )
     every_bucket = raw.sparkSession.range(settings.buckets).withColumnRenamed("id", "bucket")
@@ -112,11 +122,15 @@ def mean_log_ratio(text: Column, log_ratios: list[float]) -> Column:
     # Parsed once, when the plan is optimised. A list literal would cost a call into the JVM per element.
     table = F.split(F.lit(" ".join(map(repr, log_ratios))), " ").cast("array<double>")
 
-    def mean(hashes: Column) -> Column:
-        total = F.aggregate(hashes, F.lit(0.0), lambda so_far, one: so_far + table[F.pmod(one, F.lit(len(log_ratios)))])
-        return F.try_divide(total, F.size(hashes))
+    def of_both(token: Column, follower: Column) -> Column:
+        single, pair = _buckets(token, follower, len(log_ratios))
+        return table[single] + table[pair]
+
+    def mean(tokens: Column) -> Column:
+        total = F.aggregate(F.zip_with(tokens, _followers(tokens), of_both), F.lit(0.0), lambda so_far, more: so_far + more)
+        return F.try_divide(total, 2 * F.size(tokens))
 
-    return let(_ngram_hashes(text), mean)
+    return let(_tokens(text), mean)
 
 
 def with_quality_verdict(docs: DataFrame, trusted: DataFrame, settings: RatioSettings = RatioSettings()) -> DataFrame:
