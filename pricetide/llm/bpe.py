@@ -68,14 +68,17 @@ class _Encoder:
         labels = {token: compiled["spellings"][token] for token in compiled["on_arcs"]}
         self._automaton = Automaton(compiled["tables"], labels)
         self._special = compiled["special"]
+        self._has_special_words = any(map(str.isalpha, self._special))
         longest_first = sorted(self._special, key=len, reverse=True)
         self._split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._packed_ids = PieceCache(lambda pieces: map(self._encode_piece, pieces))
 
     def _encode_piece(self, piece: bytes) -> bytes:
-        ids = []
-        for part in self._split_special(piece.decode(errors="replace")):
+        text, ids = piece.decode(errors="replace"), []
+        if text.removeprefix(" ").isalpha() and not self._has_special_words:
+            return array("i", self._automaton.path(piece)).tobytes()
+        for part in self._split_special(text):
             if part in self._special:
                 ids.append(self._special[part])
             else:
@@ -84,7 +87,7 @@ class _Encoder:
         return array("i", ids).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        pieces = cut_safely(texts, special_strings=self._special)
+        pieces = cut_safely(texts, self._special)
         packed = pa.array(self._packed_ids.results(pieces.distinct), pa.large_binary())
         data, offsets = string_bytes(packed.take(pieces.codes))
         return list_array(data.view(np.int32), offsets[pieces.offsets] // _ID_BYTES)

@@ -1,11 +1,12 @@
 """Cutting texts where no token can span the cut, so that each distinct piece is tokenized only once.
 
 A cut is safe before a lone ASCII white-space character between two other characters: byte-level, word-level and
-SentencePiece vocabularies all start a new word there, whatever stands on either side.
+SentencePiece vocabularies all start a new word there, whatever stands on either side. The first two kinds also start
+one at a full stop or comma after a letter.
 """
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
@@ -18,7 +19,9 @@ Result = TypeVar("Result")
 # One character for each pair of leading UTF-8 bytes that white space beyond ASCII has.
 _WIDE_SPACES = "\u0085    　"
 # SentencePiece reads this character as a space.
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
+_MARKS = ".,"
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,13 +37,17 @@ class Pieces(NamedTuple):
     offsets: np.ndarray
 
 
-def cut_safely(texts: pa.Array, separators: bytes = b" \n", special_strings: Iterable[str] = ()) -> Pieces:
-    """Cut before the separators wherever that is safe. Null is empty, and an empty text has no pieces.
+def _inner_positions(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([data[1:-2] == ord(character) for character in characters])) + 1
 
-    No cut is made before what could be a special string, since those are found before white space is.
+
+def cut_safely(texts: pa.Array, special_strings: Collection[str] = (), spaces_only: bool = False) -> Pieces:
+    """Cut the texts wherever that is safe. Null is empty, and an empty text has no pieces.
+
+    Special strings are found before words are, so no cut is made inside one, or at white space that could precede one.
     """
     data, text_offsets = string_bytes(texts)
-    at = np.flatnonzero(np.logical_or.reduce([data[1:-2] == byte for byte in separators])) + 1
+    at = _inner_positions(data, " " if spaces_only else " \n")
     before, after, next_two = data[at - 1], data[at + 1], data[at + 1].astype(np.uint16) << 8 | data[at + 2]
     unsafe = np.zeros(2**16, bool)
     unsafe[[int.from_bytes(text.encode()[:2]) for text in (*_WIDE_SPACES, *special_strings)]] = True
@@ -48,6 +55,9 @@ def cut_safely(texts: pa.Array, separators: bytes = b" \n", special_strings: Ite
 
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[at[is_safe]] = is_edge[text_offsets] = True
+    if marks := "" if spaces_only else "".join(set(_MARKS).difference(*special_strings)):
+        at = _inner_positions(data, marks)
+        is_edge[at[_IS_LETTER[data[at - 1]]]] = True
     edges = np.flatnonzero(is_edge)
     encoded = binary_array(data, edges).dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()

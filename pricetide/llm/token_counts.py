@@ -37,7 +37,7 @@ def _load_tokenizers(model: bytes) -> tuple[Cutter, Counter, int]:
     def count(texts: list[str]) -> list[int]:
         return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
-    return lambda texts: cut_safely(texts, b" \n", special), count, count([_PROBE])[0]
+    return lambda texts: cut_safely(texts, special), count, count([_PROBE])[0]
 
 
 def _load_sentencepiece(model: bytes) -> tuple[Cutter, Counter, int]:
@@ -45,7 +45,8 @@ def _load_sentencepiece(model: bytes) -> tuple[Cutter, Counter, int]:
     processor = SentencePieceProcessor(model_proto=model)
 
     def cut(texts: pa.Array) -> Pieces:
-        return cut_safely(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")), b" ")
+        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        return cut_safely(spaced, spaces_only=True)
 
     def count(texts: list[str]) -> list[int]:
         return list(map(len, processor.encode([text[1:] for text in texts], num_threads=1)))
