@@ -7,7 +7,7 @@ pre-splits text into words, so that its Unicode tables decide what a letter is.
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pricetide.llm.arrays import BATCH_BYTES, binary_array, by_bytes, list_array, offsets_of, runs_within, string_bytes
@@ -28,6 +28,8 @@ _STAND_INS = {0x100 + at: byte for at, byte in enumerate(sorted(set(range(0x100)
 _BYTE_OF_CHARACTER = [_STAND_INS.get(code, code) for code in range(0x100 + len(_STAND_INS))]
 _ID_BYTES = 4
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _spelled_bytes(written: str) -> bytes:
     return written.translate(_BYTE_OF_CHARACTER).encode("latin-1")
@@ -101,10 +103,13 @@ def _emit_labels(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
     return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
-def _exchanged(frame: DataFrame, old: str, new: str, kind: DataType) -> tuple[list[str], StructType]:
-    """The names of the columns that pass through when `new` takes the place of `old`, and the resulting schema."""
-    passed = [field for field in frame.schema if field.name.lower() not in (old, new)]
-    return [field.name for field in passed], StructType([*passed, StructField(new, kind)])
+def _replace_column(frame: DataFrame, old: str, new: StructField, convert: Callable[[Batches], Batches]) -> DataFrame:
+    """Run `convert` on batches whose last column is `old`, to give batches whose last column is `new`."""
+    passed = {at: field for at, field in enumerate(frame.schema) if field.name.lower() not in (old, new.name)}
+    # The other columns travel under plain names, since theirs may repeat or hold dots.
+    plain = frame.select(*(frame[at].alias(f"_{at}") for at in passed), frame[old].alias(old))
+    converted = plain.mapInArrow(convert, StructType([*plain.schema[:-1], new]))
+    return converted.toDF(*(field.name for field in passed.values()), new.name)
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -114,15 +119,14 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     repeated or not, and other columns pass through unless they are named `ids`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_compile(Path(tokenizer_path).read_bytes()))
-    passed, schema = _exchanged(docs, "text", "ids", ArrayType(IntegerType()))
 
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_batches(batches: Batches) -> Batches:
         encoder = None
         for batch in by_bytes(batches):
             encoder = encoder or _Encoder(shared.value)
-            yield pa.record_batch([*map(batch.column, passed), encoder.encode(batch["text"])], schema.names)
+            yield batch.append_column("ids", encoder.encode(batch["text"])).drop_columns("text")
 
-    return docs.mapInArrow(encode_batches, schema)
+    return _replace_column(docs, "text", StructField("ids", ArrayType(IntegerType())), encode_batches)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -132,14 +136,13 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     U+FFFD. Other columns pass through unless they are named `text`.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(_compile(Path(tokenizer_path).read_bytes())["spellings"])
-    passed, schema = _exchanged(encoded, "ids", "text", StringType())
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode_batches(batches: Batches) -> Batches:
         spellings = pa.array(shared.value, pa.large_binary())
         for whole in batches:
             sizes = pc.list_value_length(whole["ids"]).fill_null(0).to_numpy()
             for start, stop in runs_within(sizes, BATCH_BYTES // _ID_BYTES):
                 batch = whole.slice(start, stop - start)
-                yield pa.record_batch([*map(batch.column, passed), _emit_labels(batch["ids"], spellings)], schema.names)
+                yield batch.append_column("text", _emit_labels(batch["ids"], spellings)).drop_columns("ids")
 
-    return encoded.mapInArrow(decode_batches, schema)
+    return _replace_column(encoded, "ids", StructField("text", StringType()), decode_batches)

@@ -18,8 +18,9 @@ _EXTENTS = (
     "replica string, file string, offset long, length long, sha256 string, is_record boolean, record_id string, "
     "target_uri string"
 )
-_GZIP_MAGIC, _VERSION, _BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + re.escape(_VERSION))
+_GZIP_MAGIC, _BLANK_LINE = b"\x1f\x8b\x08", b"\r\n\r\n"
+_VERSION_LINE = re.compile(rb"WARC/[0-9]\.[0-9]+\r\n")
+_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(rb"\r\n(content-length|warc-record-id|warc-target-uri):[ \t]*([^\r\n]*)", re.IGNORECASE)
 _MAX_HEADER_BYTES = 64 * 1024
 # Deflate expands at most about a thousandfold, so this also bounds what is inflated at once.
@@ -34,7 +35,8 @@ def _parse_header(start: bytes) -> tuple[Fields, int] | None:
     header, ended, _ = start.partition(_BLANK_LINE)
     fields = {name.lower(): value.decode(errors="replace").strip() for name, value in _FIELD.findall(header)}
     length = fields.get(b"content-length", "")
-    if not (ended and header.startswith(_VERSION) and re.fullmatch("[0-9]{1,18}", length)):
+    is_one_header = [line.start() for line in _VERSION_LINE.finditer(header)] == [0]
+    if not (ended and is_one_header and re.fullmatch("[0-9]{1,18}", length)):
         return None
     return fields, len(header) + int(length) + 2 * len(_BLANK_LINE)
 
