@@ -20,6 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from pricetide.llm.arrays import BATCH_BYTES, binary_array, by_bytes, list_array, offsets_of, runs_within, string_bytes
 from pricetide.llm.bpe_automaton import Automaton, compile_merges
+from pricetide.llm.columns import quoted
 from pricetide.llm.pieces import PieceCache, cut_safely
 
 # Byte-level files write the printable Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
@@ -105,11 +106,11 @@ def _emit_labels(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
 
 def _replace_column(frame: DataFrame, old: str, new: StructField, convert: Callable[[Batches], Batches]) -> DataFrame:
     """Run `convert` on batches whose last column is `old`, to give batches whose last column is `new`."""
-    passed = {at: field for at, field in enumerate(frame.schema) if field.name.lower() not in (old, new.name)}
-    # The other columns travel under plain names, since theirs may repeat or hold dots.
-    plain = frame.select(*(frame[at].alias(f"_{at}") for at in passed), frame[old].alias(old))
+    passed = [name for name in frame.columns if name.lower() not in (old, new.name)]
+    # The other columns travel under plain names, since Arrow functions can't take one with a dot.
+    plain = frame.select(*map(quoted, passed), old).toDF(*(f"_{at}" for at in range(len(passed))), old)
     converted = plain.mapInArrow(convert, StructType([*plain.schema[:-1], new]))
-    return converted.toDF(*(field.name for field in passed.values()), new.name)
+    return converted.toDF(*passed, new.name)
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -32,10 +32,11 @@ def replacing_text(docs: DataFrame, text: Column) -> list[Column]:
     if "n_chars" in docs.columns:
         length = let(text, lambda new: F.when(new != docs["text"], F.length(new)).otherwise(docs["n_chars"]))
         replaced["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
-    return [replaced[name].alias(name) if name in replaced else docs[_quoted(name)] for name in docs.columns]
+    return [replaced[name].alias(name) if name in replaced else docs[quoted(name)] for name in docs.columns]
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, dots and all."""
     return "`" + name.replace("`", "``") + "`"
 
 
