@@ -1,9 +1,12 @@
 """Named queries over a data folder with the tables `documents`, `labels`, `benchmark` and `pages`.
 
 Each applies one operator to a whole table. Where the operator returns texts or ids, the query reports their digests,
-by which two runs can be compared without moving the corpus.
+by which two runs can be compared without moving the corpus. Where plain SQL can state a result, a constant
+`<QUERY>_SQL` beside the query does so in DuckDB's dialect.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +60,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_NORMALISED_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents),
+    items AS (SELECT item_id, {_NORMALISED_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+    wanted AS (
+        SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
+        FROM items WHERE size > 0),
+    seen AS (
+        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)),
+    hits AS (
+        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS place
+        FROM seen JOIN wanted ON ahead[1] = run[1] AND ahead[:size] = run)
+    SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -92,6 +116,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = r"""
+    WITH words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)),
+    runs AS (
+        SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead AS size FROM words
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
+    judged AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+        FROM (SELECT doc_id, word, place, size = 35 AND count(*) OVER (PARTITION BY run) > 1 AS repeats FROM runs))
+    SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+    FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chances of being good and of being toxic, by both co-trained views and by each."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang", "n_chars")
