@@ -28,3 +28,8 @@ def is_test_row(test_percent: int = TEST_PERCENT, seed: int = SEED) -> Column:
 def fold_number(folds: int = 5, seed: int = SEED) -> Column:
     """The row's cross-validation fold, from 0. Of five folds, fold 0 is the default test set."""
     return F.floor(split_percentile(seed) * folds / 100).cast("int")
+
+
+def is_validation_row(seed: int = SEED) -> Column:
+    """True for a second fifth of the rows, on which settings are chosen without looking at the test rows."""
+    return fold_number(seed=seed) == 1

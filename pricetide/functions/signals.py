@@ -1,8 +1,9 @@
 """The definitions behind the indicators and the trading signals read from them."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,27 @@ RSI_EPSILON = 1e-10
 UPTREND_MARGIN = 1e-7
 
 
+class Periods(NamedTuple):
+    """The window lengths of both indicators, in rows."""
+
+    sma: int = SMA_PERIOD
+    rsi: int = RSI_PERIOD
+
+
+Tickers = str | Sequence[str] | None
+
+
+def ticker_names(tickers: Tickers) -> list[str] | None:
+    if tickers is None:
+        return None
+    return [tickers] if isinstance(tickers, str) else list(tickers)
+
+
+def is_among(tickers: Tickers) -> Column:
+    """True for the rows of a ticker or a list of tickers, or for all rows if none is given. Scans can apply it."""
+    return F.lit(True) if tickers is None else F.col("name").isin(ticker_names(tickers))
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """True where none of the columns is null."""
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))

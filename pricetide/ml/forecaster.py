@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pricetide.functions.holdout import is_test_row
 from pricetide.functions.labels import prediction_column, slug
 from pricetide.functions.metrics import FIT_NOISE, mae, regression_scores
-from pricetide.ml.forest import BinnedForest, ForestModel
+from pricetide.functions.signals import Periods
+from pricetide.ml.forest import PriceForest
 from pricetide.ml.linear import LeastSquares
 from pricetide.ml.scaler import Z_FEATURES, Scaler
 from pricetide.operators.indicators import labelled_rows
@@ -26,12 +27,14 @@ from pricetide.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
+_MANIFEST = "name string, fit_seconds double, train_rows long, sma_period int, rsi_period int"
+
 # By model name. Each learns `target` from the features or their z-scores, and its model adds `prediction`.
 Regressors = Mapping[str, Estimator]
 
 
 def default_regressors() -> dict[str, Estimator]:
-    return {LINEAR_REGRESSION: LeastSquares(), RANDOM_FOREST: BinnedForest()}
+    return {LINEAR_REGRESSION: LeastSquares(), RANDOM_FOREST: PriceForest()}
 
 
 def mllib_regressor(regressor: Predictor) -> Estimator:
@@ -58,17 +61,28 @@ def training_side(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("is_test"))
 
 
+def with_prediction(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add the model's `prediction`. Without a model there are no rows."""
+    if model is None:
+        return rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("double"))
+    return model.transform(rows)
+
+
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted scaler with its models by name. Without training rows the models are None, and nothing is scored."""
+    """A fitted scaler with its models by name. Without training rows the models are None, and nothing is scored.
+
+    `periods` are those of the indicators that it learned from, which rows to be scored must have too.
+    """
 
     scaler: Scaler
     models: dict[str, PipelineModel | None]
     fit_seconds: dict[str, float]
     train_rows: int
+    periods: Periods = Periods()
 
     @classmethod
-    def train(cls, rows: DataFrame, regressors: Regressors | None = None) -> "Forecaster":
+    def train(cls, rows: DataFrame, regressors: Regressors | None = None, periods: Periods = Periods()) -> "Forecaster":
         """Fit the scaler on all rows of `store_split`, and every regressor on the same training side."""
         scaler = Scaler.fit(rows)
         training = scaler.transform(training_side(rows))
@@ -78,15 +92,12 @@ class Forecaster:
             started = time.perf_counter()
             models[name] = regressor.fit(training) if train_rows else None
             fit_seconds[name] = time.perf_counter() - started
-        return cls(scaler, models, fit_seconds, train_rows)
+        return cls(scaler, models, fit_seconds, train_rows, periods)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a column `<model>_pred` per model to rows that have all features. This needs no shuffle."""
         for name, model in self.models.items():
-            if model is None:
-                scored = rows.where(F.lit(False)).withColumn("prediction", F.lit(None).cast("double"))
-            else:
-                scored = model.transform(self.scaler.transform(rows))
+            scored = with_prediction(self.scaler.transform(rows), model)
             rows = scored.select(*rows.columns, F.col("prediction").alias(prediction_column(name)))
         return rows
 
@@ -112,8 +123,8 @@ class Forecaster:
         The manifest is replaced first and marked last, so a save that stops midway is never loaded as a mixture.
         """
         manifest = child(folder, "manifest")
-        records = [(name, seconds, self.train_rows) for name, seconds in self.fit_seconds.items()]
-        write_parquet(small_table(spark, records, "name string, fit_seconds double, train_rows long"), manifest)
+        records = [(name, seconds, self.train_rows, *self.periods) for name, seconds in self.fit_seconds.items()]
+        write_parquet(small_table(spark, records, _MANIFEST), manifest)
         self.scaler.save(spark, child(folder, "scaler"))
         for name, model in self.models.items():
             if model is not None:
@@ -128,19 +139,15 @@ class Forecaster:
             raise FileNotFoundError(f"There are no completely saved models in {folder}.")
         entries = {row["name"]: row for row in spark.read.parquet(manifest).collect()}
         names = only or sorted(entries)
-        train_rows = entries[names[0]]["train_rows"]
+        _, _, train_rows, *periods = entries[names[0]]
         return cls(
             Scaler.load(spark, child(folder, "scaler")),
-            {name: _load_model(_model_location(folder, name)) if train_rows else None for name in names},
+            {name: PipelineModel.load(_model_location(folder, name)) if train_rows else None for name in names},
             {name: entries[name]["fit_seconds"] for name in names},
             train_rows,
+            Periods(*periods),
         )
 
 
-def _load_model(location: str) -> PipelineModel:
-    model = PipelineModel.load(location)
-    return ForestModel(model.stages) if ForestModel.describes(model) else model
-
-
 def _model_location(folder: str, name: str) -> str:
     return child(folder, f"model_{slug(name)}")

@@ -1,179 +1,108 @@
-"""A random forest of the next close, grown by MLlib on pre-aggregated rows.
+"""A random forest of the next close, grown by MLlib on every training row with a bootstrap of rows per tree.
 
-MLlib splits on binned features only. Its own bins hold equal numbers of rows, which lumps all expensive tickers into
-one bin, and it passes over every row for every tree and level. Here the bins are chosen first, and rows that share
-all their bins become one *cell*, weighted by their number. No tree could part those rows, and a split's gain depends
-only on counts and sums, so every row still counts. The trees bootstrap cells, whose number levels off as rows grow.
+MLlib's trees split on binned features and have a limited depth. On prices in dollars they spend both on telling
+tickers apart, and a few expensive tickers leave none for the rest. So the trees see each row's prices, and learn its
+target, in units of that row's own price level. A leaf then serves every ticker, whatever it costs.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from math import ceil, inf, prod, sqrt
+from dataclasses import dataclass
+from math import ceil, sqrt
 
-import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import SEED
 from pricetide.functions.numbers import double_sql
-from pricetide.schemas import FEATURES
-from pricetide.sources.scratch import materialize_measured
+from pricetide.schemas import FEATURES, PRICE_COLUMNS
 
-# Values are counted on a logarithmic scale with steps of 0.2%, which turns linear below a thousandth. The range of a
-# double then has under a million levels, and real prices a few thousand.
-_LEVELS_PER_E_FOLD = 512
-_LINEAR_BELOW = 1e-3
-_LARGEST_VALUE = 1e300
-
-_BIN_VECTOR = "bin_numbers"
-_HISTOGRAM_MB_PER_TASK = 64
-# The product of the bin counts bounds the cells. Up to this many, about 16 MB, their predictions are broadcast.
-_MAX_BROADCAST_CELLS = 2**20
-_SCORING_TASKS = 4
-
-
-def default_bins() -> dict[str, int]:
-    """A forecast can be no finer than the bins of `close`, so it gets most of them."""
-    return {**dict.fromkeys(FEATURES, 3), "close": 384}
+_IN_DOLLARS = (*PRICE_COLUMNS, "sma")
+# Prices are compared on a logarithmic scale that turns linear below this, so that zero and negative ones have a place.
+_LINEAR_BELOW = double_sql(1e-3)
+_MAX_ROWS_PER_TASK = 2_000_000
+_HISTOGRAM_MB_PER_TASK = 32
 
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """`bins` holds for every feature. Without `relative`, the trees see dollars and need far more bins and depth."""
+
     trees: int = 100
-    depth: int = 9
+    depth: int = 8
+    bins: int = 64
+    min_leaf_rows: int = 5
     seed: int = SEED
-    min_leaf_cells: int = 2
-    bins: Mapping[str, int] = field(default_factory=default_bins)
-
-
-def bin_edges(rows: DataFrame, bins: Mapping[str, int]) -> dict[str, list[float]]:
-    """Inner bin edges per feature, from an exact histogram, so that they don't depend on the partitioning."""
-
-    def level(name: str) -> Column:
-        size = F.least(F.abs(F.col(name).cast("double")), F.lit(_LARGEST_VALUE))
-        return F.rint(F.signum(name) * F.log1p(size / _LINEAR_BELOW) * _LEVELS_PER_E_FOLD)
-
-    levels = rows.select(F.posexplode(F.array(*map(level, bins))).alias("feature", "level"))
-    counts = levels.groupBy("feature", "level").count()
-    histograms = counts.toArrow().to_pandas().sort_values("level").groupby("feature")
-    return {
-        name: _spread_edges(histogram["level"].to_numpy(), histogram["count"].to_numpy(), wanted)
-        for (name, wanted), (_, histogram) in zip(bins.items(), histograms, strict=True)
-    }
-
-
-def _spread_edges(levels: np.ndarray, counts: np.ndarray, bins: int) -> list[float]:
-    """Edges as dense as the square root of the values' density, which minimizes the mean distance within a bin."""
-    values = np.sign(levels) * np.expm1(np.abs(levels) / _LEVELS_PER_E_FOLD) * _LINEAR_BELOW
-    boundaries = (values[:-1] + values[1:]) / 2
-    if len(levels) <= bins:
-        return boundaries.tolist()
-    shares = np.sqrt(counts) * np.sqrt(np.gradient(values))
-    # A level can't be split, so a wild value far from all others must not claim more than one bin.
-    while shares.max() > 1.01 * shares.sum() / bins:
-        shares = np.minimum(shares, shares.sum() / bins)
-    last_levels = np.searchsorted(np.cumsum(shares), np.linspace(0, shares.sum(), bins + 1)[1:-1])
-    return np.unique(boundaries.take(last_levels, mode="clip")).tolist()
-
-
-class ForestModel(PipelineModel):
-    """The fitted stages: binning, assembling, the trees, and a clamp to the training targets' range."""
-
-    @staticmethod
-    def describes(model: PipelineModel) -> bool:
-        """Whether a loaded model was saved from this class, which MLlib stores as a plain list of stages."""
-        return any(
-            isinstance(stage, RandomForestRegressionModel) and stage.getFeaturesCol() == _BIN_VECTOR
-            for stage in model.stages
-        )
+    relative: bool = True
 
-    @property
-    def bucketizer(self) -> Bucketizer:
-        return self.stages[0]
 
-    @property
-    def forest(self) -> RandomForestRegressionModel:
-        return self.stages[-2]
+def _logarithm(price: str) -> str:
+    return f"asinh({price} / {_LINEAR_BELOW})"
 
-    def feature_importances(self) -> dict[str, float]:
-        """Each feature's share of the variance that the trees' splits remove. Finer bins give a feature an edge."""
-        shares = self.forest.featureImportances.toArray().tolist()
-        return dict(zip(self.bucketizer.getInputCols(), shares, strict=True))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        """Walk the trees once per cell that occurs, which is several times cheaper than once per row."""
-        bins = self.bucketizer.getOutputCols()
-        sizes = [len(splits) - 1 for splits in self.bucketizer.getSplitsArray()]
-        if dataset.isStreaming or prod(sizes) > _MAX_BROADCAST_CELLS:
-            return super()._transform(dataset)
-        cell = " + ".join(f"int(`{name}`) * {prod(sizes[:at])}" for at, name in enumerate(bins))
-        binned = self.bucketizer.transform(dataset).withColumn("_cell", F.expr(cell))
-        cells = binned.select("_cell", *bins).distinct().repartition(_SCORING_TASKS, "_cell")
-        scored = PipelineModel(self.stages[1:]).transform(cells).select("_cell", "prediction")
-        return binned.join(F.broadcast(scored), "_cell", "left").select(*dataset.columns, "prediction")
+def _level() -> str:
+    """The middle one of a bar's four prices, which one bad price can't move."""
+    return _logarithm(f"sort_array(array({', '.join(PRICE_COLUMNS)}))[2]")
 
 
-class BinnedForest(Estimator):
-    """Fits bootstrapped trees with every feature eligible at each split.
+def _relative(price: str) -> str:
+    """About the relative distance from the level. Wild distances are damped, or they would drag their leaf along."""
+    return f"asinh({_logarithm(price)} - {_level()})"
+
+
+def _in_dollars(relative: str) -> str:
+    return f"sinh(sinh({relative}) + {_level()}) * {_LINEAR_BELOW}"
 
-    Scaling a feature changes no split, so the forest bins the features as they are.
-    """
+
+def trees_of(model: PipelineModel) -> RandomForestRegressionModel:
+    return model.stages[-2]
+
+
+def feature_importances(model: PipelineModel) -> dict[str, float]:
+    """Each feature's share of the variance that the trees' splits remove."""
+    return dict(zip(FEATURES, trees_of(model).featureImportances.toArray().tolist(), strict=True))
+
+
+class PriceForest(Estimator):
+    """Fits bootstrapped trees with every feature eligible at each split. The model consists of MLlib stages only."""
 
     def __init__(self, settings: ForestSettings | None = None) -> None:
         super().__init__()
         self.settings = settings or ForestSettings()
 
-    def _fit(self, dataset: DataFrame) -> ForestModel:
-        edges = bin_edges(dataset, self.settings.bins)
-        bins = [f"{name}_bin" for name in edges]
-        # The bucketizer wants at least two bins, even for a constant feature.
-        splits = [[-inf, *(inner or [0.0]), inf] for inner in edges.values()]
-        bucketizer = Bucketizer(inputCols=list(edges), outputCols=bins, splitsArray=splits)
-        # The bucketizer marks its output as unordered categories; a cast sheds that mark.
-        ranks = ", ".join(f"int(`{name}`) AS `{name}_rank`" for name in bins)
-        ordinal = SQLTransformer(statement=f"SELECT *, {ranks} FROM __THIS__")
-        assembler = VectorAssembler(inputCols=[f"{name}_rank" for name in bins], outputCol=_BIN_VECTOR)
-
-        cells, lowest, highest = _weighted_cells(bucketizer.transform(dataset), bins)
-        forest = self._regressor().fit(assembler.transform(ordinal.transform(cells)))
-        # A mean of leaf means can leave the targets' range only by rounding.
-        in_range = f"least(greatest(tree_mean, {double_sql(lowest)}), {double_sql(highest)})"
-        clamp = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
-        return ForestModel([bucketizer, ordinal, assembler, forest, clamp])
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        encoded, decoded = (_relative, _in_dollars) if self.settings.relative else (str, str)
+        inputs = {f"{name}_input": encoded(name) if name in _IN_DOLLARS else name for name in FEATURES}
+        columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
+        prepare = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
+
+        rows, lowest, highest = dataset.agg(F.count("*"), F.min("target"), F.max("target")).collect()[0]
+        examples = _laid_out(dataset.select(*FEATURES, "target"), rows).withColumn("label", F.expr(encoded("target")))
+        forest = self._regressor().fit(assembler.transform(prepare.transform(examples)))
+        in_range = f"least(greatest({decoded('tree_mean')}, {double_sql(lowest)}), {double_sql(highest)})"
+        finish = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
+        return PipelineModel([prepare, assembler, forest, finish])
 
     def _regressor(self) -> RandomForestRegressor:
         return RandomForestRegressor(
-            featuresCol=_BIN_VECTOR,
-            weightCol="weight",
+            featuresCol="inputs",
             predictionCol="tree_mean",
             numTrees=self.settings.trees,
             maxDepth=self.settings.depth,
-            maxBins=max(self.settings.bins.values()) + 1,
-            minInstancesPerNode=self.settings.min_leaf_cells,
+            maxBins=self.settings.bins,
+            minInstancesPerNode=self.settings.min_leaf_rows,
             featureSubsetStrategy="all",
             seed=self.settings.seed,
             maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
         )
 
 
-def _weighted_cells(binned: DataFrame, bins: Sequence[str]) -> tuple[DataFrame, float, float]:
-    """The stored cells with their `weight` and `label`, and the least and the greatest target."""
-    cells, found = materialize_measured(
-        binned.groupBy(*bins).agg(
-            F.count("*").alias("weight"),
-            # Single precision hides the order of summation, which would otherwise decide between equally good splits.
-            F.avg("target").cast("float").alias("label"),
-            F.min("target").alias("lowest"),
-            F.max("target").alias("highest"),
-        ),
-        cells=F.count("*"),
-        lowest=F.min("lowest"),
-        highest=F.max("highest"),
-    )
-    # MLlib seeds its bootstrap per partition, so a layout that follows from the cells alone makes a seed repeatable.
-    # Every partition ships a histogram per node, which is why their number grows only with the root of the cells.
-    laid_out = cells.repartition(ceil(sqrt(found["cells"]) / 25), *bins).sortWithinPartitions(*bins)
-    return laid_out, found["lowest"], found["highest"]
+def _laid_out(examples: DataFrame, rows: int) -> DataFrame:
+    """MLlib seeds its bootstrap per partition, so a layout that follows from the rows alone makes a seed repeatable.
+
+    Every partition ships a histogram per node, which is why their number at first grows only with the root of the rows.
+    """
+    partitions = ceil(max(sqrt(rows) / 50, rows / _MAX_ROWS_PER_TASK))
+    return examples.repartition(partitions, *examples.columns).sortWithinPartitions(*examples.columns)

@@ -1,110 +1,44 @@
-"""The smallest forest that forecasts about as well as the full one.
+"""The smallest forest that forecasts about as well as the full one."""
 
-Trees are independent and grow level by level. So the first n trees, cut off at depth d, are a forest of n trees and
-depth d, and the whole grid takes one fit and one pass over the validation rows.
-"""
+from collections.abc import Sequence
+from itertools import product
 
-from collections.abc import Iterator, Sequence
+from pyspark.sql import DataFrame
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pricetide.functions.holdout import fold_number
+from pricetide.functions.holdout import is_validation_row
+from pricetide.functions.metrics import mae
 from pricetide.ml.forecaster import training_side
-from pricetide.ml.forest import BinnedForest, ForestModel, ForestSettings
-from pricetide.sources.files import child
-from pricetide.sources.scratch import scratch_folder
+from pricetide.ml.forest import ForestSettings, PriceForest, trees_of
 from pricetide.sources.tables import small_table
 
-_VALIDATION_FOLD = 1
 _RESULT = "trees int, depth int, node_count long, validation_rows long, mae double, mae_ratio double, is_chosen boolean"
 
 
-def _node_arrays(spark: SparkSession, model: ForestModel) -> dict[str, np.ndarray]:
-    """The saved forest's nodes as flat arrays, at most 2^(depth + 1) per tree. A leaf is its own child."""
-    location = child(scratch_folder(spark, "forest"), "trees")
-    model.forest.save(location)
-    nodes = spark.read.parquet(child(location, "data")).selectExpr(
-        "treeID AS tree",
-        "nodeData.id AS id",
-        "nodeData.prediction AS value",
-        "greatest(nodeData.split.featureIndex, 0) AS feature",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        "greatest(nodeData.leftChild - nodeData.id, 0) AS to_left",
-        "greatest(nodeData.rightChild - nodeData.id, 0) AS to_right",
-    )
-    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-    return {name: table[name].to_numpy() for name in table.column_names}
-
-
-def _node_depths(nodes: dict[str, np.ndarray]) -> np.ndarray:
-    depths = np.zeros(len(nodes["id"]), dtype=int)
-    level = np.flatnonzero(nodes["id"] == 0)
-    while (parents := level[nodes["to_left"][level] > 0]).size:
-        level = np.concatenate([parents + nodes["to_left"][parents], parents + nodes["to_right"][parents]])
-        depths[level] = depths[parents[0]] + 1
-    return depths
-
-
-def _grid_errors(
-    binned: DataFrame, nodes: dict[str, np.ndarray], tree_counts: Sequence[int], depths: Sequence[int]
-) -> DataFrame:
-    """The `mae` per `trees` and `depth`, over rows of bin numbers followed by the target."""
-    shared = binned.sparkSession.sparkContext.broadcast(nodes)
-
-    def error_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = shared.value
-        for batch in batches:
-            *bins, target = (column.to_numpy() for column in batch.columns)
-            cells, cell_of_row = np.unique(np.column_stack(bins), axis=0, return_inverse=True)
-            at = np.tile(np.flatnonzero(forest["id"] == 0), (len(cells), 1))
-            sums = []
-            for depth in range(1, max(depths) + 1):
-                goes_left = np.take_along_axis(cells, forest["feature"][at], axis=1) <= forest["threshold"][at]
-                at += np.where(goes_left, forest["to_left"][at], forest["to_right"][at])
-                for trees in tree_counts if depth in depths else ():
-                    error = np.abs(target - forest["value"][at[:, :trees]].mean(axis=1)[cell_of_row]).sum()
-                    sums.append({"trees": trees, "depth": depth, "rows": len(target), "error": error})
-            yield pa.RecordBatch.from_pylist(sums)
-
-    return (
-        binned.mapInArrow(error_sums, "trees long, depth long, rows long, error double")
-        .groupBy("trees", "depth")
-        .agg(F.sum("rows").alias("rows"), (F.sum("error") / F.sum("rows")).alias("mae"))
-    )
-
-
 def tune_forest(
     rows: DataFrame,
-    tree_counts: Sequence[int] = (1, 5, 10, 25, 50, 100),
-    depths: Sequence[int] = (3, 5, 6, 7, 8, 9),
+    tree_counts: Sequence[int] = (5, 25, ForestSettings.trees),
+    depths: Sequence[int] = (2, 5, ForestSettings.depth),
     tolerance: float = 0.02,
 ) -> DataFrame:
     """The validation error of every forest size. `is_chosen` marks the fewest nodes within `tolerance` of the largest.
 
     Validation rows are one fold of the training side, so the test rows play no part in the choice.
     """
-    spark = rows.sparkSession
-    is_validation = fold_number() == _VALIDATION_FOLD
-    training, validation = training_side(rows).where(~is_validation), training_side(rows).where(is_validation)
-    if training.isEmpty() or validation.isEmpty():
+    spark, known = rows.sparkSession, training_side(rows)
+    training, validation = known.where(~is_validation_row()), known.where(is_validation_row())
+    if training.isEmpty() or not (validation_rows := validation.count()):
         return small_table(spark, [], _RESULT)
 
-    largest = (max(tree_counts), max(depths))
-    model = BinnedForest(ForestSettings(*largest)).fit(training)
-    nodes = _node_arrays(spark, model)
-    binned = model.bucketizer.transform(validation).select(*model.bucketizer.getOutputCols(), "target")
-    scores = {(row["trees"], row["depth"]): row for row in _grid_errors(binned, nodes, tree_counts, depths).collect()}
+    nodes, errors = {}, {}
+    for size in product(sorted(tree_counts), sorted(depths)):
+        model = PriceForest(ForestSettings(*size)).fit(training)
+        nodes[size] = trees_of(model).totalNumNodes
+        errors[size] = model.transform(validation).agg(mae("prediction")).collect()[0][0]
 
-    node_depths = _node_depths(nodes)
-    sizes = {size: int(((nodes["tree"] < size[0]) & (node_depths <= size[1])).sum()) for size in scores}
-    full_mae = scores[largest]["mae"]
-    good_enough = [size for size, score in scores.items() if score["mae"] <= (1 + tolerance) * full_mae]
-    chosen = min(good_enough, key=lambda size: (sizes[size], size))
+    full = errors[max(errors)]
+    chosen = min((size for size, error in errors.items() if error <= (1 + tolerance) * full), key=nodes.get)
     records = [
-        (*size, sizes[size], score["rows"], score["mae"], score["mae"] / full_mae if full_mae else None, size == chosen)
-        for size, score in sorted(scores.items())
+        (*size, nodes[size], validation_rows, error, error / full if full else None, size == chosen)
+        for size, error in errors.items()
     ]
     return small_table(spark, records, _RESULT)

@@ -7,8 +7,8 @@ from pricetide.functions.holdout import is_test_row
 from pricetide.jobs.end_to_end import prices_to_report
 from pricetide.jobs.forecast import score_delivery, train_on_delivery
 from pricetide.ml import studies
-from pricetide.ml.forecaster import Forecaster, examples, store_split, training_side
-from pricetide.ml.forest import BinnedForest
+from pricetide.ml.forecaster import Forecaster, examples, store_split, training_side, with_prediction
+from pricetide.ml.forest import PriceForest, feature_importances
 from pricetide.ml.linear import fit_linear
 from pricetide.ml.robust import fit_least_absolute
 from pricetide.ml.scaler import Z_FEATURES, Scaler
@@ -16,7 +16,7 @@ from pricetide.ml.tuning import tune_forest
 from pricetide.operators.indicators import enrich_with_target, labelled_rows, with_next_close
 from pricetide.operators.series import INTRADAY
 from pricetide.plans.common_sql import DAILY_LABELLED
-from pricetide.schemas import FEATURES, RANDOM_FOREST
+from pricetide.schemas import FEATURES
 from pricetide.sources.files import child
 from pricetide.sources.scratch import materialize, scratch_folder
 from pricetide.sources.tables import read_table, small_table, table_path
@@ -84,8 +84,8 @@ def linear_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row, scored by one random forest for all tickers."""
     rows = _examples(spark, data_dir)
-    scored = Forecaster.train(rows, {RANDOM_FOREST: BinnedForest()}).predict(rows)
-    return scored.selectExpr("row_id", "name", "date", "close", "target", "is_test", "random_forest_pred AS prediction")
+    model = None if training_side(rows).isEmpty() else PriceForest().fit(training_side(rows))
+    return with_prediction(rows, model).select("row_id", "name", "date", "close", "target", "is_test", "prediction")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +169,9 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features, ranked by their share of the variance that the forest's splits remove.
-
-    Each comes with its number of bins, since the forest can rely on a feature only as finely as it sees it.
-    """
-    forest = BinnedForest()
+    """The features, ranked by their share of the variance that the forest's splits remove."""
     training = training_side(_examples(spark, data_dir))
-    shares = {} if training.isEmpty() else forest.fit(training).feature_importances()
+    shares = {} if training.isEmpty() else feature_importances(PriceForest().fit(training))
     ranked = enumerate(sorted(shares, key=shares.get, reverse=True), start=1)
-    records = [(name, position, shares[name], forest.settings.bins[name]) for position, name in ranked]
-    return small_table(spark, records, "feature string, position int, importance double, bins int")
+    records = [(name, position, shares[name]) for position, name in ranked]
+    return small_table(spark, records, "feature string, position int, importance double")

@@ -1,8 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
+import io
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest.mock import patch
 
@@ -31,6 +33,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def plan_text(frame: DataFrame) -> str:
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(io.StringIO()) as shown:
+        frame.explain()
+    return shown.getvalue()
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that holds the ids of the block's Spark jobs once the block has ended."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def as_arrow(name: str, records: Iterable[dict]) -> pa.Table:
     """Records as one of the input tables; a column that a record leaves out is null."""
     return pa.Table.from_pylist(list(records), schema=to_arrow_schema(TABLES[name]))

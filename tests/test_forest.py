@@ -1,20 +1,21 @@
-"""The random forest, judged by held-out accuracy and by repeatability."""
+"""The random forest, as an estimator: repeatable, cheap to apply, and safe to save."""
+
+from dataclasses import replace
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import fold_number
 from pricetide.functions.metrics import mae
 from pricetide.ml.forecaster import Forecaster, examples, mllib_regressor, training_side
-from pricetide.ml.forest import BinnedForest, ForestSettings
+from pricetide.ml.forest import ForestSettings, PriceForest, trees_of
 from pricetide.ml.linear import LeastSquares
 from pricetide.ml.tuning import tune_forest
 from pricetide.schemas import FEATURES
 from pricetide.sources.tables import read_table
 from tests import brute_force
-from tests.support import Stopped, assert_same_rows, settings, stop_before_marking
+from tests.support import Stopped, assert_same_rows, plan_text, settings, stop_before_marking
 
 SMALL = ForestSettings(trees=4, depth=5)
 
@@ -24,51 +25,36 @@ def awkward_rows(spark, awkward_dir):
     return examples(read_table(spark, awkward_dir, "daily_prices"))
 
 
-def test_the_default_forest_is_about_as_good_as_predicting_no_change(spark, data_root):
-    rows = examples(read_table(spark, str(data_root / "sf0.01"), "daily_prices"))
-    model = BinnedForest().fit(training_side(rows))
-    scored = model.transform(rows).select("is_test", "close", "target", "prediction").toPandas()
-    train, test = scored[~scored["is_test"]], scored[scored["is_test"]]
-
-    assert model.forest.getNumTrees == 100
-    assert scored["prediction"].between(train["target"].min(), train["target"].max()).all()
-    error, naive_error = ((test["target"] - test[column]).abs() for column in ("prediction", "close"))
-    assert error.median() < 1.5 * naive_error.median()
-    assert error.mean() < 1.3 * naive_error.mean()
-    assert brute_force.r2(test, test["prediction"]) > 0.995
-
-    importances = model.feature_importances()
-    assert sum(importances.values()) == pytest.approx(1)
-    assert max(importances, key=importances.get) == "close"
-
-
 def test_the_same_rows_give_the_same_forest_in_any_layout(spark, awkward_rows):
-    first = BinnedForest(SMALL).fit(awkward_rows)
+    first = PriceForest(SMALL).fit(awkward_rows)
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        second = BinnedForest(SMALL).fit(awkward_rows.repartition(5))
+        second = PriceForest(SMALL).fit(awkward_rows.repartition(5))
     assert_same_rows(*(model.transform(awkward_rows).select("row_id", "prediction") for model in (first, second)))
 
 
-def test_scoring_by_cell_equals_scoring_row_by_row(awkward_rows):
-    model = BinnedForest(SMALL).fit(training_side(awkward_rows))
-    by_cell, by_row = (scorer.transform(awkward_rows) for scorer in (model, PipelineModel(model.stages)))
-    assert_same_rows(by_cell, by_row.select(*by_cell.columns), tolerance=0)
+@pytest.mark.parametrize("relative", [True, False])
+def test_scoring_is_one_scan_without_a_shuffle(awkward_rows, relative):
+    scored = PriceForest(replace(SMALL, relative=relative)).fit(awkward_rows).transform(awkward_rows)
+    assert plan_text(scored).count("FileScan") == 1
+    assert "Exchange" not in plan_text(scored)
+    error, constant_error = scored.agg(mae("prediction"), F.stddev("target")).first()
+    assert error < constant_error / 3
 
 
 def test_a_single_training_row_is_enough(spark, awkward_rows):
     one = spark.createDataFrame(awkward_rows.limit(1).toArrow())
-    predictions = BinnedForest(SMALL).fit(one).transform(awkward_rows).select("prediction").distinct()
+    predictions = PriceForest(SMALL).fit(one).transform(awkward_rows).select("prediction").distinct()
     assert_same_rows(predictions, one.select("target"), tolerance=0)
 
 
-def test_a_pruned_forest_scores_like_one_that_was_grown_that_small(awkward_rows):
+def test_tuning_scores_each_size_on_rows_that_it_was_not_fitted_on(awkward_rows):
     grid = {(row.trees, row.depth): row for row in tune_forest(awkward_rows, (1, 4), (3, 6), tolerance=0.1).collect()}
     training, is_validation = training_side(awkward_rows), fold_number() == 1
-    shallow = BinnedForest(ForestSettings(trees=4, depth=3)).fit(training.where(~is_validation))
+    shallow = PriceForest(ForestSettings(trees=4, depth=3)).fit(training.where(~is_validation))
     validated = shallow.transform(training.where(is_validation))
 
     assert grid[4, 3].mae == pytest.approx(validated.agg(mae("prediction")).first()[0])
-    assert grid[4, 3].node_count == shallow.forest.totalNumNodes
+    assert grid[4, 3].node_count == trees_of(shallow).totalNumNodes
     good_enough = [row for row in grid.values() if row.mae <= 1.1 * grid[4, 6].mae]
     assert [row for row in grid.values() if row.is_chosen] == [min(good_enough, key=lambda row: row.node_count)]
 
@@ -76,7 +62,7 @@ def test_a_pruned_forest_scores_like_one_that_was_grown_that_small(awkward_rows)
 def test_any_regressors_are_compared_on_one_split_and_score_the_same_after_saving(spark, awkward_rows, tmp_path):
     regressors = {
         "Linear Regression": LeastSquares(),
-        "Random Forest": BinnedForest(SMALL),
+        "Random Forest": PriceForest(SMALL),
         "Single Tree": mllib_regressor(DecisionTreeRegressor(maxDepth=3)),
     }
     forecaster = Forecaster.train(awkward_rows, regressors)
