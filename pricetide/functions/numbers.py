@@ -24,12 +24,24 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def epoch_micros(wall_clock: Column) -> Column:
+    """A zoneless timestamp as a number, untouched by the session's time zone and its daylight-saving gaps."""
+    seconds = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def exact_sum(value: Column | str) -> Column:
+    """Aggregate: the sum of the non-null whole numbers as a 38-digit decimal, 0 if there is none."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(F.sum(value.cast("decimal(38,0)")), F.lit(0))
+
+
 def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum of the non-null values, 0 if there is none.
+    """Aggregate: `exact_sum` as a 64-bit integer.
 
     A total beyond 64 bits is null, so that one absurd value can't stop a job or block a stream for good.
     """
-    return F.when(F.count(value) > 0, F.try_sum(value)).otherwise(0)
+    return exact_sum(value).try_cast("long")
 
 
 def guarded_ratio(dividend: Column, divisor: Column) -> Column:

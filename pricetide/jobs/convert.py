@@ -3,26 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions.csv_fields import FieldFormats
+from pricetide.functions.numbers import exact_sum
 from pricetide.functions.totals import price_totals, time_range
 from pricetide.sources.deliveries import accepted_rows, judge_lines, rejected_lines
 from pricetide.sources.files import child
 from pricetide.sources.formats import publish
 from pricetide.sources.lines import read_lines
+from pricetide.sources.scratch import materialize
 
 PRICES = "prices.parquet"
 QUARANTINE = "quarantine.parquet"
+OVERSIZED_VOLUMES = "oversized_volumes.parquet"
 
 
-def convert_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the accepted rows as snappy Parquet. Returns per source file what the store now holds of it."""
+def convert_delivery(
+    spark: SparkSession, source: str, output: str, formats: FieldFormats = FieldFormats()
+) -> DataFrame:
+    """Write the accepted rows as snappy Parquet. Returns per source file what the store now holds of it.
+
+    A `total_volume` beyond 64 bits is null there, and `oversized_volumes.parquet` lists it with its exact value.
+    """
     lines = read_lines(spark, source)
-    prices = publish(accepted_rows(judge_lines(lines), "file_name", "line_id"), child(output, PRICES), "price rows")
+    accepted = accepted_rows(judge_lines(*lines, formats), "file_name", "line_id")
+    prices = publish(accepted, child(output, PRICES), "price rows")
     # An empty row per file keeps the files that contributed nothing in the report.
-    rows = prices.unionByName(lines.select("file_name").distinct(), allowMissingColumns=True)
+    rows = prices.unionByName(lines.rows.select("file_name").distinct(), allowMissingColumns=True)
     counts = [F.count("line_id").alias("row_count"), F.count_distinct("name").alias("ticker_count")]
-    return rows.groupBy("file_name").agg(*counts, *time_range(), *price_totals())
+    exact = exact_sum("volume").alias("exact_volume")
+    files = materialize(rows.groupBy("file_name").agg(*counts, *time_range(), *price_totals(), exact))
+    oversized = files.where(F.col("total_volume").isNull()).select("file_name", "exact_volume")
+    publish(oversized, child(output, OVERSIZED_VOLUMES), "files whose total volume exceeds 64 bits")
+    return files.drop("exact_volume")
 
 
-def quarantine_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
+def quarantine_delivery(
+    spark: SparkSession, source: str, output: str, formats: FieldFormats = FieldFormats()
+) -> DataFrame:
     """Write the unreadable lines with their reasons, and return that table."""
-    return publish(rejected_lines(judge_lines(read_lines(spark, source))), child(output, QUARANTINE), "rejected lines")
+    rejected = rejected_lines(judge_lines(*read_lines(spark, source), formats))
+    return publish(rejected, child(output, QUARANTINE), "rejected lines")

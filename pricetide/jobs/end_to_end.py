@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import is_test_row
 from pricetide.functions.labels import prediction_column
+from pricetide.functions.signals import Periods
 from pricetide.ml.forecaster import Forecaster, Regressors, default_regressors
 from pricetide.operators.indicators import enrich_with_target
 from pricetide.operators.reports import kpis_by_ticker
@@ -42,7 +43,9 @@ def _run_stage(spark: SparkSession, location: str, built_from: str, build: Calla
     return stamp
 
 
-def prices_to_report(spark: SparkSession, source: str, output: str, regressors: Regressors | None = None) -> DataFrame:
+def prices_to_report(
+    spark: SparkSession, source: str, output: str, regressors: Regressors | None = None, periods: Periods = Periods()
+) -> DataFrame:
     """Enrich, train, score and report, starting at the first stage that is unfinished or whose input has changed.
 
     `source` is a Parquet table of daily prices with a `row_id`. A change of a regressor's settings alone is not
@@ -56,10 +59,10 @@ def prices_to_report(spark: SparkSession, source: str, output: str, regressors:
     def enrich_prices(location: str) -> None:
         # The label is taken in the same shuffle as the indicators, so no later stage shuffles the rows again.
         prices = read_parquet(spark, source, TABLES["daily_prices"])
-        write_parquet(enrich_with_target(prices).withColumn("is_test", is_test_row()), location)
+        write_parquet(enrich_with_target(prices, periods=periods).withColumn("is_test", is_test_row()), location)
 
     def train(location: str) -> None:
-        Forecaster.train(labelled(), regressors).save(spark, location)
+        Forecaster.train(labelled(), regressors, periods).save(spark, location)
 
     def score(location: str) -> None:
         scored = Forecaster.load(spark, child(output, MODELS)).predict(labelled())
@@ -69,7 +72,7 @@ def prices_to_report(spark: SparkSession, source: str, output: str, regressors:
     def report(location: str) -> None:
         write_parquet(kpis_by_ticker(spark.read.parquet(child(output, PREDICTIONS)), list(regressors)), location)
 
-    stamp = _run_stage(spark, child(output, ENRICHED), files_fingerprint(spark, source), enrich_prices)
+    stamp = _run_stage(spark, child(output, ENRICHED), f"{files_fingerprint(spark, source)} {periods}", enrich_prices)
     stamp = _run_stage(spark, child(output, MODELS), " ".join([stamp, *regressors]), train)
     stamp = _run_stage(spark, child(output, PREDICTIONS), stamp, score)
     _run_stage(spark, child(output, REPORT), stamp, report)

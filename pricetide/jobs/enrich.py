@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.functions.csv_fields import FieldFormats
+from pricetide.functions.signals import Periods
 from pricetide.operators.indicators import enrich
 from pricetide.operators.series import DELIVERED
 from pricetide.sources.deliveries import read_delivery
@@ -12,11 +14,14 @@ from pricetide.sources.scratch import materialize
 ENRICHED = "enriched.csv"
 
 
-def parsed_delivery(spark: SparkSession, source: str) -> DataFrame:
+def parsed_delivery(spark: SparkSession, source: str, formats: FieldFormats = FieldFormats()) -> DataFrame:
     """A delivery's accepted rows, stored, since measuring the series and then windowing them would parse it twice."""
-    return materialize(read_delivery(spark, source))
+    return materialize(read_delivery(spark, source, formats))
 
 
-def enrich_delivery(spark: SparkSession, source: str, output: str) -> DataFrame:
+def enrich_delivery(
+    spark: SparkSession, source: str, output: str, periods: Periods = Periods(), formats: FieldFormats = FieldFormats()
+) -> DataFrame:
     """Enrich the delivery at `source` and write `enriched.csv`. A ticker's series runs across all files."""
-    return publish(enrich(parsed_delivery(spark, source), DELIVERED), child(output, ENRICHED), "enriched rows")
+    enriched = enrich(parsed_delivery(spark, source, formats), DELIVERED, periods)
+    return publish(enriched, child(output, ENRICHED), "enriched rows")

@@ -6,8 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.functions.csv_fields import FieldFormats
 from pricetide.functions.holdout import is_test_row
 from pricetide.functions.labels import prediction_column
+from pricetide.functions.signals import Periods
 from pricetide.jobs.enrich import ENRICHED, parsed_delivery
 from pricetide.ml.forecaster import Forecaster, Regressors
 from pricetide.operators.indicators import enrich, enrich_with_target
@@ -30,19 +32,23 @@ class ForecastOutputs(NamedTuple):
 
 
 def train_on_delivery(
-    spark: SparkSession, source: str, output: str, regressors: Regressors | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    regressors: Regressors | None = None,
+    periods: Periods = Periods(),
+    formats: FieldFormats = FieldFormats(),
 ) -> ForecastOutputs:
     """Write `enriched.csv`, `models`, `predictions.csv` and `metrics.csv`, replacing those of an earlier run.
 
     Every labelled row is scored, so that each ticker has a whole chart; `is_test` marks the rows behind the metrics.
     """
-    enriched = materialize(
-        enrich_with_target(parsed_delivery(spark, source), DELIVERED).withColumn("is_test", is_test_row())
-    )
+    prices = parsed_delivery(spark, source, formats)
+    enriched = materialize(enrich_with_target(prices, DELIVERED, periods).withColumn("is_test", is_test_row()))
     publish(enriched.drop("target", "is_test"), child(output, ENRICHED), "enriched rows")
 
     labelled = enriched.where(F.col("target").isNotNull())
-    forecaster = Forecaster.train(labelled, regressors)
+    forecaster = Forecaster.train(labelled, regressors, periods)
     forecaster.save(spark, child(output, MODELS))
 
     forecasts = map(prediction_column, forecaster.models)
@@ -58,9 +64,11 @@ def train_on_delivery(
     return ForecastOutputs(predictions, metrics)
 
 
-def score_delivery(spark: SparkSession, source: str, models: str, output: str) -> DataFrame:
-    """Forecast the next close of every complete row with the saved `models`, and write `scores.csv`."""
+def score_delivery(
+    spark: SparkSession, source: str, models: str, output: str, formats: FieldFormats = FieldFormats()
+) -> DataFrame:
+    """Forecast the next close of every complete row with the saved `models` and their periods, and write `scores.csv`."""
     forecaster = Forecaster.load(spark, models)
-    scored = forecaster.predict(enrich(parsed_delivery(spark, source), DELIVERED))
+    scored = forecaster.predict(enrich(parsed_delivery(spark, source, formats), DELIVERED, forecaster.periods))
     forecasts = map(prediction_column, forecaster.models)
     return publish(scored.select("line_id", "name", "date", "close", *forecasts), child(output, SCORES))

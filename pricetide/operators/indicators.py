@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import null_non_finite
-from pricetide.functions.signals import RSI_PERIOD, SMA_PERIOD, gain, is_complete, loss, relative_strength
+from pricetide.functions.signals import RSI_PERIOD, SMA_PERIOD, Periods, gain, is_complete, loss, relative_strength
 from pricetide.operators.cuts import Reach
 from pricetide.operators.rolling import Term, sum_column, with_trailing_sums
 from pricetide.operators.segments import split_series
@@ -40,6 +40,10 @@ def _mean_change(side: Term, period: int) -> Column:
     return F.col(sum_column(side, period)) / F.least("_seen", F.lit(period))
 
 
+def _strength(period: int) -> Column:
+    return relative_strength(_mean_change(Term.GAIN, period), _mean_change(Term.LOSS, period))
+
+
 def indicators_over(
     rows: DataFrame,
     window: WindowSpec,
@@ -48,10 +52,9 @@ def indicators_over(
     rsi_period: int = RSI_PERIOD,
 ) -> DataFrame:
     """Add `sma` and `rsi` over a given window, for operators that do more in the same shuffle."""
-    rsi = relative_strength(_mean_change(Term.GAIN, rsi_period), _mean_change(Term.LOSS, rsi_period))
     kept = [name for name in rows.columns if name not in ("sma", "rsi")]
     summed = _with_sums(rows, window, value, [sma_period], [rsi_period])
-    return summed.select(*kept, _moving_average(sma_period).alias("sma"), rsi.alias("rsi"))
+    return summed.select(*kept, _moving_average(sma_period).alias("sma"), _strength(rsi_period).alias("rsi"))
 
 
 def with_indicators(
@@ -64,9 +67,9 @@ def with_indicators(
     return rows.withColumns({name: F.when(series.contains(), F.col(name)) for name in ("sma", "rsi")})
 
 
-def enrich(prices: DataFrame, series: Series = DAILY) -> DataFrame:
+def enrich(prices: DataFrame, series: Series = DAILY, periods: Periods = Periods()) -> DataFrame:
     """The complete rows of every series with their `sma` and `rsi`: what reports and models read."""
-    return with_indicators(prices.where(series.contains()), series).where(is_complete())
+    return with_indicators(prices.where(series.contains()), series, *periods).where(is_complete())
 
 
 def with_changes(frame: DataFrame, series: Series = DAILY) -> DataFrame:
@@ -113,14 +116,30 @@ def with_next_close(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     return segments.finish(segments.rows.withColumns(ahead)).where(F.col("target").isNotNull())
 
 
-def enrich_with_target(prices: DataFrame, series: Series = DAILY) -> DataFrame:
+def enrich_with_target(prices: DataFrame, series: Series = DAILY, periods: Periods = Periods()) -> DataFrame:
     """`enrich` and label in one shuffle. `target` is the next complete row's close; null on each series' last."""
-    segments = split_series(series.rows_of(prices), series, before=lookback(), after=Reach(1, is_complete()))
+    segments = split_series(series.rows_of(prices), series, before=lookback(*periods), after=Reach(1, is_complete()))
     window = segments.window()
-    complete = indicators_over(segments.rows, window, series.value).where(is_complete())
+    complete = indicators_over(segments.rows, window, series.value, *periods).where(is_complete())
     return segments.finish(complete.withColumn("target", F.lead(series.value).over(window)))
 
 
-def labelled_rows(prices: DataFrame, series: Series = DAILY) -> DataFrame:
+def labelled_rows(prices: DataFrame, series: Series = DAILY, periods: Periods = Periods()) -> DataFrame:
     """What the models learn from: the seven features and the `target` of every row that has all of them."""
-    return enrich_with_target(prices, series).where(F.col("target").isNotNull())
+    return enrich_with_target(prices, series, periods).where(F.col("target").isNotNull())
+
+
+def enrich_with_candidates(
+    prices: DataFrame, sma_periods: Sequence[int], rsi_periods: Sequence[int], series: Series = DAILY
+) -> DataFrame:
+    """`enrich_with_target` with a column `sma_<period>` or `rsi_<period>` per period, still in one shuffle."""
+    before = lookback(max(sma_periods), max(rsi_periods))
+    segments = split_series(series.rows_of(prices), series, before=before, after=Reach(1, is_complete()))
+    window = segments.window()
+    complete = _with_sums(segments.rows, window, series.value, sma_periods, rsi_periods).where(is_complete())
+    enriched = complete.select(
+        *segments.rows.columns,
+        *(_moving_average(period).alias(f"sma_{period}") for period in sma_periods),
+        *(_strength(period).alias(f"rsi_{period}") for period in rsi_periods),
+    )
+    return segments.finish(enriched.withColumn("target", F.lead(series.value).over(window)))

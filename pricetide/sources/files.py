@@ -1,12 +1,13 @@
 """Folder listings and completion markers, through the Hadoop file system that Spark itself writes with."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore, and a cluster may switch `_SUCCESS` files off.
 _MARKER = "_FINISHED"
+_HINT = "_LATEST"
 
 
 def child(folder: str, *names: str) -> str:
@@ -38,19 +39,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
-def mark_finished(spark: SparkSession, folder: str, note: str = "") -> None:
-    """Record that the folder is completely written. Overwriting the folder removes the record again."""
-    file_system, path = _resolve(spark, child(folder, _MARKER))
+def _write_text(spark: SparkSession, location: str, text: str) -> None:
+    file_system, path = _resolve(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(note.encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
-def finished_note(spark: SparkSession, folder: str) -> str | None:
-    """The note that `mark_finished` left, or None if the folder is missing or half written."""
-    file_system, path = _resolve(spark, child(folder, _MARKER))
+def _read_text(spark: SparkSession, location: str) -> str | None:
+    file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -60,18 +59,38 @@ def finished_note(spark: SparkSession, folder: str) -> str | None:
         stream.close()
 
 
+def mark_finished(spark: SparkSession, folder: str, note: str = "") -> None:
+    """Record that the folder is completely written. Overwriting the folder removes the record again."""
+    _write_text(spark, child(folder, _MARKER), note)
+
+
+def finished_note(spark: SparkSession, folder: str) -> str | None:
+    """The note that `mark_finished` left, or None if the folder is missing or half written."""
+    return _read_text(spark, child(folder, _MARKER))
+
+
+def leave_hint(spark: SparkSession, folder: str, hint: str) -> None:
+    """Replace the folder's hint. A reader may find it empty meanwhile, and must be able to do without it."""
+    _write_text(spark, child(folder, _HINT), hint)
+
+
+def read_hint(spark: SparkSession, folder: str) -> str:
+    return _read_text(spark, child(folder, _HINT)) or ""
+
+
 def finished_children(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of the completely written folders directly inside `folder`, in descending order."""
     file_system, pattern = _resolve(spark, child(folder, "*", _MARKER))
     return (marker.getPath().getParent().getName() for marker in reversed(file_system.globStatus(pattern)))
 
 
-def check_replaceable(spark: SparkSession, location: str) -> None:
-    """Refuse to overwrite anything but an earlier Spark output, which is a folder of part files."""
+def check_replaceable(spark: SparkSession, location: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse to overwrite anything but an earlier Spark output, which is a folder of part files or of partitions."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return
-    _, own = _resolve(spark, child(location, "{part-,_,.}*"))
+    prefixes = ",".join(["part-", "_", ".", *(f"{name}=" for name in partition_by[:1])])
+    _, own = _resolve(spark, child(location, f"{{{prefixes}}}*"))
     if file_system.isFile(path) or len(file_system.listStatus(path)) > len(file_system.globStatus(own)):
         raise FileExistsError(f"{location} holds something other than an earlier output, so it is not replaced.")
 

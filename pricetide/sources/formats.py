@@ -4,17 +4,21 @@ Files from outside, which may hold anything, go through `pricetide.sources.deliv
 """
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from pricetide.functions.numbers import null_non_finite, sum_or_zero
-from pricetide.sources.files import check_replaceable, exists
+from pricetide.sources.files import check_replaceable, exists, finished_note, mark_finished
 
 log = logging.getLogger(__name__)
 
+MULTI_LINE_SETTING = "spark.pricetide.csvMultiLine"
+
+_MULTI_LINE, _SINGLE_LINE = "values hold line breaks", "one row per line"
 # RFC 4180 quoting that keeps every character. Spark's defaults escape with a backslash, trim spaces on write, and
 # drop NUL characters inside quotes.
 _CSV_DIALECT = {
@@ -34,17 +38,31 @@ def is_parquet(location: str) -> bool:
 
 
 def write_csv(frame: DataFrame, location: str) -> None:
-    """Write CSV files with a header, replacing an earlier output. Non-finite numbers are written as missing."""
+    """Write CSV files with a header, replacing an earlier output. Non-finite numbers are written as missing.
+
+    A marker beside the files tells readers whether any value holds a line break.
+    """
     check_replaceable(frame.sparkSession, location)
-    null_non_finite(frame).write.mode("overwrite").options(**_CSV_DIALECT).csv(location)
+    texts = F.concat_ws("", *(frame[field.name] for field in frame.schema if isinstance(field.dataType, StringType)))
+    seen = Observation()
+    watched = frame.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks"))
+    null_non_finite(watched).write.mode("overwrite").options(**_CSV_DIALECT).csv(location)
+    mark_finished(frame.sparkSession, location, _MULTI_LINE if seen.get["breaks"] else _SINGLE_LINE)
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType, multi_line: bool = True) -> DataFrame:
+def _has_line_breaks(spark: SparkSession, location: str) -> bool:
+    note = finished_note(spark, location)
+    return note == _MULTI_LINE if note else spark.conf.get(MULTI_LINE_SETTING, "false").lower() == "true"
+
+
+def read_csv(spark: SparkSession, location: str, schema: StructType, multi_line: bool | None = None) -> DataFrame:
     """The declared columns of CSV files with a common header, bound by name; other columns are ignored.
 
-    A missing column, a file with another header or an unreadable value fails the read. Without `multi_line`, values
-    can't hold line breaks, and in return one large file is read by many tasks.
+    A missing column, a file with another header or an unreadable value fails the read. A large file is read by many
+    tasks, unless its values may hold line breaks. If `multi_line` doesn't say so, the marker of `write_csv` does, or for
+    other files the setting `spark.pricetide.csvMultiLine`.
     """
+    multi_line = _has_line_breaks(spark, location) if multi_line is None else multi_line
 
     def reader() -> DataFrameReader:
         strict = spark.read.options(enforceSchema=False, mode="FAILFAST")
@@ -61,10 +79,11 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multi_line:
     return null_non_finite(reader().schema(as_written).csv(location).select(*schema.names))
 
 
-def write_parquet(frame: DataFrame, location: str, compression: str = "snappy") -> None:
+def write_parquet(frame: DataFrame, location: str, compression: str = "snappy", partition_by: Sequence[str] = ()) -> None:
     """Write Parquet files, replacing an earlier output."""
-    check_replaceable(frame.sparkSession, location)
-    frame.write.mode("overwrite").parquet(location, compression=compression)
+    check_replaceable(frame.sparkSession, location, partition_by)
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(location, partitionBy=list(partition_by) or None, compression=compression)
 
 
 def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -100,16 +119,16 @@ def read_optional(spark: SparkSession, location: str, schema: StructType) -> Opt
     return OptionalTable(nothing, found=False)
 
 
-def _data_files(spark: SparkSession, location: str) -> DataFrame:
+def data_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
     """A table's files without checksums and markers. They are listed, not opened."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location).drop("content")
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
+def stored_bytes(spark: SparkSession, location: str | list[str]) -> int:
     """The size of a table's data files."""
-    return _data_files(spark, location).agg(sum_or_zero("length")).collect()[0][0]
+    return data_files(spark, location).agg(sum_or_zero("length")).collect()[0][0]
 
 
 def files_fingerprint(spark: SparkSession, location: str) -> str:
     """A value that changes when a data file of the table is added, removed or rewritten."""
-    return str(_data_files(spark, location).agg(F.bit_xor(F.xxhash64("*"))).collect()[0][0])
+    return str(data_files(spark, location).agg(F.bit_xor(F.xxhash64("*"))).collect()[0][0])

@@ -1,35 +1,49 @@
 """Text files as a table of numbered lines: `line_id`, `file_name`, `line_no` and `line_text`.
 
-Large files are read in splits by many tasks. A line's number is its place in its split plus the lines in the file's
-earlier splits, so no file passes through one task.
+Large files are read in splits by many tasks. A first scan counts each split's lines, and the second numbers a line by
+its place in its split plus the lines in the file's earlier splits. No text is copied or passes through one task.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.ordering import sort_with_position
+from pricetide.functions.csv_fields import is_blank
 from pricetide.operators.skew import stage_for_join
 from pricetide.schemas import TABLES
 from pricetide.sources.formats import is_parquet, read_parquet
-from pricetide.sources.scratch import materialize
 
-_SPLIT = ("file_name", "split_start")
+_SPLIT = ("file_name", "split_start", "split_length")
+_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 # Line ids leave room for this many lines in every split.
 _IDS_PER_SPLIT = 2**33
 
 
+class Lines(NamedTuple):
+    """All `rows`, and as `openings` some of them among which is the first non-blank line of every file."""
+
+    rows: DataFrame
+    openings: DataFrame
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_block_length").alias("split_length"),
         F.col("value").alias("line_text"),
     )
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str) -> Lines:
     """The lines of the text files at a location, or a table of such lines if the location ends in `.parquet`."""
     if is_parquet(location):
-        return read_parquet(spark, location, TABLES["price_csv_lines"])
+        table = read_parquet(spark, location, TABLES["price_csv_lines"])
+        return Lines(table, table)
+    # Left open, this follows the executors at hand, and the two scans might cut the files in different places.
+    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
     return number_lines(_with_origin(spark.read.text(location, lineSep="\n")))
 
 
@@ -41,23 +55,33 @@ def stream_text(spark: SparkSession, location: str, max_batch_bytes: int | None
     return _with_origin(reader.text(location, lineSep="\n"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame) -> Lines:
     """Number lines that come straight from a file scan. `line_id` rises by file name and then by line.
 
-    The scan is stored first: Spark sizes splits by the executors at hand, so a second scan might cut them elsewhere.
+    Reading the result fails if the session's settings for file splits have changed since.
     """
-    scanned = materialize(text.withColumn("scan_id", F.monotonically_increasing_id()))
+    scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
+    opening_id = F.when(~is_blank(F.col("line_text")), F.col("scan_id"))
     earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = materialize(
+    # There is one row per split, which is no more than Spark itself holds in one place to plan the scan.
+    splits = stage_for_join(
         scanned.groupBy(*_SPLIT)
-        .agg(F.min("scan_id").alias("first_scan_id"), F.count("*").alias("lines"))
+        .agg(
+            F.min("scan_id").alias("first_scan_id"),
+            F.count("*").alias("lines"),
+            F.min(opening_id).alias("opening_id"),
+            F.min_by("line_text", opening_id).alias("opening"),
+        )
+        .withColumn("splits_before", F.row_number().over(Window.orderBy(*_SPLIT)) - 1)
         .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
     )
-    splits = stage_for_join(sort_with_position(splits, _SPLIT, "split_no")).rows
-    place_in_split = F.col("scan_id") - F.col("first_scan_id") + 1
-    return scanned.join(splits, list(_SPLIT)).select(
-        ((F.col("split_no") - 1) * _IDS_PER_SPLIT + place_in_split).alias("line_id"),
-        "file_name",
-        (F.col("lines_before") + place_in_split).alias("line_no"),
-        "line_text",
-    )
+
+    def numbered(lines: DataFrame) -> DataFrame:
+        place = F.col("scan_id") - F.col("first_scan_id") + 1
+        recut = F.raise_error(F.lit("The files were split differently while they were being read."))
+        line_no = F.when(place.between(1, F.col("lines")), F.col("lines_before") + place).otherwise(recut)
+        line_id = F.col("splits_before") * _IDS_PER_SPLIT + place
+        return lines.select(line_id.alias("line_id"), "file_name", line_no.alias("line_no"), "line_text")
+
+    openings = splits.stored.dropna().withColumnsRenamed({"opening_id": "scan_id", "opening": "line_text"})
+    return Lines(numbered(scanned.join(splits.rows, list(_SPLIT), "left")), numbered(openings))

@@ -25,7 +25,7 @@ class CsvIngest(StreamJob):
         self.quarantine = AppendTable(spark, child(output, "quarantine"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        judged = judge_lines(rows if "line_no" in rows.columns else number_lines(rows))
+        judged = judge_lines(rows) if "line_no" in rows.columns else judge_lines(*number_lines(rows))
         # Parse once for both tables, and keep a line's text only where the quarantine needs it.
         judged = materialize(judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))))
         self.prices.append(accepted_rows(judged, "file_name", "line_no"), batch)

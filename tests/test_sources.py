@@ -10,14 +10,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from pricetide.functions.csv_fields import parse_decimal, parse_integer
+from pricetide.functions.csv_fields import parse_day, parse_decimal, parse_integer
 from pricetide.schemas import PRICES
 from pricetide.sources.deliveries import judge_lines, read_delivery
-from pricetide.sources.formats import publish, read_csv, read_optional, stored_bytes
+from pricetide.sources.formats import MULTI_LINE_SETTING, publish, read_csv, read_optional, read_stored, stored_bytes
 from pricetide.sources.lines import read_lines
 from pricetide.sources.scratch import scratch_folder, scratch_scope
 from pricetide.sources.tables import small_table
-from tests.support import as_arrow, assert_same_rows, rows_of, settings
+from tests.support import as_arrow, assert_same_rows, plan_text, rows_of, settings
 
 HEADER = "date,open,high,low,close,volume,name"
 DAY = date(2024, 1, 2)
@@ -68,12 +68,37 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, texts in files.items():
         (tmp_path / name).write_text("\n".join(texts) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        lines = read_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+        lines = read_lines(spark, str(tmp_path)).rows.orderBy("line_id").collect()
     assert [(Path(line.file_name).name, line.line_no, line.line_text) for line in lines] == [
         (name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)
     ]
 
 
+def test_one_large_file_is_read_in_splits_and_parsed_where_it_lies(spark, tmp_path):
+    path = tmp_path / "prices.csv"
+    path.write_text("\n".join([HEADER, *(f"2024-01-02,1,2,3,4,{number},A" for number in range(2000))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        for rows in (read_stored(spark, str(path), PRICES), read_delivery(spark, str(path))):
+            assert rows.select(F.spark_partition_id()).distinct().count() > 4
+            assert_same_rows(rows.select("volume"), zip(range(2000)))
+            assert str(path) in plan_text(rows)
+    with pytest.raises(Exception, match="split differently"):
+        rows.select("line_id").collect()
+
+
+def test_a_setting_lets_outside_files_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text(f'{HEADER}\n2024-01-02,1,2,3,4,5,"A\nB"\n')
+    with settings(spark, {MULTI_LINE_SETTING: "true"}):
+        assert rows_of(read_stored(spark, str(tmp_path / "prices.csv"), PRICES)) == [(DAY, 1, 2, 3, 4, 5, "A\nB")]
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("layout", ["yyyy-MM", "yy-MM-dd", "dd MMM yyyy"])
+def test_an_unsupported_date_format_is_refused(layout):
+    with pytest.raises(ValueError, match="A date format"):
+        parse_day(F.col("text"), layout)
+
+
 def test_every_file_of_a_delivery_binds_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\r\n2024-01-02,1,2,3,4,5,A\r\n")
     (tmp_path / "b.csv").write_text("name,volume,note,close,low,high,open,date\nB,5,x,4,3,2,1,2024-01-02")
