@@ -1,6 +1,7 @@
 """Stored daily tables that take new days and corrections without being rewritten."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.signals import is_complete
 from pricetide.operators.indicators import with_indicators
 from pricetide.operators.series import MERGED
+from pricetide.operators.skew import few_keys
 from pricetide.operators.updates import DAY_KEY, indicator_changes, original_days, price_changes
 from pricetide.schemas import BAR_COLUMNS, FEATURES, TABLES
 from pricetide.sources.batched import KeyedTable
@@ -29,10 +31,11 @@ class PriceStore:
 
     def merge(self, updates: DataFrame) -> None:
         """Apply updates. Repeating a merge, whether or not it had finished, changes nothing further."""
-        self.table.upsert(price_changes(self.table.read(), updates), self.table.next_batch())
+        stored = self.table.read(names=few_keys(updates, "name"))
+        self.table.upsert(price_changes(stored, updates), self.table.next_batch())
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*DAY_KEY, *BAR_COLUMNS, "status")
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        return self.table.read(names=names).select(*DAY_KEY, *BAR_COLUMNS, "status")
 
 
 class IndicatorStore:
@@ -48,15 +51,16 @@ class IndicatorStore:
     def refresh(self, updates: DataFrame, batch: int | None = None) -> DataFrame:
         """Replace the rows that the updates reach, and return them. The table then equals a full recomputation."""
         batch = self.table.next_batch() if batch is None else batch
-        self.table.upsert(indicator_changes(self.table.read(before=batch), updates), batch)
+        stored = self.table.read(before=batch, names=few_keys(updates, "name"))
+        self.table.upsert(indicator_changes(stored, updates), batch)
         return self.table.changes(batch).select(*DAY_KEY, *FEATURES, "is_update")
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*DAY_KEY, *FEATURES)
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
+        return self.table.read(names=names).select(*DAY_KEY, *FEATURES)
 
-    def enriched(self) -> DataFrame:
-        """The complete rows."""
-        return self.read().where(is_complete())
+    def enriched(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The complete rows, of all tickers or some."""
+        return self.read(names).where(is_complete())
 
 
 def apply_updates(spark: SparkSession, prices: str, updates: str, output: str) -> None:

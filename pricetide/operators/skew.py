@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.sources.scratch import materialize, materialize_measured
@@ -13,6 +13,7 @@ BROADCAST_BYTES_SETTING = "spark.pricetide.maxBroadcastBytes"
 
 _DEFAULT_MIN_HOT_ROWS = 50_000
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_MAX_FILTER_KEYS = 100
 _MAX_PARTITIONS = 8_192
 _SEGMENTS_PER_HOT_SHARE = 8
 
@@ -49,11 +50,21 @@ def _key_counts(frame: DataFrame, key: str) -> DataFrame:
 def measure_load(frame: DataFrame, key: str) -> KeyLoad:
     """Count the rows per key. Only the key column is read, and two numbers come back."""
     spark = frame.sparkSession
-    total, largest = _key_counts(frame, key).agg(F.sum("_rows"), F.max("_rows")).collect()[0]
+    # Observing the counts saves the second shuffle that aggregating them would take.
+    seen = Observation()
+    counts = _key_counts(frame, key).observe(seen, F.sum("_rows").alias("total"), F.max("_rows").alias("largest"))
+    counts.write.format("noop").mode("overwrite").save()
+    total, largest = seen.get["total"], seen.get["largest"]
     floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
     return KeyLoad(max(floor, (total or 0) // (2 * partition_budget(spark))), largest or 0)
 
 
+def few_keys(frame: DataFrame, key: str) -> list | None:
+    """The distinct non-null keys if they are few enough for a scan's filter, else None."""
+    keys = frame.select(key).dropna().distinct().take(_MAX_FILTER_KEYS + 1)
+    return [value for (value,) in keys] if len(keys) <= _MAX_FILTER_KEYS else None
+
+
 def _row_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 

@@ -12,6 +12,7 @@ from pricetide.operators.ordering import last_per_day, last_rows, top_per_group
 from pricetide.operators.series import DAILY, MERGED, Series
 from pricetide.operators.skew import stage_for_join
 from pricetide.schemas import BAR_COLUMNS
+from pricetide.sources.scratch import materialize
 
 DAY_KEY = ["name", "date"]
 
@@ -50,9 +51,12 @@ def price_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _history_for(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Of each updated ticker, the stored rows from its first updated day on, and just enough before that."""
+    """Of each updated ticker, the stored rows from its first updated day on, and just enough before that.
+
+    The stored table is read once.
+    """
     first_days = stage_for_join(latest.groupBy("name").agg(F.min("date").alias("first_day"))).rows
-    touched = stored.select(*latest.columns).join(first_days, "name")
+    touched = materialize(stored.select(*latest.columns).join(first_days, "name"))
     is_earlier = F.col("date") < F.col("first_day")
     lead_in = top_per_group(touched.where(is_earlier), ["name"], [F.desc("date")], lookback())
     return touched.where(~is_earlier).select(*latest.columns).union(lead_in.select(*latest.columns))

@@ -5,22 +5,27 @@ midway is invisible, writing it again gives no doubles, and the cost of a write
 A table has one writer at a time, whose batch numbers rise.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from itertools import takewhile
 from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricetide.sources.files import child, finished_children, finished_note, mark_finished
+from pricetide.sources.files import child, finished_children, finished_note, leave_hint, mark_finished, read_hint
 from pricetide.sources.formats import write_parquet
 
 _REMOVED = "_removed"
 _BATCH = "_batch"
+_BUCKET = "key_bucket"
 
 
 class AppendTable:
-    """A table that only grows."""
+    """A table that only grows.
+
+    The table names its latest batch and each batch the one before, so finding recent batches lists no folders.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -28,25 +33,47 @@ class AppendTable:
 
     def batches(self, after: float = -1, before: float = inf) -> Iterator[int]:
         """The numbers of the finished batches between two others, latest first."""
-        numbers = (int(name.removeprefix("batch_")) for name in finished_children(self.spark, self.location))
-        return (number for number in takewhile(lambda number: number > after, numbers) if number < before)
+        number = self._latest()
+        while number > after:
+            if number < before:
+                yield number
+            number = self.facts(number)["previous"]
 
     def last_batch(self, before: float = inf) -> int:
         """The number of the latest finished batch, or -1 if there is none."""
         return next(self.batches(before=before), -1)
 
-    def append(self, rows: DataFrame, batch: int) -> None:
+    def facts(self, batch: int) -> dict:
+        """What was recorded with a batch; nothing if it isn't finished."""
+        return json.loads(finished_note(self.spark, self._folder(batch)) or "{}")
+
+    def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **facts: object) -> None:
         """Add the rows as batch number `batch`, unless that batch is already there."""
-        if finished_note(self.spark, self._folder(batch)) is None:
-            write_parquet(rows, self._folder(batch))
-            mark_finished(self.spark, self._folder(batch))
+        if not self.facts(batch):
+            previous = self.last_batch(before=batch)
+            leave_hint(self.spark, self.location, f"{batch} {previous}")
+            write_parquet(rows, self._folder(batch), partition_by=partition_by)
+            note = {"previous": previous, "schema": rows.schema.jsonValue(), **facts}
+            mark_finished(self.spark, self._folder(batch), json.dumps(note))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
-        batches = list(self.batches()) if batches is None else batches
+        batches = self._listed() if batches is None else batches
         if min(batches, default=-1) < 0:
             raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
-        return self.spark.read.parquet(*map(self._folder, batches))
+        schema = StructType.fromJson(self.facts(max(batches))["schema"])
+        return self.spark.read.schema(schema).parquet(*map(self._folder, batches))
+
+    def _latest(self) -> int:
+        """The hint is left before a batch is written, so it also names the latest one in case that never finishes."""
+        match read_hint(self.spark, self.location).split():
+            case [begun, previous]:
+                return int(begun if self.facts(int(begun)) else previous)
+            case _:
+                return max(self._listed(), default=-1)
+
+    def _listed(self) -> list[int]:
+        return [int(name.removeprefix("batch_")) for name in finished_children(self.spark, self.location)]
 
     def _folder(self, batch: int) -> str:
         return child(self.location, f"batch_{batch:010d}")
@@ -55,13 +82,19 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key: a snapshot, overlaid by the batches of upserts that followed it.
 
+    A snapshot is parted into `buckets` by a hash of the first key column, the *name*, and sorted by the keys. So a read
+    of a few names opens only their buckets, and there only their row groups.
+
     After `compact_after` batches a new snapshot is written, which keeps reads short. Older folders are never removed
     here, since a reader may still use them; leave that to the storage's retention rule.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], compact_after: int = 64) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, keys: Sequence[str], compact_after: int = 64, buckets: int = 16
+    ) -> None:
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.buckets = buckets
         self._snapshots = AppendTable(spark, child(location, "snapshots"))
         self._changes = AppendTable(spark, child(location, "changes"))
 
@@ -77,7 +110,7 @@ class KeyedTable:
         removed = F.lit(False) if remove_where is None else remove_where
         expected = self.next_batch()
         if expected == 0:
-            self._snapshots.append(rows.where(~removed), batch)
+            self._write_snapshot(rows.where(~removed), batch)
         elif batch >= expected:
             self._changes.append(rows.withColumns({_REMOVED: removed, _BATCH: F.lit(batch).cast("long")}), batch)
             if batch - self._snapshots.last_batch() >= self.compact_after:
@@ -85,23 +118,57 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot."""
-        self._snapshots.append(self.read(), self.next_batch() - 1)
+        self._write_snapshot(self.read(), self.next_batch() - 1)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch after the first inserted or replaced."""
         return self._changes.read([batch]).where(~F.col(_REMOVED)).drop(_REMOVED, _BATCH)
 
-    def read(self, before: float = inf, where_key: Column | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch. `where_key` may test key columns only."""
+    def read(self, before: float = inf, where_key: Column | None = None, names: Sequence | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch, optionally just the rows of some `names`.
+
+        `where_key` may test key columns only.
+        """
         snapshot = self._snapshots.last_batch(before)
         changes = list(self._changes.batches(after=snapshot, before=before))
-        wanted = F.lit(True) if where_key is None else where_key
-        rows = self._snapshots.read([snapshot]).where(wanted)
+        rows, wanted = self._snapshots.read([snapshot]), F.lit(True) if where_key is None else where_key
+        if names is not None:
+            buckets, kind = self._snapshots.facts(snapshot)["buckets"], rows.schema[self.keys[0]].dataType
+            rows = rows.where(F.col(_BUCKET).isin([_bucket(F.lit(name).cast(kind), buckets) for name in names]))
+            wanted &= F.col(self.keys[0]).isin(list(names))
+        rows = rows.where(wanted).drop(_BUCKET)
         if not changes:
             return rows
         changed = self._changes.read(changes).where(wanted)
-        latest = changed
-        if len(changes) > 1:
-            latest = changed.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _BATCH).alias("row")).select("row.*")
+        latest = self._latest_of(changed) if len(changes) > 1 else changed
         kept = rows.join(changed, self.keys, "left_anti")
         return kept.select(*rows.columns).union(latest.where(~F.col(_REMOVED)).select(*rows.columns))
+
+    def _latest_of(self, changed: DataFrame) -> DataFrame:
+        return changed.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _BATCH).alias("row")).select("row.*")
+
+    def _write_snapshot(self, rows: DataFrame, batch: int) -> None:
+        # Rebalancing splits a large bucket over many tasks and packs small ones together.
+        bucketed = rows.withColumn(_BUCKET, _bucket(F.col(self.keys[0]), self.buckets)).hint("rebalance", _BUCKET)
+        self._snapshots.append(bucketed.sortWithinPartitions(_BUCKET, *self.keys), batch, [_BUCKET], buckets=self.buckets)
+
+
+class GroupedTable(KeyedTable):
+    """A table with any number of rows per key, which are replaced together."""
+
+    def replace(self, keys: DataFrame, rows: DataFrame, batch: int) -> None:
+        """Let `rows` take the place of all rows of the `keys`. A key that has none among them is removed."""
+        cleared = keys.select(*self.keys, F.lit(True).alias(_REMOVED))
+        both = rows.withColumn(_REMOVED, F.lit(False)).unionByName(cleared, allowMissingColumns=True)
+        if self.next_batch() == 0:
+            self.upsert(rows, batch)
+        else:
+            self.upsert(both, batch, remove_where=F.col(_REMOVED))
+
+    def _latest_of(self, changed: DataFrame) -> DataFrame:
+        last = changed.groupBy(*self.keys).agg(F.max(_BATCH).alias(_BATCH))
+        return changed.join(last, [*self.keys, _BATCH], "left_semi")
+
+
+def _bucket(name: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(name), F.lit(buckets))

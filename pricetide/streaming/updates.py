@@ -8,7 +8,7 @@ from pricetide.jobs.stores import IndicatorStore
 from pricetide.ml.forecaster import Forecaster
 from pricetide.operators.ordering import last_rows
 from pricetide.operators.series import MERGED
-from pricetide.operators.skew import stage_for_join
+from pricetide.operators.skew import few_keys, stage_for_join
 from pricetide.schemas import FEATURES, LINEAR_REGRESSION
 from pricetide.sources.batched import KeyedTable
 from pricetide.sources.files import child
@@ -45,7 +45,7 @@ class LiveForecasts(EnrichedUpsert):
     def apply(self, rows: DataFrame, batch: int) -> None:
         super().apply(rows, batch)
         updated = stage_for_join(rows.where(MERGED.contains()).select("name").distinct())
-        complete = self.store.enriched().join(updated.rows, "name", "left_semi")
+        complete = self.store.enriched(few_keys(updated.stored, "name")).join(updated.rows, "name", "left_semi")
         scored = self.forecaster.predict(last_rows(complete, ["name"], ["date", *FEATURES], MERGED))
         forecasts = scored.select("name", "date", "close", F.col(prediction_column(self.model)).alias("prediction"))
         # A correction can take away a ticker's only complete row, and with it the forecast.

@@ -1,8 +1,11 @@
 """Tables that change batch by batch."""
 
 import random
+import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricetide.jobs.stores import IndicatorStore, PriceStore
@@ -10,8 +13,9 @@ from pricetide.plans.common_sql import MERGED_INDICATORS
 from pricetide.plans.indicators import INCREMENTAL_INDICATOR_REFRESH_SQL
 from pricetide.plans.prices import PRICE_UPSERT_SQL
 from pricetide.sources.batched import AppendTable, KeyedTable
+from pricetide.sources.files import leave_hint
 from pricetide.sources.tables import read_table, small_table
-from tests.support import Stopped, as_arrow, assert_matches_sql, assert_same_rows, stop_before_marking
+from tests.support import Stopped, as_arrow, assert_matches_sql, assert_same_rows, plan_text, stop_before_marking
 
 
 def pairs(spark, *rows):
@@ -29,6 +33,16 @@ def test_an_append_counts_once_and_only_when_finished(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_recent_batches_are_found_without_a_listing_and_also_without_the_hint(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path))
+    table.append(pairs(spark, ("a", 1)), 0)
+    with patch("pricetide.sources.batched.finished_children", side_effect=AssertionError):
+        table.append(pairs(spark, ("b", 2)), 4)
+        assert list(table.batches()) == [4, 0]
+    leave_hint(spark, str(tmp_path), "")
+    assert list(table.batches()) == [4, 0]
+
+
 def test_upserts_removals_and_compaction_act_like_a_dictionary(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
     rng, states = random.Random(3), [{}]
@@ -41,7 +55,7 @@ def test_upserts_removals_and_compaction_act_like_a_dictionary(spark, tmp_path):
     assert_same_rows(table.read(), states[-1].items())
     for batch in range(1, 6):
         assert_same_rows(table.read(before=batch), states[batch].items())
-    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+    assert len(list((tmp_path / "snapshots").glob("batch_*"))) == 2
 
 
 @pytest.fixture
@@ -74,3 +88,15 @@ def test_refreshed_indicators_equal_a_full_recomputation(spark, tmp_path, awkwar
     repeated = store.refresh(update_batches[2]).select("name", "date", "close", "sma", "rsi", "is_update")
     assert_matches_sql(repeated, awkward_dir, INCREMENTAL_INDICATOR_REFRESH_SQL)
     assert_matches_sql(store.read(), awkward_dir, recomputed)
+
+
+def test_an_update_of_one_ticker_scans_one_bucket_of_the_snapshot_once(spark, tmp_path, awkward_dir, update_batches):
+    store = IndicatorStore(spark, str(tmp_path))
+    store.create(read_table(spark, awkward_dir, "daily_prices"))
+    store.refresh(update_batches[0])
+    with patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writers:
+        store.refresh(update_batches[1].where("name = 'aaa'"))
+    plans = "".join(plan_text(frame) for (_, frame), _ in writers.call_args_list)
+    (scan,) = re.findall(".*FileScan.*/snapshots/.*", plans)
+    assert re.search(r"PartitionFilters: \[.*\(key_bucket#\d+ = \d+\)\]", scan)
+    assert "EqualTo(name,aaa)" in scan
