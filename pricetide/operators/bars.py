@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import sum_or_zero
+from pricetide.functions.numbers import exact_sum
 from pricetide.operators.series import INTRADAY
 from pricetide.schemas import BAR_COLUMNS
 
@@ -24,21 +24,28 @@ def as_partial_bars(bars: DataFrame, period_name: str, period: Column) -> DataFr
 
 
 def merge_bars(partial_bars: DataFrame, period_name: str) -> DataFrame:
-    """One bar per ticker and period. The result can be merged again with bars that arrive later, in any order."""
+    """One bar per ticker and period. The result can be merged again with bars that arrive later, in any order.
+
+    The volume stays exact however large it grows; `finished_bars` narrows it.
+    """
     return partial_bars.groupBy("name", period_name).agg(
         F.min_by("open", "opened").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", "closed").alias("close"),
-        sum_or_zero("volume").alias("volume"),
+        exact_sum("volume").alias("volume"),
         F.sum("bar_count").alias("bar_count"),
         F.min("opened").alias("opened"),
         F.max("closed").alias("closed"),
     )
 
 
+def finished_bars(merged: DataFrame, period_name: str) -> DataFrame:
+    """Merged bars as readers get them. A volume beyond 64 bits is null."""
+    return merged.select("name", period_name, *BAR_MEASURES).withColumn("volume", F.col("volume").try_cast("long"))
+
+
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and calendar day, in the daily price schema plus `bar_count`. Copies count once."""
     once = bars.select("bar_id", "name", "ts", *BAR_COLUMNS).distinct()
-    daily = merge_bars(as_partial_bars(once, "date", F.col("ts").cast("date")), "date")
-    return daily.select("name", "date", *BAR_MEASURES)
+    return finished_bars(merge_bars(as_partial_bars(once, "date", F.col("ts").cast("date")), "date"), "date")

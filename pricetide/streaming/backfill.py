@@ -8,10 +8,11 @@ first rewritten in slices, which then land one after another.
 from collections.abc import Callable
 from math import ceil
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import with_range_number
+from pricetide.functions.numbers import epoch_micros
 from pricetide.schemas import TABLES
 from pricetide.sources.files import child, exists, move
 from pricetide.sources.formats import stored_bytes
@@ -28,7 +29,9 @@ Slicing = Callable[[DataFrame, int], DataFrame]
 
 
 def in_publication_order(rows: DataFrame, slices: int) -> DataFrame:
-    return with_range_number(rows, ["published_at"], slices, "slice")
+    timed = rows.withColumn("moment", epoch_micros(F.col("published_at")))
+    quantiles = QuantileDiscretizer(numBuckets=slices, inputCol="moment", outputCol="slice", relativeError=0.1 / slices)
+    return quantiles.fit(timed).transform(timed).select(*rows.columns, F.col("slice").cast("int"))
 
 
 def as_whole_files(lines: DataFrame, slices: int) -> DataFrame:

@@ -5,16 +5,13 @@ State is either an aggregate that combines partially, or a few bars per ticker i
 and go through the same operators as in a batch job.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import epoch_micros
 from pricetide.functions.signals import RSI_PERIOD
 from pricetide.functions.totals import price_totals
-from pricetide.operators.bars import BAR_MEASURES, as_partial_bars, merge_bars
+from pricetide.operators.bars import as_partial_bars, finished_bars, merge_bars
 from pricetide.operators.indicators import indicators_over, lookback
 from pricetide.operators.ordering import top_per_group
 from pricetide.operators.segments import split_series
@@ -28,6 +25,7 @@ from pricetide.streaming.job import StreamJob
 ALLOWED_DELAY = "10 minutes"
 
 _CLOSES = ("name", "ts", "bar_id", "close")
+_BEFORE_ALL_TIMES = -(2**63)
 
 
 def _deadline() -> Column:
@@ -35,25 +33,6 @@ def _deadline() -> Column:
     return F.col("ts") + F.expr(f"INTERVAL {ALLOWED_DELAY}")
 
 
-def _micros(wall_clock: Column) -> Column:
-    """A zoneless timestamp as a number, untouched by the session's time zone and its daylight-saving gaps."""
-    seconds = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20,6)")
-    return (seconds * 1_000_000).cast("long")
-
-
-def _without_nearby_copies(bars: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, where they are read.
-
-    A stream's `dropDuplicates` has no such partial step, so a flood of copies of one bar would all go to one task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["bar_id"].to_numpy(), return_index=True)[1])
-
-    return bars.mapInArrow(first_of_each, bars.schema)
-
-
 def _last_bars(bars: DataFrame, count: int) -> DataFrame:
     return top_per_group(bars, ["name"], [F.desc(name) for name in INTRADAY.order], count)
 
@@ -72,7 +51,7 @@ class TickerSummary(StreamJob):
 
     def with_state(self, stream: DataFrame) -> DataFrame:
         named = stream.where(F.col("name").isNotNull()).select("bar_id", "name", "ts", "close", "volume")
-        per_ticker = _without_nearby_copies(named).dropDuplicates(["bar_id"]).groupBy("name")
+        per_ticker = named.dropDuplicates(["bar_id"]).groupBy("name")
         return per_ticker.agg(F.count("*").alias("bar_count"), *price_totals(), F.max("ts").alias("last_ts"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -86,37 +65,45 @@ class HourlyBars(StreamJob):
     """Hourly bars by event time from a feed in publication order. Bars past their deadline go to `late` instead.
 
     An hour is stored as soon as it has a bar and is updated from then on, so the last hours need no closing signal.
+
+    Copies share their publication time, so `recent` needs only the ids of the feed's last minutes to know them. A bar
+    that lands further out of order than that can't be told from a copy. It goes to `late` as well, marked
+    `out_of_order`, where a watermark would drop it without a trace.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.hours = KeyedTable(spark, child(output, "hours"), ["name", "hour_start"])
         self.late = AppendTable(spark, child(output, "late"))
-
-    def with_state(self, stream: DataFrame) -> DataFrame:
-        # Copies share their publication time, so the watermark follows that. A bar with a wild `ts` can't move it.
-        return (
-            _without_nearby_copies(stream.where(INTRADAY.contains()))
-            .withColumn("_published", F.timestamp_micros(_micros(F.col("published_at"))))
-            .withWatermark("_published", ALLOWED_DELAY)
-            .dropDuplicates(["bar_id", "_published"])
-            .drop("_published")
-        )
+        self.recent = AppendTable(spark, child(output, "recent"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        in_time = F.col("published_at") <= _deadline()
-        self.late.append(rows.where(~in_time), batch)
+        arrived, remembered = self._first_arrivals(rows, batch)
+        counts = remembered & (F.col("published_at") <= _deadline())
+        self.late.append(arrived.where(~counts).withColumn("out_of_order", ~remembered), batch)
 
         hour = F.timestamp_add("HOUR", F.hour("ts"), F.col("ts").cast("date").cast("timestamp_ntz"))
-        hours = merge_bars(as_partial_bars(rows.where(in_time), "hour_start", hour), "hour_start")
+        hours = merge_bars(as_partial_bars(arrived.where(counts), "hour_start", hour), "hour_start")
         if batch > 0:
             hours, span = materialize_measured(hours, first=F.min("hour_start").cast("string"))
             recent = self.hours.read(batch, where_key=F.col("hour_start") >= F.lit(span["first"]).cast("timestamp_ntz"))
             hours = merge_bars(hours.unionByName(recent.join(hours, self.hours.keys, "left_semi")), "hour_start")
         self.hours.upsert(hours, batch)
 
+    def _first_arrivals(self, rows: DataFrame, batch: int) -> tuple[DataFrame, Column]:
+        """The batch without known copies, and the test for a bar whose earlier copy would be known."""
+        arrived = rows.where(INTRADAY.contains()).distinct()
+        known, feed_time = arrived.select("bar_id", "published_at").limit(0), _BEFORE_ALL_TIMES
+        if (previous := self.recent.last_batch(before=batch)) >= 0:
+            known, feed_time = self.recent.read([previous]), self.recent.facts(previous)["feed_time"]
+        latest = F.greatest(F.max(epoch_micros(F.col("published_at"))), F.lit(feed_time))
+        arrived, now = materialize_measured(arrived.join(known, "bar_id", "left_anti"), feed_time=latest)
+        forgotten_at = epoch_micros(F.col("published_at") + F.expr(f"INTERVAL {ALLOWED_DELAY}"))
+        self.recent.append(known.union(arrived.select(*known.columns)).where(forgotten_at >= now["feed_time"]), batch, **now)
+        return arrived, forgotten_at >= feed_time
+
     def result(self) -> DataFrame:
-        return self.hours.read().select("name", "hour_start", *BAR_MEASURES)
+        return finished_bars(self.hours.read(), "hour_start")
 
 
 class LatestIndicators(StreamJob):
@@ -160,12 +147,12 @@ class RsiAlerts(StreamJob):
         self.held = AppendTable(spark, child(output, "held"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        feed_time = rows.agg(F.max(_micros(F.col("published_at")))).collect()[0][0]
+        feed_time = rows.agg(F.max(epoch_micros(F.col("published_at")))).collect()[0][0]
         arrived = INTRADAY.rows_of(rows).where(F.col("published_at") <= _deadline())
         # Batches take the even step numbers, which leaves room for a flush after each.
         self._advance(
             arrived.select(*_CLOSES, F.lit(False).alias("settled")),
-            is_due=F.lit(False) if feed_time is None else _micros(_deadline()) < feed_time,
+            is_due=F.lit(False) if feed_time is None else epoch_micros(_deadline()) < feed_time,
             step=2 * batch,
         )
 

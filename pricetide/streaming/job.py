@@ -24,8 +24,6 @@ _QUERY_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for a watermark to emit rows, so a batch without data has nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -91,6 +92,24 @@ def test_no_bar_is_lost_in_an_hour_that_the_session_time_zone_skips(spark, deliv
         assert_same_rows(hours, [(datetime(2024, 3, 10, 2), 1), (datetime(2024, 3, 10, 3), 2)])
 
 
+@pytest.mark.parametrize("sizes", [(3,), (2, 1), (1, 2)])
+def test_an_hour_s_volume_beyond_64_bits_is_null_for_any_batching(deliver, sizes):
+    bar = {"name": "A", "ts": FIRST_BAR, "published_at": FIRST_BAR}
+    bars = ({**bar, "bar_id": at, "volume": volume} for at, volume in enumerate((2**63 - 1, 5, 7)))
+    job = deliver(HourlyBars, "intraday_prices", [list(islice(bars, size)) for size in sizes], None)
+    assert rows_of(job.result().select("volume", "bar_count")) == [(None, 3)]
+
+
+def test_a_bar_that_lands_far_out_of_order_is_set_aside(deliver):
+    def bar(minute: int) -> dict:
+        moment = FIRST_BAR + timedelta(minutes=minute)
+        return {"bar_id": minute, "name": "A", "ts": moment, "published_at": moment}
+
+    job = deliver(HourlyBars, "intraday_prices", [[bar(30)], [bar(19), bar(20), bar(30)]], "recent")
+    assert rows_of(job.result().select("bar_count")) == [(2,)]
+    assert rows_of(job.late.read().select("bar_id", "out_of_order")) == [(19, True)]
+
+
 def test_rsi_alerts(deliver, feed_in_order, awkward_dir):
     job = deliver(RsiAlerts, "intraday_prices", feed_in_order, "held")
     job.flush()
@@ -140,7 +159,9 @@ def test_live_forecasts(spark, deliver, awkward_records, awkward_dir, tmp_path):
     )
     assert "BRIEF" not in set(latest["name"])
     predictions = brute_force.least_squares(rows[~rows["is_test"]], latest)
-    assert_same_rows(job.result(), zip(latest["name"], latest["date"], latest["close"], predictions, strict=True), 1e-7)
+    expected = list(zip(latest["name"], latest["date"], latest["close"], predictions, strict=True))
+    assert_same_rows(job.result(), expected, 1e-7)
+    assert_same_rows(streams.stream_scoring(spark, awkward_dir), expected, 1e-7)
 
 
 def test_csv_ingest_of_real_files(spark, awkward_records, awkward_dir, tmp_path):
