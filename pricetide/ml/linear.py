@@ -21,6 +21,8 @@ from pricetide.ml.solver import least_squares, symmetric
 from pricetide.operators.skew import lookup
 from pricetide.schemas import FEATURES
 
+_NEGLIGIBLE_ERROR = 1e-8
+
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -55,15 +57,23 @@ class LinearFit:
         return rows.withColumn("prediction", self.prediction()).where(F.lit(self.train_rows > 0))
 
 
+def _rounding_error(moments: Moments) -> float:
+    """An estimate of the weights' relative error. It is infinite if a feature is constant."""
+    if not moments.deviations.all() or not np.isfinite(moments.covariances).all():
+        return np.inf
+    correlations = moments.covariances / np.outer(moments.deviations, moments.deviations)
+    return np.linalg.cond(correlations) * np.sqrt(moments.rows) * np.finfo(float).eps
+
+
 def fit_linear(rows: DataFrame, features: Sequence[str] = FEATURES) -> LinearFit:
-    """One model of `target` for all rows, which are read twice.
+    """One model of `target` for all rows, from one aggregation.
 
-    Rounding in the sums grows with the rows, and nearly equal features magnify it. Fitting the residuals of a first
-    solution and adding that correction removes it.
+    Rounding in the sums grows with the rows, and nearly equal features magnify it. Where it could matter, a second
+    pass fits the residuals of the first solution and adds that correction.
     """
     moments = measure(rows, [*features, "target"])
     rough = LinearFit.from_moments(moments, features)
-    if not moments.rows:
+    if not moments.rows or _rounding_error(moments.select(features)) < _NEGLIGIBLE_ERROR:
         return rough
     centres = zip(features, moments.means[:-1], strict=True)
     products = [f"avg(r * (`{name}` - {double_sql(centre)}))" for name, centre in centres]

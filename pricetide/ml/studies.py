@@ -74,12 +74,12 @@ def cross_validate(rows: DataFrame, folds: int = 5) -> DataFrame:
 def holdout_latest_days(rows: DataFrame, time: str, test_percent: int = 20) -> DataFrame:
     """Train on the earlier days, and give each ticker's `mae` and `naive_mae` on the latest share of the days."""
     rows = rows.withColumn("day", F.unix_date(F.col(time).cast("date")))
-    by_day = measure_by(rows, "day", _COLUMNS)
-    train_days = list(by_day)[: len(by_day) - len(by_day) * test_percent // 100]
-    past = [by_day[day] for day in train_days]
-    fit = LinearFit.from_moments(reduce(operator.add, past)) if past else fit_linear(rows)
+    days = F.sort_array(F.collect_set("day"), asc=False)
+    last_train_day = rows.agg(F.get(days, (F.size(days) * test_percent / 100).cast("int"))).collect()[0][0]
+    is_past = F.col("day") <= F.lit(last_train_day)
     return (
-        fit.score(rows.where(F.col("day") > max(train_days, default=0)))
+        fit_linear(rows.where(is_past))
+        .score(rows.where(~is_past))
         .groupBy("name")
         .agg(F.count("*").alias("test_rows"), mae("prediction").alias("mae"), mae("close").alias("naive_mae"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.operators.series import Series
+from pricetide.operators.skew import KeyLoad
 
 SEGMENT = "_segment"
 IS_CUT = "_is_cut"
@@ -24,6 +25,8 @@ BORROWED = "_borrowed"
 _MIN_SAMPLES_PER_SEGMENT = 64
 # A segment has this many sampled rows for each one that it borrows, so overlaps add about 6% to a long series.
 _SAMPLES_PER_BORROWED = 16
+# One task turns a key's sample into cut points.
+_MAX_SAMPLES_PER_KEY = 500_000
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -48,19 +51,6 @@ def _with_zone(rows: DataFrame, order: Sequence[str], most_zones: int) -> DataFr
     return rows
 
 
-def with_range_number(frame: DataFrame, order: Sequence[str], ranges: int, name: str) -> DataFrame:
-    """Cut the whole table's order into about equally long `ranges`, and add each row's range, from 0."""
-    samples = ranges * _MIN_SAMPLES_PER_SEGMENT
-    starts = (
-        frame.select(place(order).alias("start"))
-        .sample(samples / max(frame.count(), samples), seed=0)
-        .agg(F.sort_array(F.collect_list(F.struct("start"))).alias("seen"))
-        .selectExpr(f"transform(sequence(0, {ranges - 1}), n -> get(seen, int(n / {ranges} * size(seen)))) AS zones")
-    )
-    zones = frame.sparkSession.createDataFrame(starts.toArrow(), starts.schema).scalar()
-    return _with_zone(frame.withColumn("_zones", zones), order, ranges).select(*frame.columns, F.col("_at").alias(name))
-
-
 class Reach(NamedTuple):
     """How many rows a window needs on one side. With `where`, only such rows count, and only they are borrowed."""
 
@@ -114,16 +104,27 @@ class Cuts:
         )
 
 
-def find_cuts(frame: DataFrame, series: Series, segment_rows: int, before: Reach, after: Reach) -> Cuts:
-    """Cut every series about every `segment_rows` rows.
+def sampling_plan(load: KeyLoad, borrowed: int) -> tuple[int, float]:
+    """The sampled rows per segment, and the share of rows to sample.
+
+    Where the longest series' sample would be too large, segments grow up to half a task's fair share, and then their
+    overlaps grow up to half a segment. Only beyond that do segments grow further.
+    """
+    step = min(load.segment_rows, max(_MIN_SAMPLES_PER_SEGMENT, _SAMPLES_PER_BORROWED * borrowed))
+    share = min(step / load.segment_rows, _MAX_SAMPLES_PER_KEY / load.largest_key_rows)
+    return min(step, max(_MIN_SAMPLES_PER_SEGMENT, 2 * borrowed, int(share * load.hot_above))), share
+
+
+def find_cuts(frame: DataFrame, series: Series, load: KeyLoad, before: Reach, after: Reach) -> Cuts:
+    """Cut every series about every `load.segment_rows` rows.
 
-    `segment_rows` grows with the table (see `partition_budget`), so the sample and the zones, three per segment, have
-    a fixed maximum size.
+    That grows with the table (see `partition_budget`), so the sample and the zones, three per segment, have a fixed
+    maximum size.
     """
-    step = min(segment_rows, max(_MIN_SAMPLES_PER_SEGMENT, _SAMPLES_PER_BORROWED * (before.rows + after.rows)))
+    step, share = sampling_plan(load, before.rows + after.rows)
     sample = frame.select(
         series.key, place(series.order).alias("start"), before.counts().alias("_before"), after.counts().alias("_after")
-    ).sample(step / segment_rows, seed=0)
+    ).sample(share, seed=0)
     found = _zones(sample, series.key, step, before, after)
     fetched = found.toArrow()
     return Cuts(

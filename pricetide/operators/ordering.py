@@ -6,26 +6,30 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import ascending, place, with_range_number
+from pricetide.operators.cuts import ascending, place
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import Series
 from pricetide.operators.skew import partition_budget
+from pricetide.sources.scratch import materialize_in_order
+
+# An increasing id is the partition's number, followed by so many bits for the row's place in the partition.
+_PLACE_BITS = 33
 
 
 def sort_with_position(frame: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """Sort the whole table, ascending with nulls last, and number its rows from 1 without gaps.
 
-    Each partition gets one range of the order and numbers it from the count of all earlier ranges. The table is
-    shuffled once, but its order columns are read three times before that, so store a costly input first.
-    Rows that tie share a partition, so end the order with a unique column.
+    Spark's range exchange sorts the rows, and they are stored once with their places in their partitions. A row's
+    position is its place plus the rows of all earlier partitions. End the order with a unique column, since rows that
+    tie share a partition.
     """
-    ranges = partition_budget(frame.sparkSession)
-    rows = with_range_number(frame, order, ranges, "_range")
-    sizes = dict(rows.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(ranges)), initial=0)
-    start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})[_range]")
-    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*ascending(order)))
-    return rows.repartitionById(ranges, "_range").withColumn(name, start + within_range).drop("_range")
+    ranges = frame.repartitionByRange(partition_budget(frame.sparkSession), *ascending(order))
+    numbered = ranges.sortWithinPartitions(*ascending(order)).withColumn("_row", F.monotonically_increasing_id())
+    stored, partition = materialize_in_order(numbered), F.shiftright("_row", _PLACE_BITS)
+    sizes = dict(stored.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{count}L' for count in starts)})")[partition]
+    return stored.withColumn(name, start + F.col("_row") % 2**_PLACE_BITS).drop("_row")
 
 
 def last_rows(frame: DataFrame, groups: Sequence[str], columns: Sequence[str], series: Series) -> DataFrame:

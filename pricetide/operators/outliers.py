@@ -16,9 +16,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pricetide.functions.signals import simple_return
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
-from pricetide.operators.skew import lookup, measure_load, stage_for_join
+from pricetide.operators.skew import lookup, stage_for_join
 from pricetide.sources.scratch import materialize
 
+DEVIATIONS = 4.0
+
 # Keeps rounding noise from flagging returns that are all equal.
 _SLACK = 1e-12
 _MAX_ROWS_IN_MEMORY = 2_000_000
@@ -31,13 +33,17 @@ def with_returns(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     return segments.finish(segments.rows.withColumn("daily_return", change)).where(F.col("daily_return").isNotNull())
 
 
-def extreme_returns(prices: DataFrame, deviations: float = 4.0, series: Series = DAILY) -> DataFrame:
+def extreme_returns(prices: DataFrame, deviations: float = DEVIATIONS, series: Series = DAILY) -> DataFrame:
     """The flagged rows' key and order columns, their `daily_return`, and the pass that found them, from 1."""
+    series = series.measured(prices.where(series.contains()))
+    return flag_returns(with_returns(prices, series).select(series.key, *series.order, "daily_return"), series, deviations)
+
+
+def flag_returns(returns: DataFrame, series: Series, deviations: float = DEVIATIONS) -> DataFrame:
+    """The rows with an extreme `daily_return`, which must not be null, and the pass that found them."""
     if deviations < 1:
         raise ValueError("Within less than one deviation, a pass could flag every return.")
-    key = series.key
-    returns = with_returns(prices, series).select(key, *series.order, "daily_return")
-    load = measure_load(prices.where(series.contains()), key)
+    key, load = series.key, series.measured(returns).load
     longest_for_a_task = min(load.hot_above, _MAX_ROWS_IN_MEMORY)
     if load.largest_key_rows <= longest_for_a_task:
         return _clip_within_tasks(returns, key, deviations)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, Reach, ascending, find_cuts, place
 from pricetide.operators.series import Series
-from pricetide.operators.skew import measure_load
 from pricetide.sources.scratch import materialize
 
 _COPY = "_copy"
@@ -117,14 +116,14 @@ def _add(left: Column, right: Column) -> Column:
 def split_series(frame: DataFrame, series: Series, before: int | Reach = 0, after: int | Reach = 0) -> Segments:
     """Lay the frame out for windows that reach so many rows back and ahead, with no task far above its share.
 
-    This runs a job that counts the rows per key, and another that places the cuts if some series is long.
+    Unless the series are `measured`, this counts the rows per key. If some series is long, a job places the cuts.
     """
-    load = None if series.one_row_per_day else measure_load(frame, series.key)
+    load = None if series.one_row_per_day else series.measured(frame).load
     if load is None or not load.is_skewed:
         return _without_copies(Segments(frame, series, is_cut=False))
 
     reach = [side if isinstance(side, Reach) else Reach(side) for side in (before, after)]
-    cuts = find_cuts(frame, series, load.segment_rows, *reach)
+    cuts = find_cuts(frame, series, load, *reach)
     if cuts.has_pile and series.drop_copies:
         # Partial aggregation collapses the copies where they are read.
         frame = frame.distinct()
@@ -132,7 +131,7 @@ def split_series(frame: DataFrame, series: Series, before: int | Reach = 0, afte
         # Tied rows are interchangeable, so any numbering may part them, as long as it is fixed.
         frame = materialize(frame.withColumn(_COPY, F.monotonically_increasing_id()))
         series = replace(series, ties=(*series.ties, _COPY))
-        cuts = find_cuts(frame, series, load.segment_rows, *reach)
+        cuts = find_cuts(frame, series, load, *reach)
     return _without_copies(Segments(cuts.assign(frame), series, is_cut=True))
 
 

@@ -1,11 +1,12 @@
 """What makes a table a set of time series: which column tells them apart, and which columns order them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
 from pricetide.functions.numbers import null_non_finite
 from pricetide.functions.signals import all_present
+from pricetide.operators.skew import KeyLoad, measure_load
 
 
 @dataclass(frozen=True)
@@ -16,6 +17,7 @@ class Series:
         value: the column that indicators are computed from.
         drop_copies: rows that agree in key, time and ties are repeated deliveries and count once.
         one_row_per_day: the calendar bounds the length of every series, so none needs measuring or splitting.
+        load: the rows per key, if they are known. Otherwise each operator counts them.
     """
 
     key: str = "name"
@@ -24,6 +26,11 @@ class Series:
     value: str = "close"
     drop_copies: bool = False
     one_row_per_day: bool = False
+    load: KeyLoad | None = None
+
+    def measured(self, frame: DataFrame) -> "Series":
+        """These series with the frame's `load`, to be passed to all operators on that table. It shapes only plans."""
+        return self if self.load else replace(self, load=measure_load(frame, self.key))
 
     @property
     def order(self) -> tuple[str, ...]:

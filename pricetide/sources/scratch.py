@@ -53,6 +53,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def materialize_in_order(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, as a checkpoint. That keeps the partitions and their order, which a table doesn't."""
+    spark = frame.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        folder = TemporaryFolder(spark, _shared_folder(spark), "pricetide-checkpoints")
+        spark.sparkContext.setCheckpointDir(folder.location)
+    return frame.checkpoint()
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, along with aggregates of the rows that are taken while they are written."""
     observation = Observation()
