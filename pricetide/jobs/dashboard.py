@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.labels import prediction_column
 from pricetide.functions.numbers import null_non_finite
+from pricetide.functions.signals import Tickers, is_among
 from pricetide.operators.cuts import ascending
 from pricetide.operators.reports import headline_cards
 from pricetide.operators.skew import lookup
@@ -36,9 +37,9 @@ class DashboardOutputs(NamedTuple):
 
 
 def publish_dashboard(
-    spark: SparkSession, predictions: str, enriched: str, output: str, ticker: str | None = None
+    spark: SparkSession, predictions: str, enriched: str, output: str, ticker: Tickers = None
 ) -> DashboardOutputs:
-    """Write the three dashboard tables for every ticker that has predictions, or for just one."""
+    """Write the three dashboard tables for every ticker that has predictions, or for one or a list of them."""
     forecasts = read_optional(spark, predictions, PREDICTIONS).rows
     if forecasts.isEmpty():
         raise MissingPredictionsError(f"There are no predictions in {predictions}. Run the forecast job first.")
@@ -46,15 +47,15 @@ def publish_dashboard(
     if not found:
         log.warning("There are no enriched prices in %s, so the indicator charts stay empty.", enriched)
 
-    shown = F.col("name").isNotNull() if ticker is None else F.col("name") == ticker
+    shown = F.col("name").isNotNull() & is_among(ticker)
 
     def chart(rows: DataFrame, *lines: str) -> DataFrame:
         columns = ["name", "date", *lines]
         # The last sort key lets even a mass of equal points spread over several tasks.
         return null_non_finite(rows.where(shown).select(*columns)).orderBy(*ascending(columns), F.spark_partition_id())
 
-    cards = publish(headline_cards(forecasts, indicators.where(shown)).where(shown), child(output, CARDS), "tickers")
-    charted = lookup(indicators, cards.select("name"), "name", "left_semi")
+    cards = publish(headline_cards(forecasts, indicators, tickers=ticker), child(output, CARDS), "tickers")
+    charted = lookup(indicators.where(shown), cards.select("name"), "name", "left_semi")
     return DashboardOutputs(
         cards,
         publish(chart(forecasts, "target", *map(prediction_column, MODEL_NAMES)), child(output, FORECAST_CHART)),

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pricetide.functions.labels import count_label, date_range_label, dollar_label, mae_column, prediction_column, slug
 from pricetide.functions.metrics import absolute_error, mae, regression_scores
 from pricetide.functions.numbers import null_non_finite
-from pricetide.functions.signals import all_present
+from pricetide.functions.signals import Tickers, all_present, is_among
 from pricetide.functions.totals import time_range
 from pricetide.operators.ordering import largest_first, sort_with_position, top_per_group
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
 from pricetide.schemas import MODEL_NAMES
-from pricetide.sources.scratch import materialize, materialize_measured
 
 ACTUAL = "Actual (Next Day)"
 NAIVE = "Naive"
@@ -50,8 +49,8 @@ def scores_by_split(predictions: DataFrame, models: Sequence[str] = MODEL_NAMES)
 
 def list_tickers(frame: DataFrame) -> DataFrame:
     """The distinct names in order, each with its `position` and the `ticker_count`."""
-    names, found = materialize_measured(frame.select("name").dropna().distinct(), tickers=F.count("*"))
-    return sort_with_position(names, ["name"]).withColumn("ticker_count", F.lit(found["tickers"]).cast("long"))
+    names = sort_with_position(frame.select("name").dropna().distinct(), ["name"])
+    return names.withColumn("ticker_count", F.lit(names.count()).cast("long"))
 
 
 def kpis_by_ticker(predictions: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
@@ -63,17 +62,31 @@ def kpis_by_ticker(predictions: DataFrame, models: Sequence[str] = MODEL_NAMES)
     return _named(predictions).groupBy("name").agg(F.count("*").alias("data_points"), *errors, *time_range())
 
 
-def headline_cards(predictions: DataFrame, enriched: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
-    """`kpis_by_ticker` as display text, in selector order, with the length of each ticker's indicator chart."""
+def headline_figures(predictions: DataFrame, enriched: DataFrame, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
+    """`kpis_by_ticker` with the `indicator_points` on each ticker's chart."""
     points = enriched.groupBy("name").agg(F.count("*").alias("indicator_points"))
-    cards = materialize(kpis_by_ticker(predictions, models).join(points, "name", "left"))
-    return sort_with_position(cards, ["name"]).select(
+    return kpis_by_ticker(predictions, models).join(points, "name", "left").fillna(0, "indicator_points")
+
+
+def headline_cards(
+    predictions: DataFrame, enriched: DataFrame, models: Sequence[str] = MODEL_NAMES, tickers: Tickers = None
+) -> DataFrame:
+    """The `headline_figures` of all tickers or some as display text, with each one's `position` in the full selector.
+
+    Of the tickers that aren't asked for, only the names are read.
+    """
+    figures = headline_figures(predictions.where(is_among(tickers)), enriched.where(is_among(tickers)), models)
+    if tickers is None:
+        cards = sort_with_position(figures, ["name"])
+    else:
+        cards = figures.join(list_tickers(predictions).where(is_among(tickers)), "name")
+    return cards.select(
         "name",
         "position",
         count_label(F.col("data_points")).alias("data_points"),
         *(dollar_label(F.col(mae_column(model))).alias(mae_column(model)) for model in models),
         date_range_label(F.col("date_min"), F.col("date_max")).alias("date_range"),
-        F.coalesce("indicator_points", F.lit(0)).alias("indicator_points"),
+        "indicator_points",
     )
 
 

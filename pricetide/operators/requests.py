@@ -28,9 +28,13 @@ def availability(requests: DataFrame, predictions: DataFrame, prices: DataFrame)
 
 
 def requested_charts(prices: DataFrame, requests: DataFrame, series: Series = DAILY) -> DataFrame:
-    """The complete rows of every requested ticker, with `sma`, `rsi` and their `position` on the chart."""
-    wanted = lookup(series.rows_of(prices), requests.select(series.key).distinct(), series.key, "left_semi")
-    segments = split_series(wanted, series, before=lookback())
+    """The `indicator_charts` of every requested ticker."""
+    return indicator_charts(lookup(prices, requests.select(series.key).distinct(), series.key, "left_semi"), series)
+
+
+def indicator_charts(prices: DataFrame, series: Series = DAILY) -> DataFrame:
+    """The complete rows with `sma`, `rsi` and their `position` on their ticker's chart."""
+    segments = split_series(series.rows_of(prices), series, before=lookback())
     complete = indicators_over(segments.rows, segments.window(), series.value).where(is_complete())
     return segments.finish(segments.with_position(complete))
 

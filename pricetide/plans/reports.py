@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.functions.signals import Tickers, is_among
 from pricetide.jobs.dashboard import publish_dashboard
 from pricetide.operators import reports
 from pricetide.operators.indicators import enrich
-from pricetide.operators.requests import availability, requested_charts
+from pricetide.operators.requests import availability, indicator_charts, requested_charts
 from pricetide.plans.common_sql import DAILY_ENRICHED, MODEL_ERRORS, PREDICTIONS
 from pricetide.sources.files import child
 from pricetide.sources.formats import write_parquet
@@ -37,9 +38,9 @@ TICKER_EXISTS_SQL = f"""
     FROM ticker_requests r"""
 
 
-def ticker_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_kpis(spark: SparkSession, data_dir: str, ticker: Tickers = None) -> DataFrame:
     """Each ticker's row count, mean absolute error per model and date range."""
-    return reports.kpis_by_ticker(read_table(spark, data_dir, "past_predictions"))
+    return reports.kpis_by_ticker(read_table(spark, data_dir, "past_predictions").where(is_among(ticker)))
 
 
 TICKER_KPIS_SQL = f"""
@@ -48,12 +49,12 @@ TICKER_KPIS_SQL = f"""
     FROM {PREDICTIONS} WHERE name IS NOT NULL GROUP BY name"""
 
 
-def dashboard_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_report_job(spark: SparkSession, data_dir: str, ticker: Tickers = None) -> DataFrame:
     """Store the enriched daily prices, publish the dashboard's tables, and return the headline figures."""
     output = scratch_folder(spark, "dashboard")
     enriched = child(output, "enriched.parquet")
-    write_parquet(enrich(read_table(spark, data_dir, "daily_prices")), enriched)
-    return publish_dashboard(spark, table_path(data_dir, "past_predictions"), enriched, output).cards
+    write_parquet(enrich(read_table(spark, data_dir, "daily_prices").where(is_among(ticker))), enriched)
+    return publish_dashboard(spark, table_path(data_dir, "past_predictions"), enriched, output, ticker).cards
 
 
 DASHBOARD_REPORT_JOB_SQL = f"""
@@ -76,9 +77,9 @@ REGRESSION_METRICS_SQL = f"""
     FROM {MODEL_ERRORS} WHERE is_test IS NOT NULL GROUP BY model, is_test"""
 
 
-def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, data_dir: str, ticker: Tickers = None) -> DataFrame:
     """The points of every ticker's chart of the actual against the predicted next close."""
-    points = reports.forecast_chart_points(read_table(spark, data_dir, "past_predictions"))
+    points = reports.forecast_chart_points(read_table(spark, data_dir, "past_predictions").where(is_among(ticker)))
     return points.select("row_id", "series", "name", "position", "date", "value")
 
 
@@ -89,10 +90,10 @@ ACTUAL_VS_PREDICTED_SQL = f"""
           FROM {PREDICTIONS} WHERE name IS NOT NULL)"""
 
 
-def indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The close, moving-average and relative-strength chart of every ticker that readers asked for."""
-    requests = read_table(spark, data_dir, "ticker_requests")
-    points = requested_charts(read_table(spark, data_dir, "daily_prices"), requests)
+def indicator_series(spark: SparkSession, data_dir: str, ticker: Tickers = None) -> DataFrame:
+    """The close, moving-average and relative-strength chart of the given tickers, or of all that readers asked for."""
+    prices, requests = (read_table(spark, data_dir, name) for name in ("daily_prices", "ticker_requests"))
+    points = requested_charts(prices, requests) if ticker is None else indicator_charts(prices.where(is_among(ticker)))
     return points.select("row_id", "name", "position", "date", "close", "sma", "rsi")
 
 

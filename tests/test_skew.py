@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import SEGMENT, Reach
+from pricetide.operators.cuts import SEGMENT, Reach, sampling_plan
 from pricetide.operators.ordering import sort_with_position
+from pricetide.operators.reports import headline_cards
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import Series
-from pricetide.operators.skew import lookup
+from pricetide.operators.skew import KeyLoad, lookup
 from pricetide.plans.catalog import all_queries
-from tests.support import assert_same_rows
+from pricetide.sources.tables import read_table
+from tests.support import assert_same_rows, counting_jobs, plan_text
 
 ROWS = 90_000
 SERIES = Series(key="key", time="time", ties=("id",), value="value")
@@ -104,6 +106,40 @@ def test_a_ticker_filter_reaches_the_scan(plan_of):
     assert "EqualTo(name,QUZOXA)" in plan_of("ticker_history")
 
 
+@pytest.mark.parametrize("name", ["ticker_kpis", "actual_vs_predicted", "indicator_series"])
+def test_a_report_for_one_ticker_reads_just_that_one(spark, awkward_dir, name):
+    query = all_queries()[name].run
+    assert "EqualTo(name,AAA)" in plan_text(query(spark, awkward_dir, "AAA"))
+    assert_same_rows(query(spark, awkward_dir, ["AAA", "NA"]), query(spark, awkward_dir).where("name IN ('AAA', 'NA')"))
+
+
+def test_the_headline_figures_of_one_ticker_read_just_that_one(spark, awkward_dir):
+    tables = (read_table(spark, awkward_dir, name) for name in ("past_predictions", "daily_prices"))
+    plan = plan_text(headline_cards(*tables, tickers="AAA"))
+    assert plan.count("FileScan") == plan.count("EqualTo(name,AAA)") == 2
+
+
+def test_codecs_meet_their_baseline_in_one_scan(plan_of):
+    assert plan_of("codec_vs_csv").count("FileScan") == 1
+
+
+def test_measured_series_are_not_counted_again(spark):
+    with counting_jobs(spark) as measuring:
+        series = SERIES.measured(skewed(spark))
+    with counting_jobs(spark) as splitting:
+        split_series(skewed(spark), series, before=19)
+    assert len(measuring) <= 2
+    assert not splitting
+
+
+@pytest.mark.parametrize("borrowed", [0, 19, 199])
+def test_the_sample_of_a_huge_series_fits_one_task(borrowed):
+    rows, tasks = 3 * 10**12, 8000
+    step, share = sampling_plan(KeyLoad(hot_above=rows // (2 * tasks), largest_key_rows=rows // 3), borrowed)
+    assert share * rows / 3 <= 500_001
+    assert step / share < 2.5 * rows / tasks
+
+
 def test_unused_columns_are_not_read(plan_of):
     plan = plan_of("close_above_sma")
     assert "ReadSchema: struct<row_id:bigint,date:date,close:double,name:string>" in plan
