@@ -1,16 +1,23 @@
 """The command line: one subcommand per job, and `query` for the named queries."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from pricetide.functions.csv_fields import FieldFormats
+from pricetide.functions.signals import Periods
+from pricetide.jobs.compaction import TARGET_FILE_BYTES, compact_store
 from pricetide.jobs.convert import convert_delivery, quarantine_delivery
 from pricetide.jobs.dashboard import MissingPredictionsError, publish_dashboard
 from pricetide.jobs.end_to_end import prices_to_report
 from pricetide.jobs.enrich import enrich_delivery
 from pricetide.jobs.forecast import score_delivery, train_on_delivery
+from pricetide.jobs.period_search import RSI_CANDIDATES, SMA_CANDIDATES, search_periods
+from pricetide.jobs.refresh import refresh_reports
+from pricetide.jobs.replay import replay_quarantine
 from pricetide.jobs.storage_benchmark import SCALES, benchmark_storage
 from pricetide.jobs.stores import apply_updates
 from pricetide.plans.catalog import all_queries
@@ -39,11 +46,18 @@ _STREAMS = {
 
 _DELIVERY = "a CSV file, folder or pattern; or a *.parquet table of their lines"
 _OUTPUT = "the folder to write into"
+_STORE = "the folder of the store"
+_UPDATES = "new days and corrections"
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None, file_format: str) -> None:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None, file_format: str, ticker: str | None
+) -> None:
     """Run a named query on a folder of Parquet tables, and store its result or show the first rows."""
-    result = all_queries()[name].run(spark, data_dir)
+    query = all_queries()[name].run
+    if ticker is not None and not _takes(query, "ticker"):
+        raise SystemExit(f"The query {name} covers all tickers.")
+    result = query(spark, data_dir) if ticker is None else query(spark, data_dir, ticker)
     if output:
         publish(result, child(output, f"{name}.{file_format}"))
     else:
@@ -85,6 +99,27 @@ def _required(value: str | None, option: str) -> str:
     return value
 
 
+def _takes(job: Callable | None, parameter: str) -> bool:
+    return job is not None and parameter in inspect.signature(job).parameters
+
+
+def _add_shared_options(options: argparse.ArgumentParser, job: Callable | None) -> None:
+    if _takes(job, "periods"):
+        options.add_argument("--sma-period", type=int, default=Periods().sma, help="rows in the moving average")
+        options.add_argument("--rsi-period", type=int, default=Periods().rsi, help="rows in the relative strength")
+    if _takes(job, "formats"):
+        options.add_argument("--date-formats", nargs="+", default=FieldFormats.dates, help="such as MM/dd/yyyy")
+        options.add_argument("--thousands", action="store_true", help="numbers may group their digits by commas")
+        options.add_argument("--currency", default="", help="a sign that may stand before a price")
+
+
+def _gather_shared_options(arguments: dict) -> None:
+    if "sma_period" in arguments:
+        arguments["periods"] = Periods(*map(arguments.pop, ("sma_period", "rsi_period")))
+    if "date_formats" in arguments:
+        arguments["formats"] = FieldFormats(*map(arguments.pop, ("date_formats", "thousands", "currency")))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricetide", description="Price-series analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -94,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(job=job)
         for name, meaning in locations.items():
             options.add_argument(f"--{name.replace('_', '-')}", required=True, help=meaning)
+        _add_shared_options(options, job)
         return options
 
     delivery = {"source": _DELIVERY, "output": _OUTPUT}
@@ -103,15 +139,29 @@ def build_parser() -> argparse.ArgumentParser:
     command("forecast", train_on_delivery, "train, save and apply the next-close models", **delivery)
     command("score", score_delivery, "apply saved models to a delivery", models="the saved models", **delivery)
     command("run-all", prices_to_report, "enrich, train, score and report", source="daily prices", output=_OUTPUT)
-    merged = {"prices": "the daily prices to start from", "updates": "new days and corrections", "output": _OUTPUT}
+    merged = {"prices": "the daily prices to start from", "updates": _UPDATES, "output": _OUTPUT}
     command("update", apply_updates, "merge updates into stored prices and indicators", **merged)
 
+    refresh = command("refresh", refresh_reports, "publish the reports of updated tickers", store=_STORE, updates=_UPDATES)
+    refresh.add_argument("--prices", help="the daily prices to create the store from")
+
+    replay = command("replay", replay_quarantine, "read quarantined lines again with further formats", store=_STORE)
+    replay.add_argument("--source", help="the delivery to create the store from")
+
+    compact = command("compact", compact_store, "compact a store of intraday bars by trading day", store=_STORE)
+    compact.add_argument("--source", help="bars to append first")
+    compact.add_argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    search = command("search-periods", search_periods, "choose the periods", source="daily prices", output=_OUTPUT)
+    search.add_argument("--sma-periods", type=int, nargs="+", default=SMA_CANDIDATES)
+    search.add_argument("--rsi-periods", type=int, nargs="+", default=RSI_CANDIDATES)
+
     storage = command("storage-benchmark", benchmark_storage, "compare CSV with the Parquet codecs", **delivery)
     storage.add_argument("--scales", type=int, nargs="+", default=SCALES, help="sizes, in copies of the delivery")
 
     tables = {"predictions": "the stored predictions", "enriched": "the stored enriched prices", "output": _OUTPUT}
     dashboard = command("dashboard", publish_dashboard, "publish headline figures and chart series", **tables)
-    dashboard.add_argument("--ticker", help="publish only this ticker")
+    dashboard.add_argument("--ticker", nargs="+", help="publish only these tickers")
 
     stream = command("stream", run_stream, "run a streaming job", source="the landing folder", output=_OUTPUT)
     stream.add_argument("name", choices=_STREAMS)
@@ -124,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", run_query, "run a named query", data_dir="the folder of <table>.parquet inputs")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--output", help="store the result in this folder, under the name of the query")
+    query.add_argument("--ticker", help="report on this ticker alone, if the query can")
     query.add_argument("--format", dest="file_format", choices=["parquet", "csv"], default="parquet")
     command("queries", None, "list the named queries")
     return parser
@@ -136,6 +187,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {query.purpose}")
         return
+    _gather_shared_options(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricetide").setLevel(logging.INFO)
     try:

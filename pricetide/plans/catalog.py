@@ -6,9 +6,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.plans import deliveries, estimates, forecasts, indicators, prices, reports, signals, storage, streams
-
-_TOPICS = (deliveries, storage, prices, indicators, signals, forecasts, reports, streams, estimates)
+from pricetide.plans import (
+    deliveries,
+    estimates,
+    forecasts,
+    indicators,
+    prices,
+    reports,
+    signals,
+    storage,
+    streams,
+    upkeep,
+)
+
+_TOPICS = (deliveries, storage, prices, indicators, signals, forecasts, reports, upkeep, streams, estimates)
 
 
 class Query(NamedTuple):

@@ -7,14 +7,16 @@ def finite_sql(table: str, *columns: str) -> str:
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
-def indicators_sql(rows: str, order: str, key: str = "name", value: str = "close", rsi_period: int = 14) -> str:
+def indicators_sql(
+    rows: str, order: str, key: str = "name", value: str = "close", rsi_period: int = 14, sma_period: int = 20
+) -> str:
     """The rows with `delta`, `sma`, `avg_gain`, `avg_loss`, `rsi`, `zone` and `uptrend`."""
     return f"""(
         SELECT *, 100 - 100 / (1 + avg_gain / (avg_loss + 1e-10)) AS rsi,
                CASE WHEN rsi > 70 THEN 'overbought' WHEN rsi < 30 THEN 'oversold' ELSE 'neutral' END AS zone,
                coalesce({value} - sma > 1e-7, false) AS uptrend
         FROM (
-            SELECT *, avg({value}) OVER (w ROWS 19 PRECEDING) AS sma,
+            SELECT *, avg({value}) OVER (w ROWS {sma_period - 1} PRECEDING) AS sma,
                    avg(greatest(coalesce(delta, 0), 0)) OVER (w ROWS {rsi_period - 1} PRECEDING) AS avg_gain,
                    avg(greatest(coalesce(-delta, 0), 0)) OVER (w ROWS {rsi_period - 1} PRECEDING) AS avg_loss
             FROM (

@@ -57,5 +57,6 @@ TABLES = {
         elapsed_us=LongType(),
     ),
     "ticker_requests": _table(request_id=LongType(), requested_at=TimestampNTZType(), name=StringType()),
+    "stock_splits": _table(split_id=LongType(), name=StringType(), date=DateType(), ratio=DoubleType()),
     "events": _table(event_id=LongType(), ts=TimestampNTZType(), user_id=LongType(), value=DoubleType()),
 }

@@ -3,15 +3,18 @@
 import shutil
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from pricetide.cli import main
+from pricetide.functions.signals import Periods
+from pricetide.jobs.convert import convert_delivery
 from pricetide.jobs.dashboard import MissingPredictionsError, publish_dashboard
 from pricetide.jobs.end_to_end import prices_to_report
 from pricetide.jobs.forecast import score_delivery, train_on_delivery
 from pricetide.jobs.stores import IndicatorStore, PriceStore
-from pricetide.ml.forest import BinnedForest, ForestSettings
+from pricetide.ml.forest import ForestSettings, PriceForest
 from pricetide.ml.linear import LeastSquares
 from pricetide.plans.deliveries import ENRICH_PRICES_JOB_SQL
 from pricetide.plans.prices import PRICE_UPSERT_SQL, TICKER_SUMMARY_SQL
@@ -20,7 +23,7 @@ from tests.awkward_market import HOT, write_csv_files
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_marking, write_table
 
 LINEAR = {"Linear Regression": LeastSquares()}
-BOTH = {**LINEAR, "Random Forest": BinnedForest(ForestSettings(trees=3, depth=4))}
+BOTH = {**LINEAR, "Random Forest": PriceForest(ForestSettings(trees=3, depth=4))}
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +143,34 @@ def test_the_command_line_merges_updates_and_runs_streams(spark, awkward_dir, tm
         main(stream)
     main([*stream, "--prices", prices, "--flush"])
     assert_same_rows(*(IndicatorStore(spark, str(tmp_path / run / "indicators")).read() for run in ("batch", "stream")))
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_passes_on_periods_date_formats_and_a_ticker(awkward_dir, tmp_path):
+    lines = [f"{day:02}.01.2024,1,1,1,{close},1,A" for day, close in ((3, 12), (1, 10), (2, 14))]
+    (tmp_path / "prices.csv").write_text("\n".join(["date,open,high,low,close,volume,name", *lines]))
+    options = ["--sma-period", "2", "--rsi-period", "1", "--date-formats", "dd.MM.yyyy"]
+    main(["enrich", "--source", str(tmp_path / "prices.csv"), "--output", str(tmp_path), *options])
+    enriched = pd.concat(map(pd.read_csv, (tmp_path / "enriched.csv").glob("part-*")))
+    expected = [("2024-01-01", 10.0, 0.0), ("2024-01-02", 12.0, 100.0), ("2024-01-03", 13.0, 0.0)]
+    assert_same_rows(enriched[["date", "sma", "rsi"]].itertuples(index=False), expected, 1e-6)
+
+    main(["query", "ticker_kpis", "--data-dir", awkward_dir, "--output", str(tmp_path), "--ticker", "AAA"])
+    assert pq.read_table(tmp_path / "ticker_kpis.parquet")["name"].to_pylist() == ["AAA"]
+    with pytest.raises(SystemExit, match="covers all tickers"):
+        main(["query", "market_breadth", "--data-dir", awkward_dir, "--ticker", "AAA"])
+
+
+def test_a_delivery_is_scored_with_the_periods_that_the_models_learned_from(spark, delivery, trained, tmp_path):
+    predictions, _ = train_on_delivery(spark, delivery, str(tmp_path), LINEAR, Periods(sma=3, rsi=2))
+    scores = score_delivery(spark, delivery, str(tmp_path / "models"), str(tmp_path))
+    assert_same_rows(scores.join(predictions, "line_id", "left_semi"), predictions.select(*scores.columns), 0)
+    assert scores.intersect(trained[1].predictions.select(*scores.columns)).isEmpty()
+
+
+def test_conversion_reports_a_total_volume_beyond_64_bits(spark, tmp_path):
+    lines = ["date,open,high,low,close,volume,name", *(f"2024-01-02,1,1,1,1,{volume},A" for volume in (2**63 - 1, 5))]
+    (tmp_path / "prices.csv").write_text("\n".join(lines))
+    (figures,) = convert_delivery(spark, str(tmp_path / "prices.csv"), str(tmp_path)).collect()
+    assert (figures.row_count, figures.total_volume) == (2, None)
+    assert rows_of(pq.read_table(tmp_path / "oversized_volumes.parquet")) == [(figures.file_name, 2**63 + 4)]
