@@ -142,7 +142,7 @@ def build_parser() -> argparse.ArgumentParser:
     merged = {"prices": "the daily prices to start from", "updates": _UPDATES, "output": _OUTPUT}
     command("update", apply_updates, "merge updates into stored prices and indicators", **merged)
 
-    refresh = command("refresh", refresh_reports, "publish the reports of updated tickers", store=_STORE, updates=_UPDATES)
+    refresh = command("refresh", refresh_reports, "republish updated tickers", store=_STORE, updates=_UPDATES)
     refresh.add_argument("--prices", help="the daily prices to create the store from")
 
     replay = command("replay", replay_quarantine, "read quarantined lines again with further formats", store=_STORE)

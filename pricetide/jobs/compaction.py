@@ -99,7 +99,7 @@ class FeedStore:
         return self._together([current_days(folder) for folder in sorted(set(folders.values()))], f"{_DAY} string")
 
     def _rewrite(self, bars: DataFrame, sizes: Mapping[str, float], target: int) -> tuple[str, dict[str, tuple]]:
-        """Write a new folder, and return it with each day's files and bytes. Sizes that prove far too high are redone."""
+        """Write a new folder and return it with each day's files and bytes. If `sizes` were far off, try again."""
         once = bars.drop("delivery").dropDuplicates([_DAY, "name", "bar_id"])
         counts = {day: max(1, round(size / target)) for day, size in sizes.items()}
         layout = zip(counts, counts.values(), accumulate(counts.values(), initial=0), strict=False)

@@ -67,7 +67,7 @@ def train_on_delivery(
 def score_delivery(
     spark: SparkSession, source: str, models: str, output: str, formats: FieldFormats = FieldFormats()
 ) -> DataFrame:
-    """Forecast the next close of every complete row with the saved `models` and their periods, and write `scores.csv`."""
+    """Score every complete row with the saved `models`, using their periods, and write `scores.csv`."""
     forecaster = Forecaster.load(spark, models)
     scored = forecaster.predict(enrich(parsed_delivery(spark, source, formats), DELIVERED, forecaster.periods))
     forecasts = map(prediction_column, forecaster.models)

@@ -49,7 +49,8 @@ def _compare(labelled: DataFrame, candidates: Sequence[Periods]) -> dict[Periods
     validation_rows, test_rows, *errors = labelled.agg(*map(F.count_if, sides), *pairs).collect()[0]
     if not (moments.rows and validation_rows):
         return {}
-    return {one: (moments.rows, validation_rows, test_rows, *pair) for one, pair in zip(candidates, errors, strict=True)}
+    sizes = (moments.rows, validation_rows, test_rows)
+    return {periods: (*sizes, *pair) for periods, pair in zip(candidates, errors, strict=True)}
 
 
 def search_periods(
@@ -75,7 +76,8 @@ def search_periods(
     if chosen:
         enriched = rows.withColumnsRenamed(_columns(chosen)).select(*prices.columns, "sma", "rsi")
         publish(enriched, child(output, ENRICHED), "enriched rows")
-        examples = labelled.withColumnsRenamed(_columns(chosen)).withColumn("is_test", F.expr("is_test OR is_validation"))
+        is_held_out = F.col("is_test") | F.col("is_validation")
+        examples = labelled.withColumnsRenamed(_columns(chosen)).withColumn("is_test", is_held_out)
         Forecaster.train(examples, {LINEAR_REGRESSION: LeastSquares()}, chosen).save(spark, child(output, MODELS))
     records = [(*periods, *figures, periods == chosen) for periods, figures in scores.items()]
     return publish(small_table(spark, records, _RESULT), child(output, SEARCH), "candidates")

@@ -20,7 +20,8 @@ _RESULT = (
 
 
 def _comparable(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.select(*(F.round(name, _DECIMALS[name]).alias(name) if name in _DECIMALS else name for name in features))
+    rounded = {name: F.round(name, _DECIMALS[name]) for name in features if name in _DECIMALS}
+    return rows.select(*features).withColumns(rounded)
 
 
 def _distances(training: DataFrame, new: DataFrame, tolerance: float) -> list[float]:
@@ -37,8 +38,8 @@ def _distances(training: DataFrame, new: DataFrame, tolerance: float) -> list[fl
     quantiles = np.array(training.approxQuantile(names, shares, tolerance / 5)) + 0.0
     splits = [np.unique([-np.inf, *cuts, *np.nextafter(cuts, np.inf), np.inf]).tolist() for cuts in quantiles]
     binned = Bucketizer(inputCols=names, outputCols=bins, splitsArray=splits).transform(both)
-    cells = binned.select("is_new", F.posexplode(F.array(*bins).cast("array<int>"))).groupBy("is_new", "pos", "col").count()
-    *cell, rows = (column.to_numpy() for column in cells.toArrow().columns)
+    cells = binned.select("is_new", F.posexplode(F.array(*bins).cast("array<int>")))
+    *cell, rows = (column.to_numpy() for column in cells.groupBy(*cells.columns).count().toArrow().columns)
     counts = np.zeros((2, len(names), max(map(len, splits))))
     counts[tuple(cell)] = rows
     reached = counts.cumsum(axis=2) / counts.sum(axis=2, keepdims=True)

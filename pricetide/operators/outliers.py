@@ -36,7 +36,8 @@ def with_returns(prices: DataFrame, series: Series = DAILY) -> DataFrame:
 def extreme_returns(prices: DataFrame, deviations: float = DEVIATIONS, series: Series = DAILY) -> DataFrame:
     """The flagged rows' key and order columns, their `daily_return`, and the pass that found them, from 1."""
     series = series.measured(prices.where(series.contains()))
-    return flag_returns(with_returns(prices, series).select(series.key, *series.order, "daily_return"), series, deviations)
+    returns = with_returns(prices, series).select(series.key, *series.order, "daily_return")
+    return flag_returns(returns, series, deviations)
 
 
 def flag_returns(returns: DataFrame, series: Series, deviations: float = DEVIATIONS) -> DataFrame:

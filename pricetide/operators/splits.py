@@ -46,10 +46,11 @@ def _events(prices: DataFrame, splits: DataFrame) -> DataFrame:
     def belongs(split: Column) -> Column:
         return (split["date"] <= F.col("date")) & (F.col("since").isNull() | (split["date"] > F.col("since")))
 
-    own = lookup(steps, _by_ticker(splits, "splits", "split_id", "ratio"), "name").withColumn("splits", F.filter("splits", belongs))
+    own = lookup(steps, _by_ticker(splits, "splits", "split_id", "ratio"), "name")
     flagged = flag_returns(steps.drop("since").dropna(), series)
     events = (
-        own.where(F.size("splits") > 0)
+        own.withColumn("splits", F.filter("splits", belongs))
+        .where(F.size("splits") > 0)
         .unionByName(flagged, allowMissingColumns=True)
         .groupBy("row_id", "name", "date")
         .agg(*(F.max(name).alias(name) for name in ("daily_return", "splits", "found_in_round")))

@@ -48,8 +48,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices without the jumps that registered splits left in them."""
-    adjusted = adjust_for_splits(read_table(spark, data_dir, "daily_prices"), read_table(spark, data_dir, "stock_splits"))
-    return adjusted.select("row_id", "name", "date", *BAR_COLUMNS, "factor")
+    prices, notices = (read_table(spark, data_dir, name) for name in ("daily_prices", "stock_splits"))
+    return adjust_for_splits(prices, notices).select("row_id", "name", "date", *BAR_COLUMNS, "factor")
 
 
 def split_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

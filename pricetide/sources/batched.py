@@ -150,7 +150,8 @@ class KeyedTable:
     def _write_snapshot(self, rows: DataFrame, batch: int) -> None:
         # Rebalancing splits a large bucket over many tasks and packs small ones together.
         bucketed = rows.withColumn(_BUCKET, _bucket(F.col(self.keys[0]), self.buckets)).hint("rebalance", _BUCKET)
-        self._snapshots.append(bucketed.sortWithinPartitions(_BUCKET, *self.keys), batch, [_BUCKET], buckets=self.buckets)
+        ordered = bucketed.sortWithinPartitions(_BUCKET, *self.keys)
+        self._snapshots.append(ordered, batch, [_BUCKET], buckets=self.buckets)
 
 
 class GroupedTable(KeyedTable):

@@ -59,8 +59,8 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multi_line:
     """The declared columns of CSV files with a common header, bound by name; other columns are ignored.
 
     A missing column, a file with another header or an unreadable value fails the read. A large file is read by many
-    tasks, unless its values may hold line breaks. If `multi_line` doesn't say so, the marker of `write_csv` does, or for
-    other files the setting `spark.pricetide.csvMultiLine`.
+    tasks, unless its values may hold line breaks. If `multi_line` doesn't say so, the marker of `write_csv` does, or
+    for other files the setting `spark.pricetide.csvMultiLine`.
     """
     multi_line = _has_line_breaks(spark, location) if multi_line is None else multi_line
 
@@ -79,7 +79,9 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, multi_line:
     return null_non_finite(reader().schema(as_written).csv(location).select(*schema.names))
 
 
-def write_parquet(frame: DataFrame, location: str, compression: str = "snappy", partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    frame: DataFrame, location: str, compression: str = "snappy", partition_by: Sequence[str] = ()
+) -> None:
     """Write Parquet files, replacing an earlier output."""
     check_replaceable(frame.sparkSession, location, partition_by)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -99,7 +99,8 @@ class HourlyBars(StreamJob):
         latest = F.greatest(F.max(epoch_micros(F.col("published_at"))), F.lit(feed_time))
         arrived, now = materialize_measured(arrived.join(known, "bar_id", "left_anti"), feed_time=latest)
         forgotten_at = epoch_micros(F.col("published_at") + F.expr(f"INTERVAL {ALLOWED_DELAY}"))
-        self.recent.append(known.union(arrived.select(*known.columns)).where(forgotten_at >= now["feed_time"]), batch, **now)
+        seen = known.union(arrived.select(*known.columns))
+        self.recent.append(seen.where(forgotten_at >= now["feed_time"]), batch, **now)
         return arrived, forgotten_at >= feed_time
 
     def result(self) -> DataFrame:

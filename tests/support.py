@@ -34,7 +34,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def plan_text(frame: DataFrame) -> str:
-    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}), redirect_stdout(io.StringIO()) as shown:
+    unabridged = {"spark.sql.maxMetadataStringLength": "2000"}
+    with settings(frame.sparkSession, unabridged), redirect_stdout(io.StringIO()) as shown:
         frame.explain()
     return shown.getvalue()
 

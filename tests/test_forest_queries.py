@@ -16,7 +16,7 @@ _SCALED = ", ".join(f"{side} * if(hash(name) % 10 = 0, 1000, 1) AS {side}" for s
 MARKETS = {
     "as given": "FROM daily_prices",
     "a few very expensive tickers": f"SELECT * REPLACE ({_SCALED}) FROM daily_prices",
-    "a third of the tickers under one name": "SELECT * REPLACE (if(hash(name) % 3 = 0, 'HOT', name) AS name) FROM daily_prices",
+    "a third under one name": "SELECT * REPLACE (if(hash(name) % 3 = 0, 'HOT', name) AS name) FROM daily_prices",
 }
 
 
@@ -29,7 +29,7 @@ def error_ratios(test: pd.DataFrame, prediction: str) -> tuple[float, float]:
 
 def write_as_delivery(folder, prices: pd.DataFrame) -> None:
     texts = prices.sort_values("row_id").astype({"volume": "Int64"}).to_csv(index=False).splitlines()
-    lines = ({"line_id": at, "file_name": "a.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1))
+    lines = ({"line_id": n, "file_name": "a.csv", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1))
     write_table(folder, "price_csv_lines", lines)
 
 
@@ -60,8 +60,8 @@ def follows_open(tmp_path_factory):
         for number in range(300):
             opening = level * rng.uniform(0.9, 1.1)
             extremes = {"high": level * rng.uniform(1.1, 1.2), "low": level * rng.uniform(0.8, 0.9)}
-            day = date(2020, 1, 1) + timedelta(number)
-            rows.append({"name": name, "date": day, "open": opening, "close": close, "volume": rng.randrange(999), **extremes})
+            day, volume = date(2020, 1, 1) + timedelta(number), rng.randrange(999)
+            rows.append({"name": name, "date": day, "open": opening, "close": close, "volume": volume, **extremes})
             close = opening
     prices = [{**row, "row_id": at} for at, row in enumerate(rows, start=2)]
     write_table(folder, "daily_prices", prices)
@@ -106,7 +106,8 @@ def test_saved_models_score_a_delivery_of_the_same_rows_alike(spark, follows_ope
 
 def test_the_report_has_both_models_errors_per_ticker(spark, follows_open, scored):
     expected = [
-        (name, len(own), *(brute_force.mae(own, own[model]) for model in ("linear", "prediction")), min(own.date), max(own.date))
+        (name, len(own), brute_force.mae(own, own["linear"]), brute_force.mae(own, own["prediction"]))
+        + (min(own["date"]), max(own["date"]))
         for name, own in scored.groupby("name")
     ]
     assert_same_rows(forecasts.prices_to_report_job(spark, follows_open), expected, 1e-7)

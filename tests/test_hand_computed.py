@@ -41,7 +41,11 @@ def check(spark, tmp_path):
 
 
 def test_sma_crossovers(check):
-    expected = [(2, "A", day(2), 12.0, 11.0, "up"), (4, "A", day(4), 8.0, 10.0, "down"), (6, "A", day(6), 15.0, 11.0, "up")]
+    expected = [
+        (2, "A", day(2), 12.0, 11.0, "up"),
+        (4, "A", day(4), 8.0, 10.0, "down"),
+        (6, "A", day(6), 15.0, 11.0, "up"),
+    ]
     check("sma_crossovers", expected, daily_prices=daily(10, 12, None, 8, 10, 15))
 
 
@@ -140,12 +144,13 @@ def test_storage_scaling(check):
 def test_a_total_volume_is_null_only_if_the_whole_sum_overflows(check):
     volumes = {"A": (2**63 - 1, 5, -7), "B": (2**63 - 1, 5)}
     prices = [bar(1, name=name, volume=volume) for name in volumes for volume in volumes[name]]
-    check("ticker_summary", [("A", 3, 1.0, 2**63 - 3, None, None), ("B", 2, 1.0, None, None, None)], daily_prices=prices)
+    expected = [("A", 3, 1.0, 2**63 - 3, None, None), ("B", 2, 1.0, None, None, None)]
+    check("ticker_summary", expected, daily_prices=prices)
 
 
 @pytest.fixture
 def split_market() -> dict[str, list[dict]]:
-    """Ticker A halves on day 11 after a halt, triples on day 21 and rises by a tenth on day 26. B is too short to flag."""
+    """A halves on day 11 after a halt, triples on day 21 and rises by a tenth on day 26. B is too short to flag."""
     closes = [100] * 10 + [50] * 10 + [150] * 5 + [165] * 5
     prices = [row for row in daily(*closes) if row["date"] != day(10)] + daily(8, 4, name="B", first_id=41)
     notices = [
@@ -161,7 +166,9 @@ def split_market() -> dict[str, list[dict]]:
         ("B", 2, 2.0),
         ("B", 1, nan),
     ]
-    splits = [{"split_id": at, "name": name, "date": day(on), "ratio": ratio} for at, (name, on, ratio) in enumerate(notices)]
+    splits = [
+        {"split_id": at, "name": name, "date": day(on), "ratio": ratio} for at, (name, on, ratio) in enumerate(notices)
+    ]
     return {"daily_prices": [*prices, bar(7, row_id=50)], "stock_splits": splits}
 
 

@@ -60,7 +60,8 @@ def test_a_refresh_finishes_a_stopped_one_and_replaces_only_its_tickers(
     last = records[-1]
     store.refresh(updates([{**last, "name": "NEW", "date": row["date"]} for row in records if row["name"] == "NEW"]))
     assert_same_rows(store.figures(), [row for row in final_figures if row[0] != "NEW"], 1e-7)
-    assert rows_of(spark.read.parquet(str(max((tmp_path / "enriched/changes").glob("batch_*")))).select("name")) == [("NEW",)]
+    last_change = max((tmp_path / "enriched/changes").glob("batch_*"))
+    assert rows_of(spark.read.parquet(str(last_change)).select("name")) == [("NEW",)]
     (figures,) = store.figures(["aaa", "NEW"]).collect()
     assert store.forecast_chart("aaa").count() == figures.data_points
     assert store.indicator_chart(["aaa", "NEW"]).count() == figures.indicator_points
@@ -108,13 +109,13 @@ QUARANTINED = {
 @pytest.fixture
 def damaged_delivery(tmp_path):
     texts = ["date,open,high,low,close,volume,name", "2024-01-02,1,2,3,4,5,A", *QUARANTINED]
-    lines = [{"line_id": at, "file_name": "a.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1)]
+    lines = [{"line_id": n, "file_name": "a.csv", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     write_table(tmp_path, "price_csv_lines", lines)
     return tmp_path
 
 
 def test_a_replay_repairs_the_further_formats_and_nothing_else(spark, damaged_delivery):
-    expected = [(at, *outcome, *[None] * (8 - len(outcome))) for at, outcome in enumerate(QUARANTINED.values(), start=3)]
+    expected = [(at, *outcome, *[None] * (8 - len(outcome))) for at, outcome in enumerate(QUARANTINED.values(), 3)]
     assert_same_rows(upkeep.quarantine_replay_job(spark, str(damaged_delivery)), expected)
 
 
@@ -137,8 +138,8 @@ def test_a_stopped_or_repeated_replay_loses_and_doubles_nothing(spark, damaged_d
 def test_compaction_reports_every_trading_day(spark, awkward_dir):
     report = upkeep.store_compaction_job(spark, awkward_dir)
     expected = """
-        SELECT coalesce(ts::DATE::VARCHAR, 'undated'), count(DISTINCT published_at::DATE), sum(copies)::BIGINT, count(*),
-               count(DISTINCT name), avg(close) FILTER (isfinite(close)), 1
+        SELECT coalesce(ts::DATE::VARCHAR, 'undated'), count(DISTINCT published_at::DATE), sum(copies)::BIGINT,
+               count(*), count(DISTINCT name), avg(close) FILTER (isfinite(close)), 1
         FROM (SELECT *, count(*) AS copies FROM intraday_prices GROUP BY ALL) GROUP BY 1"""
     assert_same_rows(report.where("size_bytes > 0").drop("size_bytes"), run_sql(awkward_dir, expected))
 
