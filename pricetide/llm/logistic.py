@@ -6,8 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pricetide.llm.arrays import owners_of
-
 # By chance, one feature in ten thousand has a G statistic this high.
 _LEAST_EVIDENCE = 15.0
 _NEWTON_STEPS = 25
@@ -46,11 +44,12 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, centre: np.ndarray) ->
 
 def _telling_features(sets: pa.ListArray, labels: np.ndarray, limit: int) -> np.ndarray:
     """The features whose presence says most about the label, by the G-test."""
-    everywhere = np.bincount(sets.flatten().to_numpy())
-    features = np.flatnonzero(everywhere > 1)
-    positive = np.bincount(sets.filter(labels == 1).flatten().to_numpy(), minlength=len(everywhere))[features]
-    present = np.array([positive, everywhere[features] - positive])
-    table = np.array([present, np.array([[labels.sum()], [len(labels) - labels.sum()]]) - present])
+    counts = np.zeros((2, (pc.max(sets.flatten()).as_py() or 0) + 1), np.min_scalar_type(len(labels)))
+    for own, label in zip(sets, labels.astype(int), strict=True):
+        counts[label, own.values.to_numpy()] += 1
+    features = np.flatnonzero(counts[0] + counts[1] > 1)
+    present = counts[:, features]
+    table = np.array([present, np.bincount(labels.astype(int), minlength=2)[:, None] - present], np.float32)
     expected = table.sum(axis=0) * table.sum(axis=1, keepdims=True) / max(len(labels), 1)
     evidence = 2 * (table * np.log(np.maximum(table, 1) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
     best = np.argsort(-evidence, kind="stable")[:limit]
@@ -59,8 +58,9 @@ def _telling_features(sets: pa.ListArray, labels: np.ndarray, limit: int) -> np.
 
 def _occurrences(sets: pa.ListArray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row, and the place in `features`, of each occurrence of one of them."""
-    places = pc.index_in(sets.flatten(), pa.array(features)).fill_null(-1).to_numpy()
-    return owners_of(pc.list_value_length(sets).to_numpy())[places >= 0], places[places >= 0]
+    found = pc.indices_nonzero(pc.is_in(sets.flatten(), pa.array(features))).to_numpy().astype(np.int64)
+    rows = np.searchsorted(np.cumsum(pc.list_value_length(sets).to_numpy()), found, side="right")
+    return rows, pc.index_in(sets.flatten().take(found), pa.array(features)).to_numpy()
 
 
 @dataclass(frozen=True)
