@@ -45,8 +45,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each list in 64 bits, 0 for an empty one."""
-    sums = np.zeros(len(offsets) - 1, np.result_type(values.dtype, np.uint32))
-    sums = sums.astype(np.int64) if sums.dtype == np.uint32 else sums
+    sums = np.zeros(len(offsets) - 1, np.result_type(values.dtype, np.int64))
     filled = offsets[:-1] < offsets[1:]
     sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=sums.dtype)
     return sums

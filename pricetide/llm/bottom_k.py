@@ -42,7 +42,8 @@ class Similarity:
         """Whether the Jaccard estimate from the sketch of the union leaves room for a link."""
 
         def agrees(union: Column) -> Column:
-            return F.size(F.array_intersect(union, F.array_intersect(one, other))) >= self.agreement_needed(F.size(union))
+            common = F.array_intersect(union, F.array_intersect(one, other))
+            return F.size(common) >= self.agreement_needed(F.size(union))
 
         return let(F.slice(F.sort_array(F.array_union(one, other)), 1, self.sketch_size), agrees)
 
@@ -57,7 +58,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     hashes = words.hashes()
     windows = window_hashes(hashes, size)
     for start, count in zip(words.offsets.tolist(), words.counts.tolist(), strict=False):
-        own = windows[start : start + count - size + 1] if count >= size else window_hashes(hashes[start:][:count], count)
+        own = windows[start:][: count - size + 1] if count >= size else window_hashes(hashes[start:][:count], count)
         ordered = np.sort(own.view(np.int64))
         yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 

@@ -77,7 +77,8 @@ def merged(spans: Column) -> Column:
         last = F.filter(stops, lambda stop, at: (at == F.size(stops) - 1) | (F.get(starts, at + 1) > stop))
         return F.zip_with(first, last, span)
 
-    return let(F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["stop"]), lambda s: unite(starts, s)))
+    sorted_starts, sorted_stops = F.sort_array(spans["start"]), F.sort_array(spans["stop"])
+    return let(sorted_starts, lambda starts: let(sorted_stops, lambda stops: unite(starts, stops)))
 
 
 def or_no_spans(spans: Column) -> Column:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.arrays import by_bytes
+from pricetide.llm.arrays import by_bytes, list_array
 from pricetide.llm.columns import has_words
 from pricetide.llm.logistic import SetClassifier, fit_logistic, prior_logit, sigmoid
 from pricetide.llm.steps import store
@@ -75,11 +75,14 @@ class TwoViewClassifier:
         return [sigmoid(values) for values in (self.blend[:-1] @ logits + self.blend[-1], *logits)]
 
 
+Models = Mapping[str, TwoViewClassifier]
+
+
 def _score_names(targets: Sequence[str]) -> list[str]:
     return [f"{target}{view}_score" for target in targets for view in ("", *(f"_{view}" for view in VIEWS))]
 
 
-def _scores(docs: DataFrame, models: Mapping[str, TwoViewClassifier], settings: CoTrainingSettings) -> dict[str, Column]:
+def _scores(docs: DataFrame, models: Models, settings: CoTrainingSettings) -> dict[str, Column]:
     names = _score_names(list(models))
 
     @F.arrow_udf("array<double>")
@@ -88,8 +91,8 @@ def _scores(docs: DataFrame, models: Mapping[str, TwoViewClassifier], settings:
             parts = [np.zeros((0, len(names)))]
             for batch in by_bytes([pa.record_batch({"text": texts, "metadata": metadata})]):
                 features = view_features(batch["text"], batch["metadata"])
-                parts.append(np.column_stack([column for model in models.values() for column in model.chances(features)]))
-            yield pa.FixedSizeListArray.from_arrays(np.concatenate(parts).ravel(), len(names)).cast(pa.list_(pa.float64()))
+                parts.append(np.concatenate([model.chances(features) for model in models.values()]).T)
+            yield list_array(np.concatenate(parts).ravel(), np.arange(len(texts) + 1) * len(names))
 
     scores = score(docs["text"], metadata_hashes(docs, settings.metadata))
     return {name: scores[at] for at, name in enumerate(names)}
@@ -103,8 +106,9 @@ def _collect_examples(docs: DataFrame, chosen: DataFrame, settings: CoTrainingSe
             yield pa.record_batch({"doc_id": batch["doc_id"], **view_features(batch["text"], batch["metadata"])})
 
     chosen = F.broadcast(store(chosen))
-    inputs = docs.select(docs["doc_id"].cast("long"), "text", metadata_hashes(docs, settings.metadata).alias("metadata"))
-    described = inputs.join(chosen, "doc_id", "left_semi").mapInArrow(describe, "doc_id long, text array<int>, page array<int>")
+    metadata = metadata_hashes(docs, settings.metadata).alias("metadata")
+    inputs = docs.select(docs["doc_id"].cast("long"), "text", metadata).join(chosen, "doc_id", "left_semi")
+    described = inputs.mapInArrow(describe, "doc_id long, text array<int>, page array<int>")
     once = described.groupBy("doc_id").agg(F.max(F.struct(*VIEWS)).alias("views")).select("doc_id", "views.*")
     return once.join(chosen, "doc_id").toArrow().sort_by("doc_id")
 
@@ -117,10 +121,12 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str],
     sample = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     is_held_out = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) == 0
     roles = {"held_out": is_held_out, **{f"for_{view}": ~is_held_out for view in VIEWS}}
-    return sample.withColumns({f"{name}_{role}": F.when(has, F.col(name)) for name in targets for role, has in roles.items()})
+    return sample.withColumns(
+        {f"{target}_{role}": F.when(applies, F.col(target)) for target in targets for role, applies in roles.items()}
+    )
 
 
-def _pseudo_labels(scored: DataFrame, models: Mapping[str, TwoViewClassifier], settings: CoTrainingSettings) -> DataFrame:
+def _pseudo_labels(scored: DataFrame, models: Models, settings: CoTrainingSettings) -> DataFrame:
     """Documents that one view is confident about, labelled for the other view."""
     picks, columns = None, []
     for target, model in models.items():
@@ -132,12 +138,12 @@ def _pseudo_labels(scored: DataFrame, models: Mapping[str, TwoViewClassifier], s
                 some = confident.limit(ceil(share * settings.pseudo_labels))
                 some = some.select("doc_id", F.lit(columns[-1]).alias("column"), F.lit(label).alias("label"))
                 picks = some if picks is None else picks.union(some)
-    return picks.groupBy("doc_id").agg(*(F.max(F.when(F.col("column") == name, F.col("label"))).alias(name) for name in columns))
+    return picks.groupBy("doc_id").pivot("column", columns).max("label")
 
 
 def co_train(
     docs: DataFrame, labels: DataFrame, targets: Sequence[str], settings: CoTrainingSettings = CoTrainingSettings()
-) -> dict[str, TwoViewClassifier]:
+) -> Models:
     """A classifier for each of the 0/1 columns `targets` of `labels`. All targets share the passes over the corpus."""
     with scratch_scope():
         examples = _collect_examples(docs, _labelled_sample(docs, labels, targets, settings.max_labelled), settings)
@@ -158,7 +164,9 @@ def _verdict(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings) -
     return scores | {"kept": has_words(docs["text"]) & is_acceptable}
 
 
-def with_quality_scores(docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()) -> DataFrame:
+def with_quality_scores(
+    docs: DataFrame, labels: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()
+) -> DataFrame:
     """Learn the labels `quality` and `toxic`, and add `<label>_score`, `<label>_<view>_score` and `kept` to all rows.
 
     A document is kept if it has a word, is at least as likely good as not, and at most as likely toxic as not. So a

@@ -22,7 +22,7 @@ FAN_OUT = 16
 def _parents(children: DataFrame, width: int) -> DataFrame:
     """An only child's digest passes up unchanged, so a root doesn't depend on how tall other files make the trees."""
     ordered = F.sort_array(F.collect_list(F.struct("node", "digest")))["digest"]
-    digest = F.when(F.count("*") == 1, F.min("digest")).otherwise(F.sha2(F.concat_ws(",", F.lit("range"), ordered), 256))
+    digest = F.when(F.count("*") == 1, ordered[0]).otherwise(F.sha2(F.concat_ws(",", F.lit("range"), ordered), 256))
     return children.groupBy("replica", "file", _parent_node(width).alias("node")).agg(digest.alias("digest"))
 
 
@@ -68,7 +68,7 @@ class MerkleTrees:
         return F.array(*(F.max(F.when(F.col("replica") == name, value)) for name in self.replicas))
 
     def roots(self) -> DataFrame:
-        """Per `file`: the replicas' `roots` in their order, null where the file is missing, and whether it `is_intact`."""
+        """Per `file`: the replicas' `roots` in order, null where it is missing, and whether it `is_intact`."""
         by_file = self.levels[-1].groupBy("file")
         return by_file.agg(self._by_replica(F.col("digest")).alias("roots"), self._all_agree().alias("is_intact"))
 

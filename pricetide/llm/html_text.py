@@ -102,7 +102,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Replace `html` by the page's main `text` and its `n_chars` in code points. Nothing is shuffled.
 
     A null or empty page, or one with nothing but furniture, gives an empty text. Pages of any length are read whole.
-    Every row is handled by itself, repeated or not, and other columns pass through unless they bear one of the two names.
+    Every row is handled by itself, repeated or not, and other columns pass through unless they bear a result's name.
     """
 
     @F.arrow_udf("string")

@@ -17,7 +17,7 @@ from pricetide.llm.arrays import binary_array, string_bytes
 Result = TypeVar("Result")
 
 # One character for each pair of leading UTF-8 bytes that white space beyond ASCII has.
-_WIDE_SPACES = "\u0085    　"
+_WIDE_SPACES = "\u0085\u00a0\u1680\u2000\u205f\u3000"
 # SentencePiece reads this character as a space.
 _SPACE_MARK = "\u2581"
 _MARKS = ".,"

@@ -127,7 +127,8 @@ def mean_log_ratio(text: Column, log_ratios: list[float]) -> Column:
         return table[single] + table[pair]
 
     def mean(tokens: Column) -> Column:
-        total = F.aggregate(F.zip_with(tokens, _followers(tokens), of_both), F.lit(0.0), lambda so_far, more: so_far + more)
+        per_token = F.zip_with(tokens, _followers(tokens), of_both)
+        total = F.aggregate(per_token, F.lit(0.0), lambda so_far, more: so_far + more)
         return F.try_divide(total, 2 * F.size(tokens))
 
     return let(_tokens(text), mean)
@@ -139,16 +140,18 @@ def with_quality_verdict(docs: DataFrame, trusted: DataFrame, settings: RatioSet
     A text fails the base rules with under 10 words, or over 20% of them in repeated windows. It is kept if it passes
     them and its ratio reaches the threshold, a tie included. No sampling is involved, and scoring needs no shuffle.
 
-    A null or empty text fails, with a null ratio. Without trusted texts the base rules decide alone. Repeated rows count
-    as often as they occur and get equal results. Other columns pass through unless they bear a result's name.
+    A null or empty text fails, with a null ratio. Without trusted texts the base rules decide alone. Repeated rows
+    count as often as they occur and get equal results. Other columns pass through unless they bear a result's name.
     """
     log_ratios = fit_log_ratios(trusted, docs, settings)
     measures, ratio = text_measures(F.col("text")), mean_log_ratio(F.col("text"), log_ratios)
     # A one-element generator pins both results: without it a later filter on `kept` would compute them again.
-    pinned = docs.select(F.struct("*").alias("own"), F.inline_outer(F.array(F.struct(measures, ratio))).alias("of", "ratio"))
-    found = {name: F.col("of")[name] for name in pinned.schema["of"].dataType.names}
+    results = F.inline_outer(F.array(F.struct(measures, ratio))).alias("measures", "ratio")
+    pinned = docs.select(F.struct("*").alias("own"), results)
+    found = {name: F.col("measures")[name] for name in pinned.schema["measures"].dataType.names}
     is_repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"]
     failed = (found["n_words"] < MIN_WORDS) | is_repetitive
-    found |= {"base_failed": failed, "kept": ~failed & (F.col("ratio") >= settings.threshold), "log_ratio": F.col("ratio")}
+    kept = ~failed & (F.col("ratio") >= settings.threshold)
+    found |= {"base_failed": failed, "kept": kept, "log_ratio": F.col("ratio")}
     own = {name: F.col("own")[name] for name in docs.columns if name.lower() not in found}
     return pinned.select(*(value.alias(name) for name, value in (own | found).items()))

@@ -71,7 +71,8 @@ BENCHMARK_OVERLAP_SQL = f"""
         SELECT item_id, size, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
         FROM items WHERE size > 0),
     seen AS (
-        SELECT doc_id, place, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS ahead
+        SELECT doc_id, place,
+               list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
         FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)),
     hits AS (
         SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS place
@@ -97,7 +98,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition measures, and whether it reads like those labelled good and not toxic."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     good = read(spark, data_dir, "labels").where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    return with_quality_verdict(docs, docs.join(stage_for_join(good.select("doc_id")).rows, "doc_id", "left_semi")).drop("text")
+    trusted = docs.join(stage_for_join(good.select("doc_id")).rows, "doc_id", "left_semi")
+    return with_quality_verdict(docs, trusted).drop("text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def metadata_hashes(docs: DataFrame, names: Sequence[str]) -> Column:
         is_number = isinstance(docs.schema[name].dataType, NumericType)
         return F.floor(F.log2(F.abs(docs[name].cast("double")) + 1)) if is_number else docs[name]
 
-    return F.array(*(F.xxhash64(F.lit(name), value(name)) for name in names if name in docs.columns)).cast("array<long>")
+    hashes = (F.xxhash64(F.lit(name), value(name)) for name in names if name in docs.columns)
+    return F.array(*hashes).cast("array<long>")
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:

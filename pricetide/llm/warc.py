@@ -81,7 +81,7 @@ def read_replica(spark: SparkSession, folder: str, replica: str) -> DataFrame:
 
 
 def hash_records(files: DataFrame) -> DataFrame:
-    """One row per record of (`replica`, `file`, `content`), and one per damaged stretch, with a hash of its stored bytes.
+    """One row per record of (`replica`, `file`, `content`), and per damaged stretch, with a hash of its stored bytes.
 
     A task holds the files of one Arrow batch, or a single larger one, and never a whole inflated record. Null or empty
     content has no rows. A file that was compressed as a whole counts as one record. Other columns are ignored.

@@ -30,14 +30,15 @@ def windows(sequence: Sequence, size: int) -> list[tuple]:
 
 
 def _covered(sequence: Sequence, size: int, counts: Counter) -> set[int]:
-    return {at + step for at, window in enumerate(windows(sequence, size)) if counts[window] > 1 for step in range(size)}
+    starts = [at for at, window in enumerate(windows(sequence, size)) if counts[window] > 1]
+    return {at + step for at in starts for step in range(size)}
 
 
 def kept_words(texts: Sequence[str | None], size: int) -> list[list[str]]:
     """Per text, the words outside every repeated window."""
     counts = Counter(window for text in texts for window in windows(words(text), size))
-    covers = [_covered(words(text), size, counts) for text in texts]
-    return [[word for at, word in enumerate(words(text)) if at not in cut] for text, cut in zip(texts, covers, strict=True)]
+    covers = [(own, _covered(own, size, counts)) for own in map(words, texts)]
+    return [[word for at, word in enumerate(own) if at not in cut] for own, cut in covers]
 
 
 def text_measures(text: str | None) -> tuple:
@@ -95,7 +96,5 @@ def unigram_scores(texts: Sequence[str | None], training: Sequence[str | None])
 
     counts = Counter(token for text in training for token in tokens(text))
     mass = counts.total() + 0.5 * (len(counts) + 1)
-    return [
-        (len(own), sum(token in counts for token in own), counts.total(), sum(math.log10((counts[token] + 0.5) / mass) for token in own))
-        for own in map(tokens, texts)
-    ]
+    total, seen = counts.total(), ([counts[token] for token in tokens(text)] for text in texts)
+    return [(len(own), sum(map(bool, own)), total, sum(math.log10((n + 0.5) / mass) for n in own)) for own in seen]

@@ -20,9 +20,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     " Two  WORDS\n",
-    "a b c　d \u0085 e \x1c f\x00g",
-    "Été Été ́ İstanbul ΟΔΟΣ K STRAẞE",
-    "\U0001f4c8\U0001f468‍\U0001f469 中文\n日本語 あ ՘a ▁ x▁ y",
+    "a\u00a0b\u2003c\u3000d \u0085 e \x1c f\x00g",
+    "Été E\u0301te\u0301 \u0301 İstanbul ΟΔΟΣ \u212a STRAẞE",
+    "\U0001f4c8\U0001f468\u200d\U0001f469 中文\n日本語 あ \u0558a \u2581 x\u2581 y",
     "It's we'll I'M don't.  \n\n  3.14, 1,000; a.b,c... x .y",
     "end<|endoftext|>start  <|endoftext|> x <|startoftext|>\n<|ENDOFTEXT|> <|endoftext",
     "#*$%&|<> line\nline\nline\n \n \nline\r\n",

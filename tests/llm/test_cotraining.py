@@ -37,7 +37,7 @@ def test_the_page_view_teaches_the_text_view_a_kind_of_spam_that_no_label_shows(
     rows = [(key, " ".join([kinds[key % 4][1], *corpus.prose(rng, 30)]), kinds[key % 4][0]) for key in range(2000)]
     rows += [(key, " ".join(corpus.prose(rng, 31)), "library") for key in range(2000, 2400)]
     docs = small_table(spark, rows, "doc_id long, text string, source string")
-    known = [(key, int(source == "library"), 0) for key, text, source in rows[1000:2200] if not text.startswith("watch")]
+    known = [(key, int(source == "library"), 0) for key, text, source in rows[1000:2200] if "watch" not in text]
 
     def text_score_of_watches(exchanges: int) -> float:
         scored = with_quality_scores(docs, small_table(spark, known, LABELS), CoTrainingSettings(exchanges=exchanges))
@@ -56,9 +56,10 @@ def test_a_document_s_features_do_not_depend_on_its_batch():
 
 
 ROWS = [(1, "good"), (1, "good"), (None, "no id"), (2, None), (3, " "), (4, "fine")]
+ODD_LABELS = [(1, 1, None), (1, 1, 0), (4, 0, 0), (4, 1, 0), (None, 0, 1), (99, 0, 1), (3, 7, 7)]
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 1, None), (1, 1, 0), (4, 0, 0), (4, 1, 0), (None, 0, 1), (99, 0, 1), (3, 7, 7)]])
+@pytest.mark.parametrize("labels", [[], ODD_LABELS])
 def test_with_few_or_no_usable_labels_only_texts_without_words_go(spark, labels):
     docs = corpus.with_clashing_columns(corpus.frame(spark, ROWS)).selectExpr("*", "string(NULL) AS source")
     kept = drop_rejected(docs, small_table(spark, labels, LABELS), CoTrainingSettings(exchanges=1))

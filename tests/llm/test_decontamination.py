@@ -1,7 +1,6 @@
 """Benchmark text is found word for word, and removed as spans or with its document."""
 
 import re
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,8 @@ from tests.llm import brute_force, corpus
 from tests.support import assert_same_rows, plan_text
 
 QUESTION = "Which of the 12 moons is the largest, and who saw it first?"
-ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "Blue whale"), (3, "Été"), (None, "no id"), (4, None), (5, "?!")]
+ITEMS = [(10, QUESTION), (9, QUESTION), (9, QUESTION), (2, "Blue whale"), (3, "Été")]
+ITEMS += [(None, "no id"), (4, None), (5, "?!")]
 ROWS = [
     (1, "Quiz:\nWHICH of-the 12 moons is the largest and who? Nobody knows."),
     (2, f"{QUESTION} blue  whale, {QUESTION}"),
@@ -45,8 +45,9 @@ def test_the_query_agrees_with_a_plain_search(spark, items, tmp_path, request, b
     assert_same_rows(queries.benchmark_overlap(spark, corpus.write(tmp_path, "benchmark", items)), expected)
 
 
-def test_the_query_agrees_with_its_statement(spark, sample_dir: Path):
-    corpus.assert_matches_sql(queries.benchmark_overlap(spark, str(sample_dir)), sample_dir, queries.BENCHMARK_OVERLAP_SQL)
+def test_the_query_agrees_with_its_statement(spark, sample_dir):
+    result = queries.benchmark_overlap(spark, str(sample_dir))
+    corpus.assert_matches_sql(result, sample_dir, queries.BENCHMARK_OVERLAP_SQL)
 
 
 def test_spans_are_cut_and_everything_else_stays(spark, items):

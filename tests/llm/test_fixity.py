@@ -60,7 +60,8 @@ def test_three_replicas_in_folders_outvote_every_kind_of_damage(spark, tmp_path)
     a, b, c = (read_replica(spark, str(tmp_path / f"copy {replica}"), replica) for replica in changes)
     trees = MerkleTrees.build(a.union(b).union(c), list(changes), range_bytes=1024, fan_out=8)
 
-    assert dict(rows_of(trees.roots().select("file", "is_intact"))) == {name: name == "safe.warc" for name in [*sound, "stray.warc"]}
+    is_intact = dict(rows_of(trees.roots().select("file", "is_intact")))
+    assert is_intact == {name: name == "safe.warc" for name in [*sound, "stray.warc"]}
     expected = [
         ("plain.warc", start_of(plain, 7), "a", "altered", "<urn:test:7>", "b"),
         ("2024/zipped.warc.gz", start_of(zipped, 250), "b", "unreadable", "<urn:test:250>", "a"),
@@ -74,8 +75,9 @@ def test_three_replicas_in_folders_outvote_every_kind_of_damage(spark, tmp_path)
 def test_a_root_hashes_its_records_in_order_whatever_else_is_audited(spark):
     one, two = archive(2, zipped=False)
     files = [("a", "pair", one + two), ("a", "swapped", two + one), ("a", "tall", b"".join(archive(50, zipped=False)))]
-    roots = dict(rows_of(MerkleTrees.build(small_table(spark, files, FILES), ["a"], 1024).roots().select("file", "roots")))
-    leaves = [sha256(f"record,{at},{len(own)},{hashlib.sha256(own).hexdigest()}") for at, own in ((0, one), (len(one), two))]
+    trees, records = MerkleTrees.build(small_table(spark, files, FILES), ["a"], 1024), {0: one, len(one): two}
+    roots = dict(rows_of(trees.roots().select("file", "roots")))
+    leaves = [sha256(f"record,{at},{len(own)},{hashlib.sha256(own).hexdigest()}") for at, own in records.items()]
     assert roots["pair"] == [sha256(",".join(["range", *leaves]))] != roots["swapped"]
 
 

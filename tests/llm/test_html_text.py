@@ -35,7 +35,8 @@ LAYOUTS = {
         {f'<div><a href="/u">Sam</a> <span>today</span><p>{REMARK}</p></div>' * 3}</div></div>""",
     "table layout": f"<table><tr><td>{MENU}<td>{STORY}<td>Buy now</table>",
     "advert inside": f"""<div class="post"><h1>The flood</h1><p>{FIRST}</p><div class="ad-slot">{REMARK}</div>
-        <h2>Why?</h2><form><label>Your address</label><input></form><p>{SECOND}<script>x = "<p>"</script><p>The end.</div>""",
+        <h2>Why?</h2><form><label>Your address</label><input></form>
+        <p>{SECOND}<script>x = "<p>"</script><p>The end.</div>""",
     "parts": f"""{MENU}<div><h1>The flood</h1><div class="part"><p>{FIRST}</p><h2>Why?</h2></div>
         <div class="part"><p>{SECOND}</p><p>The end.</p></div></div>{MENU}""",
     "one box per block": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>Imprint</div>",
@@ -52,8 +53,9 @@ def test_the_article_is_found_whole_and_alone(layout):
 
 
 def test_references_are_decoded_and_white_space_is_evened_out():
-    page = '<article><p> a&amp;b\n &lt;i&gt; caf&#233;<br>x<b>y</b><!-- no --> <a href="/">z</a><span hidden>no</span></p>'
-    assert main_text(f"{page}<ul><li>one<li>two</ul><p> </p></article>") == "a&b <i> café xy z\n\none\n\ntwo"
+    page = '<p> a&amp;b\n &lt;i&gt; caf&#233;<br>x<b>y</b><!-- no --> <a href="/">z</a><span hidden>no</span></p>'
+    text = main_text(f"<article>{page}<ul><li>one<li>two</ul><p> </p></article>")
+    assert text == "a&b <i> café xy z\n\none\n\ntwo"
 
 
 def test_smoothing_lifts_a_short_line_among_long_ones_over_the_threshold():
@@ -66,7 +68,8 @@ def test_very_long_and_deeply_nested_pages_are_read_whole():
 
 
 TAGS = ["p", "li", "td", "tr", "div", "a href=x", "b", "article", "nav", "script", "svg", "h1", "p hidden", "table"]
-FRAGMENTS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag.split()[0]}>" for tag in TAGS), "text ", "<![x", "<!--", "&#", "<", ">"]
+FRAGMENTS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag.split()[0]}>" for tag in TAGS)]
+FRAGMENTS += ["text ", "<![x", "<!--", "&#", "<", ">"]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -80,13 +83,15 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page in corpus.records(sample_dir, "pages"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        plain = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        text = "\n\n".join(filter(None, plain))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_same_rows(queries.page_texts(spark, str(sample_dir)), expected)
 
 
 def test_null_empty_and_repeated_pages_each_get_a_row(spark):
     sources = {None: "", "": "", f"<nav>{MENU}</nav><footer>Us</footer>": "", "<p>\U0001f4c8": "\U0001f4c8"}
-    pages = small_table(spark, [(None, "stale", source) for source in [*sources] * 2], "id long, text string, html string")
+    rows = [(None, "stale", source) for source in sources] * 2
+    pages = small_table(spark, rows, "id long, text string, html string")
     assert_same_rows(extract_main_text(pages), [(None, text, len(text)) for text in sources.values()] * 2)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -19,7 +19,8 @@ def test_the_query_has_exact_base_scores_and_beats_them_on_held_out_texts(spark,
     held_out = {key: zlib.crc32(str(key).encode()) % 5 == 1 for key in texts}
     base = brute_force.unigram_scores(list(texts.values()), [text for key, text in texts.items() if not held_out[key]])
     scores = queries.language_model_scores(spark, texts_dir).toArrow()
-    assert_same_rows(scores.drop_columns("score"), [(key, held_out[key], *own) for key, own in zip(texts, base, strict=True)])
+    expected = [(key, held_out[key], *own) for key, own in zip(texts, base, strict=True)]
+    assert_same_rows(scores.drop_columns("score"), expected)
     unseen = scores.to_pandas().query("held_out and n_tokens > 50")
     assert (unseen["score"] > unseen["base_score"]).mean() > 0.95
     assert (scores["score"].to_numpy() < 0).all()

@@ -21,7 +21,7 @@ CLEAN, JUNK, ORIGINAL, COPY, NEAR_COPY, QUOTING, QUOTING_TOO, LEAKING = range(10
 def planted(spark, sample_dir, tmp_path) -> dict[int, str]:
     """The sample tables, with further documents that are made up from the words of good ones."""
     rng, sample = random.Random(9), corpus.records(sample_dir, "documents")
-    good = {label["doc_id"] for label in corpus.records(sample_dir, "labels") if label["quality"] and not label["toxic"]}
+    good = {row["doc_id"] for row in corpus.records(sample_dir, "labels") if row["quality"] and not row["toxic"]}
     words = [word for row in sample if row["doc_id"] in good and row["lang"] == "en" for word in row["text"].split()]
     clean, original, passage, *others = (" ".join(rng.choices(words, k=120)) for _ in range(6))
     item = max((row["text"] for row in corpus.records(sample_dir, "benchmark")), key=len)
@@ -35,7 +35,8 @@ def planted(spark, sample_dir, tmp_path) -> dict[int, str]:
         QUOTING_TOO: f"{passage}\n{others[1]}",
         LEAKING: f"{others[2]} {' '.join(item.split()[:15])}",
     }
-    rows = [tuple(row.values()) for row in sample] + [(key, text, "en", "src1", len(text)) for key, text in texts.items()]
+    rows = [tuple(row.values()) for row in sample]
+    rows += [(key, text, "en", "src1", len(text)) for key, text in texts.items()]
     corpus.write(tmp_path, "documents", small_table(spark, [*rows, (-1, None, None, None, None)], DOCUMENTS))
     for name in ("labels", "benchmark"):
         shutil.copyfile(sample_dir / f"{name}.parquet", tmp_path / f"{name}.parquet")
@@ -62,7 +63,8 @@ def test_every_stage_does_its_part_on_what_the_one_before_kept(spark, planted, t
 
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_LEVEL_VOCABULARY))
     encoded = corpus_pipeline.encode_tokens(spark, docs, str(tmp_path)).collect()
-    assert {row.doc_id: row.ids for row in encoded} == {key: tokenizer.encode(text).ids for key, text in decontaminated.items()}
+    expected = {key: tokenizer.encode(text).ids for key, text in decontaminated.items()}
+    assert {row.doc_id: row.ids for row in encoded} == expected
 
 
 @pytest.mark.usefixtures("planted")

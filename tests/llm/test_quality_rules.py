@@ -4,7 +4,6 @@ import random
 import re
 from math import log
 
-import pytest
 from pyspark.sql import functions as F
 
 from pricetide.llm import queries
@@ -21,12 +20,13 @@ def test_the_measures_agree_with_plain_counting(spark, texts):
     rows = [*texts.items(), *((None, text) for text in repetitive * 2)]
     docs = corpus.frame(spark, rows)
     judged = with_quality_verdict(docs, docs.limit(0))
-    expected = [(key, *measures, not measures[-1]) for key, text in rows for measures in [brute_force.text_measures(text)]]
+    measured = [(key, *brute_force.text_measures(text)) for key, text in rows]
+    expected = [(*measures, failed, not failed) for *measures, failed in measured]
     assert_same_rows(judged.select("doc_id", *MEASURES, "kept"), expected)
 
 
 def test_the_ratio_is_the_mean_over_single_tokens_and_pairs(spark):
-    # The trusted side has a third as many n-grams. Those of "a" occur once on each side, and those of "!" 0 and 2 times.
+    # The trusted side has a third as many n-grams. Those of "a" occur once on each side, those of "!" 0 and 2 times.
     docs = corpus.frame(spark, [(1, "a"), (2, "!"), (3, "!"), (4, None)])
     judged = with_quality_verdict(docs, docs.where("doc_id = 1"), RatioSettings(smoothing=1))
     good, bad = log(2 / (1 / 3 + 1)), log(1 / (2 / 3 + 1))

@@ -41,7 +41,8 @@ def test_matching_statistics_equal_those_of_a_plain_search(seed):
                 return size - 1
         return len(suffix)
 
-    expected = [longest(text[at:], times) for text, times in zip(streamed, needed, strict=True) for at in range(len(text))]
+    searches = zip(streamed, needed, strict=True)
+    expected = [longest(text[at:], times) for text, times in searches for at in range(len(text))]
     index = FMIndex(*flat(indexed), alphabet + 1)
     assert index.matching_statistics(*flat(streamed), np.array(needed)).tolist() == expected
 
@@ -55,7 +56,8 @@ def test_the_query_agrees_with_its_statement(spark, texts_dir):
 def test_frequent_passages_and_periodic_texts_over_many_small_shards(spark, size):
     rng = random.Random(size)
     common, almost, twice = (corpus.prose(rng, length) for length in (2 * size, size - 1, size))
-    words = [corpus.prose(rng, rng.randrange(size + 5)) + middle + corpus.prose(rng, size) for middle in [common, almost] * 60]
+    middles = [common, almost] * 60
+    words = [corpus.prose(rng, rng.randrange(size + 5)) + middle + corpus.prose(rng, size) for middle in middles]
     words += [["la"] * (size + extra) for extra in (-1, 0)] + [["do", "re"] * 5 * size, ["mi"] * (size + 1)]
     words += [twice + ["between"] + twice, *(rng.choices("xy", k=100) for _ in range(10))]
     rows = [*enumerate(map(" ".join, words)), *[(None, " ".join(corpus.prose(rng, 3 * size)))] * 50, (0, "the same id")]

@@ -25,7 +25,7 @@ BYTE_LEVEL, WORD_LEVEL, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piec
 def jumbles() -> list[str]:
     """Made-up texts that put every kind of character next to every other."""
     rng = random.Random(3)
-    parts = [*" \n\t.,'s1aZ!é́  　あ▁Σ", "  ", " the", "<|endoftext|>", "<|"]
+    parts = [*" \n\t.,'s1aZ!é\u0301\u00a0\u2028\u3000あ\u2581Σ", "  ", " the", "<|endoftext|>", "<|"]
     runs = [letter * length for letter in "a=0 \nあ" for length in (2, 3, 7, 64, 1001)]
     return ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(4000)] + runs + corpus.ODD_TEXTS[1:]
 
@@ -69,7 +69,7 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, jumbles):
 def test_broken_characters_and_unknown_ids_decode_without_an_error(spark):
     lists = [None, [], [127], [64, None, -1, 60_000, 50256]]
     decoded = bpe.decode(small_table(spark, zip(lists), "ids array<int>"), tokenizer_file(BYTE_LEVEL))
-    assert rows_of(decoded) == [("",), ("",), ("�",), ("a<|endoftext|>",)]
+    assert rows_of(decoded) == [("",), ("",), ("\ufffd",), ("a<|endoftext|>",)]
 
 
 def test_the_round_trip_query_digests_ids_and_text(spark, texts, texts_dir):
