@@ -84,6 +84,7 @@ class _LineParser(HTMLParser):
         self._open, self._open_tags = [root], Counter()
         self._parts: list[str] = []
         self._link_chars = self._tags = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -96,8 +97,8 @@ class _LineParser(HTMLParser):
         if is_block:
             self._end_line()
         self._tags += not parent.is_unseen
-        if tag == "br":
-            self.handle_data(" ")
+        if tag == "br" and not parent.is_unseen:
+            self._line_break()
         if tag in _VOID:
             return
 
@@ -128,6 +129,7 @@ class _LineParser(HTMLParser):
         element = self._open[-1]
         if not element.is_unseen:
             self._parts.append(data)
+            self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if element.in_link else 0
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
@@ -140,6 +142,13 @@ class _LineParser(HTMLParser):
         for element in self._open:
             element.stop = len(self.lines)
 
+    def _line_break(self) -> None:
+        """One is white space, and two in a row part paragraphs."""
+        if self._after_break:
+            self._end_line()
+        self._parts.append(" ")
+        self._after_break = True
+
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, and whatever was left open inside it."""
         while True:

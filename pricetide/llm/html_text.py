@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pricetide.llm.html_lines import PROSE, Element, Line, parse_lines
 
 _MOSTLY_LINKS = 0.8
+_MORE_THAN_A_BYLINE = 200
+_LINES_AROUND_TITLE = 3
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -63,18 +65,37 @@ def _regions(blocks: list[Element]) -> dict[Element, Element]:
     return regions
 
 
+def _winner(lines: list[Line], votes: Counter[Element]) -> Element:
+    """The region with the most content, unless another has the title and more than a byline: comments can be longer."""
+    enough = min(_MORE_THAN_A_BYLINE, max(votes.values()) / 4)
+
+    def is_titled(region: Element) -> bool:
+        opening = lines[region.first : min(region.first + _LINES_AROUND_TITLE, region.stop)]
+        return any(line.block.tag == "h1" and votes[region] - len(line.text) >= enough for line in opening)
+
+    return max(votes, key=lambda region: (is_titled(region), votes[region]))
+
+
+def _without_outer_boxes(lines: list[Line], numbers: range, region: Element) -> range:
+    """A text in paragraphs reaches from the first to the last of them. Boxes of bare text around it are notices."""
+    own = [at for at in numbers if lines[at].block.tag in PROSE or lines[at].block is region]
+    if 2 * sum(len(lines[at].text) for at in own) <= sum(len(lines[at].text) for at in numbers):
+        return numbers
+    return range(own[0], own[-1] + 1)
+
+
 def _content_lines(lines: list[Line], votes: Counter[Element]) -> list[int]:
     """The numbers of the lines in the winning region, in like regions beside it, and of the title before them."""
-    marked = [region for region in votes if region.in_article]
-    titled = [region for region in marked or votes if lines[region.first].block.tag == "h1"]
-    best = max(titled or marked or votes, key=votes.get)
+    best = _winner(lines, votes)
+    if best.tag == "article":
+        return list(range(best.first, best.stop))
     alike = [one for one in votes if (one.parent, one.tag, one.style) == (best.parent, best.tag, best.style)]
-    parts = alike if best.style and best.tag != "article" else [best]
-    first, stop = min(part.first for part in parts), max(part.stop for part in parts)
-    if best.tag == "article" or any(line.block.tag == "h1" for line in lines[first:stop]):
-        return list(range(first, stop))
-    before = range((best.parent or best).first, first)
-    return [at for at in before[-3:] if lines[at].block.tag == "h1"][-1:] + list(range(first, stop))
+    parts = alike if best.style else [best]
+    numbers = _without_outer_boxes(lines, range(parts[0].first, parts[-1].stop), best)
+    if any(lines[at].block.tag == "h1" for at in numbers):
+        return list(numbers)
+    before = range((best.parent or best).first, numbers.start)[-_LINES_AROUND_TITLE:]
+    return [at for at in before if lines[at].block.tag == "h1"][-1:] + list(numbers)
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:

@@ -42,6 +42,9 @@ LAYOUTS = {
     "one box per block": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>Imprint</div>",
     "all in a form": f'<form><nav>{MENU}</nav><div class="main-and-sidebar"><div>{STORY}</div></div></form>',
     "teasers": f"<article><h2>Other news</h2><p>Read it.</p></article><article>{STORY}</article>",
+    "title in a box": f"{MENU}<div><div><h1>The flood</h1><div>By our reporter</div></div><div>{BODY}</div></div>",
+    "flat": f"<div>We use cookies to make this site work.</div>{MENU}{STORY}<div>All rights are reserved.</div>",
+    "line breaks": f"<table><tr><td>{MENU}</td><td>{'<br> <br/>'.join(BLOCKS)}</td></tr></table>",
     "bare": STORY,
 }
 
