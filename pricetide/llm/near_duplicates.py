@@ -7,8 +7,8 @@ No list is ever expanded into all its pairs, and none is capped:
 
 1. A node enters only the lists of its rarest values, as many as make sure that linked nodes meet in one.
 2. It is compared with the most typical node of each list. That joins most of a large group at linear cost.
-3. What remains are pairs from different groups. An exact count of the shingles that a node shares with other groups
-   rules out most nodes, and only those outside a list's largest group are paired with its members.
+3. Lists that still hold several groups are split further, by the rarest shingles of their nodes' full sets. A node
+   outside the largest group there is paired only with members with which an exact bound on the overlap allows a link.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import by_bytes, list_array, offsets_of
@@ -68,13 +68,16 @@ def _as_other(frame: DataFrame, *unchanged: str) -> DataFrame:
     return frame.toDF(*(name if name in unchanged else f"other_{name}" for name in frame.columns))
 
 
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("rarest_first")
+
+
 def _candidates(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The nodes that share enough sketch values to have a link, with their `text` and the `lists` that they enter."""
     postings = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = store(postings.groupBy("value").count().where(F.col("count") > 1))
     overlaps = salted_join(postings, shared, ["value"], "node", shared).groupBy("node", "size").agg(
-        F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("rarest_first"),
-        F.sum(F.floor(16 * F.log2("count"))).alias("typicality"),
+        _rarest_first(), F.sum(F.floor(16 * F.log2("count"))).alias("typicality")
     )
     # Two sketches with t common values have the rarest of those among all but the t - 1 most frequent of each.
     n_lists = F.size("rarest_first") - rule.agreement_needed(F.col("size")) + 1
@@ -103,47 +106,65 @@ def _pairs_with_hubs(candidates: DataFrame) -> DataFrame:
 
 
 def _met_by_other_groups(entries: DataFrame) -> DataFrame:
-    """The entries (`node`, `group`, `value`) whose value another group has too."""
-    values = entries.groupBy("value").agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("is_mixed"))
-    mixed = store(values.where("is_mixed"))
-    return salted_join(entries.drop("group"), mixed.select("value"), ["value"], "node", mixed, "left_semi")
+    """The entries (`node`, `group`, `value`) whose value another group has too, with the value's `count`."""
+    values = entries.groupBy("value").agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("mixed"))
+    mixed = store(values.where("mixed").drop("mixed"))
+    return salted_join(entries.drop("group"), mixed, ["value"], "node", mixed)
 
 
-def _open_nodes(candidates: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
-    """The nodes that may be linked with another `group`, and the number of shingles that they `offer` for that."""
+def _contested_sets(candidates: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
+    """The `group` and all hashed `shingles` of the nodes that share one of their lists with another group."""
     grouped = candidates.join(groups.toDF("doc_id", "group"), "doc_id", "left")
     grouped = grouped.withColumn("group", F.coalesce("group", "doc_id")).select("node", "group", "n_shingles", "lists")
     meeting = _met_by_other_groups(grouped.select("node", "group", F.explode("lists").alias("value")))
-    contested = grouped.join(meeting.select("node").distinct(), "node").join(candidates.select("node", "text"), "node")
-    schema = "node long, group long, n_shingles long, lists array<long>, shingles array<long>"
-    sets = store(contested.mapInArrow(partial(_hash_shingles, rule=rule), schema))
-    offered = _met_by_other_groups(sets.select("node", "group", F.explode("shingles").alias("value")))
-    offers = sets.drop("shingles").join(offered.groupBy("node").agg(F.count("*").alias("offer")), "node")
-    return offers.where(rule.is_enough(F.col("offer"), F.col("n_shingles"), F.col("offer")))
+    contested = grouped.drop("lists").join(meeting.select("node").distinct(), "node")
+    schema = "node long, group long, n_shingles long, shingles array<long>"
+    return contested.join(candidates.select("node", "text"), "node").mapInArrow(partial(_hash_shingles, rule=rule), schema)
+
+
+def _rarest_shingles(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Each `value` that can be the rarest common shingle of a link between groups.
 
+    If it is, the node has at most `offer` shingles in common with the other.
+    """
+    shared = _met_by_other_groups(sets.select("node", "group", F.explode("shingles").alias("value")))
+    ranked = sets.drop("shingles").join(shared.groupBy("node").agg(_rarest_first()), "node")
+    n_shared = F.size("rarest_first")
+    n_lists = (n_shared - F.ceil(F.col("n_shingles") * rule.percent / 100) + 1).cast("int")
+    entries = F.transform(
+        F.slice("rarest_first", 1, F.greatest(n_lists, F.lit(0))),
+        lambda value, at: F.struct(value.alias("value"), (n_shared - at).alias("offer")),
+    )
+    return ranked.select("node", "group", "n_shingles", F.inline(entries))
 
-def _pairs_across_groups(open_nodes: DataFrame, rule: Similarity) -> DataFrame:
-    entries = open_nodes.withColumn("value", F.explode("lists"))
+
+def _pairs_across_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
+    members = entries.groupBy("value", "group").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
     lists = store(
-        entries.groupBy("value", "group").count().groupBy("value").agg(
-            F.max(F.struct("count", "group"))["group"].alias("largest"), F.sum("count").alias("count")
+        members.groupBy("value").agg(
+            F.max(F.struct("count", "group"))["group"].alias("largest_group"),
+            F.min("smallest").alias("smallest"),
+            F.sum("count").alias("count"),
         )
     )
-    outsiders = salted_join(entries, lists.drop("count"), ["value"], "node", lists).where("group != largest")
-    pairs = salted_join(_as_other(entries, "value"), outsiders, ["value"], "other_node", lists)
+    offer, size = F.col("offer"), F.col("n_shingles")
+    outsiders = salted_join(entries, lists.drop("count"), ["value"], "node", lists).where(
+        (F.col("group") != F.col("largest_group")) & rule.is_enough(offer, size, F.col("smallest"))
+    )
     return (
-        pairs.where((F.col("other_group") == F.col("largest")) | (F.col("other_group") < F.col("group")))
-        .where(rule.is_enough(F.least("offer", "other_offer"), F.col("n_shingles"), F.col("other_n_shingles")))
-        # A pair may meet in several lists, and only one of them reports it.
-        .where(F.array_min(F.array_intersect("lists", "other_lists")) == F.col("value"))
-        .select("node", "other_node")
+        salted_join(_as_other(entries, "value"), outsiders, ["value"], "other_node", lists)
+        .where((F.col("other_group") == F.col("largest_group")) | (F.col("other_group") < F.col("group")))
+        .where(rule.is_enough(F.least(offer, "other_offer"), size, F.col("other_n_shingles")))
+        .select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other_node"))
+        .distinct()
     )
 
 
 def _linked_groups(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     candidates = store(_candidates(nodes, texts, rule))
     groups = connected_components(_links(store(_pairs_with_hubs(candidates)), candidates, rule))
-    pairs = store(_pairs_across_groups(store(_open_nodes(candidates, groups, rule)), rule))
+    entries = store(_rarest_shingles(store(_contested_sets(candidates, groups, rule)), rule))
+    pairs = store(_pairs_across_groups(entries, rule))
     bridges, found = store_measured(_links(pairs, candidates, rule), links=F.count("*"))
     return connected_components(groups.union(bridges)) if found["links"] else groups
 
