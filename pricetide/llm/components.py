@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.steps import salted_join, store, store_measured
+from pricetide.llm.steps import KeyCounts, salted_join, store, store_measured
 
 _BATCHES_AT_ONCE = 100
 
@@ -44,11 +44,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         nodes, found = store_measured(
             ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("count")),
             unsettled=F.count_if((F.col("parent") < F.col("node")) & (F.col("count") > 1)),
+            total=F.sum("count"),
+            largest=F.max("count"),
         )
         if not found["unsettled"]:
             return nodes.select("node", F.col("parent").alias("component"))
         for end, other in (("high", "low"), ("low", "high")):
             parents = nodes.withColumnsRenamed({"node": end, "parent": f"{end}_parent"})
-            edges = salted_join(edges, parents.drop("count"), [end], other, parents)
+            degrees = KeyCounts(parents, found["total"], found["largest"])
+            edges = salted_join(edges, parents.drop("count"), [end], other, degrees)
         moved = F.when(F.col("low") == F.col("high_parent"), F.col("high")).otherwise(F.col("high_parent"))
         edges = _shrunk(edges, moved, F.col("low_parent"))

@@ -23,7 +23,7 @@ from pricetide.llm.arrays import by_bytes, list_array, offsets_of
 from pricetide.llm.bottom_k import Similarity, set_fingerprint, shingle_hashes, shingle_set
 from pricetide.llm.columns import ROW_KEY, row_key
 from pricetide.llm.components import connected_components
-from pricetide.llm.steps import outcome_of, salted_join, store, store_measured
+from pricetide.llm.steps import KeyCounts, outcome_of, salted_join, store, store_counts, store_measured
 
 _SKETCHES = "doc_id long, doc_key long, text_key int, n_shingles long, content binary, sketch array<long>"
 
@@ -75,22 +75,25 @@ def _rarest_first() -> Column:
 def _candidates(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     """The nodes that share enough sketch values to have a link, with their `text` and the `lists` that they enter."""
     postings = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
-    shared = store(postings.groupBy("value").count().where(F.col("count") > 1))
-    overlaps = salted_join(postings, shared, ["value"], "node", shared).groupBy("node", "size").agg(
+    shared = store_counts(postings.groupBy("value").count().where(F.col("count") > 1))
+    overlaps = salted_join(postings, shared.table, ["value"], "node", shared).groupBy("node", "size").agg(
         _rarest_first(), F.sum(F.floor(16 * F.log2("count"))).alias("typicality")
     )
     # Two sketches with t common values have the rarest of those among all but the t - 1 most frequent of each.
     n_lists = F.size("rarest_first") - rule.agreement_needed(F.col("size")) + 1
-    entering = overlaps.where(n_lists > 0).select("node", "typicality", F.slice("rarest_first", 1, n_lists).alias("lists"))
+    lists = F.slice("rarest_first", 1, n_lists).alias("lists")
+    entering = overlaps.where(n_lists > 0).select("node", "typicality", lists)
     sketched = nodes.drop("content", "count").join(entering, "node")
     return sketched.join(texts.drop("doc_id"), ROW_KEY).dropDuplicates(ROW_KEY).drop(*ROW_KEY)
 
 
 def _links(pairs: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
-    """The `doc_id` and `other_doc_id` of the stored pairs that pass the estimate and then the exact test."""
+    """The `doc_id` and `other_doc_id` of the pairs that pass the estimate and then the exact test."""
     sides = candidates.select("node", "doc_id", "sketch", "text")
-    both = salted_join(pairs, sides, ["node"], "other_node", pairs.groupBy("node").count())
-    both = salted_join(both, _as_other(sides), ["other_node"], "node", pairs.groupBy("other_node").count())
+    pairs, size = store_measured(pairs, rows=F.count("*"))
+    own, other = (KeyCounts(pairs.groupBy(end).count(), size["rows"], size["rows"]) for end in ("node", "other_node"))
+    both = salted_join(pairs, sides, ["node"], "other_node", own)
+    both = salted_join(both, _as_other(sides), ["other_node"], "node", other)
     plausible = both.where(rule.estimate_allows(F.col("sketch"), F.col("other_sketch")))
     texts = plausible.select("doc_id", "other_doc_id", "text", "other_text")
     return texts.mapInArrow(partial(_confirm, rule=rule), "doc_id long, other_doc_id long")
@@ -98,18 +101,17 @@ def _links(pairs: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFra
 
 def _pairs_with_hubs(candidates: DataFrame) -> DataFrame:
     entries = candidates.select("node", "typicality", F.explode("lists").alias("value"))
-    hubs = entries.groupBy("value").agg(
-        F.max(F.struct("typicality", "node"))["node"].alias("other_node"), F.count("*").alias("count")
-    )
-    pairs = salted_join(entries.drop("typicality"), hubs.drop("count"), ["value"], "node", hubs)
+    hub = F.max(F.struct("typicality", "node"))["node"].alias("other_node")
+    hubs = store_counts(entries.groupBy("value").agg(hub, F.count("*").alias("count")))
+    pairs = salted_join(entries.drop("typicality"), hubs.table.drop("count"), ["value"], "node", hubs)
     return pairs.where(F.col("node") != F.col("other_node")).select("node", "other_node").distinct()
 
 
 def _met_by_other_groups(entries: DataFrame) -> DataFrame:
     """The entries (`node`, `group`, `value`) whose value another group has too, with the value's `count`."""
     values = entries.groupBy("value").agg(F.count("*").alias("count"), (F.min("group") < F.max("group")).alias("mixed"))
-    mixed = store(values.where("mixed").drop("mixed"))
-    return salted_join(entries.drop("group"), mixed, ["value"], "node", mixed)
+    mixed = store_counts(values.where("mixed").drop("mixed"))
+    return salted_join(entries.drop("group"), mixed.table, ["value"], "node", mixed)
 
 
 def _contested_sets(candidates: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
@@ -119,7 +121,8 @@ def _contested_sets(candidates: DataFrame, groups: DataFrame, rule: Similarity)
     meeting = _met_by_other_groups(grouped.select("node", "group", F.explode("lists").alias("value")))
     contested = grouped.drop("lists").join(meeting.select("node").distinct(), "node")
     schema = "node long, group long, n_shingles long, shingles array<long>"
-    return contested.join(candidates.select("node", "text"), "node").mapInArrow(partial(_hash_shingles, rule=rule), schema)
+    with_text = contested.join(candidates.select("node", "text"), "node")
+    return with_text.mapInArrow(partial(_hash_shingles, rule=rule), schema)
 
 
 def _rarest_shingles(sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -140,7 +143,7 @@ def _rarest_shingles(sets: DataFrame, rule: Similarity) -> DataFrame:
 
 def _pairs_across_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
     members = entries.groupBy("value", "group").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
-    lists = store(
+    lists = store_counts(
         members.groupBy("value").agg(
             F.max(F.struct("count", "group"))["group"].alias("largest_group"),
             F.min("smallest").alias("smallest"),
@@ -148,7 +151,7 @@ def _pairs_across_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
         )
     )
     offer, size = F.col("offer"), F.col("n_shingles")
-    outsiders = salted_join(entries, lists.drop("count"), ["value"], "node", lists).where(
+    outsiders = salted_join(entries, lists.table.drop("count"), ["value"], "node", lists).where(
         (F.col("group") != F.col("largest_group")) & rule.is_enough(offer, size, F.col("smallest"))
     )
     return (
@@ -162,9 +165,9 @@ def _pairs_across_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
 
 def _linked_groups(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     candidates = store(_candidates(nodes, texts, rule))
-    groups = connected_components(_links(store(_pairs_with_hubs(candidates)), candidates, rule))
+    groups = connected_components(_links(_pairs_with_hubs(candidates), candidates, rule))
     entries = store(_rarest_shingles(store(_contested_sets(candidates, groups, rule)), rule))
-    pairs = store(_pairs_across_groups(entries, rule))
+    pairs = _pairs_across_groups(entries, rule)
     bridges, found = store_measured(_links(pairs, candidates, rule), links=F.count("*"))
     return connected_components(groups.union(bridges)) if found["links"] else groups
 
@@ -177,15 +180,17 @@ def _memberships(docs: DataFrame, rule: Similarity) -> DataFrame:
         takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         first = F.min(F.struct("doc_id", *ROW_KEY, "n_shingles", "sketch")).alias("first")
         copies = sketches.where(takes_part).groupBy("content").agg(first, F.count("*").alias("count"))
-        nodes = store(copies.select("content", "count", "first.*", F.monotonically_increasing_id().alias("node")))
+        number = F.monotonically_increasing_id().alias("node")
+        nodes = store_counts(copies.select("content", "count", "first.*", number))
 
-        groups = _linked_groups(nodes, texts, rule).toDF("doc_id", "component")
-        labels = nodes.join(groups, "doc_id", "left").select("content", F.coalesce("component", "doc_id").alias("label"))
+        groups = _linked_groups(nodes.table, texts, rule).toDF("doc_id", "component")
+        label = F.coalesce("component", "doc_id").alias("component_id")
+        labels = nodes.table.join(groups, "doc_id", "left").select("content", label)
         rows = sketches.drop("sketch")
         labelled = salted_join(rows.where(takes_part), labels, ["content"], "doc_id", nodes)
-        every_row = labelled.unionByName(rows.where(~takes_part).withColumn("label", F.col("doc_id")))
-        is_first = F.col("label").eqNullSafe(F.col("doc_id"))
-        return every_row.select(*ROW_KEY, "doc_id", "n_shingles", F.col("label").alias("component_id"), is_first.alias("kept"))
+        every_row = labelled.unionByName(rows.where(~takes_part).withColumn("component_id", F.col("doc_id")))
+        is_first = F.col("component_id").eqNullSafe(F.col("doc_id"))
+        return every_row.select(*ROW_KEY, "doc_id", "n_shingles", "component_id", is_first.alias("kept"))
 
     return outcome_of(docs.sparkSession, job)
 

@@ -1,7 +1,8 @@
 """Building blocks of long jobs: stored steps, and joins that no frequent key can unbalance."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pricetide.sources.files import child
 from pricetide.sources.scratch import materialize, materialize_measured, scratch_folder, scratch_scope
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_HOT_KEYS_PER_PARTITION = 8
-_ROWS_PER_SALT = 32
+_SALTS_PER_TASK = 8
+_MIN_ROWS_PER_SALT = 32
 
 
 @contextmanager
@@ -48,19 +49,33 @@ def outcome_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(result.schema).parquet(location)
 
 
+class KeyCounts(NamedTuple):
+    """A table of keys with the `count` of their rows, and upper bounds on the sum and the greatest of the counts."""
+
+    table: DataFrame
+    total: int
+    largest: int
+
+
+def store_counts(table: DataFrame) -> KeyCounts:
+    stored, found = store_measured(table, total=F.sum("count"), largest=F.max("count"))
+    return KeyCounts(stored, found["total"] or 0, found["largest"] or 0)
+
+
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, counts: DataFrame, how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, counts: KeyCounts, how: str = "inner"
 ) -> DataFrame:
-    """Join on `keys`, dealing the rows of each frequent key over many tasks by their column `spread_by`.
+    """Join on `keys`, dealing the rows of each hot key over many tasks by their column `spread_by`.
 
-    `counts` has the keys and a `count` of their rows. Only its top keys are broadcast, eight per shuffle partition, so
-    any other key holds under an eighth of a task's fair share. The table's rows for the top keys are repeated once per
-    salt. `how` is 'inner', 'left' or 'left_semi'.
+    A key is hot above an eighth of a task's fair share of the rows, so at most eight per shuffle partition are, and
+    only those are broadcast. The table's rows for them are repeated once per salt. `how` is 'inner', 'left' or
+    'left_semi'.
     """
-    keys, partitions = list(keys), partition_budget(rows.sparkSession)
-    top = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), *keys)
-    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * partitions)).alias("salts")
-    hot = F.broadcast(top.limit(_HOT_KEYS_PER_PARTITION * partitions).select(*keys, salts))
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, counts.total / (_SALTS_PER_TASK * partition_budget(rows.sparkSession)))
+    if counts.largest <= rows_per_salt:
+        return rows.join(table, keys, how)
+    salts = F.ceil(F.col("count") / rows_per_salt).alias("salts")
+    hot = F.broadcast(counts.table.where(F.col("count") > rows_per_salt).select(*keys, salts))
     ways = F.coalesce("salts", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("salt", F.pmod(F.xxhash64(spread_by), ways))
     repeated = table.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))

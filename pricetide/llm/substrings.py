@@ -6,7 +6,7 @@ Streaming every document past every shard would grow with the square of the corp
 
 1. One scan cuts all texts into passages and keeps just their places and hashes.
 2. An anchor that the corpus has once lies in no repeat. Of the other passages, one copy of each is fetched.
-3. An anchor with too many passages for one shard has them cut into single windows, which go to shards by their own hash.
+3. An anchor with too many passages for one shard has them cut into single windows, each sent by its own hash.
 4. Each shard indexes its words, streams its passages through the index, and reports the matches that are long enough.
 5. The matches go back to every place of their passage.
 """
@@ -36,7 +36,7 @@ from pricetide.llm.columns import (
     without_spans,
 )
 from pricetide.llm.fm_index import FMIndex
-from pricetide.llm.steps import outcome_of, salted_join, store, store_measured
+from pricetide.llm.steps import outcome_of, salted_join, store, store_counts, store_measured
 from pricetide.llm.words import Words, window_hashes
 from pricetide.operators.skew import lookup, stage_for_join
 
@@ -123,8 +123,8 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
 def _suspect_places(texts: DataFrame, window: int) -> DataFrame:
     """The places of the passages whose anchor occurs more than once."""
     places = store(texts.mapInArrow(partial(_find_places, window=window), _PLACES))
-    shared = store(places.groupBy("anchor").agg(F.sum("anchors").alias("count")).where(F.col("count") > 1))
-    return salted_join(places.drop("anchors"), shared.select("anchor"), ["anchor"], "doc_key", shared, "left_semi")
+    shared = store_counts(places.groupBy("anchor").agg(F.sum("anchors").alias("count")).where(F.col("count") > 1))
+    return salted_join(places.drop("anchors"), shared.table, ["anchor"], "doc_key", shared, "left_semi")
 
 
 def _distinct_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -141,10 +141,12 @@ def _single_windows(passages: DataFrame, window: int) -> DataFrame:
     """Each window of the passages, with its `start` in the `passage`, its `text` and its own `content` hash."""
 
     def windows(words: Column) -> Column:
-        return F.transform(positions(F.size(words) - window + 1), lambda at: F.concat_ws(" ", F.slice(words, at + 1, window)))
+        starts = positions(F.size(words) - window + 1)
+        return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at + 1, window)))
 
     each = F.posexplode_outer(let(F.split("text", " "), windows)).alias("start", "text")
-    return passages.select("anchor", F.col("content").alias("passage"), "count", each).withColumn("content", F.xxhash64("text"))
+    single = passages.select("anchor", F.col("content").alias("passage"), "count", each)
+    return single.withColumn("content", F.xxhash64("text"))
 
 
 def _passage_matches(passages: DataFrame, total_words: int, window: int, shard_words: int) -> DataFrame:
@@ -159,18 +161,19 @@ def _passage_matches(passages: DataFrame, total_words: int, window: int, shard_w
         windows.groupBy(*_PASSAGE, "text").agg(F.sum("count"), F.lit(True))
     )
     shard = F.pmod(F.when(F.col("is_window"), F.col("content")).otherwise(F.col("anchor")), F.lit(shards))
-    matches = store(
+    matches = store_counts(
         entries.withColumn("shard", shard)
         .groupBy("shard")
         .applyInArrow(lambda table: _search_shard(table, window), _MATCHES)
     )
 
-    found = matches.where("is_window")
-    repeated = salted_join(windows.drop("text"), found.select(*_PASSAGE), _PASSAGE, "passage", found, "left_semi")
-    spans = matches.where(~F.col("is_window")).select(*_PASSAGE, "count", "start", "stop").union(
+    found = matches._replace(table=matches.table.where("is_window"))
+    repeated = salted_join(windows.drop("text"), found.table, _PASSAGE, "passage", found, "left_semi")
+    spans = matches.table.where(~F.col("is_window")).select(*_PASSAGE, "count", "start", "stop").union(
         repeated.select("anchor", "passage", "count", "start", F.col("start") + window)
     )
-    return spans.groupBy(*_PASSAGE, "count").agg(merged(F.collect_list(span(F.col("start"), F.col("stop")))).alias("spans"))
+    gathered = F.collect_list(span(F.col("start"), F.col("stop")))
+    return spans.groupBy(*_PASSAGE, "count").agg(merged(gathered).alias("spans"))
 
 
 def _repeated_spans(docs: DataFrame, window: int, shard_words: int) -> DataFrame:
@@ -180,8 +183,8 @@ def _repeated_spans(docs: DataFrame, window: int, shard_words: int) -> DataFrame
     def job() -> DataFrame:
         places = outcome_of(spark, lambda: _suspect_places(texts, window))
         passages, size = store_measured(_distinct_passages(texts, places), words=F.sum("words"))
-        matches = store(_passage_matches(passages, size["words"] or 0, window, shard_words))
-        placed = salted_join(places.drop("words"), matches.drop("count"), _PASSAGE, "doc_key", matches)
+        matches = store_counts(_passage_matches(passages, size["words"] or 0, window, shard_words))
+        placed = salted_join(places.drop("words"), matches.table.drop("count"), _PASSAGE, "doc_key", matches)
         in_text = span(F.col("first") + F.col("start"), F.col("first") + F.col("stop"))
         each = placed.select(*ROW_KEY, "first", F.inline("spans"))
         return each.groupBy(*ROW_KEY).agg(merged(F.collect_set(in_text)).alias("spans"))

@@ -10,7 +10,7 @@ from pricetide.llm import near_duplicates, queries
 from pricetide.llm.bottom_k import Similarity
 from pricetide.llm.components import connected_components
 from pricetide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from pricetide.llm.steps import salted_join
+from pricetide.llm.steps import salted_join, store_counts
 from pricetide.sources.tables import small_table
 from tests.llm import brute_force, corpus
 from tests.support import assert_same_rows, rows_of, settings
@@ -43,12 +43,14 @@ def test_no_link_is_lost_among_large_groups_chains_and_shared_passages(spark):
         return links(pairs, *arguments)
 
     with patch.object(near_duplicates, "_links", counting):
-        assert_same_rows(near_duplicate_groups(corpus.frame(spark, texts.items())), brute_force.near_duplicates(texts, 5))
+        groups = near_duplicate_groups(corpus.frame(spark, texts.items()))
+    assert_same_rows(groups, brute_force.near_duplicates(texts, size=5))
     assert sum(compared) < 10 * len(texts)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, "a b c"), (3, "A  b c"), (3, "A  b c"), (None, "a b c"), (7, None), (8, None), (9, "x"), (9, "y"), (10, "y")]
+    rows = [(5, "a b c"), (3, "A  b c"), (3, "A  b c"), (None, "a b c"), (7, None), (8, None)]
+    rows += [(9, "x"), (9, "y"), (10, "y")]
     kept = drop_near_duplicates(corpus.with_clashing_columns(corpus.frame(spark, rows)))
     assert_same_rows(kept, [(*rows[at], *corpus.CLASHING) for at in (1, 3, 4, 5, 6, 7)])
 
@@ -72,8 +74,9 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
 
 def test_a_salted_join_spreads_a_hot_key(spark):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    counts = rows.groupBy("key").count()
+    counts = store_counts(rows.groupBy("key").count())
     with settings(spark, MANY_TASKS):
-        joined = salted_join(rows, counts, ["key"], "id", counts).selectExpr("*", "spark_partition_id() AS task").toArrow()
-    assert_same_rows(joined.drop_columns("task"), rows.join(counts, "key"))
+        joined = salted_join(rows, counts.table, ["key"], "id", counts)
+        joined = joined.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert_same_rows(joined.drop_columns("task"), rows.join(counts.table, "key"))
     assert joined.to_pandas()["task"].value_counts().max() < 9000 / 4
