@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Predictor
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import is_test_row
@@ -84,9 +84,9 @@ class Forecaster:
     @classmethod
     def train(cls, rows: DataFrame, regressors: Regressors | None = None, periods: Periods = Periods()) -> "Forecaster":
         """Fit the scaler on all rows of `store_split`, and every regressor on the same training side."""
-        scaler = Scaler.fit(rows)
-        training = scaler.transform(training_side(rows))
-        train_rows = training.count()
+        seen = Observation()
+        scaler = Scaler.fit(rows.observe(seen, F.count_if(~F.col("is_test")).alias("train_rows")))
+        training, train_rows = scaler.transform(training_side(rows)), seen.get["train_rows"]
         models, fit_seconds = {}, {}
         for name, regressor in (regressors or default_regressors()).items():
             started = time.perf_counter()
