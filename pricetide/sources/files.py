@@ -50,7 +50,7 @@ def _write_text(spark: SparkSession, location: str, text: str) -> None:
 
 def _read_text(spark: SparkSession, location: str) -> str | None:
     file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
+    if not (file_system.isDirectory(path.getParent()) and file_system.exists(path)):
         return None
     stream = file_system.open(path)
     try:
