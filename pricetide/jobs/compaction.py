@@ -57,11 +57,13 @@ class FeedStore:
         days = {day for (day,) in pending.select(_DAY).distinct().collect()}
         if not days:
             return small_table(self.spark, [], _REPORT)
-        reopened = self._compacted({day: folder for day, folder in state["folders"].items() if day in days})
-        old = pending.unionByName(reopened, allowMissingColumns=True)
+        reopened = {day: folder for day, folder in state["folders"].items() if day in days}
+        old = pending.unionByName(self._compacted(reopened), allowMissingColumns=True)
         before = old.groupBy(_DAY).agg(F.count_distinct("delivery"), F.count("*")).collect()
 
-        row_bytes = stored_bytes(self.spark, old.inputFiles()) / sum(rows for _, _, rows in before)
+        sources = [child(self.location, folder, f"{_DAY}={day}") for day, folder in reopened.items()]
+        sources += map(self._deliveries.folder, self._deliveries.batches(state["through"], through + 1))
+        row_bytes = stored_bytes(self.spark, sources) / sum(rows for _, _, rows in before)
         folder, files = self._rewrite(old, {day: rows * row_bytes for day, _, rows in before}, target_file_bytes)
         new = self._compacted(dict.fromkeys(days, folder))
         if _checksums(_fingerprints(old).distinct()) != _checksums(_fingerprints(new)):

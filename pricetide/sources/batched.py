@@ -45,16 +45,16 @@ class AppendTable:
 
     def facts(self, batch: int) -> dict:
         """What was recorded with a batch; nothing if it isn't finished."""
-        return json.loads(finished_note(self.spark, self._folder(batch)) or "{}")
+        return json.loads(finished_note(self.spark, self.folder(batch)) or "{}")
 
     def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = (), **facts: object) -> None:
         """Add the rows as batch number `batch`, unless that batch is already there."""
         if not self.facts(batch):
             previous = self.last_batch(before=batch)
             leave_hint(self.spark, self.location, f"{batch} {previous}")
-            write_parquet(rows, self._folder(batch), partition_by=partition_by)
+            write_parquet(rows, self.folder(batch), partition_by=partition_by)
             note = {"previous": previous, "schema": rows.schema.jsonValue(), **facts}
-            mark_finished(self.spark, self._folder(batch), json.dumps(note))
+            mark_finished(self.spark, self.folder(batch), json.dumps(note))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
@@ -62,7 +62,10 @@ class AppendTable:
         if min(batches, default=-1) < 0:
             raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
         schema = StructType.fromJson(self.facts(max(batches))["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self._folder, batches))
+        return self.spark.read.schema(schema).parquet(*map(self.folder, batches))
+
+    def folder(self, batch: int) -> str:
+        return child(self.location, f"batch_{batch:010d}")
 
     def _latest(self) -> int:
         """The hint is left before a batch is written, so it also names the latest one in case that never finishes."""
@@ -75,9 +78,6 @@ class AppendTable:
     def _listed(self) -> list[int]:
         return [int(name.removeprefix("batch_")) for name in finished_children(self.spark, self.location)]
 
-    def _folder(self, batch: int) -> str:
-        return child(self.location, f"batch_{batch:010d}")
-
 
 class KeyedTable:
     """A table with one row per key: a snapshot, overlaid by the batches of upserts that followed it.

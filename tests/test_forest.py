@@ -41,10 +41,13 @@ def test_scoring_is_one_scan_without_a_shuffle(awkward_rows, relative):
     assert error < constant_error / 3
 
 
-def test_a_single_training_row_is_enough(spark, awkward_rows):
+def test_a_single_training_row_is_enough_for_the_default_forest(spark, awkward_rows):
     one = spark.createDataFrame(awkward_rows.limit(1).toArrow())
-    predictions = PriceForest(SMALL).fit(one).transform(awkward_rows).select("prediction").distinct()
-    assert_same_rows(predictions, one.select("target"), tolerance=0)
+    model = PriceForest().fit(one)
+    assert_same_rows(model.transform(awkward_rows).select("prediction").distinct(), one.select("target"), tolerance=0)
+    forest = trees_of(model)
+    assert (forest.getNumTrees, forest.getSeed(), forest.getBootstrap()) == (100, 42, True)
+    assert forest.getFeatureSubsetStrategy() == "all"
 
 
 def test_tuning_scores_each_size_on_rows_that_it_was_not_fitted_on(awkward_rows):
