@@ -1,7 +1,7 @@
 """Token counts by batch encoding in an Arrow function that hands only lengths back to Spark.
 
 Texts of any length are split at safe boundaries. The distinct pieces go to the tokenizer library in batches of equal
-bytes, so neither a long text nor a long batch ever has its tokens in memory at once.
+bytes, so the tokens in memory are those of one such batch, or of one longer stretch without any boundary.
 """
 
 import json
