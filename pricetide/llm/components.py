@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.steps import KeyCounts, salted_join, store, store_measured
 
+EDGES_PER_TASK = 1_000_000
+
 _BATCHES_AT_ONCE = 100
 
 
@@ -31,14 +33,17 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots[is_leaf]]})
 
 
-def _shrunk(links: DataFrame, one: Column, other: Column) -> DataFrame:
+def _shrunk(links: DataFrame, one: Column, other: Column, edges_per_task: int) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return store(edges.distinct().mapInArrow(_as_stars, "high long, low long").distinct())
+    edges, size = store_measured(edges, rows=F.count("*"))
+    # The more edges a task holds, the more it can join, so tasks are filled rather than many.
+    filled = edges.repartition(size["rows"] // edges_per_task + 1)
+    return store(filled.mapInArrow(_as_stars, "high long, low long").distinct())
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` that is linked with another, and the least node of its `component`. `links` has two long columns."""
-    edges = _shrunk(links, links[0], links[1])
+    edges = _shrunk(links, links[0], links[1], edges_per_task)
     while True:
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
         nodes, found = store_measured(
@@ -54,4 +59,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             degrees = KeyCounts(parents, found["total"], found["largest"])
             edges = salted_join(edges, parents.drop("count"), [end], other, degrees)
         moved = F.when(F.col("low") == F.col("high_parent"), F.col("high")).otherwise(F.col("high_parent"))
-        edges = _shrunk(edges, moved, F.col("low_parent"))
+        edges = _shrunk(edges, moved, F.col("low_parent"), edges_per_task)

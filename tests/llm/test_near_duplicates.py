@@ -68,7 +68,7 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     chain = rng.sample(range(1000), 40)
     links = [*pairwise(chain), *((5000, leaf) for leaf in range(2000, 2300)), (7000, 7001), (7001, 7000)]
     with settings(spark, MANY_TASKS):
-        found = dict(rows_of(connected_components(small_table(spark, links, "a long, b long"))))
+        found = dict(rows_of(connected_components(small_table(spark, links, "a long, b long"), edges_per_task=50)))
     assert found == brute_force.components({node for link in links for node in link}, links)
 
 
