@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.arrays import by_bytes, list_array
 from pricetide.llm.columns import has_words
-from pricetide.llm.logistic import SetClassifier, fit_logistic, prior_logit, sigmoid
+from pricetide.llm.logistic import FeatureSets, SetClassifier, fit_logistic, prior_logit, sigmoid
 from pricetide.llm.steps import store
 from pricetide.llm.views import VIEWS, metadata_hashes, view_features
 from pricetide.sources.scratch import scratch_scope
@@ -55,9 +55,9 @@ class TwoViewClassifier:
     def fit(cls, examples: pa.Table, target: str, max_features: int) -> "TwoViewClassifier":
         """Each view learns from the rows with a `<target>_for_<view>`; those with a `<target>_held_out` calibrate."""
 
-        def part(view: str, column: str) -> tuple[pa.ListArray, np.ndarray]:
+        def part(view: str, column: str) -> tuple[FeatureSets, np.ndarray]:
             rows = examples.select([view, column]).drop_null()
-            return rows[view].combine_chunks(), rows[column].to_numpy().astype(float)
+            return rows[view], rows[column].to_numpy().astype(float)
 
         views, logits = {}, []
         for view in VIEWS:
@@ -110,7 +110,10 @@ def _collect_examples(docs: DataFrame, chosen: DataFrame, settings: CoTrainingSe
     inputs = docs.select(docs["doc_id"].cast("long"), "text", metadata).join(chosen, "doc_id", "left_semi")
     described = inputs.mapInArrow(describe, "doc_id long, text array<int>, page array<int>")
     once = described.groupBy("doc_id").agg(F.max(F.struct(*VIEWS)).alias("views")).select("doc_id", "views.*")
-    return once.join(chosen, "doc_id").toArrow().sort_by("doc_id")
+    examples = once.join(chosen, "doc_id").toArrow().sort_by("doc_id")
+    # Arrow would hold on to the unsorted copy while the fit allocates its own arrays.
+    pa.default_memory_pool().release_unused()
+    return examples
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, targets: Sequence[str], limit: int) -> DataFrame:

@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 # By chance, one feature in ten thousand has a G statistic this high.
 _LEAST_EVIDENCE = 15.0
 _NEWTON_STEPS = 25
+_ROWS_AT_ONCE = 500
+
+FeatureSets = pa.ListArray | pa.ChunkedArray
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -19,6 +22,12 @@ def prior_logit(labels: np.ndarray) -> float:
     return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
 
 
+def _curvature(inputs: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    spread = np.sqrt(chances * (1 - chances))[:, None]
+    blocks = (slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(inputs), _ROWS_AT_ONCE))
+    return sum(scaled.T @ scaled for scaled in (inputs[rows] * spread[rows] for rows in blocks))
+
+
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray, centre: np.ndarray) -> np.ndarray:
     """Weights, and last the intercept, under a unit Gaussian prior around `centre`. Without rows that is the result."""
     inputs = np.column_stack([inputs, np.ones(len(inputs), inputs.dtype)])
@@ -31,8 +40,7 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, centre: np.ndarray) ->
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(inputs @ weights.astype(inputs.dtype))
         gradient = inputs.T @ (chances - labels).astype(inputs.dtype) + weights - centre
-        scaled = inputs * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), gradient)
+        step = np.linalg.solve(_curvature(inputs, chances) + np.eye(len(weights)), gradient)
         before = loss(weights)
         while loss(weights - step) > before and gradient @ step > 1e-3:
             step /= 2
@@ -42,9 +50,9 @@ def fit_logistic(inputs: np.ndarray, labels: np.ndarray, centre: np.ndarray) ->
     return weights
 
 
-def _telling_features(sets: pa.ListArray, labels: np.ndarray, limit: int) -> np.ndarray:
+def _telling_features(sets: FeatureSets, labels: np.ndarray, limit: int) -> np.ndarray:
     """The features whose presence says most about the label, by the G-test."""
-    counts = np.zeros((2, (pc.max(sets.flatten()).as_py() or 0) + 1), np.min_scalar_type(len(labels)))
+    counts = np.zeros((2, (pc.max(pc.list_flatten(sets)).as_py() or 0) + 1), np.min_scalar_type(len(labels)))
     for own, label in zip(sets, labels.astype(int), strict=True):
         counts[label, own.values.to_numpy()] += 1
     features = np.flatnonzero(counts[0] + counts[1] > 1)
@@ -56,11 +64,12 @@ def _telling_features(sets: pa.ListArray, labels: np.ndarray, limit: int) -> np.
     return features[best[evidence[best] >= _LEAST_EVIDENCE]].astype(np.int32)
 
 
-def _occurrences(sets: pa.ListArray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(sets: FeatureSets, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row, and the place in `features`, of each occurrence of one of them."""
-    found = pc.indices_nonzero(pc.is_in(sets.flatten(), pa.array(features))).to_numpy().astype(np.int64)
+    flat = pc.list_flatten(sets)
+    found = np.flatnonzero(pc.is_in(flat, pa.array(features)).to_numpy(zero_copy_only=False))
     rows = np.searchsorted(np.cumsum(pc.list_value_length(sets).to_numpy()), found, side="right")
-    return rows, pc.index_in(sets.flatten().take(found), pa.array(features)).to_numpy()
+    return rows, pc.index_in(flat.take(found), pa.array(features)).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -70,18 +79,19 @@ class SetClassifier:
     intercept: float
 
     @classmethod
-    def fit(cls, sets: pa.ListArray, labels: np.ndarray, max_features: int) -> "SetClassifier":
+    def fit(cls, sets: FeatureSets, labels: np.ndarray, max_features: int) -> "SetClassifier":
         features = _telling_features(sets, labels, max_features)
         inputs = np.zeros((len(sets), len(features)), np.float32)
-        inputs[_occurrences(sets, features)] = 1
+        for start in range(0, len(sets), _ROWS_AT_ONCE):
+            inputs[start:][_occurrences(sets[start : start + _ROWS_AT_ONCE], features)] = 1
         weights = fit_logistic(inputs, labels, np.append(np.zeros(len(features)), prior_logit(labels)))
         return cls(features, weights[:-1], weights[-1])
 
-    def logits(self, sets: pa.ListArray) -> np.ndarray:
+    def logits(self, sets: FeatureSets) -> np.ndarray:
         rows, places = _occurrences(sets, self.features)
         return np.bincount(rows, self.weights[places], len(sets)) + self.intercept
 
-    def calibrated(self, sets: pa.ListArray, labels: np.ndarray) -> "SetClassifier":
+    def calibrated(self, sets: FeatureSets, labels: np.ndarray) -> "SetClassifier":
         """Platt scaling, on examples that the fit hasn't seen."""
         slope, shift = fit_logistic(self.logits(sets)[:, None], labels, np.array([1.0, 0.0]))
         return SetClassifier(self.features, slope * self.weights, slope * self.intercept + shift)
