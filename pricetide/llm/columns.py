@@ -1,13 +1,18 @@
 """Column expressions over texts, words and spans of words."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The characters between words, as the inside of a character class.
-WHITE_SPACE = r"\x20\x09-\x0D"
+
+def listed(characters: Iterable[str]) -> str:
+    """ASCII characters as the inside of a character class. Java looks listed ones up, but tests ranges one by one."""
+    return "".join(f"\\x{ord(character):02x}" for character in characters)
+
+
+WHITE_SPACE = listed(string.whitespace)
 
 # Results find their way back to a row by these two columns, so null and repeated ids do no harm.
 ROW_KEY = ["doc_key", "text_key"]
