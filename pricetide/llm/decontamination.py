@@ -14,6 +14,7 @@ from pricetide.llm.columns import (
     attach,
     covered_words,
     let,
+    listed,
     merged,
     or_no_spans,
     positions,
@@ -25,8 +26,7 @@ from pricetide.llm.columns import (
 )
 from pricetide.operators.skew import JoinSide, stage_for_join
 
-# All of ASCII but letters and digits, as the inside of a character class.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+SEPARATORS = listed(character for character in map(chr, range(128)) if not character.isalnum())
 WINDOW_WORDS = 10
 
 
@@ -50,13 +50,11 @@ def _hits(docs: DataFrame, windows: JoinSide) -> DataFrame:
     """One row per occurrence of a benchmark window, with its `span` and `items`."""
     sizes = sorted(windows.measured["sizes"]) or [1]
     names = [f"word_{at}" for at in range(sizes[-1])]
-
-    def with_followers(words: Column) -> Column:
-        return F.arrays_zip(*(F.slice(words, at + 1, F.size(words)) for at in range(len(names))))
-
+    split = docs.select(*row_key(docs), _normalised_words(F.col("text")).alias("words"))
+    shifted = F.arrays_zip(*(F.slice("words", at + 1, F.size("words")) for at in range(len(names))))
     # An outer explode, because Spark would compute the words a second time to filter for an inner one.
-    followed = F.posexplode_outer(let(_normalised_words(F.col("text")), with_followers)).alias("start", "next")
-    places = docs.select(*row_key(docs), "text").select(*ROW_KEY, followed).select(*ROW_KEY, "start", "next.*")
+    followed = split.select(*ROW_KEY, F.posexplode_outer(shifted).alias("start", "next"))
+    places = followed.select(*ROW_KEY, "start", "next.*")
     probes = F.array(*(F.struct(F.lit(n).alias("size"), F.xxhash64(*names[:n]).alias("hash")) for n in sizes))
     probed = places.toDF(*ROW_KEY, "start", *names).select("*", F.inline(probes)).join(windows.rows, "hash")
     verified = probed.where(F.slice(F.array(*names), 1, F.col("size")) == F.col("window"))
@@ -67,7 +65,8 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int) -> D
     """The `spans` and `item_ids` per row with a hit, marked for broadcast if they measure small."""
     hits = _hits(docs, _benchmark_windows(benchmark, window_words)).withColumn("item", F.explode_outer("items"))
     found = hits.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans"), F.collect_set("item").alias("item_ids"))
-    return stage_for_join(found.withColumns({"spans": merged(F.col("spans")), "item_ids": F.sort_array("item_ids")})).rows
+    ordered = found.withColumns({"spans": merged(F.col("spans")), "item_ids": F.sort_array("item_ids")})
+    return stage_for_join(ordered).rows
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -102,6 +101,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """All rows and columns, with the words that `contamination` finds cut out of `text`. Clean rows stay as they are."""
+    """All rows and columns, with the words that `contamination` finds cut out of `text` and nothing else."""
     found = _contaminated(docs, benchmark, window_words)
     return attach(docs, found).select(replacing_text(docs, without_spans(docs["text"], found["spans"], SEPARATORS)))
