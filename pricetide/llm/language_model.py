@@ -27,6 +27,8 @@ SMOOTHING = 0.5
 # No word contains white space.
 _END = " "
 _ENDING_BYTES = 2
+# Training takes larger batches than scoring, since it handles what a batch repeats only once.
+_TRAINING_BATCH_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -63,13 +65,13 @@ def _slots(tokens: pa.Array, frequent: pa.Array, shape: ModelShape) -> np.ndarra
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches):
+    for batch in by_bytes(batches, _TRAINING_BATCH_BYTES):
         tokens = _tokens(batch["text"])
         yield pa.record_batch({"token": tokens.vocabulary, "count": np.bincount(tokens.codes)})
 
 
 def _head(counts: DataFrame, limit: int) -> pa.Table:
-    """At most `limit` of the most frequent tokens, in order. A histogram finds the cut, so nothing else is collected."""
+    """At most `limit` of the most frequent tokens, in order. A histogram finds the cut without a sort."""
     levels = counts.groupBy(F.floor(16 * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
     least, taken = None, 0
     for _, smallest, tokens in sorted(levels, reverse=True):
@@ -83,7 +85,8 @@ def _slot_mass(counts: DataFrame, frequent: pa.Array, shape: ModelShape) -> np.n
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mass = np.zeros(shape.slots)
         for batch in batches:
-            mass += np.bincount(_slots(batch["token"], frequent, shape), batch["count"].to_numpy() + SMOOTHING, shape.slots)
+            slots = _slots(batch["token"], frequent, shape)
+            mass += np.bincount(slots, batch["count"].to_numpy() + SMOOTHING, shape.slots)
         yield pa.record_batch({"slot": np.flatnonzero(mass), "mass": mass[mass > 0]})
 
     seen = counts.mapInArrow(tally, "slot long, mass double").groupBy("slot").agg(F.sum("mass").alias("mass")).toArrow()
@@ -95,12 +98,12 @@ def _slot_mass(counts: DataFrame, frequent: pa.Array, shape: ModelShape) -> np.n
 def _averaged_change(
     texts: DataFrame, frequent: pa.Array, shape: ModelShape, mass: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """Let every task descend from `weights` on its texts, and average each row's changes by the examples behind them."""
+    """Let every task descend from `weights` on its texts, and average each row's changes by their examples."""
     start = texts.sparkSession.sparkContext.broadcast(weights)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = MaxEntModel(shape, mass, start.value)
-        for batch in by_bytes(batches):
+        for batch in by_bytes(batches, _TRAINING_BATCH_BYTES):
             tokens = _tokens(batch["text"])
             model.learn(_slots(tokens.vocabulary, frequent, shape)[tokens.codes], tokens.counts)
         rows = np.flatnonzero(model.examples)

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pricetide.llm.arrays import ranges
+from pricetide.llm.arrays import owners_of, ranges
 
 _STEP_TOKENS = 4096
+_SHARING_TOKENS = 32
 _WARM_UP_EXAMPLES = 100
 # The odd 32-bit number nearest to 2^32 divided by the golden ratio.
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -25,6 +26,14 @@ class ModelShape:
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     row_bits: int = 13
 
+    def __post_init__(self) -> None:
+        if (self.slots + 1) ** (len(self.distances) + 1) >= 2**63:
+            raise ValueError("The features read too many earlier words for this width.")
+
+    @property
+    def distances(self) -> list[int]:
+        return sorted({back for feature in self.features for back in feature})
+
     @property
     def slots(self) -> int:
         return self.width**2
@@ -35,7 +44,11 @@ class ModelShape:
 
 
 class MaxEntModel:
-    """The weights correct the log of each slot's `mass`, so a model of zeros predicts the slots' frequencies."""
+    """The weights correct the log of each slot's `mass`, so a model of zeros predicts the slots' frequencies.
+
+    A token is handled as one number, whose digits are the earlier slots that features read, its class and its place in
+    the class. Each softmax predicts one digit, its *choice*, from those before it, its *condition*.
+    """
 
     def __init__(self, shape: ModelShape, mass: np.ndarray, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights.copy()
@@ -44,65 +57,90 @@ class MaxEntModel:
         self._class_bias = np.log(by_class.sum(axis=1) / mass.sum()).astype(np.float32)
         self._slot_bias = np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)
 
-    def _rows(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The weight rows by softmax, feature and token. Before the start of a text stands a slot of its own."""
-        shape, place = self.shape, ranges(np.zeros_like(counts), counts)
-        distances = {distance for feature in shape.features for distance in feature}
-        earlier = {back: np.where(place >= back, np.roll(slots, back), shape.slots).astype(np.uint32) for back in distances}
-        classes = (slots // shape.width).astype(np.uint32)
-        rows = np.empty((2, len(shape.features), len(slots)), np.int32)
+    def _numbers(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Before the start of a text stands a slot of its own."""
+        place, numbers = ranges(np.zeros_like(counts), counts), np.zeros(len(slots), np.int64)
+        for back in reversed(self.shape.distances):
+            numbers = numbers * (self.shape.slots + 1) + np.where(place >= back, np.roll(slots, back), self.shape.slots)
+        return numbers * self.shape.slots + slots
+
+    def _rows(self, conditions: np.ndarray, within_class: bool) -> np.ndarray:
+        """The weight rows by feature and condition."""
+        shape, earlier, rows = self.shape, {}, []
+        rest, classes = _last_digit(conditions, shape.width) if within_class else (conditions, np.zeros(1, np.int64))
+        for back in shape.distances:
+            rest, earlier[back] = _last_digit(rest, shape.slots + 1)
         for number, feature in enumerate(shape.features):
-            context = np.uint32(1)
-            for back in feature:
-                context = ((context ^ context >> 15) + earlier[back]) * _MULTIPLIER
-            for level, hashed in enumerate((context, ((context ^ context >> 15) + classes) * _MULTIPLIER)):
-                rows[level, number] = (hashed >> 32 - shape.row_bits) + (2 * number + level << shape.row_bits)
-        return rows
-
-    def _softmaxes(self, rows: np.ndarray, slots: np.ndarray):
-        """For the class and then the slot: the weight rows, the unscaled chances, their sums and the true choices."""
-        classes, members = np.divmod(slots, self.shape.width)
-        biases = (self._class_bias, self._slot_bias.take(classes, axis=0))
-        for own_rows, bias, truth in zip(rows, biases, (classes, members), strict=True):
-            logits = self.weights.take(own_rows[0], axis=0)
-            logits += bias
-            for more in own_rows[1:]:
-                logits += self.weights.take(more, axis=0)
-            chances = np.exp(logits, out=logits)
-            sums = np.einsum("ij->i", chances)
-            yield own_rows, chances, sums, np.arange(len(truth)) * self.shape.width + truth
+            hashed = np.uint32(1)
+            for digit in (classes, *map(earlier.get, feature)):
+                hashed = ((hashed ^ hashed >> 15) + digit.astype(np.uint32)) * _MULTIPLIER
+            rows.append((hashed >> 32 - shape.row_bits) + (2 * number + within_class << shape.row_bits))
+        return np.array(rows, np.int64)
+
+    def _unscaled_chances(self, conditions: np.ndarray, rows: np.ndarray, within_class: bool) -> np.ndarray:
+        logits = self.weights.take(rows[0], axis=0)
+        for more in rows[1:]:
+            logits += self.weights.take(more, axis=0)
+        logits += self._slot_bias.take(conditions % self.shape.width, axis=0) if within_class else self._class_bias
+        return np.exp(logits, out=logits)
 
     def log_probabilities(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The natural log of each slot's chance after those before it, for texts of `counts` tokens."""
-        rows, result = self._rows(slots, counts), np.zeros(len(slots))
+        numbers, result = self._numbers(slots, counts), np.zeros(len(slots))
         for start in range(0, len(slots), _STEP_TOKENS):
-            some = slice(start, start + _STEP_TOKENS)
-            for _, chances, sums, truth in self._softmaxes(rows[:, :, some], slots[some]):
-                result[some] += np.log(chances.take(truth) / sums)
+            conditions = numbers[start : start + _STEP_TOKENS]
+            for within_class in (True, False):
+                conditions, choices = _last_digit(conditions, self.shape.width)
+                chances = self._unscaled_chances(conditions, self._rows(conditions, within_class), within_class)
+                chosen = chances.take(np.arange(len(choices)) * self.shape.width + choices)
+                result[start : start + _STEP_TOKENS] += np.log(chosen / np.einsum("ij->i", chances))
         return result
 
-    def _step(self, rows: np.ndarray, gradients: np.ndarray) -> None:
-        """Move each of one feature's weight rows along the sum of its tokens' gradients."""
+    def learn(self, slots: np.ndarray, counts: np.ndarray) -> None:
+        """One pass of mini-batch gradient ascent on the log-likelihood of all the tokens.
+
+        Tokens with the same condition have the same softmax, so a few dozen at a time share its computation.
+        """
+        conditions, steps = np.sort(self._numbers(slots, counts)), -(-len(slots) // _STEP_TOKENS)
+        for within_class in (True, False):
+            conditions, choices = _last_digit(conditions, self.shape.width)
+            is_first = np.diff(conditions, prepend=-1) != 0
+            is_first[::_SHARING_TOKENS] = True
+            bounds = np.flatnonzero(np.append(is_first, True))
+            for groups in np.array_split(np.random.default_rng(0).permutation(len(bounds) - 1), steps):
+                starts, sizes = bounds[groups], bounds[groups + 1] - bounds[groups]
+                rows = self._rows(conditions[starts], within_class)
+                gradients = self._unscaled_chances(conditions[starts], rows, within_class)
+                gradients *= (-sizes / np.einsum("ij->i", gradients)).astype(np.float32)[:, None]
+                chosen = owners_of(sizes) * self.shape.width + choices[ranges(starts, sizes)]
+                np.add.at(gradients.ravel(), chosen, np.float32(1))
+                for feature_rows in rows:
+                    self._step(feature_rows, gradients, sizes)
+
+    def _step(self, rows: np.ndarray, gradients: np.ndarray, sizes: np.ndarray) -> None:
+        """Move each of one feature's weight rows along the sum of its gradients, which stand for `sizes` tokens."""
         within_table = rows & (1 << self.shape.row_bits) - 1
         order = np.argsort(within_table.astype(np.min_scalar_type(within_table.max())), kind="stable")
-        last = np.flatnonzero(np.diff(rows.take(order), append=-1))
-        touched, hits = rows.take(order.take(last)), np.diff(last, prepend=-1)
-        # Read as complex numbers, the running sums advance two columns at a time.
-        running = gradients.take(order, axis=0).view(np.complex64)
-        change = np.cumsum(running, axis=0, out=running).take(last, axis=0).view(np.float32)
-        change[1:] -= change[:-1].copy()
+        rows = rows.take(order)
+        last = np.flatnonzero(np.append(rows[1:] != rows[:-1], True))
+        touched, hits = rows.take(last), _run_sums(sizes.take(order), last)
+        # Read as complex numbers, the sums advance two columns at a time.
+        change = _run_sums(gradients.take(order, axis=0).view(np.complex64), last).view(np.float32)
         self.examples[touched] += hits
         # A row's rate falls with its examples, and one batch can't move it further than one example could.
         change /= (np.sqrt(self.examples.take(touched) + _WARM_UP_EXAMPLES) + hits).astype(np.float32)[:, None]
         change += self.weights.take(touched, axis=0)
         self.weights[touched] = change
 
-    def learn(self, slots: np.ndarray, counts: np.ndarray) -> None:
-        """One pass of mini-batch gradient ascent on the log-likelihood of all the tokens."""
-        rows, steps = self._rows(slots, counts), -(-len(slots) // _STEP_TOKENS)
-        for step in range(steps):
-            for own_rows, chances, sums, truth in self._softmaxes(rows[:, :, step::steps].copy(), slots[step::steps]):
-                chances /= -sums[:, None]
-                chances.ravel()[truth] += 1
-                for feature_rows in own_rows:
-                    self._step(feature_rows, chances)
+
+def _last_digit(numbers: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """What `divmod` gives, several times as fast."""
+    rest = numbers // base
+    return rest, numbers - rest * base
+
+
+def _run_sums(values: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The sums of the consecutive runs that end at the positions `last`."""
+    sums = np.cumsum(values, axis=0, out=values).take(last, axis=0)
+    sums[1:] -= sums[:-1].copy()
+    return sums

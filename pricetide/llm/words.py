@@ -52,7 +52,7 @@ class Words:
         # White space at either end of a text leaves an empty part.
         is_word = pc.binary_length(flat).to_numpy() > 0
         counts = list_sums(is_word, offsets_of(pc.list_value_length(parts).to_numpy()))
-        encoded = flat.filter(is_word).dictionary_encode()
+        encoded = (flat if is_word.all() else flat.filter(is_word)).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(counts))
 
     @property
