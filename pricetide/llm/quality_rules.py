@@ -5,18 +5,20 @@ runs of punctuation, alone and in pairs, are hashed into buckets. One multinomia
 trusted texts and one on the whole raw corpus, and a text scores the mean log ratio of its n-grams.
 """
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.columns import has_words, let, positions, words_in
+from pricetide.llm.columns import WHITE_SPACE, has_words, let, listed, positions, words_in
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 _SYMBOLS = "#*$%&|<>"
-_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
+_PUNCTUATION = listed(string.punctuation)
+_TOKEN = f"[^{WHITE_SPACE}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 
 
 @dataclass(frozen=True)
