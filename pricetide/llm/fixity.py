@@ -45,7 +45,7 @@ class MerkleTrees:
     def build(
         cls, files: DataFrame, replicas: Sequence[str], range_bytes: int = RANGE_BYTES, fan_out: int = FAN_OUT
     ) -> "MerkleTrees":
-        """Read the files (`replica`, `file`, `content`) once. Only digests are shuffled.
+        """Read the files of `read_replica`, or any (`replica`, `file`, `content`), once. Only digests are shuffled.
 
         Rows of other replicas than the named ones, or without a file name, are left out. A repeated row counts once,
         and null or empty content is the same as a missing file.

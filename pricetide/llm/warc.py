@@ -1,6 +1,5 @@
 """Cutting WARC files into their records, plain or with one gzip member each, and past any damage."""
 
-import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -12,15 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pricetide.llm.archive_bytes import ArchiveBytes, open_location
 from pricetide.sources.files import qualified
 
+MAX_WHOLE_BYTES = 64 * 1024 * 1024
+
 _EXTENTS = (
     "replica string, file string, offset long, length long, sha256 string, is_record boolean, record_id string, "
     "target_uri string"
 )
 _GZIP_MAGIC, _BLANK_LINE = b"\x1f\x8b\x08", b"\r\n\r\n"
-_VERSION_LINE = re.compile(rb"WARC/[0-9]\.[0-9]+\r\n")
+_VERSION_LINE = re.compile(rb"WARC/[0-9]\.[0-9]{1,3}\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_LONGEST_START = len(b"WARC/1.100\r\n")
 _FIELD = re.compile(rb"\r\n(content-length|warc-record-id|warc-target-uri):[ \t]*([^\r\n]*)", re.IGNORECASE)
 _MAX_HEADER_BYTES = 64 * 1024
 # Deflate expands at most about a thousandfold, so this also bounds what is inflated at once.
@@ -41,15 +44,16 @@ def _parse_header(start: bytes) -> tuple[Fields, int] | None:
     return fields, len(header) + int(length) + 2 * len(_BLANK_LINE)
 
 
-def _read_record(content: memoryview, offset: int) -> tuple[Fields, int] | None:
+def _read_record(archive: ArchiveBytes, offset: int) -> tuple[Fields, int] | None:
     """The fields and the end of the record at the offset, if a whole one is there."""
-    if content[offset : offset + len(_GZIP_MAGIC)] != _GZIP_MAGIC:
-        fields, size = _parse_header(bytes(content[offset : offset + _MAX_HEADER_BYTES])) or ({}, 0)
+    if archive.read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        fields, size = _parse_header(bytes(archive.read(offset, _MAX_HEADER_BYTES))) or ({}, 0)
         end = offset + size
-        return (fields, end) if fields and content[end - len(_BLANK_LINE) : end] == _BLANK_LINE else None
+        is_closed = fields and archive.read(end - len(_BLANK_LINE), len(_BLANK_LINE)) == _BLANK_LINE
+        return (fields, end) if is_closed else None
 
     member, start, end = zlib.decompressobj(wbits=31), b"", offset
-    while not member.eof and (chunk := content[end : end + _INFLATE_BYTES]):
+    while not member.eof and (chunk := archive.read(end, _INFLATE_BYTES)):
         try:
             start += member.decompress(chunk)[: _MAX_HEADER_BYTES - len(start)]
         except zlib.error:
@@ -59,47 +63,58 @@ def _read_record(content: memoryview, offset: int) -> tuple[Fields, int] | None:
     return header and (header[0], end - len(member.unused_data))
 
 
-def extents(content: memoryview) -> Iterator[tuple[int, int, Fields | None]]:
+def extents(archive: ArchiveBytes) -> Iterator[tuple[int, int, Fields | None]]:
     """(start, end, fields) of stretches that tile the file. Bytes that are no record reach up to the next one."""
     done = at = 0
-    while found := _RECORD_START.search(content, at):
-        at = found.start() + 1
-        if record := _read_record(content, found.start()):
-            if done < found.start():
-                yield done, found.start(), None
-            yield found.start(), record[1], record[0]
+    while (start := archive.find(_RECORD_START, at, _LONGEST_START)) is not None:
+        at = start + 1
+        if record := _read_record(archive, start):
+            if done < start:
+                yield done, start, None
+            yield start, record[1], record[0]
             done = at = record[1]
-    if done < len(content):
-        yield done, len(content), None
+    if done < archive.size:
+        yield done, archive.size, None
+
 
+def read_replica(spark: SparkSession, folder: str, replica: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+    """All WARC files below a folder, with the `replica`'s name and each path below it as `file`.
 
-def read_replica(spark: SparkSession, folder: str, replica: str) -> DataFrame:
-    """The `content` of all WARC files below a folder, with the `replica`'s name and each path below it as `file`."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    Spark reads a file of up to `max_whole_bytes` as `content`. A larger one has only its location, `stream_from`, and
+    is later read block by block through Arrow's file systems. For a store that Arrow doesn't know, raise the limit.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    files, is_small = reader.load(folder), F.col("length") <= max_whole_bytes
     below = F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
-    return files.load(folder).select(F.lit(replica).alias("replica"), below.alias("file"), "content")
+    names = F.lit(replica).alias("replica"), below.alias("file")
+    large = files.where(~is_small).select(*names, F.col("path").alias("stream_from"))
+    return files.where(is_small).select(*names, "content").unionByName(large, allowMissingColumns=True)
 
 
 def hash_records(files: DataFrame) -> DataFrame:
     """One row per record of (`replica`, `file`, `content`), and per damaged stretch, with a hash of its stored bytes.
 
-    A task holds the files of one Arrow batch, or a single larger one, and never a whole inflated record. Null or empty
-    content has no rows. A file that was compressed as a whole counts as one record. Other columns are ignored.
+    Where the content is null and there is a `stream_from`, the task streams that file. So it holds one Arrow batch of
+    small files or one block of a large one, and never a whole inflated record. Other null or empty content has no rows.
+    A file that was compressed as a whole counts as one record. Other columns are ignored.
     """
     schema = StructType.fromDDL(_EXTENTS)
     arrow_schema = to_arrow_schema(schema)
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for replica, file, stored in zip(*batch.columns, strict=True):
-            content = memoryview(stored.as_buffer() or b"").cast("B")
-            for start, end, fields in extents(content):
-                names = ((fields or {}).get(name) for name in (b"warc-record-id", b"warc-target-uri"))
-                digest = hashlib.sha256(content[start:end]).hexdigest()
-                yield replica.as_py(), file.as_py(), start, end - start, digest, fields is not None, *names
+        for replica, file, content, location in zip(*batch.columns, strict=True):
+            is_held = content.is_valid or not location.is_valid
+            with pa.BufferReader(content.as_buffer() or b"") if is_held else open_location(location.as_py()) as opened:
+                archive = ArchiveBytes(opened)
+                for start, end, fields in extents(archive):
+                    names = ((fields or {}).get(name) for name in (b"warc-record-id", b"warc-target-uri"))
+                    digest = archive.sha256(start, end)
+                    yield replica.as_py(), file.as_py(), start, end - start, digest, fields is not None, *names
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in map(rows, batches):
             while some := list(islice(found, _ROWS_PER_BATCH)):
                 yield pa.record_batch(list(map(list, zip(*some, strict=True))), schema=arrow_schema)
 
-    return files.select("replica", "file", "content").mapInArrow(scan, schema)
+    stream_from = F.col("stream_from") if "stream_from" in files.columns else F.lit(None)
+    return files.select("replica", "file", "content", stream_from.cast("string")).mapInArrow(scan, schema)

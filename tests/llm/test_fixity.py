@@ -4,10 +4,12 @@ import gzip
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
+from pricetide.llm.archive_bytes import BLOCK_BYTES, ArchiveBytes
 from pricetide.llm.fixity import MerkleTrees
-from pricetide.llm.warc import extents, read_replica
+from pricetide.llm.warc import extents, hash_records, read_replica
 from pricetide.sources.tables import small_table
 from tests.llm.brute_force import sha256
 from tests.support import assert_same_rows, rows_of
@@ -36,13 +38,45 @@ def flipped(records: list[bytes], number: int) -> bytes:
     return bytes(content)
 
 
+@pytest.mark.parametrize("block_bytes", [37, 100_000, BLOCK_BYTES])
 @pytest.mark.parametrize("zipped", [False, True])
-def test_records_and_damaged_stretches_tile_a_file(zipped):
+def test_records_and_damaged_stretches_tile_a_file(zipped, block_bytes):
     bodies = [b"", record(9, b"an archive inside an archive"), bytes(5_000_000)]
     first, nested, large = (record(number, body, zipped) for number, body in enumerate(bodies))
     parts = [first, b"junk WARC/1. \x1f\x8b\x08", nested, large, first[:-5]]
-    found = [(end - start, fields is not None) for start, end, fields in extents(memoryview(b"".join(parts)))]
+    content = ArchiveBytes(pa.BufferReader(b"".join(parts)), block_bytes)
+    found = [(end - start, fields is not None) for start, end, fields in extents(content)]
     assert found == list(zip(map(len, parts), [True, False, True, True, False], strict=True))
+    digests = [content.sha256(start, end) for start, end, _ in extents(content)]
+    assert digests == [hashlib.sha256(part).hexdigest() for part in parts]
+
+
+@pytest.mark.parametrize("zipped", [False, True])
+def test_a_record_is_found_wherever_a_block_ends(zipped):
+    one = record(1, b"text", zipped)
+    for junk in range(1, 200):
+        content = ArchiveBytes(pa.BufferReader(bytes(junk) + one), block_bytes=64)
+        assert [(start, end) for start, end, _ in extents(content)] == [(0, junk), (junk, junk + len(one))]
+
+
+def test_streamed_files_give_the_same_records_as_whole_ones(spark, tmp_path):
+    for name, zipped in (("50% of #1?.warc", False), ("\u00e9t\u00e9 2024.warc.gz", True)):
+        (tmp_path / name).write_bytes(flipped(archive(100, zipped), 40))
+    whole, streamed = (read_replica(spark, str(tmp_path), "a", limit) for limit in (2**30, 0))
+    assert [row.content for row in streamed.collect()] == [None, None]
+    assert hash_records(streamed).count() == 200
+    assert_same_rows(hash_records(streamed), hash_records(whole))
+
+
+def test_a_file_may_be_larger_than_any_value_in_spark(spark, tmp_path):
+    body_bytes, last = 2**31 + 5, record(2, b"after the long one")
+    header = f"WARC/1.1\r\nContent-Length: {body_bytes}\r\n\r\n".encode()
+    with (tmp_path / "sparse.warc").open("wb") as file:
+        file.write(header)
+        file.seek(len(header) + body_bytes)
+        file.write(b"\r\n\r\n" + last)
+    found, size = hash_records(read_replica(spark, str(tmp_path), "a")), len(header) + body_bytes + 4
+    assert_same_rows(found.select("offset", "length", "is_record"), [(0, size, True), (size, len(last), True)])
 
 
 def test_three_replicas_in_folders_outvote_every_kind_of_damage(spark, tmp_path):
