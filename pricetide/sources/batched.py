@@ -59,14 +59,17 @@ class AppendTable:
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         batches = self._listed() if batches is None else batches
-        if min(batches, default=-1) < 0:
-            raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
-        schema = StructType.fromJson(self.facts(max(batches))["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self.folder, batches))
+        return self._read_folders(list(map(self.folder, batches)), max(batches, default=-1))
 
     def folder(self, batch: int) -> str:
         return child(self.location, f"batch_{batch:010d}")
 
+    def _read_folders(self, folders: Sequence[str], last_batch: int) -> DataFrame:
+        if last_batch < 0:
+            raise FileNotFoundError(f"Nothing has been written to {self.location} yet.")
+        schema = StructType.fromJson(self.facts(last_batch)["schema"])
+        return self.spark.read.schema(schema).parquet(*folders)
+
     def _latest(self) -> int:
         """The hint is left before a batch is written, so it also names the latest one in case that never finishes."""
         match read_hint(self.spark, self.location).split():
@@ -79,6 +82,39 @@ class AppendTable:
         return [int(name.removeprefix("batch_")) for name in finished_children(self.spark, self.location)]
 
 
+class MergingTable(AppendTable):
+    """An append table that a stream feeds for years and that is read whole, so its small batches are merged.
+
+    Every `span` batch numbers are rewritten as one batch of a table of the same kind, whose own span is `fan_in` times
+    as long, over so many `levels`. By default a row is written three times at most, and a year of a batch a minute is
+    read from under 260 folders, without a listing. Merged batches are left to the storage's retention rule.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, fan_in: int = 64, levels: int = 2, span: int | None = None
+    ) -> None:
+        super().__init__(spark, location)
+        self._span, self._merged = span or fan_in, None
+        if levels:
+            self._merged = MergingTable(spark, child(location, "merged"), fan_in, levels - 1, self._span * fan_in)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """`append`, and merge if that is due. A merge that stops midway is invisible, and is made up for next time."""
+        self.append(rows, batch)
+        if self._merged and batch - (through := self._merged.last_batch()) >= self._span:
+            loose = list(self.batches(after=through, before=batch + 1))
+            self._merged.add(self.read(loose).hint("rebalance"), batch)
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        return self._read_folders(*self._fewest_folders()) if batches is None else super().read(batches)
+
+    def _fewest_folders(self) -> tuple[list[str], int]:
+        """The folders that hold every row once, and the last batch in them."""
+        folders, through = self._merged._fewest_folders() if self._merged else ([], -1)
+        loose = list(self.batches(after=through))
+        return [*folders, *map(self.folder, loose)], max(loose, default=through)
+
+
 class KeyedTable:
     """A table with one row per key: a snapshot, overlaid by the batches of upserts that followed it.
 

@@ -17,7 +17,7 @@ from pricetide.operators.ordering import top_per_group
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import INTRADAY
 from pricetide.operators.signals import zone_entries_over
-from pricetide.sources.batched import AppendTable, KeyedTable
+from pricetide.sources.batched import AppendTable, KeyedTable, MergingTable
 from pricetide.sources.files import child
 from pricetide.sources.scratch import materialize, materialize_measured
 from pricetide.streaming.job import StreamJob
@@ -74,13 +74,13 @@ class HourlyBars(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.hours = KeyedTable(spark, child(output, "hours"), ["name", "hour_start"])
-        self.late = AppendTable(spark, child(output, "late"))
+        self.late = MergingTable(spark, child(output, "late"))
         self.recent = AppendTable(spark, child(output, "recent"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrived, remembered = self._first_arrivals(rows, batch)
         counts = remembered & (F.col("published_at") <= _deadline())
-        self.late.append(arrived.where(~counts).withColumn("out_of_order", ~remembered), batch)
+        self.late.add(arrived.where(~counts).withColumn("out_of_order", ~remembered), batch)
 
         hour = F.timestamp_add("HOUR", F.hour("ts"), F.col("ts").cast("date").cast("timestamp_ntz"))
         hours = merge_bars(as_partial_bars(arrived.where(counts), "hour_start", hour), "hour_start")
@@ -144,7 +144,7 @@ class RsiAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.alerts = AppendTable(spark, child(output, "alerts"))
+        self.alerts = MergingTable(spark, child(output, "alerts"))
         self.held = AppendTable(spark, child(output, "held"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -177,7 +177,7 @@ class RsiAlerts(StreamJob):
         }
         judged = segments.finish(zone_entries_over(segments.rows, segments.window()).withColumns(verdicts))
         kept = materialize(judged.where("alerts OR is_held").select(*_CLOSES, "rsi", "zone", *verdicts))
-        self.alerts.append(kept.where("alerts").select("bar_id", "name", "ts", "rsi", "zone"), step)
+        self.alerts.add(kept.where("alerts").select("bar_id", "name", "ts", "rsi", "zone"), step)
         self.held.append(kept.where("is_held").select(*_CLOSES, F.col("settles").alias("settled")), step)
 
     def result(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import sum_or_zero
-from pricetide.sources.batched import AppendTable
+from pricetide.sources.batched import MergingTable
 from pricetide.sources.deliveries import accepted_rows, judge_lines, rejected_lines
 from pricetide.sources.files import child
 from pricetide.sources.lines import number_lines
@@ -21,15 +21,15 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.prices = AppendTable(spark, child(output, "prices"))
-        self.quarantine = AppendTable(spark, child(output, "quarantine"))
+        self.prices = MergingTable(spark, child(output, "prices"))
+        self.quarantine = MergingTable(spark, child(output, "quarantine"))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         judged = judge_lines(rows) if "line_no" in rows.columns else judge_lines(*number_lines(rows))
         # Parse once for both tables, and keep a line's text only where the quarantine needs it.
         judged = materialize(judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))))
-        self.prices.append(accepted_rows(judged, "file_name", "line_no"), batch)
-        self.quarantine.append(rejected_lines(judged).drop("line_id"), batch)
+        self.prices.add(accepted_rows(judged, "file_name", "line_no"), batch)
+        self.quarantine.add(rejected_lines(judged).drop("line_id"), batch)
 
     def result(self) -> DataFrame:
         """Per file: its accepted and rejected lines, and the total volume and last date of the accepted ones."""

@@ -12,7 +12,7 @@ from pricetide.jobs.stores import IndicatorStore, PriceStore
 from pricetide.plans.common_sql import MERGED_INDICATORS
 from pricetide.plans.indicators import INCREMENTAL_INDICATOR_REFRESH_SQL
 from pricetide.plans.prices import PRICE_UPSERT_SQL
-from pricetide.sources.batched import AppendTable, KeyedTable
+from pricetide.sources.batched import AppendTable, KeyedTable, MergingTable
 from pricetide.sources.files import leave_hint
 from pricetide.sources.tables import read_table, small_table
 from tests.support import Stopped, as_arrow, assert_matches_sql, assert_same_rows, plan_text, stop_before_marking
@@ -43,6 +43,32 @@ def test_recent_batches_are_found_without_a_listing_and_also_without_the_hint(sp
     assert list(table.batches()) == [4, 0]
 
 
+def test_merged_batches_hold_every_row_once_in_few_folders_without_a_listing(spark, tmp_path):
+    table = MergingTable(spark, str(tmp_path), fan_in=2)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    for batch in range(7):
+        table.add(pairs(spark, ("a", batch)), batch)
+        assert_same_rows(table.read(), [("a", earlier) for earlier in range(batch + 1)])
+    with patch("pricetide.sources.batched.finished_children", side_effect=AssertionError):
+        files = table.read().inputFiles()
+    folders = {re.search(r"/((?:merged/)*)batch_0*(\d+)/", path).groups() for path in files}
+    assert folders == {("merged/merged/", "3"), ("merged/", "5"), ("", "6")}
+
+
+@pytest.mark.parametrize("level", ["merged/batch_0000000003", "merged/merged"])
+def test_a_stop_in_a_merge_loses_and_doubles_nothing(spark, tmp_path, level):
+    table = MergingTable(spark, str(tmp_path), fan_in=2)
+    for batch in range(3):
+        table.add(pairs(spark, ("a", batch)), batch)
+    with stop_before_marking(level), pytest.raises(Stopped):
+        table.add(pairs(spark, ("a", 3)), 3)
+    assert_same_rows(table.read(), [("a", batch) for batch in range(4)])
+    for batch in range(3, 6):
+        table.add(pairs(spark, ("a", batch)), batch)
+    assert_same_rows(table.read(), [("a", batch) for batch in range(6)])
+
+
 def test_upserts_removals_and_compaction_act_like_a_dictionary(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3)
     rng, states = random.Random(3), [{}]
