@@ -4,23 +4,30 @@
 `split_series` cuts such series into segments that run side by side, and keeps the results exact in two ways:
 
 * A frame of bounded length (a moving average, `lag`, `lead`) reads rows that the segment borrows from its neighbours.
-* A frame that reaches back to the start (a rank, a running maximum, the last known value) is computed within the
-  segment and combined with one summary of the earlier segments.
+* A frame that reaches back to the start (a rank, a running maximum, the start of a run) is computed within the
+  segment and combined with one summary of the earlier segments. Changes and runs are first reduced within their
+  segments and stored, so that the windows behind them are computed once.
 
 If no series is long, the plan is the plain window and nothing else.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, Reach, ascending, find_cuts, place
+from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, Reach, ascending, find_cuts
 from pricetide.operators.series import Series
 from pricetide.sources.scratch import materialize
 
 _COPY = "_copy"
+_PLACE = "_place"
+
+Fold = Callable[[Column], Column]
+Merge = Callable[[Column, Column], Column]
+# By result name: an aggregate that also combines its own partial results (min, max, sum), and what it aggregates.
+Measures = Mapping[str, tuple[Fold, Column]]
 
 
 @dataclass(frozen=True)
@@ -33,8 +40,7 @@ class Segments:
 
     def window(self, *within: str) -> WindowSpec:
         """The ordered window over one segment, optionally over each of its groups `within`."""
-        segment = [SEGMENT, IS_CUT] if self.is_cut else []
-        return Window.partitionBy(self.series.key, *segment, *within).orderBy(*ascending(self.series.order))
+        return Window.partitionBy(*self._segment_keys(), *within).orderBy(*ascending(self.series.order))
 
     def so_far(self) -> WindowSpec:
         """The frame from the segment's first row, borrowed ones included, to the current row."""
@@ -52,35 +58,56 @@ class Segments:
 
     def with_position(self, rows: DataFrame, name: str = "position") -> DataFrame:
         """Add each row's rank, from 1, among the given rows of its series."""
-        counted = self._with_earlier(rows, name, F.lit(1), F.sum, F.count("*"), _add)
+        counted = self._with_earlier(rows, name, F.lit(1), F.sum, _add)
         return counted.withColumn(name, F.coalesce(F.col(name), F.lit(0)) + 1)
 
     def with_highest_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
         """Add the greatest value of `column` in all earlier rows of the series."""
-        return self._with_earlier(rows, name, F.col(column), F.max, F.max(column), F.greatest)
+        return self._with_earlier(rows, name, F.col(column), F.max, F.greatest)
+
+    def changes(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose `column`, which is never null, differs from that of the given row before, however far back."""
+        compared = self._placed(rows).withColumn("_before", F.lag(column).over(self.window()))
+        turns = compared.where(~F.col(column).eqNullSafe(F.col("_before")))
+        if self.is_cut:
+            # Each segment's first row is among its turns, so the last of them has the value that the segment ends on.
+            turns = materialize(turns)
+            turns = self._carry(turns, turns, "_before", F.max_by(column, _PLACE), _last_known, F.coalesce)
+        return turns.where(F.col(column) != F.col("_before")).drop("_before", _PLACE)
+
+    def runs(self, rows: DataFrame, state: str, start: str, measures: Measures) -> DataFrame:
+        """The key, `state`, `start` and measures of every run. `start` names a run on its first row, and else is null.
+
+        The result needs no `finish`.
+        """
+        named = self._placed(rows).withColumn(start, _last_known(F.col(start)).over(self.so_far()))
+        pieces = named.groupBy(*self._segment_keys(), state, start).agg(
+            F.max(_PLACE).alias(_PLACE), *(fold(value).alias(name) for name, (fold, value) in measures.items())
+        )
+        if not self.is_cut:
+            return pieces.drop(_PLACE)
+        pieces = materialize(pieces)
+        joined = self._carry(pieces, pieces, start, F.max_by(start, _PLACE), _last_known, F.coalesce)
+        totals = (fold(F.col(name)).alias(name) for name, (fold, _) in measures.items())
+        return joined.groupBy(self.series.key, state, start).agg(*totals)
 
-    def with_latest_before(self, rows: DataFrame, name: str, column: str) -> DataFrame:
-        """Add the last non-null value of `column` in the earlier rows of the series, however far back."""
-        latest = F.max_by(column, F.when(F.col(column).isNotNull(), place(self.series.order)))
-        return self._with_earlier(rows, name, F.col(column), _last_known, latest, F.coalesce)
+    def _segment_keys(self) -> list[str]:
+        return [self.series.key, SEGMENT, IS_CUT] if self.is_cut else [self.series.key]
 
     def _own(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col(BORROWED)) if self.is_cut else rows
 
-    def _with_earlier(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        fold: Callable[[Column], Column],
-        summary: Column,
-        merge: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """`fold` over the segment's earlier rows, `merge`d with `fold` over each earlier segment's `summary`."""
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._own(rows).withColumn(_PLACE, F.row_number().over(self.window()))
+
+    def _with_earlier(self, rows: DataFrame, name: str, value: Column, fold: Fold, merge: Merge) -> DataFrame:
+        """`fold` over the series' earlier rows. The segments' summaries take a second scan of the long series."""
         rows = self._own(rows)
         folded = rows.withColumn(name, fold(value).over(_earlier(self.window())))
-        if not self.is_cut:
-            return folded
+        return self._carry(rows, folded, name, fold(value), fold, merge) if self.is_cut else folded
+
+    def _carry(self, rows: DataFrame, to: DataFrame, name: str, summary: Column, fold: Fold, merge: Merge) -> DataFrame:
+        """`merge` the column `name` of `to` with `fold` over each earlier segment's `summary` of the rows."""
         key = self.series.key
         # One row per segment of a long series, so `partition_budget` bounds the broadcast.
         carried = (
@@ -95,7 +122,7 @@ class Segments:
         )
         matches = F.col(key).eqNullSafe(F.col("_to_key")) & (F.col(SEGMENT) == F.col("_to_segment"))
         return (
-            folded.join(F.broadcast(carried), matches, "left")
+            to.join(F.broadcast(carried), matches, "left")
             .withColumn(name, merge(F.col(name), F.col("_carried")))
             .drop(*carried.columns)
         )

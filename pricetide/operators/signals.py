@@ -9,7 +9,7 @@ from pricetide.functions.signals import SMA_PERIOD, in_uptrend, is_complete, rsi
 from pricetide.operators.cuts import Reach
 from pricetide.operators.indicators import enrich, indicators_over, labelled_rows, lookback, with_indicators
 from pricetide.operators.ordering import largest_first, last_per_day, last_rows, top_per_group
-from pricetide.operators.segments import split_series
+from pricetide.operators.segments import Measures, split_series
 from pricetide.operators.series import DAILY, Series
 from pricetide.sources.scratch import materialize_measured
 
@@ -35,12 +35,8 @@ def crossovers(prices: DataFrame, series: Series = DAILY) -> DataFrame:
         .where(F.col(series.value).isNotNull())
         .withColumn("_above", in_uptrend(series.value))
     )
-    return (
-        segments.finish(segments.with_latest_before(priced, "_was_above", "_above"))
-        .where(F.col("_above") != F.col("_was_above"))
-        .withColumn("direction", F.when(F.col("_above"), "up").otherwise("down"))
-        .drop("_above", "_was_above")
-    )
+    turns = segments.finish(segments.changes(priced, "_above"))
+    return turns.withColumn("direction", F.when(F.col("_above"), "up").otherwise("down")).drop("_above")
 
 
 def zone_entries_over(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -49,7 +45,7 @@ def zone_entries_over(rows: DataFrame, window: WindowSpec) -> DataFrame:
     return with_zone(indicators_over(rows, window)).withColumn("enters", F.coalesce(enters, F.lit(False)))
 
 
-def _runs(prices: DataFrame, series: Series, state: Column, *measures: Column) -> DataFrame:
+def _runs(prices: DataFrame, series: Series, state: Column, measures: Measures) -> DataFrame:
     """One row per unbroken run of the same non-null `state`, an expression over a row and its indicators.
 
     Gives the key, `state`, `start` (the order columns of the first row), `end` (the last row's time), `length`,
@@ -61,27 +57,24 @@ def _runs(prices: DataFrame, series: Series, state: Column, *measures: Column) -
     rows = indicators_over(segments.rows, window, series.value).withColumn("state", state)
     starts = ~F.col("state").eqNullSafe(F.lag("state").over(window))
     rows = rows.withColumns(
-        {"_start": F.when(starts, F.struct(*series.order)), "_is_last": F.lead(series.time).over(window).isNull()}
+        {"start": F.when(starts, F.struct(*series.order)), "_is_last": F.lead(series.time).over(window).isNull()}
     ).where(F.col("state").isNotNull())
-    extent = [F.max(series.time).alias("end"), F.count("*").alias("length"), F.max("_is_last").alias("is_open")]
-    return (
-        segments.finish(segments.with_latest_before(rows, "_earlier_start", "_start"))
-        .groupBy(series.key, "state", F.coalesce("_start", "_earlier_start").alias("start"))
-        .agg(*extent, *measures)
-    )
+    extent = {"end": (F.max, F.col(series.time)), "length": (F.sum, F.lit(1)), "is_open": (F.max, F.col("_is_last"))}
+    return segments.runs(rows, "state", "start", {**extent, **measures})
 
 
 def uptrend_runs(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     """Every unbroken stretch above the moving average: `start`, `end`, `length`, `is_open` and its `peak`."""
     above = F.when(in_uptrend(series.value), True)
-    return _runs(prices, series, above, F.max(series.value).alias("peak")).drop("state")
+    return _runs(prices, series, above, {"peak": (F.max, F.col(series.value))}).drop("state")
 
 
 def zone_runs(prices: DataFrame, series: Series = DAILY) -> DataFrame:
     """Every overbought or oversold episode: `zone`, `start`, `end`, `length`, `is_open` and its `extreme_rsi`."""
     zone = F.nullif(rsi_zone(F.col("rsi")), F.lit("neutral"))
-    extreme = F.when(F.col("state") == "overbought", F.max("rsi")).otherwise(F.min("rsi"))
-    return _runs(prices, series, zone, extreme.alias("extreme_rsi")).withColumnRenamed("state", "zone")
+    runs = _runs(prices, series, zone, {"_highest": (F.max, F.col("rsi")), "_lowest": (F.min, F.col("rsi"))})
+    extreme = F.when(F.col("state") == "overbought", F.col("_highest")).otherwise(F.col("_lowest"))
+    return runs.withColumn("extreme_rsi", extreme).drop("_highest", "_lowest").withColumnRenamed("state", "zone")
 
 
 def breadth_by_day(prices: DataFrame, series: Series = DAILY) -> DataFrame:

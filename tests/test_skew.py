@@ -1,9 +1,10 @@
 """Hot keys are spread over many tasks without changing any result, and ordinary tables pay no extra shuffle."""
 
 import re
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.cuts import SEGMENT, Reach, sampling_plan
@@ -11,6 +12,7 @@ from pricetide.operators.ordering import sort_with_position
 from pricetide.operators.reports import headline_cards
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import Series
+from pricetide.operators.signals import crossovers, uptrend_runs, zone_runs
 from pricetide.operators.skew import KeyLoad, lookup
 from pricetide.plans.catalog import all_queries
 from pricetide.sources.tables import read_table
@@ -67,6 +69,20 @@ def test_overlaps_are_long_enough_when_the_rows_that_count_are_rare(spark):
     assert_same_rows(segments.finish(neighbours(segments.rows, segments.window())), neighbours(rows, whole))
 
 
+@pytest.mark.parametrize("operator", [crossovers, uptrend_runs, zone_runs])
+def test_runs_and_turns_that_span_many_segments_take_one_pass(spark, request, operator):
+    in_turn = f"array(id, NULL, -id, value, id)[int(id * 5 div {ROWS})]"
+    rows = skewed(spark).withColumn("value", F.expr(in_turn).cast("double"))
+    uncut = operator(rows, SERIES).toArrow()
+    request.getfixturevalue("as_if_huge")
+    with patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writers:
+        cut = operator(rows, SERIES)
+    assert_same_rows(cut, uncut)
+    stored = plan_text(writers.call_args.args[1])
+    assert SEGMENT in stored
+    assert (stored.count("Range ("), plan_text(cut).count("Range (")) == (1, 0)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, how):
