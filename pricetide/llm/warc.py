@@ -4,6 +4,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ _MAX_HEADER_BYTES = 64 * 1024
 # Deflate expands at most about a thousandfold, so this also bounds what is inflated at once.
 _INFLATE_BYTES = 8 * 1024
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_TASK = 128 * 1024 * 1024
 
 Fields = dict[bytes, str]
 
@@ -88,7 +90,19 @@ def read_replica(spark: SparkSession, folder: str, replica: str, max_whole_bytes
     below = F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
     names = F.lit(replica).alias("replica"), below.alias("file")
     large = files.where(~is_small).select(*names, F.col("path").alias("stream_from"))
-    return files.where(is_small).select(*names, "content").unionByName(large, allowMissingColumns=True)
+    # Spark charges megabytes for opening a file, so tiny ones would get tasks that cost more to start than to run.
+    small_bytes = files.where(is_small).agg(F.sum("length")).collect()[0][0] or 0
+    tasks = max(2 * spark.sparkContext.defaultParallelism, ceil(small_bytes / _BYTES_PER_TASK))
+    small = files.where(is_small).select(*names, "content").coalesce(tasks)
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def _hashed_extents(file: pa.NativeFile) -> Iterator[tuple]:
+    with file:
+        archive = ArchiveBytes(file)
+        for start, end, fields in extents(archive):
+            names = map((fields or {}).get, (b"warc-record-id", b"warc-target-uri"))
+            yield start, end - start, archive.sha256(start, end), fields is not None, *names
 
 
 def hash_records(files: DataFrame) -> DataFrame:
@@ -104,12 +118,10 @@ def hash_records(files: DataFrame) -> DataFrame:
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for replica, file, content, location in zip(*batch.columns, strict=True):
             is_held = content.is_valid or not location.is_valid
-            with pa.BufferReader(content.as_buffer() or b"") if is_held else open_location(location.as_py()) as opened:
-                archive = ArchiveBytes(opened)
-                for start, end, fields in extents(archive):
-                    names = ((fields or {}).get(name) for name in (b"warc-record-id", b"warc-target-uri"))
-                    digest = archive.sha256(start, end)
-                    yield replica.as_py(), file.as_py(), start, end - start, digest, fields is not None, *names
+            opened = pa.BufferReader(content.as_buffer() or b"") if is_held else open_location(location.as_py())
+            origin = replica.as_py(), file.as_py()
+            for extent in _hashed_extents(opened):
+                yield origin + extent
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in map(rows, batches):
