@@ -11,18 +11,20 @@ from math import ceil, sqrt
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import SEED
 from pricetide.functions.numbers import double_sql
 from pricetide.schemas import FEATURES, PRICE_COLUMNS
+from pricetide.session import heap_mb_per_task
 
 _IN_DOLLARS = (*PRICE_COLUMNS, "sma")
 # Prices are compared on a logarithmic scale that turns linear below this, so that zero and negative ones have a place.
 _LINEAR_BELOW = double_sql(1e-3)
 _MAX_ROWS_PER_TASK = 2_000_000
-_HISTOGRAM_MB_PER_TASK = 32
+_HISTOGRAM_SHARE_OF_HEAP = 1 / 8
+_MIN_HISTOGRAM_MB, _MAX_HISTOGRAM_MB = 32, 256
 
 
 @dataclass(frozen=True)
@@ -80,12 +82,14 @@ class PriceForest(Estimator):
 
         rows, lowest, highest = dataset.agg(F.count("*"), F.min("target"), F.max("target")).collect()[0]
         examples = _laid_out(dataset.select(*FEATURES, "target"), rows).withColumn("label", F.expr(encoded("target")))
-        forest = self._regressor().fit(assembler.transform(prepare.transform(examples)))
+        forest = self._regressor(dataset.sparkSession).fit(assembler.transform(prepare.transform(examples)))
         in_range = f"least(greatest({decoded('tree_mean')}, {double_sql(lowest)}), {double_sql(highest)})"
         finish = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
         return PipelineModel([prepare, assembler, forest, finish])
 
-    def _regressor(self) -> RandomForestRegressor:
+    def _regressor(self, spark: SparkSession) -> RandomForestRegressor:
+        """The more histograms a task may hold, the fewer passes over the rows it takes to grow the same trees."""
+        histogram_mb = int(heap_mb_per_task(spark) * _HISTOGRAM_SHARE_OF_HEAP)
         return RandomForestRegressor(
             featuresCol="inputs",
             predictionCol="tree_mean",
@@ -95,7 +99,7 @@ class PriceForest(Estimator):
             minInstancesPerNode=self.settings.min_leaf_rows,
             featureSubsetStrategy="all",
             seed=self.settings.seed,
-            maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
+            maxMemoryInMB=min(max(histogram_mb, _MIN_HISTOGRAM_MB), _MAX_HISTOGRAM_MB),
         )
 
 

@@ -7,17 +7,17 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from pricetide.session import is_local
 from pricetide.sources.files import TemporaryFolder, child
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
