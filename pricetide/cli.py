@@ -158,6 +158,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     storage = command("storage-benchmark", benchmark_storage, "compare CSV with the Parquet codecs", **delivery)
     storage.add_argument("--scales", type=int, nargs="+", default=SCALES, help="sizes, in copies of the delivery")
+    storage.add_argument(
+        "--discard-variants", dest="keep_variants", action="store_false", help="store only one variant at a time"
+    )
 
     tables = {"predictions": "the stored predictions", "enriched": "the stored enriched prices", "output": _OUTPUT}
     dashboard = command("dashboard", publish_dashboard, "publish headline figures and chart series", **tables)
