@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.cuts import BORROWED, IS_CUT, SEGMENT, Reach, ascending, find_cuts
 from pricetide.operators.series import Series
+from pricetide.operators.skew import in_bounded_tasks
 from pricetide.sources.scratch import materialize
 
 _COPY = "_copy"
@@ -145,9 +146,11 @@ def split_series(frame: DataFrame, series: Series, before: int | Reach = 0, afte
 
     Unless the series are `measured`, this counts the rows per key. If some series is long, a job places the cuts.
     """
-    load = None if series.one_row_per_day else series.measured(frame).load
-    if load is None or not load.is_skewed:
+    if series.one_row_per_day:
         return _without_copies(Segments(frame, series, is_cut=False))
+    load = series.measured(frame).load
+    if not load.is_skewed:
+        return _without_copies(Segments(in_bounded_tasks(frame, load.total_rows, series.key), series, is_cut=False))
 
     reach = [side if isinstance(side, Reach) else Reach(side) for side in (before, after)]
     cuts = find_cuts(frame, series, load, *reach)
@@ -159,7 +162,8 @@ def split_series(frame: DataFrame, series: Series, before: int | Reach = 0, afte
         frame = materialize(frame.withColumn(_COPY, F.monotonically_increasing_id()))
         series = replace(series, ties=(*series.ties, _COPY))
         cuts = find_cuts(frame, series, load, *reach)
-    return _without_copies(Segments(cuts.assign(frame), series, is_cut=True))
+    rows = in_bounded_tasks(cuts.assign(frame), load.total_rows, series.key, SEGMENT, IS_CUT)
+    return _without_copies(Segments(rows, series, is_cut=True))
 
 
 def _without_copies(segments: Segments) -> Segments:

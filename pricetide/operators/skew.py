@@ -1,6 +1,7 @@
 """Finding the keys that are too frequent for one task, and joining around them."""
 
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,20 +11,38 @@ from pricetide.sources.scratch import materialize, materialize_measured
 
 MIN_HOT_ROWS_SETTING = "spark.pricetide.minHotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.pricetide.maxBroadcastBytes"
+ROWS_PER_TASK_SETTING = "spark.pricetide.rowsPerTask"
 
 _DEFAULT_MIN_HOT_ROWS = 50_000
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_DEFAULT_ROWS_PER_TASK = 400_000
 _MAX_FILTER_KEYS = 100
 _MAX_PARTITIONS = 8_192
 _SEGMENTS_PER_HOT_SHARE = 8
 
 
-def partition_budget(spark: SparkSession) -> int:
-    """The number of tasks to balance the rows over.
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return ceil(rows / int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK))))
+
+
+def in_bounded_tasks(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition a frame of about so many `rows` for a sort, window or aggregation by `keys`, in the shuffle it needs.
+
+    Spark's own number of tasks is capped by a setting and then lowered by compressed sizes, so what each holds in
+    memory grows with the table. Here the number grows instead. A table that one task per core can hold is left alone.
+    """
+    spark = frame.sparkSession
+    tasks = _tasks_for(spark, rows)
+    fits = tasks <= min(spark.sparkContext.defaultParallelism, partition_budget(spark))
+    return frame if fits else frame.repartition(tasks, *keys)
+
+
+def partition_budget(spark: SparkSession, rows: int = 0) -> int:
+    """The number of tasks to balance the rows over: the shuffle partitions, or more if so many `rows` need them.
 
     A table has at most twice as many hot keys, and 16 times as many segments, however large it is.
     """
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTITIONS)
+    return min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), _tasks_for(spark, rows)), _MAX_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -32,6 +51,7 @@ class KeyLoad:
 
     hot_above: int
     largest_key_rows: int
+    total_rows: int = 0
 
     @property
     def is_skewed(self) -> bool:
@@ -54,9 +74,9 @@ def measure_load(frame: DataFrame, key: str) -> KeyLoad:
     seen = Observation()
     counts = _key_counts(frame, key).observe(seen, F.sum("_rows").alias("total"), F.max("_rows").alias("largest"))
     counts.write.format("noop").mode("overwrite").save()
-    total, largest = seen.get["total"], seen.get["largest"]
+    total, largest = seen.get["total"] or 0, seen.get["largest"] or 0
     floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-    return KeyLoad(max(floor, (total or 0) // (2 * partition_budget(spark))), largest or 0)
+    return KeyLoad(max(floor, total // (2 * partition_budget(spark, total))), largest, total)
 
 
 def few_keys(frame: DataFrame, key: str) -> list | None:
