@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from pricetide.functions.labels import iso_day
 from pricetide.functions.numbers import finite
+from pricetide.operators.skew import in_bounded_tasks
 from pricetide.schemas import TABLES
 from pricetide.sources.batched import AppendTable
 from pricetide.sources.files import child
@@ -26,6 +27,7 @@ UNDATED = "undated"
 
 _BARS = TABLES["intraday_prices"]
 _DAY = "trading_day"
+_BAR_KEY = [_DAY, "name", "bar_id"]
 _BEFORE = f"{_DAY} string, deliveries long, rows_before long"
 _REPORT = f"{_BEFORE}, bar_count long, ticker_count long, mean_close double, file_count long, size_bytes long"
 
@@ -63,10 +65,13 @@ class FeedStore:
 
         sources = [child(self.location, folder, f"{_DAY}={day}") for day, folder in reopened.items()]
         sources += map(self._deliveries.folder, self._deliveries.batches(state["through"], through + 1))
-        row_bytes = stored_bytes(self.spark, sources) / sum(rows for _, _, rows in before)
-        folder, files = self._rewrite(old, {day: rows * row_bytes for day, _, rows in before}, target_file_bytes)
+        total = sum(rows for _, _, rows in before)
+        row_bytes = stored_bytes(self.spark, sources) / total
+        once = in_bounded_tasks(old.drop("delivery"), total, *_BAR_KEY).dropDuplicates(_BAR_KEY)
+        folder, files = self._rewrite(once, {day: rows * row_bytes for day, _, rows in before}, target_file_bytes)
         new = self._compacted(dict.fromkeys(days, folder))
-        if _checksums(_fingerprints(old).distinct()) != _checksums(_fingerprints(new)):
+        expected = in_bounded_tasks(_fingerprints(old), total, "fingerprint").distinct()
+        if _checksums(expected) != _checksums(_fingerprints(new)):
             raise CompactionError(f"The files in {folder} differ from the bars that they were to replace.")
 
         after = new.groupBy(_DAY).agg(
@@ -102,14 +107,13 @@ class FeedStore:
 
     def _rewrite(self, bars: DataFrame, sizes: Mapping[str, float], target: int) -> tuple[str, dict[str, tuple]]:
         """Write a new folder and return it with each day's files and bytes. If `sizes` were far off, try again."""
-        once = bars.drop("delivery").dropDuplicates([_DAY, "name", "bar_id"])
         counts = {day: max(1, round(size / target)) for day, size in sizes.items()}
         layout = zip(counts, counts.values(), accumulate(counts.values(), initial=0), strict=False)
         # The calendar bounds the days.
-        placed = once.join(F.broadcast(small_table(self.spark, layout, f"{_DAY} string, files int, first int")), _DAY)
+        placed = bars.join(F.broadcast(small_table(self.spark, layout, f"{_DAY} string, files int, first int")), _DAY)
         dealt = placed.repartitionById(sum(counts.values()), F.col("first") + F.pmod(F.hash("bar_id"), F.col("files")))
         folder = f"days-{uuid.uuid4().hex}"
-        ordered = dealt.select(*once.columns).sortWithinPartitions(_DAY, "name", "ts")
+        ordered = dealt.select(*bars.columns).sortWithinPartitions(_DAY, "name", "ts")
         write_parquet(ordered, child(self.location, folder), "snappy", partition_by=[_DAY])
 
         day = F.regexp_extract("path", f"/{_DAY}=([^/]+)/[^/]+$", 1)

@@ -1,10 +1,12 @@
 """The rows that one task sorts or groups don't grow with the table, however few shuffle partitions are set."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.jobs import compaction
 from pricetide.operators.requests import indicators_as_of
 from pricetide.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, plan_text, settings
@@ -43,3 +45,19 @@ def test_requests_are_answered_in_tasks_of_bounded_size(spark, names):
         answers = indicators_as_of(requests, bars).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(answers.drop_columns("task"), indicators_as_of(requests, bars))
     assert answers.to_pandas()["task"].value_counts().max() < ROWS / TASKS
+
+
+def test_compaction_drops_and_checks_copies_in_tasks_of_bounded_size(spark, tmp_path):
+    bars, store = made_up_prices(spark, "skewed"), compaction.FeedStore(spark, str(tmp_path))
+    store.append(bars.union(bars))
+    with (
+        settings(spark, SMALL_TASKS),
+        patch.object(compaction, "write_parquet", wraps=compaction.write_parquet) as written,
+        patch.object(compaction, "_checksums", wraps=compaction._checksums) as checked,
+    ):
+        store.compact()
+        plans = [plan_text(step.call_args_list[0].args[0]) for step in (written, checked)]
+    assert_same_rows(store.read().select(*bars.columns), bars)
+    for plan, key in zip(plans, ("bar_id", "fingerprint"), strict=True):
+        assert tasks_by(plan, key) == {2 * TASKS}
+        assert "Aggregate" not in plan.rpartition("Exchange hashpartitioning")[2]
