@@ -11,6 +11,7 @@ from pricetide.functions.signals import is_complete
 from pricetide.functions.totals import price_totals, time_range
 from pricetide.operators.segments import split_series
 from pricetide.operators.series import DAILY, Series
+from pricetide.operators.skew import in_bounded_tasks
 from pricetide.schemas import BAR_COLUMNS, PRICE_COLUMNS
 
 _AS_DELIVERED = Series(time="row_id")
@@ -57,8 +58,13 @@ def is_implausible() -> Column:
 
 def quality_by_ticker(prices: DataFrame) -> DataFrame:
     """Per ticker, counts of undated, repeated, conflicting, out-of-order, incomplete and implausible rows."""
-    segments = split_series(_AS_DELIVERED.rows_of(prices), _AS_DELIVERED)
+    named = _AS_DELIVERED.rows_of(prices)
+    series = _AS_DELIVERED.measured(named)
+    segments = split_series(named, series)
     rows = segments.finish(segments.with_highest_before(segments.rows, "_latest_date", "date"))
+    if segments.is_cut:
+        # A day's rows may lie in several segments, and there are about as many days as rows.
+        rows = in_bounded_tasks(rows, series.load.total_rows, "name", "date")
     differs = [(F.min(name) < F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in BAR_COLUMNS]
     days = rows.groupBy("name", "date").agg(
         F.count("*").alias("rows"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.jobs import compaction
+from pricetide.operators.quality import quality_by_ticker
 from pricetide.operators.requests import indicators_as_of
 from pricetide.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, plan_text, settings
@@ -61,3 +62,14 @@ def test_compaction_drops_and_checks_copies_in_tasks_of_bounded_size(spark, tmp_
     for plan, key in zip(plans, ("bar_id", "fingerprint"), strict=True):
         assert tasks_by(plan, key) == {2 * TASKS}
         assert "Aggregate" not in plan.rpartition("Exchange hashpartitioning")[2]
+
+
+@pytest.mark.parametrize("names", NAMES)
+def test_the_quality_report_groups_its_days_in_tasks_of_bounded_size(spark, names):
+    day = "date_add(DATE'2024-01-01', pmod(hash(bar_id), 90)) AS date"
+    prices = made_up_prices(spark, names).selectExpr("*", "bar_id AS row_id", day)
+    with settings(spark, SMALL_TASKS):
+        report = quality_by_ticker(prices)
+        plan, rows = plan_text(report), report.toArrow()
+    assert_same_rows(rows, quality_by_ticker(prices))
+    assert tasks_by(plan, "date" if names == "skewed" else "name") == {TASKS}
