@@ -7,8 +7,11 @@ No list is ever expanded into all its pairs, and none is capped:
 
 1. A node enters only the lists of its rarest values, as many as make sure that linked nodes meet in one.
 2. It is compared with the most typical node of each list. That joins most of a large group at linear cost.
-3. Lists that still hold several groups are split further, by the rarest shingles of their nodes' full sets. A node
-   outside the largest group there is paired only with members with which an exact bound on the overlap allows a link.
+3. Lists that still hold several groups are split further, by the rarest shingles of their nodes' full sets. A sketch
+   can't tell an original from a copy that is edited elsewhere, but full sets can. So a node is now compared with the
+   one that has the most to share in each list, and the groups that this links are merged, again at linear cost.
+4. A node that is still outside a list's largest group is paired only with members with which an exact bound on the
+   overlap allows a link.
 """
 
 from collections.abc import Iterator
@@ -141,6 +144,23 @@ def _rarest_shingles(sets: DataFrame, rule: Similarity) -> DataFrame:
     return ranked.select("node", "group", "n_shingles", F.inline(entries))
 
 
+def _pairs_with_best_offers(entries: DataFrame, rule: Similarity) -> DataFrame:
+    """At most one pair per entry: with the node of its list that offers the greatest part of its own set."""
+    ranked = F.struct((F.col("offer") / F.col("n_shingles")).alias("part"), "node", "group", "n_shingles", "offer")
+    lists = store_counts(entries.groupBy("value").agg(F.max(ranked).alias("best"), F.count("*").alias("count")))
+    return (
+        salted_join(entries, _as_other(lists.table.select("value", "best.*"), "value"), ["value"], "node", lists)
+        .where(F.col("group") != F.col("other_group"))
+        .transform(_possible_pairs, rule)
+    )
+
+
+def _possible_pairs(meetings: DataFrame, rule: Similarity) -> DataFrame:
+    enough = rule.is_enough(F.least("offer", "other_offer"), F.col("n_shingles"), F.col("other_n_shingles"))
+    ends = F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other_node")
+    return meetings.where(enough).select(*ends).distinct()
+
+
 def _pairs_across_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
     members = entries.groupBy("value", "group").agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
     lists = store_counts(
@@ -157,19 +177,29 @@ def _pairs_across_groups(entries: DataFrame, rule: Similarity) -> DataFrame:
     return (
         salted_join(_as_other(entries, "value"), outsiders, ["value"], "other_node", lists)
         .where((F.col("other_group") == F.col("largest_group")) | (F.col("other_group") < F.col("group")))
-        .where(rule.is_enough(F.least(offer, "other_offer"), size, F.col("other_n_shingles")))
-        .select(F.least("node", "other_node").alias("node"), F.greatest("node", "other_node").alias("other_node"))
-        .distinct()
+        .transform(_possible_pairs, rule)
     )
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    bridges, found = store_measured(links, links=F.count("*"))
+    return connected_components(groups.union(bridges)) if found["links"] else groups
+
+
+def _regrouped(entries: DataFrame, candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """Merging groups only leaves fewer links to find, so the entries' offers remain upper bounds."""
+    by_node = candidates.select("node", "doc_id").join(groups.toDF("doc_id", "merged"), "doc_id").drop("doc_id")
+    merged = entries.join(by_node, "node", "left")
+    return merged.withColumn("group", F.coalesce("merged", "group")).drop("merged")
+
+
 def _linked_groups(nodes: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     candidates = store(_candidates(nodes, texts, rule))
     groups = connected_components(_links(_pairs_with_hubs(candidates), candidates, rule))
     entries = store(_rarest_shingles(store(_contested_sets(candidates, groups, rule)), rule))
-    pairs = _pairs_across_groups(entries, rule)
-    bridges, found = store_measured(_links(pairs, candidates, rule), links=F.count("*"))
-    return connected_components(groups.union(bridges)) if found["links"] else groups
+    groups = _merged(groups, _links(_pairs_with_best_offers(entries, rule), candidates, rule))
+    entries = store(_regrouped(entries, candidates, groups))
+    return _merged(groups, _links(_pairs_across_groups(entries, rule), candidates, rule))
 
 
 def _memberships(docs: DataFrame, rule: Similarity) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetide.llm import near_duplicates, queries
 from pricetide.llm.bottom_k import Similarity
@@ -48,6 +49,29 @@ def test_no_link_is_lost_among_large_groups_chains_and_shared_passages(spark):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_copies_at_the_edge_of_a_large_group_are_not_compared_with_all_its_members(spark):
+    # The texts are made up for the test: an original, and copies of it with up to five words replaced.
+    rng, original = random.Random(8), [f"word{at}" for at in range(150)]
+    texts = {0: " ".join(original)}
+    for number in range(1, 1500):
+        replaced = rng.sample(range(150), rng.choice([1, 2, 4, 4, 5]))
+        texts[number] = " ".join(f"new{number}" if at in replaced else word for at, word in enumerate(original))
+    compared = []
+
+    def counting(pairs, *arguments, links=near_duplicates._links):
+        compared.append(pairs.count())
+        return links(pairs, *arguments)
+
+    def misleading(candidates, pairs_with_hubs=near_duplicates._pairs_with_hubs):
+        """The sketches take the original for the least typical text."""
+        return pairs_with_hubs(candidates.withColumn("typicality", F.expr("if(doc_id = 0, 0, typicality)")))
+
+    with patch.multiple(near_duplicates, _links=counting, _pairs_with_hubs=misleading):
+        groups = near_duplicate_groups(corpus.frame(spark, texts.items()), Similarity(shingle_words=4))
+    assert_same_rows(groups, brute_force.near_duplicates(texts, size=4))
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(5, "a b c"), (3, "A  b c"), (3, "A  b c"), (None, "a b c"), (7, None), (8, None)]
     rows += [(9, "x"), (9, "y"), (10, "y")]
