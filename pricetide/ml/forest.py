@@ -1,30 +1,34 @@
-"""A random forest of the next close, grown by MLlib on every training row with a bootstrap of rows per tree.
+"""A random forest of the next close, grown on every training row with a bootstrap of rows per tree.
 
-MLlib's trees split on binned features and have a limited depth. On prices in dollars they spend both on telling
+The trees split on binned features and have a limited depth. On prices in dollars they spend both on telling
 tickers apart, and a few expensive tickers leave none for the rest. So the trees see each row's prices, and learn its
 target, in units of that row's own price level. A leaf then serves every ticker, whatever it costs.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil, sqrt
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.holdout import SEED
 from pricetide.functions.numbers import double_sql
+from pricetide.ml.bagging import bagged_blocks, bin_edges
+from pricetide.ml.tree_model import as_mllib_model
+from pricetide.ml.trees import Node, grow_trees
 from pricetide.schemas import FEATURES, PRICE_COLUMNS
-from pricetide.session import heap_mb_per_task
 
 _IN_DOLLARS = (*PRICE_COLUMNS, "sma")
 # Prices are compared on a logarithmic scale that turns linear below this, so that zero and negative ones have a place.
 _LINEAR_BELOW = double_sql(1e-3)
 _MAX_ROWS_PER_TASK = 2_000_000
-_HISTOGRAM_SHARE_OF_HEAP = 1 / 8
-_MIN_HISTOGRAM_MB, _MAX_HISTOGRAM_MB = 32, 256
+_MAX_ROWS_PER_HISTOGRAM = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,10 @@ class ForestSettings:
     seed: int = SEED
     relative: bool = True
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.depth < 0 or self.bins < 2 or self.min_leaf_rows < 1:
+            raise ValueError(f"A forest needs a tree, two bins, a row per leaf and no negative depth, not {self}.")
+
 
 def _logarithm(price: str) -> str:
     return f"asinh({price} / {_LINEAR_BELOW})"
@@ -74,6 +82,10 @@ class PriceForest(Estimator):
         self.settings = settings or ForestSettings()
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return self.fit_depths(dataset, [self.settings.depth])[self.settings.depth]
+
+    def fit_depths(self, dataset: DataFrame, depths: Sequence[int]) -> dict[int, PipelineModel]:
+        """One model per depth for the cost of the deepest, since a shallower tree is the top of a deeper one."""
         encoded, decoded = (_relative, _in_dollars) if self.settings.relative else (str, str)
         inputs = {f"{name}_input": encoded(name) if name in _IN_DOLLARS else name for name in FEATURES}
         columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
@@ -82,31 +94,50 @@ class PriceForest(Estimator):
 
         rows, lowest, highest = dataset.agg(F.count("*"), F.min("target"), F.max("target")).collect()[0]
         examples = _laid_out(dataset.select(*FEATURES, "target"), rows).withColumn("label", F.expr(encoded("target")))
-        forest = self._regressor(dataset.sparkSession).fit(assembler.transform(prepare.transform(examples)))
+        numbers = prepare.transform(examples).select(*(F.col(name).cast("double") for name in (*inputs, "label")))
+        roots, edges = self._grow(numbers, rows, max(depths))
         in_range = f"least(greatest({decoded('tree_mean')}, {double_sql(lowest)}), {double_sql(highest)})"
         finish = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
-        return PipelineModel([prepare, assembler, forest, finish])
-
-    def _regressor(self, spark: SparkSession) -> RandomForestRegressor:
-        """The more histograms a task may hold, the fewer passes over the rows it takes to grow the same trees."""
-        histogram_mb = int(heap_mb_per_task(spark) * _HISTOGRAM_SHARE_OF_HEAP)
-        return RandomForestRegressor(
-            featuresCol="inputs",
-            predictionCol="tree_mean",
-            numTrees=self.settings.trees,
-            maxDepth=self.settings.depth,
-            maxBins=self.settings.bins,
-            minInstancesPerNode=self.settings.min_leaf_rows,
-            featureSubsetStrategy="all",
-            seed=self.settings.seed,
-            maxMemoryInMB=min(max(histogram_mb, _MIN_HISTOGRAM_MB), _MAX_HISTOGRAM_MB),
-        )
+        spark = dataset.sparkSession
+        forests = {depth: as_mllib_model(spark, roots, edges, self._as_params(depth)) for depth in depths}
+        return {depth: PipelineModel([prepare, assembler, forest, finish]) for depth, forest in forests.items()}
+
+    def _grow(self, examples: DataFrame, rows: int, depth: int) -> tuple[list[Node], list[np.ndarray]]:
+        """Every task ships a histogram per node, so there is one per core until they would grow too long."""
+        settings, cores = self.settings, examples.sparkSession.sparkContext.defaultParallelism
+        tasks = min(_partitions(rows), cores * ceil(rows / (cores * _MAX_ROWS_PER_HISTOGRAM)))
+        with _cached(examples):
+            edges = bin_edges(examples.drop("label"), rows, settings.bins, settings.seed)
+            with _cached(bagged_blocks(examples, edges, settings.trees, settings.seed, tasks)) as blocks:
+                return grow_trees(blocks, edges, settings.trees, depth, settings.min_leaf_rows), edges
+
+    def _as_params(self, depth: int) -> dict[str, object]:
+        return {
+            "featuresCol": "inputs",
+            "predictionCol": "tree_mean",
+            "numTrees": self.settings.trees,
+            "maxDepth": depth,
+            "maxBins": self.settings.bins,
+            "minInstancesPerNode": self.settings.min_leaf_rows,
+            "featureSubsetStrategy": "all",
+            "bootstrap": True,
+            "impurity": "variance",
+            "seed": self.settings.seed,
+        }
+
+
+@contextmanager
+def _cached(frame: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def _partitions(rows: int) -> int:
+    return ceil(max(sqrt(rows) / 50, rows / _MAX_ROWS_PER_TASK))
 
 
 def _laid_out(examples: DataFrame, rows: int) -> DataFrame:
-    """MLlib seeds its bootstrap per partition, so a layout that follows from the rows alone makes a seed repeatable.
-
-    Every partition ships a histogram per node, which is why their number at first grows only with the root of the rows.
-    """
-    partitions = ceil(max(sqrt(rows) / 50, rows / _MAX_ROWS_PER_TASK))
-    return examples.repartition(partitions, *examples.columns).sortWithinPartitions(*examples.columns)
+    """The bootstrap is seeded per partition, so a layout that follows from the rows alone makes a seed repeatable."""
+    return examples.repartition(_partitions(rows), *examples.columns).sortWithinPartitions(*examples.columns)

@@ -1,7 +1,5 @@
 """Session set-up for the command line, and facts about a session. The library works with any that it is given."""
 
-import os
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -29,15 +27,3 @@ def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the process that started the application."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
-
-
-def heap_mb_per_task(spark: SparkSession) -> int:
-    """An executor's heap over the tasks that it runs at once, or 0 where the settings don't tell."""
-    context, settings = spark.sparkContext, spark.sparkContext.getConf()
-    if is_local(spark):
-        threads = re.search(r"\[(\d+)", context.master)
-        heap_mb = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2**20
-        return heap_mb // (int(threads[1]) if threads else os.cpu_count())
-    if not settings.contains("spark.executor.cores"):
-        return 0
-    return context._jsc.sc().executorMemory() // int(settings.get("spark.executor.cores"))
