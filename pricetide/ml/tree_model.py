@@ -24,15 +24,15 @@ _NO_SPLIT = (-1.0, -1, -1, (-1, [], -1))
 
 def _in_preorder(node: Node, edges: Sequence[np.ndarray], depth: int, number: int = 0) -> list[tuple]:
     """The records of the nodes down to `depth`. Two leaves that predict the same become one."""
-    own = (number, node.mean, float(variance(node.sums)), list(node.sums), int(node.sums[0]))
+    spread = (float(variance(node.sums)), list(node.sums), int(node.sums[0]))
     if not (depth and node.children):
-        return [(*own, *_NO_SPLIT)]
+        return [(number, node.mean, *spread, *_NO_SPLIT)]
     left = _in_preorder(node.children[0], edges, depth - 1, number + 1)
     right = _in_preorder(node.children[1], edges, depth - 1, number + 1 + len(left))
-    if len(left) == len(right) == 1 and node.children[0].mean == node.children[1].mean:
-        return [(*own, *_NO_SPLIT)]
+    if len(left) == len(right) == 1 and (prediction := left[0][1]) == right[0][1]:
+        return [(number, prediction, *spread, *_NO_SPLIT)]
     split = (node.feature, [float(edges[node.feature][node.last_left])], -1)
-    return [(*own, node.gain, number + 1, number + 1 + len(left), split), *left, *right]
+    return [(number, node.mean, *spread, node.gain, number + 1, number + 1 + len(left), split), *left, *right]
 
 
 def _metadata(spark: SparkSession, kind: str, params: Mapping[str, object], features: int) -> str:

@@ -59,17 +59,17 @@ class _Route(NamedTuple):
 
 
 def _route(root: Node, open_nodes: list[Node], depth: int) -> _Route:
-    """All leaves that aren't open become one node, which follows the open ones."""
+    """The tree down to `depth`. All leaves that aren't open become one node, which follows the open ones."""
     numbers = {id(node): number for number, node in enumerate(open_nodes)}
     nodes = [(0, 0, number, number) for number in range(len(open_nodes) + 1)]
 
-    def numbered(node: Node) -> int:
-        if not node.children:
+    def numbered(node: Node, level: int) -> int:
+        if level == depth or not node.children:
             return numbers.get(id(node), len(open_nodes))
-        nodes.append((node.feature, node.last_left, *map(numbered, node.children)))
+        nodes.append((node.feature, node.last_left, *(numbered(child, level + 1) for child in node.children)))
         return len(nodes) - 1
 
-    start = numbered(root)
+    start = numbered(root, 0)
     return _Route(np.array(nodes, np.int32), start, depth, np.array([node.sums for node in open_nodes]).T)
 
 
