@@ -1,7 +1,6 @@
 """The smallest forest that forecasts about as well as the full one."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -30,10 +29,10 @@ def tune_forest(
         return small_table(spark, [], _RESULT)
 
     nodes, errors = {}, {}
-    for size in product(sorted(tree_counts), sorted(depths)):
-        model = PriceForest(ForestSettings(*size)).fit(training)
-        nodes[size] = trees_of(model).totalNumNodes
-        errors[size] = model.transform(validation).agg(mae("prediction")).collect()[0][0]
+    for trees in sorted(tree_counts):
+        for depth, model in PriceForest(ForestSettings(trees)).fit_depths(training, sorted(depths)).items():
+            nodes[trees, depth] = trees_of(model).totalNumNodes
+            errors[trees, depth] = model.transform(validation).agg(mae("prediction")).collect()[0][0]
 
     full = errors[max(errors)]
     chosen = min((size for size, error in errors.items() if error <= (1 + tolerance) * full), key=nodes.get)

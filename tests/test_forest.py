@@ -1,6 +1,7 @@
 """The random forest, as an estimator: repeatable, cheap to apply, and safe to save."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -11,6 +12,7 @@ from pricetide.functions.metrics import mae
 from pricetide.ml.forecaster import Forecaster, examples, mllib_regressor, training_side
 from pricetide.ml.forest import ForestSettings, PriceForest, trees_of
 from pricetide.ml.linear import LeastSquares
+from pricetide.ml.trees import grow_trees
 from pricetide.ml.tuning import tune_forest
 from pricetide.schemas import FEATURES
 from pricetide.sources.tables import read_table
@@ -98,3 +100,11 @@ def test_without_training_rows_nothing_is_scored(spark, awkward_rows, tmp_path):
     predictions = Forecaster.load(spark, str(tmp_path)).predict(awkward_rows)
     assert predictions.columns[-2:] == ["linear_regression_pred", "random_forest_pred"]
     assert predictions.collect() == []
+
+
+def test_tuning_grows_each_number_of_trees_once_for_all_depths(awkward_rows):
+    with patch("pricetide.ml.forest.grow_trees", wraps=grow_trees) as grown:
+        grid = tune_forest(awkward_rows, (1, 2), (1, 2, 3)).collect()
+    assert grown.call_count == 2
+    assert [(row.trees, row.node_count) for row in grid if row.depth == 1] == [(1, 3), (2, 6)]
+    assert len(grid) == 6
