@@ -17,6 +17,9 @@ BLOCK_ROWS = 2**15
 
 _ROW_NUMBERS_PER_PARTITION = 2**33
 _MIN_ROWS_FOR_EDGES = 10_000
+_MAX_COUNTS_PER_LOT = 2**10
+# How Java's serialization announces an int[].
+_INTEGER_ARRAY = bytes.fromhex("75 72 0002 5b49 4dba602676eab2a5 02 0000 78 70")
 
 
 def bin_edges(inputs: DataFrame, rows: int, bins: int, seed: int) -> list[np.ndarray]:
@@ -47,16 +50,26 @@ def _edges(sample: np.ndarray, expected_rows: float, bins: int) -> np.ndarray:
 
 
 def _draws(numbered: DataFrame, trees: int, seed: int) -> DataFrame:
-    """Every `row * trees + tree`, repeated as often as that tree's bootstrap draws that row.
+    """The bootstrap counts by row and tree, for a lot of a few rows from `row` on. A block holds whole lots.
 
-    Of Spark's samplers only the JVM's `sampleByKey` is seeded as MLlib's forests are, so only it draws the same rows.
+    The sampler of MLlib's forests draws one sequence per partition, so asking it for a lot at once changes no count.
+    Its results have no SQL type, so each `value` is serialized, and `_counts` reads it.
     """
-    spark, first = numbered.sparkSession, F.col("row") * trees
-    encoders, pair_rdd = spark._jvm.org.apache.spark.sql.Encoders, spark._jvm.org.apache.spark.api.java.JavaPairRDD
-    lots = numbered.select(F.lit(0), F.explode(F.sequence(first, first + (trees - 1))))
-    keyed = getattr(lots._jdf, "as")(encoders.tuple(encoders.INT(), encoders.LONG())).javaRDD()
-    drawn = pair_rdd.fromJavaRDD(keyed).sampleByKey(True, {0: 1.0}, seed + 1).values()
-    return DataFrame(spark._jsparkSession.createDataset(drawn.rdd(), encoders.LONG()).toDF(), spark)
+    spark, lot = numbered.sparkSession, max(1, _MAX_COUNTS_PER_LOT >> trees.bit_length())
+    encoders, sampler = spark._jvm.org.apache.spark.sql.Encoders, spark._jvm.org.apache.spark.ml.tree.impl.BaggedPoint
+    lots = getattr(numbered.select("row").where(F.col("row") % lot == 0)._jdf, "as")(encoders.LONG()).rdd()
+    unweighted = getattr(sampler, "convertToBaggedRDD$default$5")()
+    drawn = sampler.convertToBaggedRDD(lots, 1.0, lot * trees, True, unweighted, seed)
+    as_bytes = encoders.javaSerialization(spark._jvm.java.lang.Class.forName("java.io.Serializable"))
+    serialized = DataFrame(spark._jsparkSession.createDataset(drawn, as_bytes).toDF(), spark)
+    first_row = F.col("lot") + F.col("lot") % _ROW_NUMBERS_PER_PARTITION * (lot - 1)
+    return serialized.withColumn("lot", F.monotonically_increasing_id()).select(first_row.alias("row"), "value")
+
+
+def _counts(serialized: bytes) -> np.ndarray:
+    """The one array of integers in a serialized lot, which follows its own length."""
+    start = serialized.index(_INTEGER_ARRAY) + len(_INTEGER_ARRAY)
+    return np.frombuffer(serialized, ">i4", int.from_bytes(serialized[start : start + 4]), start + 4).astype(np.uint8)
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.Table]]:
@@ -81,9 +94,9 @@ def _pack_rows(batches: Iterator[pa.RecordBatch], edges: Sequence[np.ndarray]) -
 
 
 def _pack_draws(batches: Iterator[pa.RecordBatch], trees: int) -> Iterator[pa.RecordBatch]:
-    for block, draws in _in_blocks(batches, BLOCK_ROWS * trees):
-        counts = np.bincount(draws[0].to_numpy() - block * BLOCK_ROWS * trees, minlength=BLOCK_ROWS * trees)
-        by_tree = counts.astype(np.uint8).reshape(BLOCK_ROWS, trees).T.tobytes()
+    for block, lots in _in_blocks(batches, BLOCK_ROWS):
+        counts = np.concatenate(list(map(_counts, lots["value"].to_pylist()))).reshape(-1, trees)
+        by_tree = np.pad(counts, ((0, BLOCK_ROWS - len(counts)), (0, 0))).T.copy().tobytes()
         yield pa.record_batch({"block": [block], "counts": [pa.compress(by_tree, "zstd", asbytes=True)]})
 
 
@@ -107,11 +120,9 @@ def bagged_blocks(examples: DataFrame, edges: Sequence[np.ndarray], trees: int,
 def unpack(block: Sequence, edges: Sequence[np.ndarray], trees: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's bins by feature and row, its labels, and its bootstrap counts by tree and row."""
     _, binned, labels, counts = block
-    return (
-        np.frombuffer(binned, _bin_type(edges)).reshape(len(edges), -1),
-        np.frombuffer(labels),
-        np.frombuffer(pa.decompress(counts, BLOCK_ROWS * trees, "zstd"), np.uint8).reshape(trees, BLOCK_ROWS),
-    )
+    bins = np.frombuffer(binned, _bin_type(edges)).reshape(len(edges), -1)
+    padded = np.frombuffer(pa.decompress(counts, BLOCK_ROWS * trees, "zstd"), np.uint8).reshape(trees, BLOCK_ROWS)
+    return bins, np.frombuffer(labels), padded[:, : bins.shape[1]]
 
 
 # Task code travels with each job, so executors don't need this package.

@@ -3,12 +3,15 @@
 Each pass is one Spark job: tasks add their blocks of rows into a histogram per open node, a shuffle sums those, and
 only each node's best split reaches the driver. A task serves one tree at a time, which keeps that tree's histograms in
 the processor's cache. The rules for splitting and stopping are those of MLlib's variance trees.
+
+Most rows lie in the larger of two siblings. That one, the heir, takes its parent's histogram less its sibling's, so its
+rows needn't be added again. Nodes are numbered from 1 at the root, and the children of node n are 2n and 2n + 1.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -17,15 +20,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide.ml.bagging import unpack
+from pricetide.sources.scratch import materialize, scratch_scope
 
 HISTOGRAM_BYTES = 160 * 2**20
+# Smaller nodes are added up from their rows. That costs little, and in them rounding can decide between two splits.
+MIN_HEIR_ROWS = 2**16
 
-_NODES_PER_MESSAGE = 32
+# So are nodes with less than this share of the root's squared labels, which a subtraction would lose to rounding.
+_MIN_HEIR_SQUARES = 1e-6
 _BYTES_PER_BIN = 3 * 8
-_HISTOGRAMS = "tree long, first long, task long, sums binary"
-_SPLITS = "tree long, node long, feature long, last_left long, gain double, sums array<array<double>>"
+_INHERITED = -1
+_HISTOGRAMS = "tree long, node long, task long, histogram binary"
+_SPLITS = """tree long, node long, feature long, last_left long, gain double, sums array<array<double>>,
+    heir long, histogram binary"""
 
 
 def variance(sums: Sequence):
@@ -49,28 +59,61 @@ class Node:
         return self.sums[1] / max(self.sums[0], 1)
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist. Of NumPy's ways to take them, this is the fastest."""
+    return values.take(places, mode="wrap")
+
+
+def _is_mixed(sums: Sequence[float]) -> bool:
+    return abs(variance(sums)) >= sys.float_info.epsilon
+
+
 class _Route(NamedTuple):
-    """A tree as rows of (feature, last bin on the left, left node, right node), with its open nodes first."""
+    """The way from a tree's root to some `nodes` of one level.
+
+    Each step lists, for the nodes on the way, their parents' places in the step before and their places in `_sides`.
+    """
 
-    nodes: np.ndarray
-    root: int
-    depth: int
-    open_sums: np.ndarray
+    nodes: list[int]
+    steps: list[np.ndarray]
 
 
-def _route(root: Node, open_nodes: list[Node], depth: int) -> _Route:
-    """The tree down to `depth`. All leaves that aren't open become one node, which follows the open ones."""
-    numbers = {id(node): number for number, node in enumerate(open_nodes)}
-    nodes = [(0, 0, number, number) for number in range(len(open_nodes) + 1)]
+def _route(tree: Mapping[int, Node], nodes: list[int], bins: int) -> _Route:
+    steps, level = [], nodes
+    while level != [1]:
+        parents = {parent: place for place, parent in enumerate({node // 2 for node in level})}
+        splits = {parent: tree[parent].feature * bins + tree[parent].last_left for parent in parents}
+        steps.append(np.array([(parents[node // 2], 2 * splits[node // 2] + node % 2) for node in level]).T)
+        level = list(parents)
+    return _Route(nodes, steps[::-1])
 
-    def numbered(node: Node, level: int) -> int:
-        if level == depth or not node.children:
-            return numbers.get(id(node), len(open_nodes))
-        nodes.append((node.feature, node.last_left, *(numbered(child, level + 1) for child in node.children)))
-        return len(nodes) - 1
 
-    start = numbered(root, 0)
-    return _Route(np.array(nodes, np.int32), start, depth, np.array([node.sums for node in open_nodes]).T)
+def _bitmaps(flags: np.ndarray) -> np.ndarray:
+    """One bit per row along the last axis, padded to a power of two."""
+    packed = np.packbits(flags, axis=-1)
+    padded = np.zeros((*packed.shape[:-1], 1 << (packed.shape[-1] - 1).bit_length()), np.uint8)
+    padded[..., : packed.shape[-1]] = packed
+    return padded
+
+
+def _sides(binned: np.ndarray, bins: int) -> np.ndarray:
+    """Bitmaps of the rows on the left and on the right of every possible split, by feature and last bin on the left."""
+    left = np.concatenate([_bitmaps(column <= np.arange(bins).astype(column.dtype)[:, None]) for column in binned])
+    return np.stack([left, ~left], axis=1).reshape(2 * len(left), -1)
+
+
+def _members(route: _Route, sides: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the drawn rows in the route's nodes: the node's place in the route, and the row, in that order."""
+    if not route.steps:
+        return np.zeros(1, np.intp), np.flatnonzero(drawn)
+    reached = _bitmaps(drawn[None])
+    for parents, side in route.steps:
+        reached = reached.take(parents, axis=0)
+        reached &= sides.take(side, axis=0)
+    filled = np.flatnonzero(reached != 0)
+    bits = np.flatnonzero(np.unpackbits(gather(reached, filled)).view(bool))
+    at, last_row = gather(filled, bits >> 3) << 3 | bits & 7, 8 * reached.shape[1] - 1
+    return at >> last_row.bit_length(), at & last_row
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -80,88 +123,124 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 def _histograms(
     batches: Iterator[pa.RecordBatch], routes: dict[int, _Route], edges: Sequence[np.ndarray], trees: int
 ) -> Iterator[pa.RecordBatch]:
-    """The three `sums` by feature, node and bin, for a few of a `tree`'s open nodes at a time."""
-    bins, onward, weights, moments = max(map(len, edges)) + 1, {}, {}, {}
-    for tree, route in routes.items():
-        _, last_left, left, right = route.nodes.astype(np.intp).T[:, :, None]
-        onward[tree] = (np.where(np.arange(bins) <= last_left, left, right) * bins).ravel()
-        weights[tree] = np.zeros((len(edges), (route.open_sums.shape[1] + 1) * bins))
-        moments[tree] = np.zeros_like(weights[tree], complex)
+    """For each node that the routes lead to, a `histogram` of the three sums by feature and bin."""
+    bins = max(map(len, edges)) + 1
+    weights = {tree: np.zeros((len(edges), len(route.nodes) * bins)) for tree, route in routes.items()}
+    moments = {tree: np.zeros(own.shape, complex) for tree, own in weights.items()}
 
     for block in _records(batches):
         binned, labels, counts = unpack(block, edges, trees)
+        sides = _sides(binned, bins)
         for tree, route in routes.items():
-            rows = np.flatnonzero(counts[tree] > 0)
-            feature_start = np.repeat(route.nodes[:, 0].astype(np.intp) * len(labels), bins)
-            at = np.full(1, route.root * bins)
-            for _ in range(route.depth):
-                at = onward[tree].take(at + binned.take(feature_start.take(at) + rows))
-            weight, label = counts[tree].take(rows).astype(float), labels.take(rows)
+            places, rows = _members(route, sides, counts[tree] > 0)
+            at, weight, label = places * bins, gather(counts[tree], rows).astype(float), gather(labels, rows)
             # As the two halves of a complex number, both sums are added in one step.
             moment = np.empty(len(rows), complex)
             np.multiply(np.multiply(weight, label, out=moment.real), label, out=moment.imag)
             for feature, column in enumerate(binned):
-                cells = at + column.take(rows)
+                cells = at + gather(column, rows)
                 np.add.at(weights[tree][feature], cells, weight)
                 np.add.at(moments[tree][feature], cells, moment)
 
     task = TaskContext.get().partitionId()
-    for tree in routes:
+    for tree, (nodes, _) in routes.items():
         moment = moments.pop(tree)
-        sums = np.stack([weights.pop(tree), moment.real, moment.imag]).reshape(3, len(edges), -1, bins)[:, :, :-1]
-        for first in range(0, sums.shape[2], _NODES_PER_MESSAGE):
-            message = sums[:, :, first : first + _NODES_PER_MESSAGE].tobytes()
-            yield pa.record_batch({"tree": [tree], "first": [first], "task": [task], "sums": [message]})
+        sums = np.stack([weights.pop(tree), moment.real, moment.imag]).reshape(3, len(edges), -1, bins)
+        own = [histogram.tobytes() for histogram in np.moveaxis(sums, 2, 0).copy()]
+        yield pa.record_batch({"tree": [tree] * len(own), "node": nodes, "task": [task] * len(own), "histogram": own})
+
+
+def _totals(parts: Iterator[list], features: int) -> dict[int, np.ndarray]:
+    """The whole histograms of one parent's children. An heir whose sibling belongs to another pass is left to that."""
+    added, inherited = {}, {}
+    for _, node, task, histogram in parts:
+        totals = inherited if task == _INHERITED else added
+        totals[node] = totals.get(node, 0) + np.frombuffer(histogram).reshape(3, features, -1)
+    for heir, parent in inherited.items():
+        if added:
+            rest = parent - added[heir ^ 1]
+            added[heir] = np.where(rest[0] > 0, rest, 0)
+    return added
+
+
+def _best_split(histogram: np.ndarray, own: Sequence[float], min_leaf_rows: int) -> dict:
+    """With the `sums` of the node and of both sides."""
+    left = histogram.cumsum(axis=2)
+    left, right = left.reshape(3, -1), (left[..., -1:] - left).reshape(3, -1)
+    count = np.maximum(left[0] + right[0], 1)
+    gains = variance(own) - left[0] / count * variance(left) - right[0] / count * variance(right)
+    gains[np.minimum(left[0], right[0]) < min_leaf_rows] = 0
+    feature, last_left = divmod(best := int(gains.argmax()), histogram.shape[2])
+    sums = [list(own), left[:, best].tolist(), right[:, best].tolist()]
+    return {"feature": feature, "last_left": last_left, "gain": float(gains[best]), "sums": sums}
+
+
+def _heir(node: int, left: Sequence[float], right: Sequence[float], root: Sequence[float]) -> int:
+    """The child that inherits the node's histogram, or 0 if neither does."""
+    (count, _, squares), child = max((left, 2 * node), (right, 2 * node + 1))
+    is_large = count >= MIN_HEIR_ROWS and squares >= _MIN_HEIR_SQUARES * root[2]
+    return child if is_large and _is_mixed(left) and _is_mixed(right) else 0
 
 
 def _best_splits(
-    batches: Iterator[pa.RecordBatch], routes: dict[int, _Route], edges: Sequence[np.ndarray], min_leaf_rows: int
+    batches: Iterator[pa.RecordBatch], sums: Mapping[int, Mapping], edges: Sequence[np.ndarray], min_leaf_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the sorted histograms. Gives each node's best split, with the `sums` of the node and of both sides."""
-    bins, first_varying = max(map(len, edges)) + 1, np.argmax([len(own) > 0 for own in edges])
-    for (tree, first), parts in groupby(_records(batches), itemgetter(0, 1)):
-        histograms = sum(np.frombuffer(part[-1]) for part in parts).reshape(3, len(edges), -1, bins)
-        left = histograms.cumsum(axis=3).swapaxes(1, 2)
-        left, right = (side.reshape(3, -1, len(edges) * bins) for side in (left, left[..., -1:] - left))
-        if routes[tree].depth:
-            own = routes[tree].open_sums[:, first : first + _NODES_PER_MESSAGE]
-        else:
-            own = (left + right)[:, :, first_varying * bins]
-        count = np.maximum(left[0] + right[0], 1)
-        gains = variance(own)[:, None] - left[0] / count * variance(left) - right[0] / count * variance(right)
-        gains[np.minimum(left[0], right[0]) < min_leaf_rows] = 0
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-        sums = np.stack([own.T, left[:, nodes, best].T, right[:, nodes, best].T], axis=1)
-        split = {"feature": best // bins, "last_left": best % bins, "gain": gains[nodes, best], "sums": sums.tolist()}
-        yield pa.record_batch({"tree": [tree] * len(nodes), "node": first + nodes, **split})
+    """Add up the sorted histograms. Gives each node's best split, and its `histogram` if it has an `heir`."""
+    first_varying = np.argmax([len(own) > 0 for own in edges])
+    for tree, records in groupby(_records(batches), itemgetter(0)):
+        splits = []
+        for _, parts in groupby(records, lambda record: record[1] // 2):
+            for node, histogram in _totals(parts, len(edges)).items():
+                known = sums[tree] if node > 1 else {1: histogram[:, first_varying].cumsum(axis=1)[:, -1]}
+                split = _best_split(histogram, known[node], min_leaf_rows)
+                heir = _heir(node, *split["sums"][1:], known[1]) if split["gain"] > 0 else 0
+                handed_on = {"heir": heir, "histogram": histogram.tobytes() if heir else b""}
+                splits.append({"tree": tree, "node": node, **split, **handed_on})
+        if splits:
+            yield pa.RecordBatch.from_pylist(splits)
 
 
 def grow_trees(
     blocks: DataFrame, edges: Sequence[np.ndarray], trees: int, depth: int, min_leaf_rows: int
 ) -> list[Node]:
     """The roots of the trees over cached `bagged_blocks`. A level takes several passes if its histograms are large."""
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    nodes_per_pass = max(1, HISTOGRAM_BYTES // (len(edges) * (max(map(len, edges)) + 1) * _BYTES_PER_BIN))
-    roots = [Node() for _ in range(trees)]
-    level = list(enumerate(roots))
-    for reached in range(max(depth, 1)):
-        for start in range(0, len(level), nodes_per_pass):
-            by_tree = groupby(level[start : start + nodes_per_pass], itemgetter(0))
-            open_nodes = {tree: [node for _, node in own] for tree, own in by_tree}
-            routes = {tree: _route(roots[tree], own, reached) for tree, own in open_nodes.items()}
-            splits = (
-                blocks.mapInArrow(partial(_histograms, routes=routes, edges=edges, trees=trees), _HISTOGRAMS)
-                .repartition(cores, "tree", "first")
-                .sortWithinPartitions("tree", "first", "task")
-                .mapInArrow(partial(_best_splits, routes=routes, edges=edges, min_leaf_rows=min_leaf_rows), _SPLITS)
-            )
-            for tree, number, *split in splits.collect():
-                node = open_nodes[tree][number]
+    cores, bins = blocks.sparkSession.sparkContext.defaultParallelism, max(map(len, edges)) + 1
+    nodes_per_pass = max(1, HISTOGRAM_BYTES // (len(edges) * bins * _BYTES_PER_BIN))
+    forest = [{1: Node()} for _ in range(trees)]
+
+    def stored_splits(open_nodes: list[tuple[int, int]], level_above: list[DataFrame]) -> DataFrame:
+        by_tree = {tree: [node for _, node in own] for tree, own in groupby(open_nodes, itemgetter(0))}
+        routes = {tree: _route(forest[tree], nodes, bins) for tree, nodes in by_tree.items()}
+        sums = {tree: {node: forest[tree][node].sums for node in _kin(nodes)} for tree, nodes in by_tree.items()}
+        added = blocks.mapInArrow(partial(_histograms, routes=routes, edges=edges, trees=trees), _HISTOGRAMS)
+        has_heir = (F.col("heir") > 0) & F.col("tree").between(min(routes), max(routes))
+        inherited = (own.where(has_heir).select("tree", "heir", F.lit(_INHERITED), "histogram") for own in level_above)
+        return materialize(
+            reduce(DataFrame.union, inherited, added)
+            .repartition(cores, "tree", F.expr("node div 2"))
+            .sortWithinPartitions("tree", "node", "task")
+            .mapInArrow(partial(_best_splits, sums=sums, edges=edges, min_leaf_rows=min_leaf_rows), _SPLITS)
+        )
+
+    level, passes = [(tree, 1) for tree in range(trees)], []
+    with scratch_scope():
+        for _ in range(max(depth, 1)):
+            starts = range(0, len(level), nodes_per_pass)
+            level, passes = [], [stored_splits(level[start : start + nodes_per_pass], passes) for start in starts]
+            for tree, number, *split, heir in (row for own in passes for row in own.drop("histogram").collect()):
+                node = forest[tree][number]
                 node.feature, node.last_left, node.gain, (node.sums, *sides) = split
                 node.children = list(map(Node, sides)) if node.gain > 0 else []
-        children = ((tree, child) for tree, node in level for child in node.children)
-        level = [(tree, child) for tree, child in children if abs(variance(child.sums)) >= sys.float_info.epsilon]
-    return roots
+                children = dict(enumerate(node.children, start=2 * number))
+                forest[tree] |= children
+                level += [(tree, child) for child in children.keys() - {heir} if _is_mixed(children[child].sums)]
+            level.sort()
+    return [tree[1] for tree in forest]
+
+
+def _kin(nodes: Sequence[int]) -> set[int]:
+    """The nodes, their siblings and the root."""
+    return {1, *nodes, *(node ^ 1 for node in nodes if node > 1)}
 
 
 # Task code travels with each job, so executors don't need this package.

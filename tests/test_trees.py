@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricetide.ml import forest, trees
+from pricetide.ml import bagging, forest, trees
 from pricetide.ml.bagging import BLOCK_ROWS, bagged_blocks, bin_edges, unpack
 from pricetide.ml.forest import ForestSettings, PriceForest, trees_of
 from pricetide.schemas import FEATURES
@@ -55,3 +55,34 @@ def test_blocks_hold_every_row_and_its_hundred_counts_in_a_few_bytes(spark):
     assert sum(len(labels) for _, labels, _ in unpacked) == rows
     assert sum(counts.sum(axis=1) for _, _, counts in unpacked).tolist() == pytest.approx([rows] * 100, rel=0.02)
     assert sum(len(part) for block in blocks for part in block[1:]) < 60 * rows
+
+
+def test_the_bootstrap_is_drawn_in_fewer_records_than_there_are_rows(spark):
+    numbered = spark.range(0, 4000, numPartitions=2).select(F.monotonically_increasing_id().alias("row"))
+    assert bagging._draws(numbered, trees=100, seed=1).count() == 500
+
+
+def nodes_below(nodes: list[trees.Node]) -> list[trees.Node]:
+    return [found for node in nodes for found in (node, *nodes_below(node.children))]
+
+
+@pytest.mark.parametrize("histogram_bytes", [trees.HISTOGRAM_BYTES, 60_000])
+def test_inherited_histograms_give_the_same_trees_from_far_fewer_rows(spark, histogram_bytes):
+    examples = made_up_examples(spark, BLOCK_ROWS + 9).selectExpr("high", "low", "close", "target + sma").coalesce(1)
+    edges = bin_edges(examples.select("high", "low", "close"), BLOCK_ROWS + 9, bins=150, seed=1)
+
+    def grown(min_heir_rows: int) -> tuple[list[trees.Node], float]:
+        with (
+            patch.multiple(trees, MIN_HEIR_ROWS=min_heir_rows, HISTOGRAM_BYTES=histogram_bytes),
+            patch.object(trees, "_route", wraps=trees._route) as routed,
+        ):
+            roots = trees.grow_trees(blocks, edges, trees=3, depth=3, min_leaf_rows=500)
+        added = [call.args[0][node] for call in routed.call_args_list for node in call.args[1] if node > 1]
+        return nodes_below(roots), sum(node.sums[0] for node in added)
+
+    with forest._cached(bagged_blocks(examples, edges, trees=3, seed=1, tasks=2)) as blocks:
+        (inherited, rows_added), (expected, all_rows) = grown(1), grown(10**9)
+    assert rows_added <= all_rows / 2
+    for node, same in zip(inherited, expected, strict=True):
+        assert (node.feature, node.last_left, node.sums[0]) == (same.feature, same.last_left, same.sums[0])
+        assert node.sums == pytest.approx(same.sums, rel=1e-9)
