@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from math import ceil, sqrt
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
@@ -21,12 +21,14 @@ from pricetide.functions.holdout import SEED
 from pricetide.functions.numbers import double_sql
 from pricetide.ml.bagging import bagged_blocks, bin_edges
 from pricetide.ml.tree_model import as_mllib_model
+from pricetide.ml.tree_scoring import BatchScoredForest
 from pricetide.ml.trees import Node, grow_trees
 from pricetide.schemas import FEATURES, PRICE_COLUMNS
 
 _IN_DOLLARS = (*PRICE_COLUMNS, "sma")
 # Prices are compared on a logarithmic scale that turns linear below this, so that zero and negative ones have a place.
 _LINEAR_BELOW = double_sql(1e-3)
+_TREE_MEAN = "tree_mean"
 _MAX_ROWS_PER_TASK = 2_000_000
 _MAX_ROWS_PER_HISTOGRAM = 8_000_000
 
@@ -69,6 +71,15 @@ def trees_of(model: PipelineModel) -> RandomForestRegressionModel:
     return model.stages[-2]
 
 
+def scored_in_batches(model: PipelineModel) -> PipelineModel:
+    """Let the trees of a `PriceForest`'s model score whole batches of rows. Any other stage stays as it is."""
+
+    def is_price_forest(stage: Transformer) -> bool:
+        return isinstance(stage, RandomForestRegressionModel) and stage.getPredictionCol() == _TREE_MEAN
+
+    return PipelineModel([BatchScoredForest.of(stage) if is_price_forest(stage) else stage for stage in model.stages])
+
+
 def feature_importances(model: PipelineModel) -> dict[str, float]:
     """Each feature's share of the variance that the trees' splits remove."""
     return dict(zip(FEATURES, trees_of(model).featureImportances.toArray().tolist(), strict=True))
@@ -96,11 +107,14 @@ class PriceForest(Estimator):
         examples = _laid_out(dataset.select(*FEATURES, "target"), rows).withColumn("label", F.expr(encoded("target")))
         numbers = prepare.transform(examples).select(*(F.col(name).cast("double") for name in (*inputs, "label")))
         roots, edges = self._grow(numbers, rows, max(depths))
-        in_range = f"least(greatest({decoded('tree_mean')}, {double_sql(lowest)}), {double_sql(highest)})"
+        in_range = f"least(greatest({decoded(_TREE_MEAN)}, {double_sql(lowest)}), {double_sql(highest)})"
         finish = SQLTransformer(statement=f"SELECT *, {in_range} AS prediction FROM __THIS__")
         spark = dataset.sparkSession
         forests = {depth: as_mllib_model(spark, roots, edges, self._as_params(depth)) for depth in depths}
-        return {depth: PipelineModel([prepare, assembler, forest, finish]) for depth, forest in forests.items()}
+        return {
+            depth: scored_in_batches(PipelineModel([prepare, assembler, forest, finish]))
+            for depth, forest in forests.items()
+        }
 
     def _grow(self, examples: DataFrame, rows: int, depth: int) -> tuple[list[Node], list[np.ndarray]]:
         """Every task ships a histogram per node, so there is one per core until they would grow too long."""
@@ -114,7 +128,7 @@ class PriceForest(Estimator):
     def _as_params(self, depth: int) -> dict[str, object]:
         return {
             "featuresCol": "inputs",
-            "predictionCol": "tree_mean",
+            "predictionCol": _TREE_MEAN,
             "numTrees": self.settings.trees,
             "maxDepth": depth,
             "maxBins": self.settings.bins,

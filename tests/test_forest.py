@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -108,3 +109,13 @@ def test_tuning_grows_each_number_of_trees_once_for_all_depths(awkward_rows):
     assert grown.call_count == 2
     assert [(row.trees, row.node_count) for row in grid if row.depth == 1] == [(1, 3), (2, 6)]
     assert len(grid) == 6
+
+
+@pytest.mark.parametrize(("depth", "relative"), [(0, True), (6, True), (6, False)])
+def test_rows_are_scored_in_batches_exactly_as_by_mllib(awkward_rows, tmp_path, depth, relative):
+    model = PriceForest(ForestSettings(trees=5, depth=depth, relative=relative)).fit(awkward_rows)
+    model.save(str(tmp_path / "model"))
+    plain = PipelineModel.load(str(tmp_path / "model"))
+    scored, expected = (own.transform(awkward_rows).select("row_id", "prediction") for own in (model, plain))
+    assert (plan_text(scored).count("ArrowEvalPython"), plan_text(expected).count("ArrowEvalPython")) == (1, 0)
+    assert sorted(scored.collect()) == sorted(expected.collect())
