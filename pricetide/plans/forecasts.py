@@ -92,7 +92,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors and fit times of both regressors on the same split."""
     rows = _examples(spark, data_dir)
     forecaster = Forecaster.train(rows)
-    return forecaster.compare(forecaster.predict(rows))
+    # Spark moves no filter past the assembly of feature vectors, so it would score rows that no measure reads.
+    return forecaster.compare(forecaster.predict(rows.where("is_test")))
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 import random
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from pricetide.ml.forest import ForestSettings, PriceForest
 from pricetide.plans import forecasts
 from pricetide.schemas import FEATURES, PRICE_COLUMNS
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, write_table
+from tests.support import assert_same_rows, plan_text, run_sql, write_table
 
 _SCALED = ", ".join(f"{side} * if(hash(name) % 10 = 0, 1000, 1) AS {side}" for side in PRICE_COLUMNS)
 MARKETS = {
@@ -121,3 +123,11 @@ def test_tuning_chooses_the_smallest_forest_near_the_full_one(spark, follows_ope
     assert grid[100, 2].mae > 2 * full.mae
     good_enough = [row for row in grid.values() if row.mae <= 1.02 * full.mae]
     assert [row for row in grid.values() if row.is_chosen] == [min(good_enough, key=lambda row: row.node_count)]
+
+
+def test_the_comparison_scores_only_the_test_rows_and_those_once_in_batches(spark, follows_open):
+    small = {"Random Forest": PriceForest(ForestSettings(trees=2, depth=2))}
+    with patch("pricetide.ml.forecaster.default_regressors", return_value=small):
+        _, *below_scoring = plan_text(forecasts.compare_models(spark, follows_open)).split("ArrowEvalPython")
+    assert len(below_scoring) == 1
+    assert "EqualTo(is_test,true)" in below_scoring[0]
