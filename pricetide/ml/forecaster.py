@@ -14,7 +14,7 @@ from pricetide.functions.holdout import is_test_row
 from pricetide.functions.labels import prediction_column, slug
 from pricetide.functions.metrics import FIT_NOISE, mae, regression_scores
 from pricetide.functions.signals import Periods
-from pricetide.ml.forest import PriceForest
+from pricetide.ml.forest import PriceForest, scored_in_batches
 from pricetide.ml.linear import LeastSquares
 from pricetide.ml.scaler import Z_FEATURES, Scaler
 from pricetide.operators.indicators import labelled_rows
@@ -142,7 +142,7 @@ class Forecaster:
         _, _, train_rows, *periods = entries[names[0]]
         return cls(
             Scaler.load(spark, child(folder, "scaler")),
-            {name: PipelineModel.load(_model_location(folder, name)) if train_rows else None for name in names},
+            {name: _load_model(folder, name) if train_rows else None for name in names},
             {name: entries[name]["fit_seconds"] for name in names},
             train_rows,
             Periods(*periods),
@@ -151,3 +151,7 @@ class Forecaster:
 
 def _model_location(folder: str, name: str) -> str:
     return child(folder, f"model_{slug(name)}")
+
+
+def _load_model(folder: str, name: str) -> PipelineModel:
+    return scored_in_batches(PipelineModel.load(_model_location(folder, name)))

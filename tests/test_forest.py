@@ -119,3 +119,12 @@ def test_rows_are_scored_in_batches_exactly_as_by_mllib(awkward_rows, tmp_path,
     scored, expected = (own.transform(awkward_rows).select("row_id", "prediction") for own in (model, plain))
     assert (plan_text(scored).count("ArrowEvalPython"), plan_text(expected).count("ArrowEvalPython")) == (1, 0)
     assert sorted(scored.collect()) == sorted(expected.collect())
+
+
+def test_a_loaded_forest_scores_in_batches_too(spark, awkward_rows, tmp_path):
+    forecaster = Forecaster.train(awkward_rows, {"Random Forest": PriceForest(ForestSettings(trees=2, depth=2))})
+    forecaster.save(spark, str(tmp_path))
+    unlabelled = awkward_rows.select("row_id", *FEATURES)
+    scored = Forecaster.load(spark, str(tmp_path)).predict(unlabelled)
+    assert plan_text(scored).count("ArrowEvalPython") == 1
+    assert sorted(scored.collect()) == sorted(forecaster.predict(unlabelled).collect())
