@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -18,9 +19,10 @@ from pricetide.ml.forest import ForestSettings, PriceForest
 from pricetide.ml.linear import LeastSquares
 from pricetide.plans.deliveries import ENRICH_PRICES_JOB_SQL
 from pricetide.plans.prices import PRICE_UPSERT_SQL, TICKER_SUMMARY_SQL
+from pricetide.sources.formats import publish
 from tests import brute_force
 from tests.awkward_market import HOT, write_csv_files
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_marking, write_table
+from tests.support import Stopped, assert_same_rows, plan_text, rows_of, run_sql, stop_before_marking, write_table
 
 LINEAR = {"Linear Regression": LeastSquares()}
 BOTH = {**LINEAR, "Random Forest": PriceForest(ForestSettings(trees=3, depth=4))}
@@ -174,3 +176,11 @@ def test_conversion_reports_a_total_volume_beyond_64_bits(spark, tmp_path):
     (figures,) = convert_delivery(spark, str(tmp_path / "prices.csv"), str(tmp_path)).collect()
     assert (figures.row_count, figures.total_volume) == (2, None)
     assert rows_of(pq.read_table(tmp_path / "oversized_volumes.parquet")) == [(figures.file_name, 2**63 + 4)]
+
+
+def test_the_forecast_job_scores_once_in_batches_for_its_predictions_and_metrics(spark, delivery, tmp_path):
+    with patch("pricetide.jobs.forecast.publish", wraps=publish) as published:
+        train_on_delivery(spark, delivery, str(tmp_path), BOTH)
+    plans = {Path(call.args[1]).name: plan_text(call.args[0]) for call in published.call_args_list}
+    scorings = {name: plan.count("ArrowEvalPython") for name, plan in plans.items()}
+    assert scorings == {"enriched.csv": 0, "predictions.csv": 1, "metrics.csv": 0}
