@@ -8,6 +8,7 @@ target, in units of that row's own price level. A leaf then serves every ticker,
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, sqrt
 
 import numpy as np
@@ -54,8 +55,9 @@ def _logarithm(price: str) -> str:
 
 
 def _level() -> str:
-    """The middle one of a bar's four prices, which one bad price can't move."""
-    return _logarithm(f"sort_array(array({', '.join(PRICE_COLUMNS)}))[2]")
+    """The upper middle one of a bar's four prices, which one bad price can't move."""
+    one, other = ", ".join(PRICE_COLUMNS[:2]), ", ".join(PRICE_COLUMNS[2:])
+    return _logarithm(f"greatest(least({one}), least({other}), least(greatest({one}), greatest({other})))")
 
 
 def _relative(price: str) -> str:
@@ -77,7 +79,11 @@ def scored_in_batches(model: PipelineModel) -> PipelineModel:
     def is_price_forest(stage: Transformer) -> bool:
         return isinstance(stage, RandomForestRegressionModel) and stage.getPredictionCol() == _TREE_MEAN
 
-    return PipelineModel([BatchScoredForest.of(stage) if is_price_forest(stage) else stage for stage in model.stages])
+    later = [
+        BatchScoredForest.of(stage, before.getInputCols()) if is_price_forest(stage) else stage
+        for before, stage in pairwise(model.stages)
+    ]
+    return PipelineModel([*model.stages[:1], *later])
 
 
 def feature_importances(model: PipelineModel) -> dict[str, float]:

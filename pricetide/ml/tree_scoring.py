@@ -2,11 +2,15 @@
 
 MLlib takes each row through all trees in turn, whose nodes together are far larger than the processor's cache. One tree
 and one batch fit into it. The trees are added in MLlib's order, so the predictions are equal to its own.
+
+Trees over binned features share a few hundred different splits. Each is tested once per batch, which gives a bitmap of
+the rows, and those then pass through the top levels of a tree 64 at a time.
 """
 
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 from pricetide.ml.trees import gather
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# A row's path through so many levels fits a byte. Further down, nodes are too many for a bitmap each.
+_TOP_LEVELS = 8
 
 
 class _Tree(NamedTuple):
@@ -50,35 +56,97 @@ def _next_tree(preorder: Iterator[tuple[str, str, str]]) -> _Tree:
     return _Tree(*map(np.array, zip(*nodes, strict=True)), depth)
 
 
-def _mean_prediction(trees: Sequence[_Tree], values: np.ndarray, features: int) -> np.ndarray:
-    """The `values` are by row and feature. As in MLlib, NaN lies above every threshold."""
-    values, rows = np.where(np.isnan(values), np.inf, values), np.arange(0, len(values), features)
-    total = np.zeros(len(rows))
+class _Top(NamedTuple):
+    """A tree's top levels by path, whose bit n is set for a turn to the right on level n.
+
+    Per level it has the numbers of the `splits` that the paths meet, and then the nodes that are their `ends`.
+    """
+
+    splits: list[np.ndarray]
+    ends: np.ndarray
+
+
+class _Forest(NamedTuple):
+    """`splits` has the feature and the threshold of every different split in the `tops` of the `trees`."""
+
+    trees: list[_Tree]
+    tops: list[_Top]
+    splits: list[tuple[int, float]]
+
+
+def _forest(trees: list[_Tree]) -> _Forest:
+    tops, numbers = [], {}
     for tree in trees:
-        at = np.zeros(1, np.intp)
-        for _ in range(tree.depth):
-            at = gather(tree.left, at) + (gather(values, rows + gather(tree.feature, at)) > gather(tree.threshold, at))
+        levels, nodes = [], np.zeros(1, np.intp)
+        for _ in range(min(tree.depth, _TOP_LEVELS)):
+            splits = zip(tree.feature[nodes].tolist(), tree.threshold[nodes].tolist(), strict=True)
+            levels.append(np.array([numbers.setdefault(split, len(numbers)) for split in splits]))
+            left = tree.left[nodes]
+            nodes = np.concatenate([left, left + (left != nodes)])
+        tops.append(_Top(levels, nodes))
+    return _Forest(trees, tops, list(numbers))
+
+
+def _paths(top: _Top, above: np.ndarray, rows: int) -> np.ndarray:
+    """Each row's path, from the bitmaps of the rows that lie `above` each split."""
+    levels, words = len(top.splits), above.shape[1]
+    reached, turns = np.empty((len(top.ends), words), np.uint64), np.empty((levels, words), np.uint64)
+    reached[0] = ~np.uint64(0)
+    for splits, turn in zip(top.splits, turns, strict=True):
+        left, right = reached[: len(splits)], reached[len(splits) : 2 * len(splits)]
+        above.take(splits, axis=0, out=right, mode="wrap")
+        right &= left
+        left ^= right
+        np.bitwise_or.reduce(right, out=turn)
+    bits = np.unpackbits(turns.view(np.uint8), axis=1, count=rows)
+    bits *= 1 << np.arange(levels, dtype=np.uint8)[:, None]
+    return bits.sum(axis=0, dtype=np.uint8)
+
+
+def _mean_prediction(forest: _Forest, values: np.ndarray) -> np.ndarray:
+    """The `values` are by feature and row."""
+    if np.isnan(values).any():
+        raise ValueError("A forest can't score a row with a missing feature.")
+    rows = np.arange(values.shape[1])
+    above = np.zeros((len(forest.splits), ceil(len(rows) / 64)), np.uint64)
+    for bitmap, (feature, threshold) in zip(above.view(np.uint8), forest.splits, strict=True):
+        bitmap[: ceil(len(rows) / 8)] = np.packbits(values[feature] > threshold)
+    total = np.zeros(len(rows))
+    for tree, top in zip(forest.trees, forest.tops, strict=True):
+        at = gather(top.ends, _paths(top, above, len(rows)))
+        for _ in range(_TOP_LEVELS, tree.depth):
+            value = gather(values, gather(tree.feature, at) * len(rows) + rows)
+            at = gather(tree.left, at) + (value > gather(tree.threshold, at))
         total += gather(tree.prediction, at)
-    return total / len(trees)
+    return total / len(forest.trees)
 
 
 class BatchScoredForest(RandomForestRegressionModel):
-    """An MLlib forest of continuous features that adds its prediction in batches. It is saved as a plain one."""
+    """An MLlib forest of continuous features that adds its prediction in batches. It is saved as a plain one.
+
+    It reads the `columns` that its feature vector is assembled from, so Spark needn't build a vector for every row.
+    """
+
+    columns: Sequence[str]
 
     @classmethod
-    def of(cls, forest: RandomForestRegressionModel) -> "BatchScoredForest":
+    def of(cls, forest: RandomForestRegressionModel, columns: Sequence[str]) -> "BatchScoredForest":
         """On a copy, since every wrapper releases its own model in the JVM."""
-        return forest._copyValues(cls(forest._to_java().copy(forest._empty_java_param_map())))
+        scored = forest._copyValues(cls(forest._to_java().copy(forest._empty_java_param_map())))
+        scored.columns = columns
+        return scored
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         preorder = iter(_NODE.findall(self.toDebugString))
-        trees, features = [_next_tree(preorder) for _ in range(self.getNumTrees)], self.numFeatures
+        forest = _forest([_next_tree(preorder) for _ in range(self.getNumTrees)])
 
         @F.arrow_udf("double")
-        def forest_mean(rows: pa.Array) -> pa.Array:
-            return pa.array(_mean_prediction(trees, rows.flatten().to_numpy(), features))
+        def forest_mean(*features: pa.Array) -> pa.Array:
+            values = np.stack([feature.to_numpy(zero_copy_only=False) for feature in features])
+            return pa.array(_mean_prediction(forest, values))
 
-        return dataset.withColumn(self.getPredictionCol(), forest_mean(vector_to_array(self.getFeaturesCol())))
+        features = (F.col(name).cast("double") for name in self.columns)
+        return dataset.withColumn(self.getPredictionCol(), forest_mean(*features))
 
 
 # Task code travels with each job, so executors don't need this package.

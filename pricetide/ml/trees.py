@@ -1,8 +1,8 @@
 """Regression trees, grown level by level from histograms of every training row.
 
 Each pass is one Spark job: tasks add their blocks of rows into a histogram per open node, a shuffle sums those, and
-only each node's best split reaches the driver. A task serves one tree at a time, which keeps that tree's histograms in
-the processor's cache. The rules for splitting and stopping are those of MLlib's variance trees.
+only each node's best split reaches the driver. Below the roots, a task serves one tree at a time, which keeps that
+tree's histograms in the processor's cache. The rules for splitting and stopping are those of MLlib's variance trees.
 
 Most rows lie in the larger of two siblings. That one, the heir, takes its parent's histogram less its sibling's, so its
 rows needn't be added again. Nodes are numbered from 1 at the root, and the children of node n are 2n and 2n + 1.
@@ -32,6 +32,8 @@ MIN_HEIR_ROWS = 2**16
 # So are nodes with less than this share of the root's squared labels, which a subtraction would lose to rounding.
 _MIN_HEIR_SQUARES = 1e-6
 _BYTES_PER_BIN = 3 * 8
+# The terms of so many rows for a hundred trees fit the processor's cache, and the sum of their counts fits two bytes.
+_ROWS_AT_ONCE = 256
 _INHERITED = -1
 _HISTOGRAMS = "tree long, node long, task long, histogram binary"
 _SPLITS = """tree long, node long, feature long, last_left long, gain double, sums array<array<double>>,
@@ -104,8 +106,6 @@ def _sides(binned: np.ndarray, bins: int) -> np.ndarray:
 
 def _members(route: _Route, sides: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the drawn rows in the route's nodes: the node's place in the route, and the row, in that order."""
-    if not route.steps:
-        return np.zeros(1, np.intp), np.flatnonzero(drawn)
     reached = _bitmaps(drawn[None])
     for parents, side in route.steps:
         reached = reached.take(parents, axis=0)
@@ -120,6 +120,36 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     return ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))
 
 
+def _root_histograms(
+    batches: Iterator[pa.RecordBatch], routes: dict[int, _Route], edges: Sequence[np.ndarray], trees: int
+) -> Iterator[pa.RecordBatch]:
+    """`_histograms` for roots. A bin has the same rows in all of them, so each row is added to all trees at once."""
+    sums = np.zeros((len(edges), max(map(len, edges)) + 1, 3, trees))
+    for block in _records(batches):
+        binned, labels, counts = unpack(block, edges, trees)
+        by_row = counts.T.copy()
+        for column, by_bin in zip(binned, sums, strict=True):
+            order, sizes = column.argsort(kind="stable"), np.bincount(column, minlength=len(by_bin))
+            for rows, own in zip(np.split(order, sizes.cumsum()[:-1]), by_bin, strict=True):
+                for start in range(0, len(rows), _ROWS_AT_ONCE):
+                    some = rows[start : start + _ROWS_AT_ONCE]
+                    _add_rows(own, by_row.take(some, axis=0), gather(labels, some))
+
+    own, task = [sums[..., tree].transpose(2, 0, 1).tobytes() for tree in routes], TaskContext.get().partitionId()
+    yield pa.record_batch({"tree": list(routes), "node": [1] * len(own), "task": [task] * len(own), "histogram": own})
+
+
+def _add_rows(sums: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> None:
+    """Add to the three sums by tree. One row follows the other, so the sums are rounded as MLlib's are."""
+    sums[0] += counts.sum(axis=0, dtype=np.uint16)
+    terms, label = np.empty((1 + len(counts), counts.shape[1])), labels.repeat(counts.shape[1]).reshape(counts.shape)
+    terms[1:] = counts
+    for total in sums[1:]:
+        terms[0] = total
+        terms[1:] *= label
+        terms.sum(axis=0, out=total)
+
+
 def _histograms(
     batches: Iterator[pa.RecordBatch], routes: dict[int, _Route], edges: Sequence[np.ndarray], trees: int
 ) -> Iterator[pa.RecordBatch]:
@@ -212,7 +242,9 @@ def grow_trees(
         by_tree = {tree: [node for _, node in own] for tree, own in groupby(open_nodes, itemgetter(0))}
         routes = {tree: _route(forest[tree], nodes, bins) for tree, nodes in by_tree.items()}
         sums = {tree: {node: forest[tree][node].sums for node in _kin(nodes)} for tree, nodes in by_tree.items()}
-        added = blocks.mapInArrow(partial(_histograms, routes=routes, edges=edges, trees=trees), _HISTOGRAMS)
+        # NumPy would add up the terms of a lone tree in another order.
+        histograms = _root_histograms if not level_above and trees > 1 else _histograms
+        added = blocks.mapInArrow(partial(histograms, routes=routes, edges=edges, trees=trees), _HISTOGRAMS)
         has_heir = (F.col("heir") > 0) & F.col("tree").between(min(routes), max(routes))
         inherited = (own.where(has_heir).select("tree", "heir", F.lit(_INHERITED), "histogram") for own in level_above)
         return materialize(

@@ -1,9 +1,11 @@
 """The random forest, as an estimator: repeatable, cheap to apply, and safe to save."""
 
 from dataclasses import replace
+from itertools import product
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -11,12 +13,12 @@ from pyspark.sql import functions as F
 from pricetide.functions.holdout import fold_number
 from pricetide.functions.metrics import mae
 from pricetide.ml.forecaster import Forecaster, examples, mllib_regressor, training_side
-from pricetide.ml.forest import ForestSettings, PriceForest, trees_of
+from pricetide.ml.forest import ForestSettings, PriceForest, _level, _logarithm, trees_of
 from pricetide.ml.linear import LeastSquares
 from pricetide.ml.trees import grow_trees
 from pricetide.ml.tuning import tune_forest
-from pricetide.schemas import FEATURES
-from pricetide.sources.tables import read_table
+from pricetide.schemas import FEATURES, PRICE_COLUMNS
+from pricetide.sources.tables import read_table, small_table
 from tests import brute_force
 from tests.support import Stopped, assert_same_rows, plan_text, settings, stop_before_marking
 
@@ -128,3 +130,30 @@ def test_a_loaded_forest_scores_in_batches_too(spark, awkward_rows, tmp_path):
     scored = Forecaster.load(spark, str(tmp_path)).predict(unlabelled)
     assert plan_text(scored).count("ArrowEvalPython") == 1
     assert sorted(scored.collect()) == sorted(forecaster.predict(unlabelled).collect())
+
+
+def test_scoring_builds_no_vector_and_sorts_no_array_per_row(awkward_rows):
+    plan = plan_text(PriceForest(ForestSettings(2, 2)).fit(awkward_rows).transform(awkward_rows).select("prediction"))
+    assert "forest_mean" in plan
+    assert [step for step in ("UDF(", "vector", "sort_array") if step in plan] == []
+
+
+def test_deep_trees_score_exactly_as_by_mllib(awkward_rows, tmp_path):
+    model = PriceForest(ForestSettings(trees=2, depth=11, min_leaf_rows=1)).fit(awkward_rows)
+    model.save(str(tmp_path / "model"))
+    plain = PipelineModel.load(str(tmp_path / "model"))
+    assert max(tree.depth for tree in trees_of(plain).trees) == 11
+    assert_same_rows(*(own.transform(awkward_rows).select("row_id", "prediction") for own in (model, plain)), 0)
+
+
+def test_a_row_with_a_missing_feature_is_refused(awkward_rows):
+    model = PriceForest(ForestSettings(trees=2, depth=1)).fit(awkward_rows)
+    for missing in (None, float("nan")):
+        with pytest.raises(PythonException, match="missing feature"):
+            model.transform(awkward_rows.withColumn("rsi", F.col("rsi") + missing)).select("prediction").collect()
+
+
+def test_the_price_level_is_the_upper_middle_price_in_any_order(spark):
+    bars = small_table(spark, product((-1.0, 0.0, 2.0, 9.0), repeat=4), ", ".join(f"{p} double" for p in PRICE_COLUMNS))
+    by_sorting = _logarithm(f"sort_array(array({', '.join(PRICE_COLUMNS)}))[2]")
+    assert_same_rows(bars.selectExpr("*", _level()), bars.selectExpr("*", by_sorting), 0)

@@ -1,5 +1,6 @@
 """Trees grown from blocks of rows are those that MLlib grows from the same rows and seed."""
 
+from functools import partial
 from unittest.mock import patch
 
 import pytest
@@ -86,3 +87,20 @@ def test_inherited_histograms_give_the_same_trees_from_far_fewer_rows(spark, his
     for node, same in zip(inherited, expected, strict=True):
         assert (node.feature, node.last_left, node.sums[0]) == (same.feature, same.last_left, same.sums[0])
         assert node.sums == pytest.approx(same.sums, rel=1e-9)
+
+
+def test_all_roots_at_once_get_the_very_sums_that_each_gets_alone(spark):
+    examples = made_up_examples(spark, BLOCK_ROWS + 9).coalesce(1)
+    edges = bin_edges(examples.drop("target"), BLOCK_ROWS + 9, bins=64, seed=1)
+    routes = {tree: trees._route({}, [1], 64) for tree in (0, 2, 3)}
+    with forest._cached(bagged_blocks(examples, edges, trees=4, seed=1, tasks=1)) as blocks:
+        together, alone = (
+            blocks.mapInArrow(partial(add, routes=routes, edges=edges, trees=4), trees._HISTOGRAMS).collect()
+            for add in (trees._root_histograms, trees._histograms)
+        )
+    assert len(together) == 3
+    assert together == alone
+
+
+def test_a_lone_tree_is_that_of_mllib(spark):
+    assert_grown_as_by_mllib(made_up_examples(spark, 900), ForestSettings(1, 2, relative=False))
